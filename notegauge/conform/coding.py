@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notegauge.conform.vocabulary import DEFAULT_DIAGNOSIS_CODE
+from notegauge.conform.vocabulary import DEFAULT_DIAGNOSIS_CODE, STANDARD_DIAGNOSES
 from notegauge.operators.joins import lookup
 from notegauge.operators.keywords import KeywordMatcher
 from notegauge.operators.ordering import number_rows
+from notegauge.sources import schemas
+
+
+def standard_diagnoses(spark: SparkSession) -> DataFrame:
+    """The standard code list as a ``diagnoses`` table."""
+    entries = [
+        F.struct(F.lit(number).cast("bigint"), *map(F.lit, entry))
+        for number, entry in enumerate(STANDARD_DIAGNOSES, start=1)
+    ]
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    return listed.toDF(*schemas.COLUMNS["diagnoses"])
 
 
 def diagnosis_codes(
@@ -62,7 +73,7 @@ def diagnosis_codes(
 def condition_codes(source_conditions: DataFrame) -> DataFrame:
     """Each condition code with its first wording, numbered in order of first appearance."""
     worded_line = F.when(F.col("description").isNotNull(), F.col("line_no"))
-    per_code = source_conditions.where(F.col("condition_code").isNotNull()).groupBy("condition_code")
+    per_code = source_conditions.dropna(subset="condition_code").groupBy("condition_code")
     codes = per_code.agg(
         F.min("line_no").alias("first_line_no"),
         F.min_by("description", worded_line).alias("description"),

@@ -10,6 +10,7 @@ WITH last_conditions AS (
             WHEN description IS NOT NULL THEN 'description' END AS text_source
     FROM source_encounters LEFT JOIN last_conditions USING (encounter_uid)
 )
-SELECT encounter_uid, text_source, coalesce(arg_min(icd_code, diagnosis_id), 'Z00') AS diagnosis_code
+SELECT encounter_uid, text_source,
+    coalesce(arg_min(icd_code, diagnosis_id), 'Z00') AS diagnosis_code
 FROM texts LEFT JOIN diagnoses ON contains(text, lower(description))
 GROUP BY encounter_uid, text_source

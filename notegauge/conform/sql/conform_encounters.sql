@@ -1,5 +1,6 @@
 -- The distinct exported visits of known people, numbered latest first.
-SELECT 1000 + row_number() OVER (ORDER BY started_at DESC NULLS LAST, encounter_uid) AS encounter_id,
+SELECT
+    1000 + row_number() OVER (ORDER BY started_at DESC NULLS LAST, encounter_uid) AS encounter_id,
     encounter_uid, patient_id, provider_id, started_at AS encounter_date,
     if(lower(encounter_class) IN ('virtual', 'telehealth', 'phone'), 'Telehealth', 'In-Person')
         AS encounter_type,

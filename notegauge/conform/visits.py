@@ -23,7 +23,9 @@ def with_utc_start(source_encounters: DataFrame) -> DataFrame:
     return source_encounters.select("encounter_uid", "start_text", started_at, *others)
 
 
-def encounters(source_encounters: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
+def encounters(
+    source_encounters: DataFrame, patients: DataFrame, providers: DataFrame
+) -> DataFrame:
     """Each visit of a conformed patient and provider once, numbered from 1001, latest first."""
     is_remote = F.lower("encounter_class").isin(*vocabulary.TELEHEALTH_CLASSES)
     procedure = labels.by_value(

@@ -39,6 +39,42 @@ PROCEDURE_CODES = {
 }
 DEFAULT_PROCEDURE_CODE = "99213"
 
+# The standard code list: ICD-10 code, the keyword that names it, and its category. Where a text
+# holds several keywords, the one listed first wins.
+STANDARD_DIAGNOSES = (
+    ("I10", "Hypertension", "Chronic"),
+    ("E11", "Diabetes", "Chronic"),
+    ("E78", "Hyperlipidemia", "Chronic"),
+    ("I25", "Coronary Heart Disease", "Chronic"),
+    ("I48", "Atrial Fibrillation", "Chronic"),
+    ("I50", "Heart Failure", "Chronic"),
+    ("J44", "Chronic Obstructive", "Chronic"),
+    ("J45", "Asthma", "Chronic"),
+    ("J20", "Acute bronchitis", "Acute"),
+    ("J01", "Sinusitis", "Acute"),
+    ("J02", "Pharyngitis", "Acute"),
+    ("H66", "Otitis media", "Acute"),
+    ("M19", "Osteoarthritis", "Chronic"),
+    ("M54", "Low back pain", "Acute"),
+    ("S42", "Fracture", "Acute"),
+    ("T14", "Laceration", "Acute"),
+    ("S93", "Sprain", "Acute"),
+    ("G43", "Migraine", "Chronic"),
+    ("G40", "Seizure", "Chronic"),
+    ("I63", "Stroke", "Acute"),
+    ("D64", "Anemia", "Chronic"),
+    ("F41", "Anxiety", "Chronic"),
+    ("F32", "Depression", "Chronic"),
+    ("E66", "Obesity", "Chronic"),
+    ("N39", "Urinary tract infection", "Acute"),
+    ("J18", "Pneumonia", "Acute"),
+    ("L25", "Contact dermatitis", "Acute"),
+    ("L30", "Eczema", "Acute"),
+    ("Z34", "Pregnancy", "Preventive"),
+    ("Z23", "Immunization", "Preventive"),
+    ("Z00", "General examination", "Preventive"),
+)
+
 # The code of a visit whose text names no diagnosis: a general examination.
 DEFAULT_DIAGNOSIS_CODE = "Z00"
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.dashboard.slices import ALL, Slice
+from notegauge.dashboard.slices import ALL, Slice, within_any
 from notegauge.functions import dates
 from notegauge.kpis.figures import card_figures
 from notegauge.operators.dimensions import with_specialty
@@ -22,15 +20,9 @@ def for_slices(cleaned: DataFrame, providers: DataFrame, slices: Sequence[Slice]
     """The cards of each slice, numbered from 1, from a single pass over the visits."""
     if not slices:
         raise ValueError("At least one slice is needed.")
-    by_specialty = any(chosen.specialty != ALL for chosen in slices)
-    visits = with_specialty(cleaned, providers) if by_specialty else cleaned
-    conditions = [chosen.condition(visits) for chosen in slices]
-    numbers = [F.when(condition, no) for no, condition in enumerate(conditions, start=1)]
-    members = (
-        visits.where(reduce(or_, conditions))
-        .withColumn("slice_no", F.explode(F.array(*numbers)))
-        .where(F.col("slice_no").isNotNull())
-    )
+    visits = within_any(cleaned, providers, slices)
+    numbers = [F.when(each.condition(visits), no) for no, each in enumerate(slices, start=1)]
+    members = visits.withColumn("slice_no", F.explode(F.array(*numbers))).dropna(subset="slice_no")
     cards = members.groupBy("slice_no").agg(*card_figures())
     every_number = cleaned.sparkSession.range(1, len(slices) + 1, numPartitions=1)
     every_slice = every_number.select(F.col("id").cast("int").alias("slice_no"))
@@ -45,7 +37,8 @@ def cube(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
     visits = with_specialty(cleaned, providers).withColumn(
         "month", dates.month_label("encounter_date")
     )
-    for name in _FILTERS:
+    choices = {f"_chosen_{name}": name for name in _FILTERS}
+    for choice, name in choices.items():
         under = F.when(F.col(name) != ALL, F.array(name, F.lit(ALL))).otherwise(F.lit([ALL]))
-        visits = visits.withColumn(name, F.explode(under))
-    return visits.groupBy(*_FILTERS).agg(*card_figures())
+        visits = visits.withColumn(choice, F.explode(under))
+    return visits.groupBy(*choices).agg(*card_figures()).withColumnsRenamed(choices)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,12 @@ def dashboard_slice_distributions(
 ) -> DataFrame:
     """A slice's visits by visit type and by diagnosis category."""
     tables = TableFolder(spark, data_dir)
-    visits = kept_visits(tidy(tables["encounters"]), "encounter_type", "diagnosis_code")
-    return slices.distributions(visits, tables["providers"], tables["diagnoses"], chosen)
+    # Repeats share their day and provider, so only the type filter has to wait for the survivor.
+    any_type = replace(chosen, encounter_type=slices.ALL)
+    candidates = slices.within_any(tables["encounters"], tables["providers"], [any_type])
+    visits = kept_visits(tidy(candidates), "encounter_type", "diagnosis_code")
+    of_type = visits.where(Slice(encounter_type=chosen.encounter_type).condition(visits))
+    return slices.distributions(of_type, tables["diagnoses"])
 
 
 def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,32 +45,46 @@ class Slice:
         return chosen
 
 
+def within_any(visits: DataFrame, providers: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """The visits that are in at least one of the slices, with their specialty if one asks for it.
+
+    Dates and types are filtered before the providers are joined.
+    """
+
+    def in_any(choices: Iterable[Slice]) -> Column:
+        return reduce(or_, (chosen.condition(visits) for chosen in choices))
+
+    candidates = visits.where(in_any(replace(chosen, specialty=ALL) for chosen in slices))
+    if all(chosen.specialty == ALL for chosen in slices):
+        return candidates
+    return with_specialty(candidates, providers).where(in_any(slices))
+
+
 def filter_choices(visits: DataFrame, providers: DataFrame) -> DataFrame:
     """One row with the options of the three filters, and the number of visits behind them."""
-    day = dates.day_of("encounter_date")
-    seen = visits.groupBy("provider_id", "encounter_type").agg(
-        F.min(day).alias("min_date"), F.max(day).alias("max_date"), F.count("*").alias("visits")
-    )
 
     def options(name: str) -> Column:
         return F.array_prepend(F.sort_array(F.collect_set(name)), ALL)
 
-    return with_specialty(seen, providers).agg(
+    day = dates.day_of("encounter_date")
+    pairs = with_specialty(visits, providers).groupBy("specialty", "encounter_type")
+    seen = pairs.agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("rows")
+    )
+    return seen.agg(
         options("specialty").alias("specialties"),
         options("encounter_type").alias("encounter_types"),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
-        F.zeroifnull(F.sum("visits")).alias("record_count"),
+        F.min("first").alias("min_date"),
+        F.max("last").alias("max_date"),
+        F.zeroifnull(F.sum("rows")).alias("record_count"),
     )
 
 
-def distributions(
-    visits: DataFrame, providers: DataFrame, diagnoses: DataFrame, chosen: Slice
-) -> DataFrame:
-    """The slice's visits counted by visit type and by diagnosis category."""
-    sliced = with_specialty(visits, providers).where(chosen.condition(visits))
-    counts = with_diagnosis(sliced.groupBy("encounter_type", "diagnosis_code").count(), diagnoses)
+def distributions(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """The visits counted by visit type and by diagnosis category."""
+    counts = with_diagnosis(visits.groupBy("encounter_type", "diagnosis_code").count(), diagnoses)
     labelled = counts.withColumnRenamed("category", "diagnosis_category").unpivot(
         "count", ["encounter_type", "diagnosis_category"], "dimension", "label"
     )
-    return labelled.dropna().groupBy("dimension", "label").agg(F.sum("count").alias("encounter_count"))
+    per_label = labelled.dropna().groupBy("dimension", "label")
+    return per_label.agg(F.sum("count").alias("encounter_count"))

@@ -2,7 +2,8 @@
 WITH members AS (
     SELECT *, unnest([
         1,
-        if(specialty = 'Cardiology' AND encounter_type = 'Telehealth' AND month LIKE '2024-%', 2, 0),
+        if(specialty = 'Cardiology' AND encounter_type = 'Telehealth'
+            AND month LIKE '2024-%', 2, 0),
         if(specialty = 'General Practice', 3, 0),
         if(encounter_type = 'In-Person' AND month = '2022-11', 4, 0)]) AS card_key
     FROM {clean_encounters} LEFT JOIN providers USING (provider_id)

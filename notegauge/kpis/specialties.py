@@ -1,8 +1,4 @@
-"""Visit volume and telehealth share by specialty and month.
-
-Visits are counted per provider and month first. Those counts, bounded per provider by the
-calendar, are what gets joined to the provider table.
-"""
+"""Visit volume and telehealth share by specialty and month."""
 
 from __future__ import annotations
 
@@ -21,21 +17,17 @@ UPTREND = "Uptrend (3 consecutive months)"
 
 def calendar_pivot(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Visits per specialty and calendar month, years together; the total includes undated ones."""
-    counts = encounters.groupBy("provider_id", F.month("encounter_date").alias("month")).count()
+    visits = with_specialty(encounters, providers, "inner")
     months = [
-        F.sum(F.when(F.col("month") == number, F.col("count")).otherwise(0)).alias(name)
+        F.count_if(F.month("encounter_date") == number).alias(name)
         for number, name in enumerate(MONTH_COLUMNS, start=1)
     ]
-    per_specialty = with_specialty(counts, providers, "inner").groupBy("specialty")
-    return per_specialty.agg(*months, F.sum("count").alias("total"))
+    return visits.groupBy("specialty").agg(*months, F.count("*").alias("total"))
 
 
 def month_grid(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Visits for every pair of a named specialty and a month that occur, zeros included."""
-    month = dates.month_of("encounter_date").alias("month")
-    counts = encounters.where(notes.is_dated()).groupBy("provider_id", month).count()
-    named = with_specialty(counts, providers.where(F.col("specialty").isNotNull()), "inner")
-    cells = named.groupBy("specialty", "month").agg(F.sum("count").alias("count"))
+    cells = _by_month(encounters, providers.dropna(subset="specialty")).count()
     lines = cells.groupBy("specialty").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"),
         F.sum("count").alias("specialty_total"),
@@ -63,20 +55,12 @@ def wide_grid(grid: DataFrame, last_months: int | None = None) -> DataFrame:
 
 def telehealth_trend(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Each specialty's monthly telehealth share, its moving average and an uptrend signal."""
-    month = dates.month_of("encounter_date").alias("month")
-    per_provider = encounters.where(notes.is_dated()).groupBy("provider_id", month)
-    counts = per_provider.agg(
-        F.count("*").alias("total"), F.count_if(notes.is_telehealth()).alias("telehealth_count")
-    )
-    per_specialty = with_specialty(counts, providers, "inner").groupBy("month", "specialty")
-    shares = per_specialty.agg(
-        F.sum("total").alias("total"), F.sum("telehealth_count").alias("telehealth_count")
-    ).withColumns(
-        {
-            "month": dates.month_label("month"),
-            "telehealth_pct": exact.percent("telehealth_count", "total"),
-        }
+    counts = _by_month(encounters, providers).agg(
+        F.count("*").alias("total"),
+        F.count_if(notes.is_telehealth()).alias("telehealth_count"),
+        exact.percent_of_rows(notes.is_telehealth()).alias("telehealth_pct"),
     )
+    shares = counts.withColumn("month", dates.month_label("month"))
 
     in_order = Window.partitionBy("specialty").orderBy("month")
     share = F.col("telehealth_pct")
@@ -88,3 +72,8 @@ def telehealth_trend(encounters: DataFrame, providers: DataFrame) -> DataFrame:
             "trend_signal": F.when((share > previous) & (previous > before_that), UPTREND),
         }
     )
+
+
+def _by_month(encounters: DataFrame, providers: DataFrame) -> GroupedData:
+    visits = with_specialty(encounters.where(notes.is_dated()), providers, "inner")
+    return visits.groupBy(dates.month_of("encounter_date").alias("month"), "specialty")

@@ -1,4 +1,4 @@
-"""A logistic model of which audited notes get marked down, so that auditors can look there first."""
+"""A logistic model of which audited notes get marked down, to send auditors there first."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def fit(training: DataFrame) -> Column:
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="share", weightCol="audits", tol=1e-7, maxIter=25
     )
-    model = regression.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(cells))
+    assembler = VectorAssembler(inputCols=varying, outputCol="features")
+    model = regression.fit(assembler.transform(cells))
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, varying))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -23,7 +23,9 @@ def provider_adjusted_scribe_quality(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def sla_breach_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def sla_breach_model(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """For each note from the cutoff on, the forecast chance that it misses its target."""
     tables = TableFolder(spark, data_dir)
     return breaches.backtest(tables["encounters"], tables["providers"], cutoff)

@@ -24,21 +24,22 @@ def adjusted_quality(
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
     pairs = materialize(_pairs(activity, encounters, scribes, providers))
-    overall_mean = pairs.agg(F.sum("total") / F.sum("notes")).scalar()
     unexplained = F.sum(F.col("total") - F.col("notes") * F.col("effect")) / F.sum("notes")
-
-    def refit(with_other_effect: DataFrame, key: str) -> DataFrame:
-        effects = with_other_effect.groupBy(key).agg(unexplained.alias("effect"))
-        return lookup(pairs, materialize_if_large(effects), key)
-
-    with_provider_effect = refit(pairs.withColumn("effect", overall_mean), "provider_id")
-    for _ in range(iterations - 1):
-        with_provider_effect = refit(refit(with_provider_effect, "scribe_id"), "provider_id")
-    return with_provider_effect.groupBy("scribe_id").agg(
-        F.sum("notes").alias("notes"),
-        (F.sum("total") / F.sum("notes")).alias("raw_quality"),
-        unexplained.alias("adjusted_quality"),
-    )
+    mean_score = F.sum("total") / F.sum("notes")
+
+    with_level = pairs.withColumn("effect", pairs.agg(mean_score).scalar())
+    for _ in range(iterations):
+        effects = with_level.groupBy("provider_id").agg(unexplained.alias("effect"))
+        with_effect = lookup(pairs, materialize_if_large(effects), "provider_id")
+        levels = materialize(
+            with_effect.groupBy("scribe_id").agg(
+                F.sum("notes").alias("notes"),
+                mean_score.alias("raw_quality"),
+                unexplained.alias("effect"),
+            )
+        )
+        with_level = lookup(pairs, levels.select("scribe_id", "effect"), "scribe_id")
+    return levels.withColumnRenamed("effect", "adjusted_quality")
 
 
 def _pairs(
@@ -47,10 +48,12 @@ def _pairs(
     scored = activity.select("activity_id", "scribe_id", "encounter_id", "quality_score").dropna()
     visits = encounters.select("encounter_id", "provider_id")
     served = lookup(scored.distinct(), visits, "encounter_id", "inner", skewed_like=scored)
-    pairs = served.groupBy("scribe_id", "provider_id").agg(
-        F.count("*").alias("notes"), F.sum("quality_score").alias("total")
+    pairs = materialize_if_large(
+        served.groupBy("scribe_id", "provider_id").agg(
+            F.count("*").alias("notes"), F.sum("quality_score").alias("total")
+        )
     )
-    known = pairs = materialize_if_large(pairs)
+    known = pairs
     for people, key in ((scribes, "scribe_id"), (providers, "provider_id")):
         known = lookup(known, people.select(key), key, "inner", skewed_like=pairs)
     return known

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from notegauge.functions import ColumnOrName, column, exact
 
 
+def readings(rows: DataFrame, value: ColumnOrName, *group: str, weight: int = 1) -> DataFrame:
+    """Each row as a histogram entry of its own, to be pooled. A weight of -1 takes it out again."""
+    count = F.lit(weight).cast("bigint")
+    return rows.select(*group, exact.units(value).alias("value"), count.alias("rows"))
+
+
 def histogram(rows: DataFrame, value: ColumnOrName, *group: str) -> DataFrame:
     """Count the rows per group and value. Null is counted as a value."""
-    return rows.groupBy(*group, exact.units(value).alias("value")).agg(F.count("*").alias("rows"))
+    return pool(readings(rows, value, *group), *group)
 
 
 def pool(counts: DataFrame, *group: str) -> DataFrame:

@@ -77,10 +77,10 @@ def with_rank(
     No group is gathered in one task. Rows are counted per score; the counts are added up inside
     bands of a fixed number of scores, then across the bands, and joined back.
     """
-    rows = materialize_if_large(rows).withColumn("_score", score.cast("bigint"))
+    rows = materialize_if_large(rows).withColumn("_score", score)
     entries = rows.select(*within, "_score", F.lit(int(among is None)).alias("_weight"))
     if among is not None:
-        entries = entries.union(among.select(*within, score.cast("bigint"), F.lit(1)))
+        entries = entries.union(among.select(*within, score, F.lit(1)))
 
     weight = F.max("_weight") if dense else F.sum("_weight")
     levels = entries.groupBy(*within, "_score").agg(weight.alias("_weight"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning, integrity, profiling
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
-from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 
 CLEANED = "cleaned_encounters"
@@ -43,11 +42,10 @@ def clean_encounters(
 
 
 def saved_or_cleaned(tables: TableFolder, cleaned_dir: str | None, *columns: str) -> DataFrame:
-    """The cleaned encounters, stored so that a job can read them many times.
+    """The cleaned encounters from this job's output in ``cleaned_dir``.
 
-    They come from this job's output in ``cleaned_dir``. Without one, their ids, date, scores and
-    named ``columns`` are cleaned now, into working storage.
+    Without such a folder, their ids, date, scores and named ``columns`` are cleaned now.
     """
     if cleaned_dir:
         return TableFolder(tables.spark, cleaned_dir)[CLEANED]
-    return materialize(cleaning.clean_scores(tables["encounters"], tables["providers"], *columns))
+    return cleaning.clean_scores(tables["encounters"], tables["providers"], *columns)

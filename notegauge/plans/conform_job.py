@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notegauge.conform import coding, people, visits
+from notegauge.conform import coding, people, raw_export, visits
 from notegauge.sources.tables import TableFolder
 
 # The export table from which each written table is made.
@@ -19,16 +19,27 @@ _SOURCES = {
 }
 
 
+def stage_raw_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy an export that has its own file and column names into the ``source_*`` tables."""
+    raw, output = TableFolder(spark, data_dir, "csv"), TableFolder.for_output(spark, output_dir)
+    output.write_all({name: partial(raw_export.read, raw, name) for name in raw_export.FILES})
+    return reduce(DataFrame.union, map(output.row_count, raw_export.FILES))
+
+
 def conform_source_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write patients, providers, encounters and prescriptions, and account for every row.
 
     Every foreign key in the output resolves: visits of unknown people, and medication lines of
-    unknown visits or patients, are rejected.
+    unknown visits or patients, are rejected. Visits are coded by the ``diagnoses`` table in the
+    input folder; without one, the standard code list is used, and written beside the others.
     """
     export = TableFolder(spark, data_dir)
     output = TableFolder.for_output(spark, output_dir)
+    output.require_apart_from(export)
     written = output.write_all(
         {
             "patients": lambda: people.patients(export["source_patients"]),
@@ -39,8 +50,11 @@ def conform_source_export(
     encounters = visits.encounters(source_encounters, **written)
 
     def coded_encounters() -> DataFrame:
-        conditions, diagnoses = export["source_conditions"], export["diagnoses"]
-        codes = coding.diagnosis_codes(source_encounters, conditions, diagnoses)
+        if "diagnoses" in export:
+            diagnoses = export["diagnoses"]
+        else:
+            diagnoses = output.write("diagnoses", coding.standard_diagnoses(spark))
+        codes = coding.diagnosis_codes(source_encounters, export["source_conditions"], diagnoses)
         return encounters.join(codes, "encounter_uid").select(*encounters.columns, "diagnosis_code")
 
     def prescriptions() -> DataFrame:

@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis.figures import RATE_COLUMNS
-from notegauge.plans.cleaning_job import CLEANED
-from notegauge.quality.cleaning import clean_scores
+from notegauge.plans.cleaning_job import saved_or_cleaned
 from notegauge.sources.tables import TableFolder
 from notegauge.star import schema
 
@@ -28,14 +27,8 @@ def export_star_schema(
     ``cleaned_dir`` names the cleaning job's output to start from.
     """
     tables = TableFolder(spark, data_dir)
-    if cleaned_dir:
-        star = schema.Star.build(TableFolder(spark, cleaned_dir)[CLEANED], tables, as_of)
-    else:
-        encounters = tables["encounters"]
-        cleaned = clean_scores(encounters, tables["providers"], "diagnosis_code", *RATE_COLUMNS)
-        # Cleaning keeps a visit of every day, so the calendar need not wait for it.
-        calendar = schema.date_dimension(encounters)
-        star = schema.Star.build(cleaned, tables, as_of)._replace(dim_dates=calendar)
+    cleaned = saved_or_cleaned(tables, cleaned_dir, "diagnosis_code", *RATE_COLUMNS)
+    star = schema.Star.build(cleaned, tables, as_of)
 
     def laid_out(name: str) -> DataFrame:
         rows = getattr(star, name)

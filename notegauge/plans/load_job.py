@@ -45,6 +45,7 @@ def load_warehouse_tables(
     """
     handover = TableFolder(spark, data_dir, "csv")
     warehouse = TableFolder.for_output(spark, output_dir)
+    warehouse.require_apart_from(handover)
     delivered = [name for name in WAREHOUSE_TABLES if name in handover]
     for name in WAREHOUSE_TABLES:
         if name not in delivered:

@@ -6,7 +6,8 @@ SELECT test, key_metric, p_value, significant,
         'The data is too sparse or uniform for this test.') END AS interpretation
 FROM (
     WITH encounters AS (FROM cleaned)
-    SELECT 'Telehealth vs In-Person Quality' AS test, t_statistic AS key_metric, p_value, significant,
+    SELECT 'Telehealth vs In-Person Quality' AS test, t_statistic AS key_metric,
+        p_value, significant,
         printf('The %s difference in quality between telehealth and in-person notes (d = %.4f)',
             effect_size, cohens_d + 0.0) AS subject
     FROM {telehealth_quality_ttest}

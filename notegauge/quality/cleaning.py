@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
-from notegauge.functions.notes import QUALITY, TURNAROUND
+from notegauge.functions.notes import QUALITY, SCORES, TURNAROUND
 from notegauge.operators import histograms
+from notegauge.operators.dimensions import with_specialty
 from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
-from notegauge.sources.scratch import is_small, materialize_if_large
+from notegauge.sources.scratch import is_small, materialize, materialize_if_large
 
 # Encounters that agree in these columns, nulls included, record the same visit.
 VISIT_KEY = ("visit_day", "patient_id", "provider_id")
 
-SCORES = (QUALITY, TURNAROUND)
-
 _IDENTITY = ("encounter_id", "patient_id", "provider_id", "encounter_date")
 
 
@@ -49,71 +48,60 @@ def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
     return drop_repeats(encounters.select(*_IDENTITY, *columns))
 
 
-def score_counts(visits: DataFrame, scores: Sequence[str] = SCORES) -> DataFrame:
-    """A histogram per provider_id and ``score``: all that the medians need to know."""
-    readings = visits.unpivot("provider_id", list(scores), "score", "reading")
-    return histograms.histogram(readings, "reading", "provider_id", "score")
+def median_fills(counts: Mapping[str, DataFrame], providers: DataFrame | None) -> DataFrame:
+    """For each provider_id (null too) that has a gap, a ``<score>_fill`` per score in ``counts``.
 
+    ``counts`` holds each score's values by provider_id, as a histogram or as uncounted readings.
+    Quality is filled by provider, and turnaround by the specialty in ``providers``.
+    """
+    everything = reduce(DataFrame.unionByName, counts.values())
+    fills = materialize_if_large(everything.where("value is null").select("provider_id").distinct())
+    for score, values in counts.items():
+        group = "provider_id"
+        if score == TURNAROUND:
+            group = "specialty"
+            fills, values = with_specialty(fills, providers), with_specialty(values, providers)
+        medians = histograms.median_fills(histograms.pool(values, group), group)
+        fills = lookup(fills, materialize_if_large(medians), group, nulls_equal=True)
+        fills = fills.withColumnRenamed("fill", f"{score}_fill")
+    return fills.drop("specialty")
+
+
+def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
+    """Replace null scores by their provider's ``median_fills``.
+
+    If the fills are too many to broadcast, only the visits with a gap are shuffled to meet them.
+    """
+    scores = [score for score in SCORES if f"{score}_fill" in fills.columns]
 
-def fill_gaps(
-    visits: DataFrame,
-    counts: DataFrame,
-    providers: DataFrame | None = None,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """Fill null quality by provider and, given ``providers``, null turnaround by specialty.
+    def filled(rows: DataFrame) -> DataFrame:
+        values = {score: F.coalesce(score, f"{score}_fill") for score in scores}
+        joined = lookup(rows, fills, "provider_id", nulls_equal=True)
+        return joined.withColumns(values).select(*visits.columns)
 
-    The medians come from ``counts``, the ``score_counts`` of all visits. If they are too many to
-    broadcast, only the visits with a gap are shuffled to meet them.
-    """
-    quality_fills = histograms.median_fills(counts.where(F.col("score") == QUALITY), "provider_id")
-    fills = {QUALITY: "_quality_fill"}
-    tables = [(quality_fills.withColumnRenamed("fill", "_quality_fill"), "provider_id")]
-    if providers is not None:
-        specialties = providers.select("provider_id", "specialty")
-        by_provider = lookup(counts.where(F.col("score") == TURNAROUND), specialties, "provider_id")
-        by_specialty = histograms.pool(by_provider, "specialty")
-        turnaround_fills = histograms.median_fills(by_specialty, "specialty")
-        fills[TURNAROUND] = "_turnaround_fill"
-        tables += [
-            (specialties, "provider_id"),
-            (turnaround_fills.withColumnRenamed("fill", "_turnaround_fill"), "specialty"),
-        ]
-    tables = [(materialize_if_large(table), key) for table, key in tables]
-    return apply_fills(visits, tables, fills, skewed_like)
-
-
-def apply_fills(
-    visits: DataFrame,
-    tables: Sequence[tuple[DataFrame, str]],
-    fills: dict[str, str],
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """Look up each of ``tables`` by its key, then replace each null score by its fill column."""
-    has_gap = reduce(or_, (F.col(score).isNull() for score in fills))
-    in_one_pass = all(is_small(table) for table, _ in tables)
-    filled = visits if in_one_pass else visits.where(has_gap)
-    gaps = (visits if skewed_like is None else skewed_like).where(has_gap)
-    for table, key in tables:
-        like = gaps if key in gaps.columns else None
-        filled = lookup(filled, table, key, nulls_equal=True, skewed_like=like)
-    filled = filled.withColumns({score: F.coalesce(score, fill) for score, fill in fills.items()})
-    filled = filled.select(*visits.columns)
-    return filled if in_one_pass else visits.where(~has_gap).union(filled)
+    if is_small(fills):
+        return filled(visits)
+    has_gap = reduce(or_, (F.col(score).isNull() for score in scores))
+    return visits.where(~has_gap).union(materialize(filled(visits.where(has_gap))))
 
 
 def clean_quality(encounters: DataFrame) -> DataFrame:
     """The ids, date and quality of the cleaned encounters: the cheapest cut of ``clean``."""
-    visits = kept_visits(encounters, QUALITY)
-    counts = materialize_if_large(score_counts(visits, [QUALITY]))
-    return fill_gaps(visits, counts, skewed_like=encounters)
+    return _stored_and_filled(kept_visits(encounters, QUALITY), [QUALITY], None)
 
 
 def clean_scores(encounters: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
     """The ids, date, quality, turnaround and named ``columns`` of the cleaned encounters."""
-    tidied = tidy(encounters)
-    counts = materialize_if_large(score_counts(kept_visits(tidied, *SCORES)))
-    return fill_gaps(kept_visits(tidied, *columns, *SCORES), counts, providers, skewed_like=tidied)
+    return _stored_and_filled(kept_visits(tidy(encounters), *columns, *SCORES), SCORES, providers)
+
+
+def _stored_and_filled(
+    visits: DataFrame, scores: Sequence[str], providers: DataFrame | None
+) -> DataFrame:
+    """Store the visits, so that their one shuffle serves the medians and every later reading."""
+    visits = materialize(visits)
+    readings = {score: histograms.readings(visits, score, "provider_id") for score in scores}
+    return fill_gaps(visits, materialize(median_fills(readings, providers)))
 
 
 def clean(encounters: DataFrame, providers: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notegauge.functions.notes import QUALITY, TURNAROUND
+from notegauge.functions.notes import QUALITY, SCORES, TURNAROUND
 from notegauge.operators import histograms
 from notegauge.operators.joins import join_nulls_equal
 from notegauge.quality import cleaning
@@ -14,8 +16,6 @@ from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder
 
-_FILLS = {QUALITY: "quality_fill", TURNAROUND: "turnaround_fill"}
-
 
 class CleanedEncounterStore:
     """Reads, after every delivery, as ``cleaning.clean`` of all distinct rows delivered so far.
@@ -37,21 +37,21 @@ class CleanedEncounterStore:
     def apply(self, delivery: DataFrame, providers: DataFrame) -> bool:
         """Take in a delivery of encounters; false if it held nothing new."""
         version = self.visits.latest_version() + 1
-        arrivals = cleaning.with_visit_day(cleaning.drop_repeats(cleaning.tidy(delivery)))
-        changes = materialize(self._improvements(arrivals))
+        changes = materialize(self._improvements(cleaning.tidy(delivery)))
         if version > 0 and changes.isEmpty():
             return False
 
-        counts = cleaning.score_counts(changes)
-        if version > 0:
-            superseded = changes.where(F.col("stored").isNotNull()).select("stored.*")
-            taken_out = cleaning.score_counts(superseded).withColumn("rows", -F.col("rows"))
-            earlier = self._medians(version - 1)["score_counts"]
-            pooled = histograms.pool(earlier.union(counts).union(taken_out), "provider_id", "score")
-            counts = pooled.where(F.col("rows") > 0)
+        def updated_counts(score: str) -> DataFrame:
+            entries = histograms.readings(changes, score, "provider_id")
+            if version > 0:
+                superseded = changes.where(F.col("stored").isNotNull()).select("stored.*")
+                taken_out = histograms.readings(superseded, score, "provider_id", weight=-1)
+                entries = entries.union(taken_out).union(self._medians(version - 1)[score])
+            return histograms.pool(entries, "provider_id").where(F.col("rows") > 0)
 
         medians = self._medians(version)
-        medians.write("fills", _fills(medians.write("score_counts", counts), providers))
+        counts = medians.write_all({score: partial(updated_counts, score) for score in SCORES})
+        medians.write("fills", cleaning.median_fills(counts, providers))
         self.visits.upsert(version, changes.drop("stored"))
         return True
 
@@ -64,15 +64,19 @@ class CleanedEncounterStore:
         marked = visits.withColumns(
             {"quality_filled": F.col(QUALITY).isNull(), "tat_filled": F.col(TURNAROUND).isNull()}
         )
-        fills = self._medians(version)["fills"]
-        return cleaning.apply_fills(marked, [(fills, "provider_id")], _FILLS)
+        return cleaning.fill_gaps(marked, self._medians(version)["fills"])
+
+    def compact(self) -> None:
+        """Fold the stored deliveries into a snapshot, to keep reads fast."""
+        self.visits.compact()
 
-    def _improvements(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that are new visits, or beat the ``stored`` row of theirs by a lower id."""
-        stored = self.visits.read(keys=arrivals)
+    def _improvements(self, delivery: DataFrame) -> DataFrame:
+        """The delivered visits that are new, or beat their ``stored`` row by a lower id."""
+        arrivals = cleaning.with_visit_day(cleaning.drop_repeats(delivery))
+        stored = self.visits.read(keys=cleaning.with_visit_day(delivery))
         if stored is None:
             return arrivals
-        row = F.struct("encounter_id", "provider_id", *cleaning.SCORES).alias("stored")
+        row = F.struct("encounter_id", "provider_id", *SCORES).alias("stored")
         paired = join_nulls_equal(
             arrivals, stored.select(*cleaning.VISIT_KEY, row), cleaning.VISIT_KEY, "left"
         )
@@ -81,10 +85,3 @@ class CleanedEncounterStore:
 
     def _medians(self, version: int) -> TableFolder:
         return TableFolder(self.spark, files.child(self.path, "medians", f"{version:010d}"))
-
-
-def _fills(counts: DataFrame, providers: DataFrame) -> DataFrame:
-    """Both fills of each provider with a gap: what a visit of theirs without scores would get."""
-    with_gaps = counts.where(F.col("value").isNull()).select("provider_id").distinct()
-    blank = with_gaps.withColumns({score: F.lit(None).cast("double") for score in _FILLS})
-    return cleaning.fill_gaps(blank, counts, providers).withColumnsRenamed(_FILLS)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, notes
+from notegauge.operators.joins import lookup
+from notegauge.sources.scratch import is_small, materialize
 
 # What the tables' columns may hold. No load enforces these rules, so they are checked here.
 REQUIRED = {"patients": ("name",), "providers": ("name",), "scribes": ("name",)}
@@ -33,18 +35,13 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
-
-    nulls = {name: rows_where(F.col(name).isNull()) for name in rows.columns}
+    nulls = {name: F.count_if(F.col(name).isNull()) for name in rows.columns}
     columns = [
         F.struct(F.lit(name).alias("column_name"), count.alias("null_count"))
         for name, count in nulls.items()
     ]
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    totals = distinct.agg(
-        rows_where(F.lit(True)).alias("total_rows"),
-        F.count("*").alias("distinct_rows"),
+    totals = rows.agg(
+        F.count("*").alias("total_rows"),
         sum(nulls.values()).alias("total_nulls"),
         F.array(*columns).alias("columns"),
     )
@@ -55,10 +52,20 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         "null_count",
         exact.percent("null_count", "total_rows").alias("null_pct"),
         "total_nulls",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+        _duplicate_rows(rows).alias("duplicate_rows"),
     )
 
 
+def _duplicate_rows(rows: DataFrame) -> Column:
+    """How many rows repeat another. Of a large table, only rows that share a key are compared."""
+    if not is_small(rows):
+        key = rows.columns[0]
+        shared_keys = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+        rows = lookup(rows, shared_keys, key, "inner", nulls_equal=True)
+    copies = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_copies"))
+    return copies.agg(F.zeroifnull(F.sum("_copies"))).scalar()
+
+
 def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared rule with the number of rows that break it, from one pass per table."""
     return reduce(DataFrame.union, (_violations(name, rows) for name, rows in tables.items()))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning, defects, integrity, profiling
+from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.tables import TableFolder
 
@@ -82,3 +83,22 @@ def inject_test_defects(
         }
     )
     return written["damaged_encounters"]
+
+
+def apply_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    static_dir: str | None = None,
+    compact: bool = False,
+) -> DataFrame:
+    """Take one delivery of encounters into the stored cleaned table, and return that table.
+
+    Providers are read from ``static_dir``, by default from beside the delivery.
+    """
+    store = CleanedEncounterStore(spark, store_dir)
+    providers = TableFolder(spark, static_dir or data_dir)["providers"]
+    store.apply(TableFolder(spark, data_dir)["encounters"], providers)
+    if compact:
+        store.compact()
+    return store.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one absolute spelling, scheme included."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
     file_system, location = locate(spark, path)
@@ -39,11 +46,15 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+    """The content of a small text file; ValueError if it fails its checksum."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} is damaged.") from error
+        raise
     finally:
         stream.close()
 

@@ -75,7 +75,7 @@ class KeyedTable:
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
         nearby = stored.where(leading.isNull() | leading.between(lowest, highest))
-        return join_nulls_equal(nearby, keys.select(*self.key), self.key, "left_semi")
+        return join_nulls_equal(nearby, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         path = files.child(self.path, f"{kind}-{version:010d}")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,8 +62,16 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def discard_intermediates(spark: SparkSession) -> None:
-    """Delete the intermediate tables that this process wrote, once its results are saved."""
-    while _intermediates:
-        file_system, location = files.locate(spark, _intermediates.pop())
-        file_system.delete(location, True)
+@contextmanager
+def intermediates_discarded(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, delete the intermediate tables that this process wrote during it.
+
+    DataFrames built in the block may rest on those tables, so save or collect them inside it.
+    """
+    written_before = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > written_before:
+            file_system, location = files.locate(spark, _intermediates.pop())
+            file_system.delete(location, True)

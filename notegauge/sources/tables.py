@@ -55,6 +55,11 @@ class TableFolder:
         """The folder at ``path`` or, for a trial run without one, a new one in working storage."""
         return cls(spark, path or scratch.new_folder(spark, "output"), file_format)
 
+    def require_apart_from(self, other: TableFolder) -> None:
+        """Refuse to be the other folder, for a job whose outputs are named like input tables."""
+        if files.qualified(self.spark, self.path) == files.qualified(self.spark, other.path):
+            raise ValueError(f"Writing to {self.path} would overwrite the input tables.")
+
     def find(self, name: str) -> str | None:
         """The path of the table, or None if the folder does not hold it."""
         for file_format in dict.fromkeys((self.file_format, *FORMATS)):
@@ -82,7 +87,7 @@ class TableFolder:
         return self.spark.read.schema(schema).parquet(path).selectExpr(*schemas.COLUMNS[name])
 
     def row_count(self, name: str) -> DataFrame:
-        """One row with the ``table_name`` and ``row_count`` of a Parquet table, from its footers."""
+        """One row with the ``table_name`` and ``row_count`` of a Parquet table."""
         no_columns = self.spark.read.schema(StructType()).parquet(self.find(name))
         return no_columns.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 

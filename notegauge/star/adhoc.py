@@ -148,7 +148,7 @@ class _Context:
     def encounters(self, *extra_fields: str) -> DataFrame:
         """The selected encounters, once for each group that they belong to."""
         visit_side, scribe_side = self.without("scribes"), self.only("scribes")
-        visits = visit_side._filtered(visit_side._widened_encounters(extra_fields))
+        visits = replace(visit_side, by=(*visit_side.by, *extra_fields))._joined_encounters()
         if not scribe_side.by and not scribe_side.where:
             return visits
         links = scribe_side.activity().select("encounter_id", *scribe_side.columns()).distinct()
@@ -160,18 +160,19 @@ class _Context:
         fact = self.star.fact_scribe_activity
         rows = self._with_dimension(fact, fact, "scribes")
         visit_side = self.without("scribes")
-        fields = dict.fromkeys(map(_column_name, (*visit_side.by, *visit_side.where)))
+        fields = tuple(dict.fromkeys((*visit_side.by, *visit_side.where)))
         if fields:
-            visits = visit_side._widened_encounters().select("encounter_id", *fields)
+            unfiltered = _Context(self.star, fields, {})
+            visits = unfiltered._joined_encounters().select("encounter_id", *unfiltered.columns())
             rows = lookup(rows, visits, "encounter_id", skewed_like=fact)
         return self._filtered(rows)
 
-    def _widened_encounters(self, extra_fields: Sequence[str] = ()) -> DataFrame:
-        wider = replace(self, by=(*self.by, *extra_fields))
+    def _joined_encounters(self) -> DataFrame:
+        """The encounter fact with its fields, each filter applied as soon as its field is there."""
         fact = self.star.fact_encounters
-        rows = fact.select("*", *wider._fields("encounters"))
-        for table in ("dates", "providers", "patients", "diagnoses"):
-            rows = wider._with_dimension(rows, fact, table)
+        rows = self.only("encounters")._filtered(fact.select("*", *self._fields("encounters")))
+        for table in ("dates", "diagnoses", "providers", "patients"):
+            rows = self.only(table)._filtered(self._with_dimension(rows, fact, table))
         return rows
 
     def _with_dimension(self, rows: DataFrame, fact: DataFrame, table: str) -> DataFrame:

@@ -54,7 +54,8 @@ def growth(current: ColumnOrName, prior: ColumnOrName) -> Column:
 
 def difference(current: ColumnOrName, prior: ColumnOrName) -> Column:
     """Current minus prior; null only if both are missing."""
-    return F.nvl2(F.coalesce(current, prior), F.zeroifnull(current) - F.zeroifnull(prior), F.lit(None))
+    either = F.coalesce(current, prior).isNotNull()
+    return F.when(either, F.zeroifnull(current) - F.zeroifnull(prior))
 
 
 def rank_score(quality: ColumnOrName = "avg_quality") -> Column:

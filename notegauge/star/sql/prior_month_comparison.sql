@@ -6,7 +6,8 @@ WITH months AS (
     GROUP BY month
 )
 SELECT *,
-    coalesce(total_encounters / nullif(lag(total_encounters) OVER calendar, 0) - 1, 0) AS mom_growth,
+    coalesce(total_encounters / nullif(lag(total_encounters) OVER calendar, 0) - 1, 0)
+        AS mom_growth,
     coalesce(avg_quality - lag(avg_quality) OVER calendar, avg_quality,
         -lag(avg_quality) OVER calendar) AS quality_vs_prior
 FROM months

@@ -68,7 +68,8 @@ def rolling_week(cleaned: DataFrame) -> DataFrame:
 def provider_ranks(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
     """All providers by mean quality in a dense rank, those without scores last."""
     means = cleaned.groupBy("provider_id").agg(exact.mean(notes.QUALITY).alias("avg_quality"))
-    everyone = providers.select("provider_id", "name", "specialty").join(means, "provider_id", "left")
+    names = providers.select("provider_id", "name", "specialty")
+    everyone = names.join(means, "provider_id", "left")
     ranked = with_rank(everyone, measures.rank_score(), "quality_rank", dense=True)
     return ranked.withColumn("is_top_5", measures.is_top())
 
@@ -102,8 +103,8 @@ def chronic_share(visits: DataFrame, patients: DataFrame, diagnoses: DataFrame)
         .groupBy("patient_id")
         .agg(F.count("*").alias("visits"), F.count_if("is_chronic").alias("chronic"))
     )
-    segments = per_patient.join(patients, "patient_id", "left").groupBy("age_group", "insurance_type")
-    return segments.agg(
+    described = per_patient.join(patients, "patient_id", "left")
+    return described.groupBy("age_group", "insurance_type").agg(
         F.sum("visits").alias("total_encounters"),
         F.sum("chronic").alias("chronic_encounters"),
         measures.divide(F.sum("chronic"), F.sum("visits")).alias("chronic_ratio"),

@@ -28,8 +28,9 @@ _CLIPS_PER_PASS = 5
 
 def flagged_notes(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """The notes over two deviations from their provider's mean, or above its upper fence."""
-    norms = _with_norms(_turnarounds(encounters)).select("provider_id", "mean", "deviation", "fence")
-    named = norms.distinct().join(providers.select("provider_id", "name", "specialty"), "provider_id")
+    values = _with_norms(_turnarounds(encounters))
+    norms = values.select("provider_id", "mean", "deviation", "fence").distinct()
+    named = norms.join(providers.select("provider_id", "name", "specialty"), "provider_id")
     timed = encounters.where(notes.is_timed()).withColumn("value", exact.units(notes.TURNAROUND))
     judged = _with_flags(lookup(timed, materialize_if_large(named), "provider_id", "inner"))
     return judged.where(F.col("is_zscore_anomaly") | F.col("is_iqr_anomaly")).select(
@@ -60,9 +61,7 @@ def rates(encounters: DataFrame, providers: DataFrame) -> DataFrame:
         "zscore_anomalies": F.col("is_zscore_anomaly"),
         "iqr_anomalies": F.col("is_iqr_anomaly"),
     }
-    counts = [
-        F.sum(F.when(flag, F.col("rows")).otherwise(0)).alias(name) for name, flag in counted.items()
-    ]
+    counts = [F.sum(F.col("rows") * flag.cast("int")).alias(name) for name, flag in counted.items()]
     specialties = judged.join(providers, "provider_id").groupBy("specialty").agg(*counts)
     everyone = specialties.agg(
         F.lit("overall").alias("scope"),

@@ -37,12 +37,8 @@ class UnscribedEncounters(LiveTable):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         evidence = _merged(self.with_history(_merged(batch), batch_id))
-        verdicts = _verdicts(self.history.upsert(batch_id, evidence))
-        reason = F.when(F.col("has_activity"), "outside window").otherwise("no activity")
-        uncovered = verdicts.where(~F.col("covered")).select(
-            "encounter_id", "provider_id", "encounter_date", reason.alias("reason")
-        )
-        self.table.upsert(batch_id, uncovered, clear=verdicts.where("covered"))
+        evidence = self.history.upsert(batch_id, evidence)
+        self.table.upsert(batch_id, _uncovered(evidence), clear=evidence.where(notes.is_dated()))
 
 
 def _merged(evidence: DataFrame) -> DataFrame:
@@ -52,22 +48,18 @@ def _merged(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(evidence: DataFrame) -> DataFrame:
-    """One row per encounter that has arrived, saying whether it is ``covered``."""
+def _uncovered(evidence: DataFrame) -> DataFrame:
+    """The encounters that have arrived and have no activity in their window."""
     opens = F.col("encounter_date")
-    closes = opens + F.expr("interval 24 hours")
-    in_window = F.col("first_start").between(opens, closes) | F.col("last_start").between(
-        opens, closes
-    )
-    timed = evidence.withColumn(
-        "encounter_date", F.max(opens).over(Window.partitionBy("encounter_id"))
-    )
-    return (
-        timed.where(notes.is_dated())
-        .groupBy("encounter_id", "encounter_date")
-        .agg(
-            F.max("provider_id").alias("provider_id"),
-            F.max("has_activity").alias("has_activity"),
-            (F.count_if(in_window) > 0).alias("covered"),
-        )
+    window = (opens, opens + F.expr("interval 24 hours"))
+    covers = F.col("first_start").between(*window) | F.col("last_start").between(*window)
+    reason = F.when(F.max("has_activity"), "outside window").otherwise("no activity")
+    visit_time = F.max(opens).over(Window.partitionBy("encounter_id"))
+    arrived = evidence.withColumn("encounter_date", visit_time).where(notes.is_dated())
+    verdicts = arrived.groupBy("encounter_id").agg(
+        F.max("provider_id").alias("provider_id"),
+        F.max("encounter_date").alias("encounter_date"),
+        reason.alias("reason"),
+        F.count_if(covers).alias("covering"),
     )
+    return verdicts.where(F.col("covering") == 0).drop("covering")
