@@ -65,6 +65,16 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.rint(seconds.cast("double") * 1e6)
 
 
+def epoch() -> Column:
+    """The start of 1970 as a zone-less timestamp."""
+    return F.expr("timestamp_ntz'1970-01-01'")
+
+
+def utc_wall_time(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant, as a zone-less timestamp."""
+    return epoch() + F.unix_micros(instant) * F.expr("interval 1 microsecond")
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """Read a real date of the exact form yyyy-MM-dd; anything else gives null."""
     text = column(text)

@@ -28,7 +28,7 @@ def spans(encounters: DataFrame, stretch_days: float = LONGEST_NORMAL_GAP_DAYS)
     finished = encounters.where(
         notes.is_finished() & notes.is_dated() & F.col("patient_id").isNotNull()
     )
-    elapsed = dates.micros_between(F.expr("timestamp_ntz'1970-01-01'"), "encounter_date")
+    elapsed = dates.micros_between(dates.epoch(), "encounter_date")
     stretch = F.floor(elapsed / (stretch_days * dates.MICROS_PER_DAY)).alias("stretch")
     single_visits = finished.select(
         "patient_id",

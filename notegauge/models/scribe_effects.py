@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.operators.joins import lookup
+from notegauge.operators.joins import Lookups, lookup
 from notegauge.sources.scratch import materialize, materialize_if_large
 
 
@@ -27,10 +27,11 @@ def adjusted_quality(
     unexplained = F.sum(F.col("total") - F.col("notes") * F.col("effect")) / F.sum("notes")
     mean_score = F.sum("total") / F.sum("notes")
 
+    by_provider, by_scribe = Lookups(pairs, "provider_id"), Lookups(pairs, "scribe_id")
     with_level = pairs.withColumn("effect", pairs.agg(mean_score).scalar())
     for _ in range(iterations):
         effects = with_level.groupBy("provider_id").agg(unexplained.alias("effect"))
-        with_effect = lookup(pairs, materialize_if_large(effects), "provider_id")
+        with_effect = by_provider.into(materialize_if_large(effects))
         levels = materialize(
             with_effect.groupBy("scribe_id").agg(
                 F.sum("notes").alias("notes"),
@@ -38,7 +39,7 @@ def adjusted_quality(
                 unexplained.alias("effect"),
             )
         )
-        with_level = lookup(pairs, levels.select("scribe_id", "effect"), "scribe_id")
+        with_level = by_scribe.into(levels.select("scribe_id", "effect"))
     return levels.withColumnRenamed("effect", "adjusted_quality")
 
 

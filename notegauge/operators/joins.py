@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,44 +36,54 @@ def lookup(
     crowded keys salted. Finding those takes a pass over the key columns of ``rows``; if these are
     costly to compute, name as ``skewed_like`` a cheaper frame with about the same keys.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}.")
-    keys = [on] if isinstance(on, str) else list(on)
-    join = join_nulls_equal if nulls_equal else _join_by_name
-    if is_small(table):
-        return join(rows, F.broadcast(table), keys, how)
-    rows, table = _salted(rows, table, keys, rows if skewed_like is None else skewed_like)
-    return join(rows, table, [*keys, "_salt"], how).drop("_salt")
-
-
-def _join_by_name(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return left.join(right, list(on), how)
-
-
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], counted: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` to both sides that cuts crowded keys into pieces smaller than a partition.
-
-    Keys are counted by hash slot, so the count stays small however many keys there are. Fewer
-    than ``pieces`` slots can hold more than one piece, which bounds the broadcast, and only table
-    rows in those slots are copied. A row's salt comes from the input partition that it lies in:
-    that separates even identical rows, and is the same when a lost task runs again.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = partitions * _PIECES_PER_PARTITION
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    slot = F.pmod(key_hash, F.lit(pieces * _SLOTS_PER_PIECE))
-
-    sizes = counted.groupBy(slot.alias("_slot")).count()
-    piece_size = sizes.agg(F.sum("count") / pieces).scalar()
-    cuts = sizes.select("_slot", F.ceil(F.col("count") / piece_size).cast("int").alias("_ways"))
-    crowded = F.broadcast(materialize(cuts.where(F.col("_ways") > 1)))
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_slot", slot).join(crowded, "_slot", "left")
-        return marked.withColumn("_salt", salt).drop("_slot", "_ways")
-
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return with_salt(rows, F.spark_partition_id() % ways), with_salt(table, every_salt)
+    return Lookups(rows, on, skewed_like).into(table, how, nulls_equal=nulls_equal)
+
+
+class Lookups:
+    """One set of rows for several calls of ``lookup``, which then find the crowded keys once."""
+
+    def __init__(
+        self, rows: DataFrame, on: str | Sequence[str], skewed_like: DataFrame | None = None
+    ) -> None:
+        self._rows = rows
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._counted = rows if skewed_like is None else skewed_like
+
+    def into(self, table: DataFrame, how: str = "left", *, nulls_equal: bool = False) -> DataFrame:
+        """The rows joined to the table."""
+        if how not in ("left", "inner"):
+            raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}.")
+        if is_small(table):
+            rows, table, keys = self._rows, F.broadcast(table), self._keys
+        else:
+            # A salt from the input partition separates even identical rows, and unlike a random
+            # one it is the same when a lost task runs again.
+            rows = self._salted(self._rows, F.spark_partition_id() % F.col("_ways"))
+            table = self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+            keys = [*self._keys, "_salt"]
+        if nulls_equal:
+            return join_nulls_equal(rows, table, keys, how).drop("_salt")
+        return rows.join(table, keys, how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        slot, crowded = self._crowded_slots
+        marked = side.withColumn("_slot", slot).join(F.broadcast(crowded), "_slot", "left")
+        return marked.fillna(1, "_ways").withColumn("_salt", salt).drop("_slot", "_ways")
+
+    @cached_property
+    def _crowded_slots(self) -> tuple[Column, DataFrame]:
+        """A key's hash slot, and into how many ``_ways`` each crowded slot has to be cut.
+
+        Counting by slot keeps the count small however many keys there are. A piece is a fixed
+        fraction of a shuffle partition, and fewer than ``pieces`` slots can hold more than one.
+        That bounds this table, and only the table rows in its slots get copied.
+        """
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = partitions * _PIECES_PER_PARTITION
+        keys = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys]
+        slot = F.pmod(F.xxhash64(*keys), F.lit(pieces * _SLOTS_PER_PIECE))
+
+        sizes = self._counted.groupBy(slot.alias("_slot")).count()
+        piece_size = sizes.agg(F.sum("count") / pieces).scalar()
+        ways = F.ceil(F.col("count") / piece_size).cast("int")
+        return slot, materialize(sizes.select("_slot", ways.alias("_ways")).where("_ways > 1"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning, integrity, profiling
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
+from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 
 CLEANED = "cleaned_encounters"
@@ -22,23 +25,22 @@ def clean_encounters(
     folder = TableFolder(spark, data_dir)
     tables = {name: folder[name] for name in DOCUMENTATION_TABLES}
     output = TableFolder.for_output(spark, output_dir)
-
-    def clean_and_check() -> DataFrame:
-        cleaned = cleaning.clean(tables["encounters"], tables["providers"])
-        cleaned = output.write(CLEANED, cleaned, partition_by="month")
-        related = (tables[name] for name in ("patients", "providers", "scribe_activity"))
-        output.write("integrity_report", integrity.orphan_counts(cleaned, *related))
-        return cleaned
-
-    def report_on_input() -> dict[str, DataFrame]:
-        return output.write_all(
-            {
-                "data_quality_audit": lambda: profiling.profile(tables),
-                "cleaning_report": lambda: cleaning.step_report(tables["encounters"]),
-            }
-        )
-
-    return side_by_side(spark, {CLEANED: clean_and_check, "reports": report_on_input})[CLEANED]
+    actions = {
+        "audit": lambda: output.write("data_quality_audit", profiling.profile(tables)),
+        CLEANED: lambda: _clean_and_report(tables, output),
+    }
+    return side_by_side(spark, actions)[CLEANED]
+
+
+def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> DataFrame:
+    kept = materialize(cleaning.drop_repeats(tables["encounters"]))
+    related = [tables[name] for name in ("patients", "providers", "scribe_activity")]
+    builders = {
+        CLEANED: lambda: cleaning.complete(kept, tables["providers"]),
+        "cleaning_report": lambda: cleaning.step_report(tables["encounters"], kept),
+        "integrity_report": lambda: integrity.orphan_counts(kept, *related),
+    }
+    return output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
 
 
 def saved_or_cleaned(tables: TableFolder, cleaned_dir: str | None, *columns: str) -> DataFrame:

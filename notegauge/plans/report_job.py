@@ -20,18 +20,19 @@ def publish_report_sheets(
     cleaned_dir: str | None = None,
     kpi_dir: str | None = None,
     file_format: str = "parquet",
+    kpis: KpiResults | None = None,
 ) -> DataFrame:
     """Write the report's tables, and return the executive summary of the last twelve months.
 
-    ``cleaned_dir`` and ``kpi_dir`` name saved outputs of the cleaning and KPI jobs to start from.
+    Unless ``kpis`` are given, they are computed, starting from the saved outputs of the cleaning
+    and KPI jobs where ``cleaned_dir`` and ``kpi_dir`` name them.
     """
-    kpis = KpiResults(spark, data_dir, cleaned_dir, kpi_dir)
+    kpis = kpis or KpiResults(spark, data_dir, cleaned_dir, kpi_dir)
     output = TableFolder.for_output(spark, output_dir, file_format)
-    return write_sheets(kpis, output)["executive_summary"]
+    return _write_sheets(kpis, output)["executive_summary"]
 
 
-def write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]:
-    """Write the eight report tables from the given KPI results."""
+def _write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]:
     diagnoses = materialize_if_large(kpis.diagnosis_distribution())
 
     def specialty_volume() -> DataFrame:

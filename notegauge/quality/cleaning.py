@@ -48,7 +48,7 @@ def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
     return drop_repeats(encounters.select(*_IDENTITY, *columns))
 
 
-def median_fills(counts: Mapping[str, DataFrame], providers: DataFrame | None) -> DataFrame:
+def provider_fills(counts: Mapping[str, DataFrame], providers: DataFrame | None) -> DataFrame:
     """For each provider_id (null too) that has a gap, a ``<score>_fill`` per score in ``counts``.
 
     ``counts`` holds each score's values by provider_id, as a histogram or as uncounted readings.
@@ -68,7 +68,7 @@ def median_fills(counts: Mapping[str, DataFrame], providers: DataFrame | None) -
 
 
 def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
-    """Replace null scores by their provider's ``median_fills``.
+    """Replace null scores by the ``provider_fills``.
 
     If the fills are too many to broadcast, only the visits with a gap are shuffled to meet them.
     """
@@ -85,64 +85,73 @@ def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
     return visits.where(~has_gap).union(materialize(filled(visits.where(has_gap))))
 
 
-def clean_quality(encounters: DataFrame) -> DataFrame:
-    """The ids, date and quality of the cleaned encounters: the cheapest cut of ``clean``."""
-    return _stored_and_filled(kept_visits(encounters, QUALITY), [QUALITY], None)
+def clean(encounters: DataFrame, providers: DataFrame) -> DataFrame:
+    """The cleaned encounters, one row per visit.
 
+    Of the encounters of one patient, provider and day, the lowest id stays. Its visit type is
+    stripped and put in title case, and a turnaround below 0 or above 300 minutes becomes null.
+    Null quality then takes the provider's median and null turnaround the specialty's, or else the
+    median of the column as filled so far. Month, weekday and hour are added.
 
-def clean_scores(encounters: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
-    """The ids, date, quality, turnaround and named ``columns`` of the cleaned encounters."""
-    return _stored_and_filled(kept_visits(tidy(encounters), *columns, *SCORES), SCORES, providers)
+    The survivors are stored, so that one shuffle serves both medians and every later reading.
+    """
+    return complete(materialize(drop_repeats(encounters)), providers)
 
 
-def _stored_and_filled(
-    visits: DataFrame, scores: Sequence[str], providers: DataFrame | None
-) -> DataFrame:
-    """Store the visits, so that their one shuffle serves the medians and every later reading."""
-    visits = materialize(visits)
-    readings = {score: histograms.readings(visits, score, "provider_id") for score in scores}
-    return fill_gaps(visits, materialize(median_fills(readings, providers)))
+def complete(kept: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rest of ``clean``, for stored encounters whose repeats have been dropped."""
+    return _filled(tidy(kept), SCORES, providers).withColumns(
+        {
+            "month": dates.month_label("encounter_date"),
+            "day_of_week": dates.day_name("encounter_date"),
+            "is_weekend": dates.is_weekend("encounter_date"),
+            "hour": F.hour("encounter_date"),
+        }
+    )
 
 
-def clean(encounters: DataFrame, providers: DataFrame) -> DataFrame:
-    """The cleaned encounters, one row per visit.
+def clean_scores(encounters: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
+    """A cheaper cut of ``clean``: the ids, date, both scores and the named ``columns``."""
+    visits = materialize(kept_visits(tidy(encounters), *columns, *SCORES))
+    return _filled(visits, SCORES, providers)
 
-    In order: the visit type is stripped and put in title case; of the encounters of one patient,
-    provider and day the lowest id stays; turnarounds below 0 or above 300 minutes become null;
-    null quality takes the provider's median and null turnaround the specialty's, or else the
-    median of the column as filled so far; and month, weekday and hour are added.
-    """
-    others = [name for name in encounters.columns if name not in (*_IDENTITY, *SCORES)]
-    return clean_scores(encounters, providers, *others).select(
-        *encounters.columns,
-        dates.month_label("encounter_date").alias("month"),
-        dates.day_name("encounter_date").alias("day_of_week"),
-        dates.is_weekend("encounter_date").alias("is_weekend"),
-        F.hour("encounter_date").alias("hour"),
-    )
+
+def clean_quality(encounters: DataFrame) -> DataFrame:
+    """The cheapest cut of ``clean``: the ids, date and quality."""
+    return _filled(materialize(kept_visits(encounters, QUALITY)), [QUALITY], None)
 
 
-def step_report(encounters: DataFrame) -> DataFrame:
-    """Six rows that count what each cleaning step changes or removes, from a single pass."""
-    respelt = ~(F.col("encounter_type") == notes.normal_type()).eqNullSafe(True)
-    visits = with_visit_day(encounters).groupBy(*VISIT_KEY)
-    kept = visits.agg(
-        F.count("*").alias("copies"),
-        F.count_if(respelt).alias("respelt"),
-        *[F.min_by(score, "encounter_id").alias(score) for score in SCORES],
-    )
+def _filled(visits: DataFrame, scores: Sequence[str], providers: DataFrame | None) -> DataFrame:
+    readings = {score: histograms.readings(visits, score, "provider_id") for score in scores}
+    return fill_gaps(visits, materialize(provider_fills(readings, providers)))
 
-    def filled(present: Column) -> Column:
-        return F.when(present > 0, F.count("*") - present)
 
-    dropped = F.sum("copies") - F.count("*")
+def step_report(encounters: DataFrame, kept: DataFrame) -> DataFrame:
+    """Six rows that count what each cleaning step changes or removes.
+
+    ``kept`` holds the scores, as given, of the encounters that ``drop_repeats`` keeps.
+    """
+    spelt_right = F.count_if(F.col("encounter_type") == notes.normal_type())
+    given = encounters.agg(F.struct(F.count("*").alias("rows"), spelt_right.alias("spelt_right")))
     possible = notes.has_possible_turnaround()
+    totals = kept.agg(
+        F.count("*").alias("rows"),
+        F.count(QUALITY).alias("scored"),
+        F.count_if(possible).alias("timed"),
+        F.count_if(~possible).alias("impossible"),
+    ).withColumn("given", given.scalar())
+
+    def filled(present: str) -> Column:
+        return F.when(F.col(present) > 0, F.col("rows") - F.col(present)).otherwise(0)
+
+    respelt = F.col("given.rows") - F.col("given.spelt_right")
+    dropped = F.col("given.rows") - F.col("rows")
     steps = [
-        ("Fix casing", "Visit types that were null or had to be respelt", F.sum("respelt")),
+        ("Fix casing", "Visit types that were null or had to be respelt", respelt),
         ("Remove duplicates", "Repeats of a patient, provider and day", dropped),
-        ("Remove bad TAT", "Impossible turnarounds set to null", F.count_if(~possible)),
-        ("Fill quality nulls", "Scores filled with a median", filled(F.count(QUALITY))),
-        ("Fill TAT nulls", "Turnarounds filled with a median", filled(F.count_if(possible))),
+        ("Remove bad TAT", "Impossible turnarounds set to null", F.col("impossible")),
+        ("Fill quality nulls", "Scores filled with a median", filled("scored")),
+        ("Fill TAT nulls", "Turnarounds filled with a median", filled("timed")),
         ("Final", "Rows read minus rows kept", dropped),
     ]
     lines = [
@@ -150,11 +159,11 @@ def step_report(encounters: DataFrame) -> DataFrame:
             F.lit(number).alias("step_no"),
             F.lit(step).alias("step"),
             F.lit(detail).alias("detail"),
-            F.coalesce(affected, F.lit(0)).alias("rows_affected"),
+            affected.alias("rows_affected"),
         )
         for number, (step, detail, affected) in enumerate(steps, start=1)
     ]
-    return kept.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return totals.select(F.inline(F.array(*lines)))
 
 
 def impact_by_month(raw: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from notegauge.functions.notes import QUALITY, SCORES, TURNAROUND
 from notegauge.operators import histograms
-from notegauge.operators.joins import join_nulls_equal
 from notegauge.quality import cleaning
-from notegauge.sources import files
+from notegauge.sources import files, schemas
 from notegauge.sources.keyed_table import KeyedTable
-from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder
 
 
@@ -24,9 +22,9 @@ class CleanedEncounterStore:
     the scores and the fills that follow from those; ``read`` puts the two together. So when medians
     move, no visit is rewritten, and the medians are updated without reading the old visits.
 
-    The visits are written last and make the version count. After a stop within a delivery, the
-    store still reads as before it, and applying the delivery again completes it. Deliveries must
-    be applied one at a time.
+    A version counts once its fills are written. After a stop within a delivery, the store still
+    reads as before it, and applying the delivery again completes it. Deliveries must be applied
+    one at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,52 +34,65 @@ class CleanedEncounterStore:
 
     def apply(self, delivery: DataFrame, providers: DataFrame) -> bool:
         """Take in a delivery of encounters; false if it held nothing new."""
-        version = self.visits.latest_version() + 1
-        changes = materialize(self._improvements(cleaning.tidy(delivery)))
-        if version > 0 and changes.isEmpty():
+        previous = self._version()
+        changes = self.visits.upsert(previous + 1, self._improvements(delivery, previous))
+        if previous >= 0 and changes.isEmpty():
             return False
 
         def updated_counts(score: str) -> DataFrame:
-            entries = histograms.readings(changes, score, "provider_id")
-            if version > 0:
-                superseded = changes.where(F.col("stored").isNotNull()).select("stored.*")
-                taken_out = histograms.readings(superseded, score, "provider_id", weight=-1)
-                entries = entries.union(taken_out).union(self._medians(version - 1)[score])
+            replaced = changes.dropna(subset="replaces").select("provider_id", "replaces.*")
+            entries = histograms.readings(changes, score, "provider_id").union(
+                histograms.readings(replaced, score, "provider_id", weight=-1)
+            )
+            if previous >= 0:
+                entries = entries.union(self._medians(previous)[score])
             return histograms.pool(entries, "provider_id").where(F.col("rows") > 0)
 
-        medians = self._medians(version)
+        medians = self._medians(previous + 1)
         counts = medians.write_all({score: partial(updated_counts, score) for score in SCORES})
-        medians.write("fills", cleaning.median_fills(counts, providers))
-        self.visits.upsert(version, changes.drop("stored"))
+        medians.write("fills", cleaning.provider_fills(counts, providers))
+        files.mark_finished(self.spark, medians.path)
         return True
 
     def read(self) -> DataFrame:
         """The cleaned encounters, with ``quality_filled`` and ``tat_filled`` marking the gaps."""
-        version = self.visits.latest_version()
+        version = self._version()
         if version < 0:
             raise FileNotFoundError(f"No delivery has been applied to {self.path} yet.")
-        visits = self.visits.read(up_to=version).drop("visit_day")
-        marked = visits.withColumns(
-            {"quality_filled": F.col(QUALITY).isNull(), "tat_filled": F.col(TURNAROUND).isNull()}
+        visits = self.visits.read(up_to=version).select(
+            *schemas.COLUMNS["encounters"],
+            F.col(QUALITY).isNull().alias("quality_filled"),
+            F.col(TURNAROUND).isNull().alias("tat_filled"),
         )
-        return cleaning.fill_gaps(marked, self._medians(version)["fills"])
+        return cleaning.fill_gaps(visits, self._medians(version)["fills"])
 
     def compact(self) -> None:
         """Fold the stored deliveries into a snapshot, to keep reads fast."""
-        self.visits.compact()
-
-    def _improvements(self, delivery: DataFrame) -> DataFrame:
-        """The delivered visits that are new, or beat their ``stored`` row by a lower id."""
-        arrivals = cleaning.with_visit_day(cleaning.drop_repeats(delivery))
-        stored = self.visits.read(keys=cleaning.with_visit_day(delivery))
-        if stored is None:
-            return arrivals
-        row = F.struct("encounter_id", "provider_id", *SCORES).alias("stored")
-        paired = join_nulls_equal(
-            arrivals, stored.select(*cleaning.VISIT_KEY, row), cleaning.VISIT_KEY, "left"
+        self.visits.compact(self._version())
+
+    def _improvements(self, delivery: DataFrame, version: int) -> DataFrame:
+        """The delivered visits that are new, or have a lower id than the row each ``replaces``.
+
+        A visit's stored id only ever falls, so of its rows in all versions the lowest is current.
+        One aggregate thus finds both the best delivered row and the stored one; structs compare
+        by their first field, the encounter_id.
+        """
+        key = cleaning.VISIT_KEY
+        delivery = cleaning.with_visit_day(cleaning.tidy(delivery))
+        stored = self.visits.scan(delivery, version) if version >= 0 else delivery.limit(0)
+        payload = [name for name in schemas.COLUMNS["encounters"] if name not in key]
+        both = delivery.select(*key, F.struct(*payload).alias("arrival")).unionByName(
+            stored.select(*key, F.struct("encounter_id", *SCORES).alias("replaces")),
+            allowMissingColumns=True,
         )
-        is_better = F.col("encounter_id") < F.col("stored.encounter_id")
-        return paired.where(F.col("stored").isNull() | is_better)
+        best = both.groupBy(*key).agg(*[F.min(row).alias(row) for row in ("arrival", "replaces")])
+        is_new = F.col("arrival").isNotNull() & F.col("replaces").isNull()
+        is_lower = F.col("arrival.encounter_id") < F.col("replaces.encounter_id")
+        return best.where(is_new | is_lower).select(*key, "arrival.*", "replaces")
+
+    def _version(self) -> int:
+        folders = files.finished(self.spark, files.child(self.path, "medians", "*"))
+        return max((int(folder.rpartition("/")[2]) for folder in folders), default=-1)
 
     def _medians(self, version: int) -> TableFolder:
         return TableFolder(self.spark, files.child(self.path, "medians", f"{version:010d}"))

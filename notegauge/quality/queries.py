@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notegauge.functions.notes import SCORES
 from notegauge.quality import cleaning, defects, integrity, profiling
 from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
@@ -26,7 +27,8 @@ def declared_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each cleaning step changes or removes."""
-    return cleaning.step_report(TableFolder(spark, data_dir)["encounters"])
+    encounters = TableFolder(spark, data_dir)["encounters"]
+    return cleaning.step_report(encounters, cleaning.kept_visits(encounters, *SCORES))
 
 
 def cleaning_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

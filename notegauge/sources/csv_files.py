@@ -7,6 +7,9 @@ Quoted line breaks make a file unsplittable, so a large table should come as man
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+
+from notegauge.functions import dates
 
 _DIALECT = {
     "header": True,
@@ -19,11 +22,20 @@ _DIALECT = {
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or a folder of files; without a schema, every column is text.
 
-    A header that disagrees with the schema, or a value that does not fit its type, fails the
-    read: turning either into nulls would lose data unseen.
+    Times that carry an offset are brought to UTC. A header that disagrees with the schema, or a
+    value that does not fit its type, fails the read: turning it into nulls would lose data unseen.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(
+        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", timeZone="UTC"
+    )
+    if schema is None:
+        return reader.csv(path)
+    fields = StructType.fromDDL(schema)
+    times = [field for field in fields if isinstance(field.dataType, TimestampNTZType)]
+    for field in times:
+        field.dataType = TimestampType()
+    rows = reader.csv(path, schema=fields)
+    return rows.withColumns({field.name: dates.utc_wall_time(field.name) for field in times})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notegauge.operators.joins import join_nulls_equal
 from notegauge.sources import files
+from notegauge.sources.scratch import is_small
 
 
 class KeyedTable:
@@ -42,48 +42,55 @@ class KeyedTable:
         return self._write("changes", version, changes).where("_live").select(*rows.columns)
 
     def read(self, keys: DataFrame | None = None, up_to: int | None = None) -> DataFrame | None:
-        """The rows as of version ``up_to`` (the latest by default); None before the first write.
-
-        With ``keys``, only the rows of those keys are read, and files outside the range of their
-        first column are skipped.
-        """
-        up_to = self.latest_version() if up_to is None else up_to
-        snapshots = {v: path for v, path in self._finished("snapshot").items() if v <= up_to}
-        base = max(snapshots, default=-1)
-        paths = [path for v, path in self._finished("changes").items() if base < v <= up_to]
-        paths += [snapshots[base]] if snapshots else []
+        """The rows, of ``keys`` only if given, as of version ``up_to``; None before any write."""
+        paths = self._paths(up_to)
         if not paths:
             return None
-
         stored = self.spark.read.parquet(*paths)
         if keys is not None:
-            stored = self._restricted(stored, keys)
+            stored = self._matching(self._in_range(stored, keys), keys)
         if len(paths) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             stored = stored.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return stored.where("_live").drop("_live", "_version", "_age")
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, which later reads take without a shuffle."""
-        version = self.latest_version()
+    def scan(self, keys: DataFrame, up_to: int) -> DataFrame:
+        """Without a shuffle: all rows of ``keys``, replaced ones too, and perhaps some others."""
+        stored = self._in_range(self.spark.read.parquet(*self._paths(up_to)), keys)
+        narrowed = self._matching(stored, keys) if is_small(keys) else stored
+        return narrowed.where("_live").drop("_live", "_version")
+
+    def compact(self, up_to: int | None = None) -> None:
+        """Write the rows as one snapshot, which later reads take without a shuffle."""
+        version = self.latest_version() if up_to is None else up_to
         if version >= 0 and version not in self._finished("snapshot"):
             marks = {"_live": F.lit(True), "_version": F.lit(version).cast("bigint")}
             rows = self.read(up_to=version).withColumns(marks)
             self._write("snapshot", version, rows.sortWithinPartitions(*self.key))
 
-    def _restricted(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    def _paths(self, up_to: int | None) -> list[str]:
+        """The last snapshot up to that version (the latest by default), and the changes since."""
+        up_to = self.latest_version() if up_to is None else up_to
+        snapshots = {v: path for v, path in self._finished("snapshot").items() if v <= up_to}
+        base = max(snapshots, default=-1)
+        changes = [path for v, path in self._finished("changes").items() if base < v <= up_to]
+        return [snapshots[base], *changes] if snapshots else changes
+
+    def _in_range(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Filter by the range of the first key column, which lets Parquet skip unrelated files."""
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        nearby = stored.where(leading.isNull() | leading.between(lowest, highest))
-        return join_nulls_equal(nearby, keys.select(*self.key).distinct(), self.key, "left_semi")
+        return stored.where(leading.isNull() | leading.between(lowest, highest))
+
+    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_nulls_equal(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         path = files.child(self.path, f"{kind}-{version:010d}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode="overwrite")
+        files.mark_finished(self.spark, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _finished(self, kind: str) -> dict[int, str]:
-        markers = files.glob(self.spark, files.child(self.path, f"{kind}-*", "_SUCCESS"))
-        folders = map(posixpath.dirname, markers)
+        folders = files.finished(self.spark, files.child(self.path, f"{kind}-*"))
         return {int(folder.rpartition("-")[2]): folder for folder in folders}

@@ -108,10 +108,14 @@ class TableFolder:
             balanced.write.parquet(path, mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def write_all(
+        self,
+        builders: Mapping[str, Callable[[], DataFrame]],
+        partition_by: Mapping[str, str] | None = None,
+    ) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, and return them as written."""
 
         def build_and_write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
+            return self.write(name, builders[name](), (partition_by or {}).get(name))
 
         return side_by_side(self.spark, {name: partial(build_and_write, name) for name in builders})

@@ -11,7 +11,6 @@ from notegauge.functions.notes import QUALITY, TURNAROUND
 from notegauge.quality import cleaning, defects, queries
 from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources import schemas
-from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.tables import TableFolder
 from tests.building import encounter, provider
 from tests.comparing import assert_same_rows, rows_of
@@ -77,7 +76,8 @@ def test_defects_come_in_exact_amounts_and_cleaning_finds_them(spark, sound_dir,
         assert row.tat_impossible or row[TURNAROUND] == (None if row.tat_nulled else 30)
 
     originals = [row for row in rows if not row.is_copy]
-    assert dict(rows_of(cleaning.step_report(damaged), "step", "rows_affected")) == {
+    report = cleaning.step_report(damaged, cleaning.drop_repeats(damaged))
+    assert dict(rows_of(report, "step", "rows_affected")) == {
         "Fix casing": sum(row.type_lowered for row in rows),
         "Remove duplicates": 5,
         "Remove bad TAT": sum(row.tat_impossible for row in originals),
@@ -130,7 +130,7 @@ def test_a_delivery_that_was_stopped_can_be_applied_again(spark, folder_of, tmp_
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(KeyedTable, "upsert", stop)
+        patched.setattr(cleaning, "provider_fills", stop)
         queries.apply_delivery(spark, second, tmp_path)
     unchanged = CleanedEncounterStore(spark, tmp_path).read()
     assert rows_of(unchanged, *shown) == [(5, 0.5, False), (6, 0.5, True)]

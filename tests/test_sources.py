@@ -37,7 +37,7 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
 def test_csv_from_other_tools_is_read_with_the_declared_types(spark, tmp_path, line_end):
     lines = [
         "activity_id,scribe_id,encounter_id,start_time,end_time,edits_count,quality_score",
-        "1,2,,2024-01-05 09:30:00,2024-01-05T09:45:00.25,3,0.9",
+        "1,2,,2024-01-05 09:30:00,2024-01-05T10:45:00.25+01:00,3,0.9",
     ]
     (tmp_path / "scribe_activity.csv").write_bytes((line_end.join(lines) + line_end).encode())
     start, end = datetime(2024, 1, 5, 9, 30), datetime(2024, 1, 5, 9, 45, 0, 250_000)
@@ -105,7 +105,7 @@ def test_a_keyed_table_reads_each_key_from_its_latest_version(spark, prices):
 
 
 def test_an_unfinished_version_is_ignored_and_can_be_written_again(spark, prices, tmp_path):
-    (tmp_path / "changes-0000000001" / "_SUCCESS").unlink()
+    (tmp_path / "changes-0000000001" / "_FINISHED").unlink()
     assert prices.latest_version() == 0
     prices.upsert(1, frame(spark, "key int, price int", [(1, 13)]))
     assert rows_of(prices.read()) == [(1, 13), (2, 20), (None, 0)]
