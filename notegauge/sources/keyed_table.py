@@ -46,13 +46,18 @@ class KeyedTable:
         paths = self._paths(up_to)
         if not paths:
             return None
-        stored = self.spark.read.parquet(*paths)
+        load = self.spark.read.parquet
         if keys is not None:
-            stored = self._matching(self._in_range(stored, keys), keys)
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            stored = stored.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return stored.where("_live").drop("_live", "_version", "_age")
+            current = self._newest(self._matching(self._in_range(load(*paths), keys), keys))
+        elif len(paths) == 1:
+            current = load(*paths)
+        elif is_small(changes := load(*paths[1:])):
+            # The bulk of the table only has to lose the few changed keys, and is not shuffled.
+            unchanged = self._matching(load(paths[0]), changes, "left_anti")
+            current = unchanged.union(self._newest(changes))
+        else:
+            current = self._newest(load(*paths))
+        return current.where("_live").drop("_live", "_version")
 
     def scan(self, keys: DataFrame, up_to: int) -> DataFrame:
         """Without a shuffle: all rows of ``keys``, replaced ones too, and perhaps some others."""
@@ -76,14 +81,20 @@ class KeyedTable:
         changes = [path for v, path in self._finished("changes").items() if base < v <= up_to]
         return [snapshots[base], *changes] if snapshots else changes
 
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _in_range(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """Filter by the range of the first key column, which lets Parquet skip unrelated files."""
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
         return stored.where(leading.isNull() | leading.between(lowest, highest))
 
-    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        return join_nulls_equal(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
+    def _matching(self, stored: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        wanted = keys.select(*self.key)
+        wanted = F.broadcast(wanted) if is_small(wanted) else wanted.distinct()
+        return join_nulls_equal(stored, wanted, self.key, how)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         path = files.child(self.path, f"{kind}-{version:010d}")
@@ -93,4 +104,8 @@ class KeyedTable:
 
     def _finished(self, kind: str) -> dict[int, str]:
         folders = files.finished(self.spark, files.child(self.path, f"{kind}-*"))
-        return {int(folder.rpartition("-")[2]): folder for folder in folders}
+        return {_version_of(folder): folder for folder in folders}
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("-")[2])

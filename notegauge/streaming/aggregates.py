@@ -21,8 +21,8 @@ class DailyQualityMonitor(LiveTable):
     key = ("day",)
     output_mode = "complete"
 
-    def changes(self, files_per_batch: int | None) -> DataFrame:
-        return daily.measured_means(self.landing("encounters", files_per_batch))
+    def changes(self) -> DataFrame:
+        return daily.measured_means(self.landing("encounters"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, daily.monitor_flags(batch))
@@ -33,8 +33,8 @@ class DeduplicatedEncounters(LiveTable):
 
     key = cleaning.VISIT_KEY
 
-    def changes(self, files_per_batch: int | None) -> DataFrame:
-        encounters = cleaning.with_visit_day(self.landing("encounters", files_per_batch))
+    def changes(self) -> DataFrame:
+        encounters = cleaning.with_visit_day(self.landing("encounters"))
         # Structs compare by their first field, which is the encounter_id.
         survivor = F.min(F.struct(*encounters.drop(*self.key).columns)).alias("survivor")
         visits = encounters.groupBy(*self.key).agg(survivor, F.count("*").alias("copies"))
@@ -56,8 +56,8 @@ class ProviderSla(LiveTable):
 
     key = ("provider_id", "month")
 
-    def changes(self, files_per_batch: int | None) -> DataFrame:
-        encounters = self.landing("encounters", files_per_batch)
+    def changes(self) -> DataFrame:
+        encounters = self.landing("encounters")
         month = dates.month_of("encounter_date").alias("month")
         timed = encounters.where(notes.is_dated() & notes.is_timed()).groupBy("provider_id", month)
         return timed.agg(*sla.timeliness_counts(), F.max(notes.TURNAROUND).alias("worst_tat"))

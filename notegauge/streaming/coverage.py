@@ -21,10 +21,10 @@ class UnscribedEncounters(LiveTable):
     key = ("encounter_id",)
     output_mode = "append"
 
-    def changes(self, files_per_batch: int | None) -> DataFrame:
-        encounters = self.landing("encounters", files_per_batch)
+    def changes(self) -> DataFrame:
+        encounters = self.landing("encounters")
         finished = encounters.where(notes.is_finished() & notes.is_dated())
-        activity = self.landing("scribe_activity", files_per_batch).dropna(subset="encounter_id")
+        activity = self.landing("scribe_activity").dropna(subset="encounter_id")
         starts = activity.select(
             "encounter_id",
             F.lit(True).alias("has_activity"),

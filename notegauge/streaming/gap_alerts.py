@@ -18,8 +18,8 @@ class VisitGapAlerts(LiveTable):
     key = ("patient_id",)
     output_mode = "append"
 
-    def changes(self, files_per_batch: int | None) -> DataFrame:
-        return self.landing("encounters", files_per_batch)
+    def changes(self) -> DataFrame:
+        return self.landing("encounters")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         spans = gaps.merge_spans(self.with_history(gaps.spans(batch), batch_id))

@@ -13,8 +13,11 @@ from notegauge.sources import files, schemas
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.tables import TableFolder
 
+# Micro-batches after which the stored ones are folded into a snapshot, to keep reads fast.
+DEFAULT_COMPACT_EVERY = 100
+
 # State is never evicted here, so it belongs on the executors' disks and not on their heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,45 +31,62 @@ class LiveTable(ABC):
     Static tables are read from ``static_dir`` (by default ``data_dir``). The stored rows and the
     stream's checkpoint lie together under ``store_dir``. Each micro-batch is stored under its own
     number, so one that runs again after a stop replaces itself: no row is lost or counted twice.
+
+    A micro-batch takes at most ``files_per_batch`` files of each table. ``partitions`` overrides
+    the session's shuffle partitions, which the first run fixes for the life of the checkpoint.
     """
 
     key: tuple[str, ...]
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, store_dir: str, static_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str,
+        static_dir: str | None = None,
+        *,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+        compact_every: int = DEFAULT_COMPACT_EVERY,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.store_dir = store_dir
+        self.files_per_batch = files_per_batch
+        self.partitions = partitions
+        self.compact_every = compact_every
         self.static = TableFolder(spark, static_dir or data_dir)
         self.table = KeyedTable(spark, files.child(store_dir, "table"), self.key)
         self.history = KeyedTable(spark, files.child(store_dir, "history"), self.key)
 
     @abstractmethod
-    def changes(self, files_per_batch: int | None) -> DataFrame:
+    def changes(self) -> DataFrame:
         """The stream whose micro-batches are handed to ``store``."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one micro-batch."""
 
-    def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream. It polls ``every`` so often ('1 minute'), or else ends when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.changes(files_per_batch)
+            self.changes()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.child(self.store_dir, "checkpoint"))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_compact)
             .trigger(**trigger)
         )
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _temporarily(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process the files that have landed since the last run, and return the table."""
-        self.start(files_per_batch).awaitTermination()
+        self.start().awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:
@@ -76,16 +96,11 @@ class LiveTable(ABC):
             raise FileNotFoundError(f"No micro-batch has been stored in {self.store_dir} yet.")
         return rows
 
-    def compact(self) -> None:
-        """Fold the stored micro-batches into a snapshot, to keep reads fast."""
-        self.table.compact()
-        self.history.compact()
-
-    def landing(self, table: str, files_per_batch: int | None) -> DataFrame:
+    def landing(self, table: str) -> DataFrame:
         """The stream of a table's files, with its declared schema."""
         reader = self.spark.readStream.schema(schemas.ddl(table))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may also name a table that is a single file.
         return reader.parquet(files.child(self.data_dir, f"{{{table}.parquet}}"))
 
@@ -94,15 +109,24 @@ class LiveTable(ABC):
         earlier = self.history.read(keys=summary, up_to=batch_id - 1)
         return summary if earlier is None else summary.unionByName(earlier)
 
+    def _store_and_compact(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.table.compact()
+            self.history.compact()
+
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for as long as it takes a stream to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for as long as it takes a starting stream to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

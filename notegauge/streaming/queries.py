@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notegauge.streaming.aggregates import DailyQualityMonitor, DeduplicatedEncounters, ProviderSla
 from notegauge.streaming.coverage import UnscribedEncounters
 from notegauge.streaming.gap_alerts import VisitGapAlerts
-from notegauge.streaming.live_table import LiveTable
+from notegauge.streaming.live_table import DEFAULT_COMPACT_EVERY, LiveTable
 
 LIVE_TABLES: dict[str, type[LiveTable]] = {
     "daily_quality": DailyQualityMonitor,
@@ -25,8 +25,9 @@ def follow(
     store_dir: str,
     static_dir: str | None = None,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
     every: str | None = None,
-    compact: bool = False,
 ) -> DataFrame:
     """Bring a live table up to date with the files that have landed, and return it.
 
@@ -35,8 +36,14 @@ def follow(
     """
     if table not in LIVE_TABLES:
         raise ValueError(f"Unknown live table {table!r}; choose from {sorted(LIVE_TABLES)}.")
-    live = LIVE_TABLES[table](spark, data_dir, store_dir, static_dir)
-    live.start(files_per_batch, every).awaitTermination()
-    if compact:
-        live.compact()
+    live = LIVE_TABLES[table](
+        spark,
+        data_dir,
+        store_dir,
+        static_dir,
+        files_per_batch=files_per_batch,
+        partitions=partitions,
+        compact_every=compact_every,
+    )
+    live.start(every).awaitTermination()
     return live.read()

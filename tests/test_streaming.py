@@ -42,20 +42,20 @@ def test_a_late_row_revises_the_flags_of_later_days(spark, tmp_path, land):
 
 
 def test_a_lower_id_that_arrives_last_takes_over(spark, tmp_path, land):
-    visits = DeduplicatedEncounters(spark, tmp_path, tmp_path / "store")
+    visits = DeduplicatedEncounters(spark, tmp_path, tmp_path / "store", compact_every=1)
     shown = ("encounter_id", "encounter_type", "note_turnaround_minutes", "copies")
     land("encounters", encounter(9, patient_id=None), encounter(8, patient_id=None))
     assert rows_of(visits.catch_up(), *shown) == [(8, "In-Person", 30.0, 2)]
-    visits.compact()
     land("encounters", encounter(7, patient_id=None, tat=-1.0, encounter_type=" telehealth"))
     assert rows_of(visits.catch_up(), *shown) == [(7, "Telehealth", None, 3)]
 
 
 def test_provider_months_add_up_over_batches(spark, tmp_path, land, folder_of):
-    months = ProviderSla(spark, tmp_path, tmp_path / "store", folder_of(providers=[provider(1)]))
+    static_dir = folder_of(providers=[provider(1)])
+    months = ProviderSla(spark, tmp_path, tmp_path / "store", static_dir, files_per_batch=1)
     land("encounters", encounter(1, tat=60.0), encounter(2, provider=2), encounter(3, tat=0.0))
     land("encounters", encounter(4, tat=60.5), encounter(5, tat=10.0))
-    assert rows_of(months.catch_up(files_per_batch=1)) == [(1, "2024-01", 60, 3, 1, 60.5, 66.7)]
+    assert rows_of(months.catch_up()) == [(1, "2024-01", 60, 3, 1, 60.5, 66.7)]
 
 
 def test_an_uncovered_note_changes_its_reason_and_is_then_withdrawn(spark, tmp_path, land):
@@ -76,7 +76,8 @@ def test_an_uncovered_note_changes_its_reason_and_is_then_withdrawn(spark, tmp_p
 
 
 def test_a_late_visit_corrects_and_then_withdraws_an_alert(spark, tmp_path, land, folder_of):
-    alerts = VisitGapAlerts(spark, tmp_path, tmp_path / "store", folder_of(patients=[(1,)]))
+    static_dir = folder_of(patients=[(1,)])
+    alerts = VisitGapAlerts(spark, tmp_path, tmp_path / "store", static_dir, compact_every=2)
 
     def after_visits_on(*days):
         land("encounters", *[encounter(n, START + timedelta(n), patient_id=1) for n in days])
@@ -84,7 +85,6 @@ def test_a_late_visit_corrects_and_then_withdraws_an_alert(spark, tmp_path, land
 
     assert after_visits_on(0, 120) == [(0, 120)]
     assert after_visits_on(50) == [(50, 70)]
-    alerts.compact()
     assert after_visits_on(60) == []
 
 
@@ -100,14 +100,16 @@ def test_a_batch_that_runs_twice_counts_once(spark, tmp_path, land, awkward_dir,
             super().store(batch, batch_id)
             assert batch_id == 0, "stopped before the batch was marked as done"
 
+    folders = (tmp_path, tmp_path / "store", awkward_dir)
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        StopsAfterStoring(spark, tmp_path, tmp_path / "store", awkward_dir).catch_up(1)
-    resumed = kind(spark, tmp_path, tmp_path / "store", awkward_dir).catch_up(1)
+        StopsAfterStoring(spark, *folders, files_per_batch=1).catch_up()
+    resumed = kind(spark, *folders, files_per_batch=1).catch_up()
     in_one_batch = kind(spark, awkward_dir, tmp_path / "other store").catch_up()
     assert_same_rows(resumed.collect(), in_one_batch.collect())
 
 
 def test_following_a_table_ends_with_the_batch_result(spark, tmp_path, awkward_dir):
-    streamed = follow(spark, awkward_dir, "daily_quality", tmp_path, compact=True)
+    streamed = follow(spark, awkward_dir, "daily_quality", tmp_path, partitions=2)
     assert rows_of(streamed) == rows_of(kpis.daily_anomaly_flags(spark, awkward_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
