@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.dashboard.slices import ALL, Slice, within_any
 from notegauge.functions import dates
-from notegauge.kpis.figures import card_figures
+from notegauge.kpis import figures
+from notegauge.operators import rollups
 from notegauge.operators.dimensions import with_specialty
 
 _ZERO_WHEN_EMPTY = ["total_encounters", "completion_rate", "telehealth_pct", "unique_patients"]
@@ -23,7 +25,7 @@ def for_slices(cleaned: DataFrame, providers: DataFrame, slices: Sequence[Slice]
     visits = within_any(cleaned, providers, slices)
     numbers = [F.when(each.condition(visits), no) for no, each in enumerate(slices, start=1)]
     members = visits.withColumn("slice_no", F.explode(F.array(*numbers))).dropna(subset="slice_no")
-    cards = members.groupBy("slice_no").agg(*card_figures())
+    cards = members.groupBy("slice_no").agg(*figures.card_figures())
     every_number = cleaned.sparkSession.range(1, len(slices) + 1, numPartitions=1)
     every_slice = every_number.select(F.col("id").cast("int").alias("slice_no"))
     return every_slice.join(cards, "slice_no", "left").fillna(0, _ZERO_WHEN_EMPTY)
@@ -34,11 +36,18 @@ def cube(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
 
     A null value, or one that reads 'All' itself, cannot be chosen and counts only under 'All'.
     """
-    visits = with_specialty(cleaned, providers).withColumn(
-        "month", dates.month_label("encounter_date")
+    visits = with_specialty(cleaned, providers).withColumns(
+        {
+            "specialty": F.nullif("specialty", F.lit(ALL)),
+            "encounter_type": F.nullif("encounter_type", F.lit(ALL)),
+            "month": dates.month_label("encounter_date"),
+        }
     )
-    choices = {f"_chosen_{name}": name for name in _FILTERS}
-    for choice, name in choices.items():
-        under = F.when(F.col(name) != ALL, F.array(name, F.lit(ALL))).otherwise(F.lit([ALL]))
-        visits = visits.withColumn(choice, F.explode(under))
-    return visits.groupBy(*choices).agg(*card_figures()).withColumnsRenamed(choices)
+    subsets = (combinations(_FILTERS, size) for size in range(len(_FILTERS) + 1))
+    grains = {" ".join(chosen): chosen for chosen in chain.from_iterable(subsets)}
+    totals = rollups.at_grains(visits, grains, *figures.additive_figures())
+    known = visits.dropna(subset="patient_id")
+    cards = rollups.with_distinct_count(totals, known, grains, "patient_id", "unique_patients")
+    for name in _FILTERS:
+        cards = cards.where(F.col(name).isNotNull() | ~F.col("grain").contains(name))
+    return cards.fillna(ALL, list(_FILTERS)).drop("grain")

@@ -30,10 +30,15 @@ def unique_patients() -> Column:
     return F.count_distinct("patient_id").alias("unique_patients")
 
 
+def additive_figures() -> list[Column]:
+    """Volume, means and rates: the figures that are made of plain counts and sums."""
+    telehealth = exact.percent_of_rows(notes.is_telehealth()).alias("telehealth_pct")
+    return [*volume_and_means(), completion_rate(), telehealth]
+
+
 def card_figures() -> list[Column]:
     """The six figures of a dashboard's cards."""
-    telehealth = exact.percent_of_rows(notes.is_telehealth()).alias("telehealth_pct")
-    return [*volume_and_means(), completion_rate(), telehealth, unique_patients()]
+    return [*additive_figures(), unique_patients()]
 
 
 def headline_figures() -> list[Column]:

@@ -201,11 +201,9 @@ class _Context:
 
 def _aggregates(context: _Context, wanted: set[str]) -> Iterator[DataFrame]:
     """The aggregates behind the wanted measures: several tables, each with one row per group."""
-    figures = {
-        name: aggregate
-        for name, aggregate in measures.core().items()
-        if name in wanted | {"total_encounters", "avg_quality"}
-    }
+    figures = measures.additive()
+    if "unique_patients" in wanted:
+        figures["unique_patients"] = measures.distinct_values("patient_id")
     extra_fields = []
     if "chronic_ratio" in wanted:
         extra_fields.append("diagnoses.category")

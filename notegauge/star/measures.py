@@ -29,8 +29,8 @@ def distinct_values(value: ColumnOrName) -> Column:
     return F.count_distinct(value) + (F.count_if(column(value).isNull()) > 0).cast("bigint")
 
 
-def core() -> dict[str, Column]:
-    """The seven aggregates that need nothing but the encounter fact."""
+def additive() -> dict[str, Column]:
+    """The six aggregates of the encounter fact that are made of plain counts and sums."""
     return {
         "total_encounters": F.count("*"),
         "avg_quality": exact.mean(notes.QUALITY),
@@ -38,7 +38,6 @@ def core() -> dict[str, Column]:
         "sla_ratio": share("sla_met"),
         "telehealth_ratio": share(notes.is_telehealth()),
         "completion_ratio": share(notes.is_completed()),
-        "unique_patients": distinct_values("patient_id"),
     }
 
 

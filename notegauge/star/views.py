@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
-from notegauge.operators import series
+from notegauge.operators import rollups, series
 from notegauge.operators.dimensions import with_chronic_flag
-from notegauge.operators.grouping import at_grains
 from notegauge.operators.joins import lookup
 from notegauge.operators.ordering import with_rank
 from notegauge.star import measures, schema
@@ -24,7 +23,8 @@ def specialty_month_matrix(cleaned: DataFrame, providers: DataFrame) -> DataFram
         "total": [],
     }
     by_month = visits.withColumn("month_name", dates.month_name("encounter_date"))
-    return at_grains(by_month, grains, *measures.named(measures.core()))
+    totals = rollups.at_grains(by_month, grains, *measures.named(measures.additive()))
+    return rollups.with_distinct_count(totals, by_month, grains, "patient_id", "unique_patients")
 
 
 def against_prior_month(cleaned: DataFrame) -> DataFrame:

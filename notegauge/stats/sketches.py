@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notegauge.functions import dates, notes
 from notegauge.operators.dimensions import with_specialty
-from notegauge.operators.grouping import at_grains
+from notegauge.operators.rollups import at_grains
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
 _HLL_LOG_REGISTERS = 14

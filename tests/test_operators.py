@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from notegauge.operators import sampling, series
+from notegauge.operators import rollups, sampling, series
 from notegauge.operators.grouping import commonest, keep_lowest
 from notegauge.operators.joins import lookup
 from notegauge.operators.keywords import KeywordMatcher
@@ -102,6 +102,17 @@ def test_commonest_breaks_ties_by_value_with_null_last(spark):
     assert rows_of(winners) == [(1, "a"), (2, None)]
 
 
+def test_distinct_counts_at_all_grains_equal_count_distinct(spark):
+    draw = random.Random(6)
+    look_alikes = [None, "", "-", "1:-", "0:", "a", "a-"]
+    rows = [(*draw.choices(look_alikes, k=2), draw.choice([None, *range(30)])) for _ in range(400)]
+    table = frame(spark, "left string, right string, id int", rows)
+    grains = {"both": ["left", "right"], "left": ["left"], "right": ["right"], "none": []}
+    totals = rollups.at_grains(table, grains, F.count_distinct(F.struct("id")).alias("expected"))
+    counted = rollups.with_distinct_count(totals, table, grains, "id", "ids").collect()
+    assert len(counted) == 64 and all(row.ids == row.expected for row in counted)
+
+
 def test_draws_take_exactly_the_lowest_tickets(spark):
     ids = spark.range(-25_000, 25_000)
     sizes = {"none": 0, "one": 1, "some": 1234, "all": 50_000}
