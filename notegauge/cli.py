@@ -17,7 +17,7 @@ from notegauge.dashboard.slices import ALL, Slice
 from notegauge.session import build_session
 from notegauge.sources.scratch import intermediates_discarded
 from notegauge.sources.tables import FORMATS, TableFolder
-from notegauge.star.adhoc import Between
+from notegauge.star.selection import Between
 
 
 def parse_slice(text: str) -> Slice:
@@ -35,6 +35,12 @@ def parse_filters(text: str) -> dict[str, Any]:
     }
 
 
+def parse_order(text: str) -> tuple[str, bool]:
+    """Read 'column' or 'column:desc' as the column's name and whether it ascends."""
+    name = text.removesuffix(":desc")
+    return name, name == text
+
+
 _SLICE_OPTION = {"type": parse_slice, "metavar": "SPECIALTY,TYPE,START,END"}
 
 # How a parameter of each annotated type is read.
@@ -66,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 options.add_argument(flag, default=parameter.default, **settings)
+        options.add_argument("--order-by", type=parse_order, nargs="+", metavar="COLUMN[:desc]")
         options.add_argument("--save", metavar="DIR", help="write the result into this folder")
         options.add_argument("--save-format", choices=FORMATS, default="parquet")
         options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -79,6 +86,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = {each.name: getattr(arguments, each.name) for each in _parameters(command)}
     with intermediates_discarded(spark):
         result = command(spark, **given)
+        if arguments.order_by:
+            names, ascending = zip(*arguments.order_by)
+            result = result.orderBy(*names, ascending=list(ascending))
         if arguments.save:
             folder = TableFolder(spark, arguments.save, arguments.save_format)
             result = folder.write(arguments.command, result)
@@ -92,7 +102,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("notegauge").setLevel(logging.INFO)
     with build_session(arguments.local) as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except (FileNotFoundError, ValueError) as mistake:
+            raise SystemExit(f"notegauge: {mistake}") from mistake
 
 
 def _parameters(command: catalog.Command) -> dict[inspect.Parameter, dict[str, Any]]:

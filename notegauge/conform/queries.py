@@ -38,7 +38,11 @@ def conform_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_encounter_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A diagnosis code for each exported visit, by keyword search in its texts."""
+    """A diagnosis code for each exported visit, by keyword search in its texts.
+
+    The text is the visit's last condition, else its reason, else its description. The first
+    diagnosis of the code list that it names gives the code; naming none gives Z00.
+    """
     tables = TableFolder(spark, data_dir)
     return coding.diagnosis_codes(
         tables["source_encounters"], tables["source_conditions"], tables["diagnoses"]
@@ -68,7 +72,11 @@ def assign_scribes_round_robin(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_audit_sample(
     spark: SparkSession, data_dir: str, size: int = 150, seed: int = 42
 ) -> DataFrame:
-    """A repeatable random sample of finished notes for a quality audit."""
+    """A repeatable random sample of finished notes for a quality audit.
+
+    Every finished note is equally likely, and the same seed draws the same notes however the table
+    is ordered or split into files.
+    """
     return workflow.audit_sample(TableFolder(spark, data_dir)["encounters"], size, seed)
 
 

@@ -10,28 +10,33 @@ from notegauge.sources import files, schemas
 from notegauge.sources.csv_files import read_csv
 from notegauge.sources.tables import TableFolder
 
-# Per source table, the exported file and the headers that its text columns come from, in order.
-FILES = {
+# Per source table, the headers that its text columns come from, in order.
+HEADERS = {
     "source_encounters": (
-        "encounters.csv",
-        "Id START PATIENT PROVIDER ENCOUNTERCLASS DESCRIPTION REASONDESCRIPTION",
+        "Id",
+        "START",
+        "PATIENT",
+        "PROVIDER",
+        "ENCOUNTERCLASS",
+        "DESCRIPTION",
+        "REASONDESCRIPTION",
     ),
-    "source_conditions": ("conditions.csv", "ENCOUNTER PATIENT CODE DESCRIPTION"),
-    "source_medications": ("medications.csv", "ENCOUNTER PATIENT START DESCRIPTION"),
-    "source_patients": ("patients.csv", "Id FIRST LAST BIRTHDATE GENDER ZIP CITY STATE"),
-    "source_providers": ("providers.csv", "Id NAME SPECIALITY ENCOUNTERS"),
+    "source_conditions": ("ENCOUNTER", "PATIENT", "CODE", "DESCRIPTION"),
+    "source_medications": ("ENCOUNTER", "PATIENT", "START", "DESCRIPTION"),
+    "source_patients": ("Id", "FIRST", "LAST", "BIRTHDATE", "GENDER", "ZIP", "CITY", "STATE"),
+    "source_providers": ("Id", "NAME", "SPECIALITY", "ENCOUNTERS"),
 }
 
 
 def read(export: TableFolder, table: str) -> DataFrame:
-    """One source table from its exported file, or folder of files. Other columns are ignored.
+    """The table ``source_<name>`` from the file or folder ``<name>.csv``, ignoring other columns.
 
     Where the table has a ``line_no``, it counts the lines through the files in name order.
     """
-    file_name, headers = FILES[table]
+    file_name = table.removeprefix("source_") + ".csv"
     declared = list(schemas.COLUMNS[table])
     names = [name for name in declared if name != "line_no"]
-    renamed = [F.col(header).alias(name) for header, name in zip(headers.split(), names)]
+    renamed = [F.col(header).alias(name) for header, name in zip(HEADERS[table], names)]
     exported = read_csv(export.spark, files.child(export.path, file_name))
     if "line_no" not in declared:
         return exported.select(*renamed)

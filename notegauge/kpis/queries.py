@@ -20,84 +20,130 @@ from notegauge.kpis import (
     sla,
     specialties,
 )
-from notegauge.operators.dimensions import fully_described
-from notegauge.quality.cleaning import clean_scores, kept_visits
+from notegauge.operators.dimensions import fully_described, with_named_specialty
+from notegauge.quality.cleaning import clean_scores, kept_visits, tidy
 from notegauge.sources.tables import TableFolder
 
 
 def monthly_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly volume, turnaround, quality, completion, telehealth share and reach."""
+    """Monthly volume, turnaround, quality, completion, telehealth share and reach.
+
+    Counts the dated notes that have a quality and a turnaround above 0. Nothing is cleaned, so
+    repeated visits count again and a misspelt type is not telehealth.
+    """
     months = monthly.summary(TableFolder(spark, data_dir)["encounters"])
     return months.withColumnRenamed("completion_rate", "completion_rate_pct")
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers scored on quality, speed and completion, and ranked within their specialty."""
+    """Providers scored on quality, speed and completion, and ranked within their specialty.
+
+    The composite is 40% mean quality, 30% speed (nothing from 120 minutes on) and 30% completion
+    rate, over the notes that have a quality and a turnaround above 0.
+    """
     tables = TableFolder(spark, data_dir)
     return scorecards.scorecard(tables["encounters"], tables["providers"])
 
 
 def monthly_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month against the one before, with an alert when quality falls or turnaround rises."""
+    """Each month against the one before, with an alert when quality falls or turnaround rises.
+
+    Quality more than 5% below the previous recorded month's alerts first; otherwise, turnaround
+    more than 10% above it does.
+    """
     return monthly.trend_alerts(TableFolder(spark, data_dir)["encounters"])
 
 
 def scribe_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scribes, idle ones included, in productivity fifths and quality tiers."""
+    """All scribes, idle ones included, in productivity fifths and quality tiers.
+
+    Fifth 1 writes the most notes per active day. The weakest fifth by quality, which starts with
+    the scribes who have no scores, needs training. Ties go to the lower scribe_id.
+    """
     tables = TableFolder(spark, data_dir)
     board = scribes.leaderboard(tables["scribe_activity"], tables["scribes"])
     return board.withColumnRenamed("name", "scribe_name")
 
 
 def specialty_calendar_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits per specialty and calendar month, all years together."""
+    """Visits per specialty and calendar month, all years together.
+
+    Shows the seasons, for capacity planning. Undated visits count in the total only.
+    """
     tables = TableFolder(spark, data_dir)
     return specialties.calendar_pivot(tables["encounters"], tables["providers"])
 
 
 def provider_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often providers meet their specialty's turnaround target, against their department."""
+    """How often providers meet their specialty's turnaround target, against their department.
+
+    A provider more than ten points below the department's mean is flagged. Specialties without a
+    target of their own are left out.
+    """
     tables = TableFolder(spark, data_dir)
     return sla.compliance(tables["encounters"], sla.with_own_target(tables["providers"]))
 
 
 def longest_visit_gaps(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """The longest gaps between a patient's finished visits, graded by risk."""
+    """The longest gaps between a patient's finished visits, graded by risk.
+
+    A gap counts from 61 days on. Above 90 days the risk is medium, or high if the visit before it
+    was for a chronic diagnosis. Each row describes that earlier visit.
+    """
     tables = TableFolder(spark, data_dir)
     return gaps.longest(tables["encounters"], tables["patients"], tables["diagnoses"], count)
 
 
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose quality or turnaround departs sharply from the last seven recorded days."""
+    """Days whose quality or turnaround departs sharply from the last seven recorded days.
+
+    From the seventh day on, quality more than 15% below its rolling mean is flagged, or else
+    turnaround more than 20% above its own.
+    """
     return daily.monitor_flags(daily.measured_means(TableFolder(spark, data_dir)["encounters"]))
 
 
 def telehealth_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each specialty's monthly telehealth share, with a moving average and an uptrend signal."""
+    """Each specialty's monthly telehealth share, with a moving average and an uptrend signal.
+
+    The average spans three recorded months; the signal needs two rises in a row.
+    """
     tables = TableFolder(spark, data_dir)
     return specialties.telehealth_trend(tables["encounters"], tables["providers"])
 
 
 def audit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality that each audit finding costs, and the specialty it hits most."""
+    """The quality that each audit finding costs, and the specialty it hits most.
+
+    Findings that were used fewer than three times are left out.
+    """
     tables = TableFolder(spark, data_dir)
     return audits.impact(tables["quality_audit_log"], tables["encounters"], tables["providers"])
 
 
 def provider_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-over-month alerts for single providers, whom a network's totals would hide."""
+    """The month-over-month alerts for single providers, whom a network's totals would hide.
+
+    Only alerts are listed, and only where both months have at least five notes.
+    """
     tables = TableFolder(spark, data_dir)
     return monthly.provider_alerts(tables["encounters"], tables["providers"])
 
 
 def patient_gap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recall list: every patient graded by all gaps between their finished visits."""
+    """A recall list: every patient graded by all gaps between their finished visits.
+
+    Gaps are graded as in ``longest_visit_gaps``; a patient's risk is that of their worst gap.
+    """
     tables = TableFolder(spark, data_dir)
     return gaps.patient_risk(tables["encounters"], tables["patients"], tables["diagnoses"])
 
 
 def scribe_audit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit results of the notes that each scribe worked on, to show what each should train."""
+    """Audit results of the notes that each scribe worked on, to show what each should train.
+
+    An audit counts once for every scribe of its note. Repeated log rows change nothing.
+    """
     tables = TableFolder(spark, data_dir)
     return audits.scribe_outcomes(
         tables["quality_audit_log"], tables["scribe_activity"], tables["scribes"]
@@ -111,27 +157,46 @@ def active_scribe_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures over all cleaned visits."""
+    """The headline figures over all cleaned visits.
+
+    Filled-in scores count like recorded ones; notes with a turnaround of 0 are left out.
+    """
     tables = TableFolder(spark, data_dir)
     cleaned = clean_scores(tables["encounters"], tables["providers"], *figures.RATE_COLUMNS)
     return figures.overall(cleaned)
 
 
 def sla_compliance_default_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnaround compliance on cleaned visits, with a default target for unlisted specialties."""
+    """Turnaround compliance on cleaned visits, with a default target for unlisted specialties.
+
+    Providers who lack a name, specialty or department are left out.
+    """
     tables = TableFolder(spark, data_dir)
     cleaned = clean_scores(tables["encounters"], tables["providers"])
     return sla.compliance(cleaned, fully_described(tables["providers"]), against_rounded_mean=True)
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series of cleaned visits, with rolling averages and anomaly flags."""
+    """The daily series of cleaned visits, with rolling averages and anomaly flags.
+
+    The limits are those of ``daily_anomaly_flags``, but here a turnaround anomaly comes first.
+    """
     tables = TableFolder(spark, data_dir)
     return daily.trends(clean_scores(tables["encounters"], tables["providers"]))
 
 
+def cleaned_telehealth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telehealth trend of the named specialties, with misspelt types and repeats cleaned."""
+    tables = TableFolder(spark, data_dir)
+    visits = kept_visits(tidy(tables["encounters"]), "encounter_type")
+    return specialties.telehealth_trend(visits, with_named_specialty(tables["providers"]))
+
+
 def diagnosis_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each diagnosis's count and share of cleaned visits, with category totals and a top ten."""
+    """Each diagnosis's count and share of cleaned visits, with category totals and a top ten.
+
+    Visits whose code is unlisted or has no category are left out, also from the total.
+    """
     tables = TableFolder(spark, data_dir)
     visits = kept_visits(tables["encounters"], "diagnosis_code")
     return diagnoses.distribution(visits, tables["diagnoses"])

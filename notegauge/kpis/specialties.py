@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
 from notegauge.operators import series
-from notegauge.operators.dimensions import with_specialty
+from notegauge.operators.dimensions import with_named_specialty, with_specialty
 
 # 'dec' is a reserved word in many SQL tools.
 MONTH_COLUMNS = "jan feb mar apr may jun jul aug sep oct nov dec_".split()
@@ -27,7 +27,7 @@ def calendar_pivot(encounters: DataFrame, providers: DataFrame) -> DataFrame:
 
 def month_grid(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Visits for every pair of a named specialty and a month that occur, zeros included."""
-    cells = _by_month(encounters, providers.dropna(subset="specialty")).count()
+    cells = _by_month(encounters, with_named_specialty(providers)).count()
     lines = cells.groupBy("specialty").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"),
         F.sum("count").alias("specialty_total"),

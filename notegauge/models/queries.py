@@ -11,12 +11,19 @@ from notegauge.sources.tables import TableFolder
 
 
 def note_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How turnaround, telehealth and time together bear on note quality."""
+    """How turnaround, telehealth and time together bear on note quality.
+
+    Least squares, with coefficients per minute, for telehealth against all other types, and per
+    year since 2023.
+    """
     return note_quality.fit(TableFolder(spark, data_dir)["encounters"])
 
 
 def provider_adjusted_scribe_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fairer leaderboard: each scribe's quality apart from that of the providers they serve."""
+    """A fairer leaderboard: each scribe's quality apart from that of the providers they serve.
+
+    Scribe levels and provider effects are fitted in turn, ten times.
+    """
     tables = TableFolder(spark, data_dir)
     return scribe_effects.adjusted_quality(
         tables["scribe_activity"], tables["encounters"], tables["scribes"], tables["providers"]
@@ -26,7 +33,11 @@ def provider_adjusted_scribe_quality(spark: SparkSession, data_dir: str) -> Data
 def sla_breach_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """For each note from the cutoff on, the forecast chance that it misses its target."""
+    """For each note from the cutoff on, the forecast chance that it misses its target.
+
+    Learns from the earlier notes by provider, procedure code and visit type. The true outcome
+    stands beside each forecast, to show how good the model is.
+    """
     tables = TableFolder(spark, data_dir)
     return breaches.backtest(tables["encounters"], tables["providers"], cutoff)
 
@@ -34,6 +45,9 @@ def sla_breach_model(
 def audit_downgrade_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """For each audit from the cutoff on, the forecast chance that the note is marked down."""
+    """For each audit from the cutoff on, the forecast chance that the note is marked down.
+
+    A logistic regression on the earlier audits' original score, turnaround and visit type.
+    """
     tables = TableFolder(spark, data_dir)
     return downgrades.backtest(tables["quality_audit_log"], tables["encounters"], cutoff)

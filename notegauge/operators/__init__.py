@@ -1 +1 @@
-"""General DataFrame operators that stay balanced when one key holds a large share of the rows."""
+"""Shared DataFrame operators that stay balanced when one key holds a large share of the rows."""

@@ -15,6 +15,11 @@ def with_specialty(rows: DataFrame, providers: DataFrame, how: str = "left") ->
     return lookup(rows, providers.select("provider_id", "specialty"), "provider_id", how)
 
 
+def with_named_specialty(providers: DataFrame) -> DataFrame:
+    """The providers whose specialty is not null."""
+    return providers.where(F.col("specialty").isNotNull())
+
+
 def fully_described(providers: DataFrame) -> DataFrame:
     """The providers that have a name, a specialty and a department, as reports require."""
     return providers.dropna(subset=["name", "specialty", "department"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from notegauge.functions import labels
 from notegauge.operators.joins import lookup
+from notegauge.sources.scratch import materialize
 
 
 class KeywordMatcher:
@@ -32,7 +33,7 @@ class KeywordMatcher:
         """
         texts = texts.withColumn("text", F.lower("text"))
         if self._rules is None:
-            return texts.drop("text").join(self._match_substrings(texts, key), key, "left")
+            return lookup(texts.drop("text"), materialize(self._match_substrings(texts, key)), key)
         priority = labels.by_keyword("text", self._rules).cast("bigint")
         return texts.withColumn("priority", priority).drop("text")
 

@@ -24,8 +24,8 @@ def stage_raw_export(
 ) -> DataFrame:
     """Copy an export that has its own file and column names into the ``source_*`` tables."""
     raw, output = TableFolder(spark, data_dir, "csv"), TableFolder.for_output(spark, output_dir)
-    output.write_all({name: partial(raw_export.read, raw, name) for name in raw_export.FILES})
-    return reduce(DataFrame.union, map(output.row_count, raw_export.FILES))
+    output.write_all({name: partial(raw_export.read, raw, name) for name in raw_export.HEADERS})
+    return reduce(DataFrame.union, map(output.row_count, raw_export.HEADERS))
 
 
 def conform_source_export(

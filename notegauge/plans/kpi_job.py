@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis import daily, diagnoses, figures, monthly, scorecards, scribes, sla, specialties
-from notegauge.operators.dimensions import fully_described
+from notegauge.operators.dimensions import fully_described, with_named_specialty
 from notegauge.plans.cleaning_job import saved_or_cleaned
 from notegauge.sources.tables import TableFolder
 
@@ -70,7 +70,7 @@ class KpiResults:
 
     def telehealth_trend(self) -> DataFrame:
         """Each named specialty's monthly telehealth share."""
-        named = self.tables["providers"].dropna(subset="specialty")
+        named = with_named_specialty(self.tables["providers"])
         return specialties.telehealth_trend(self.cleaned, named)
 
     def diagnosis_distribution(self) -> DataFrame:

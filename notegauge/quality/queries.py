@@ -39,7 +39,10 @@ def cleaning_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the encounters and scribe activities whose keys match nothing after cleaning."""
+    """Counts of the encounters and scribe activities whose keys match nothing after cleaning.
+
+    A null key matches nothing, and neither does work on a dropped repeat. Sound data gives no rows.
+    """
     tables = TableFolder(spark, data_dir)
     return integrity.orphan_counts(
         cleaning.kept_visits(tables["encounters"]),
@@ -60,7 +63,11 @@ def duplicate_encounter_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orphan_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Copy rows that break a foreign key to ``quarantine_<table>``, and list their faults."""
+    """Copy rows that break a foreign key to ``quarantine_<table>``, and list their faults.
+
+    A fault is a key that is 'null' or 'unknown'. The input stays as it is, and a row that points to
+    a quarantined one is not quarantined for that.
+    """
     tables = TableFolder(spark, data_dir)
 
     def orphans(table: str) -> DataFrame:
@@ -76,7 +83,11 @@ def quarantine_orphan_rows(
 def inject_test_defects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """Write ``damaged_encounters``, with known defects, beside ``baseline_encounters``."""
+    """Write ``damaged_encounters``, with known defects, beside ``baseline_encounters``.
+
+    3% of the rows lose their quality, 2% their turnaround and 1% the capitals of their type; five
+    rows are copied and three get impossible turnarounds. The copy tests the cleaning job.
+    """
     encounters = TableFolder(spark, data_dir)["encounters"]
     written = TableFolder.for_output(spark, output_dir).write_all(
         {

@@ -138,8 +138,3 @@ WAREHOUSE_TABLES = (*DOCUMENTATION_TABLES, "prescriptions")
 def ddl(table: str) -> str:
     """The table's schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS[table].items())
-
-
-def key_of(table: str) -> str:
-    """The name of the table's key column."""
-    return next(iter(COLUMNS[table]))

@@ -37,8 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table without their lineage."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(path)
     _intermediates.append(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,29 +1,21 @@
-"""Any of the fifteen measures, by any fields, under any filters.
-
-A field is a column of a dimension or of the encounter fact, written ``providers.specialty``,
-``dates.year`` or ``encounters.notes_status``. Date, provider, patient and diagnosis fields reach
-the encounters directly, and the scribe activity through its encounter. Scribe fields reach the
-activity directly, and through it the encounters that those scribes worked on, each counted once
-per group.
-"""
+"""Any of the fifteen measures, by any fields, under any filters."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
-from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
 from notegauge.operators.ordering import with_rank
 from notegauge.sources.scratch import materialize, materialize_if_large
 from notegauge.star import measures
 from notegauge.star.schema import Star
+from notegauge.star.selection import Selection
 
 MEASURES = (
     "total_encounters",
@@ -43,14 +35,6 @@ MEASURES = (
     "chronic_ratio",
 )
 
-# The key by which each dimension is related to its fact.
-_KEYS = {
-    "dates": "date_key",
-    "providers": "provider_id",
-    "patients": "patient_id",
-    "diagnoses": "diagnosis_code",
-    "scribes": "scribe_id",
-}
 _ZERO_WITHOUT_ROWS = (
     "total_encounters",
     "sla_ratio",
@@ -63,14 +47,6 @@ _ZERO_WITHOUT_ROWS = (
 )
 
 
-@dataclass(frozen=True)
-class Between:
-    """A filter on a range of values, both ends included."""
-
-    low: Any
-    high: Any
-
-
 def evaluate(
     star: Star,
     wanted: Sequence[str] = MEASURES,
@@ -79,8 +55,9 @@ def evaluate(
 ) -> DataFrame:
     """The ``wanted`` measures for each combination of the ``by`` fields.
 
-    ``where`` maps fields to a value (None for null), a list of values or a ``Between``. The field
-    ``providers.specialty`` comes back as column ``providers_specialty``.
+    A field is written ``providers.specialty`` (see ``star.selection``), and comes back as column
+    ``providers_specialty``. ``where`` maps fields to a value (None for null), a list of values or
+    a ``Between``.
 
     The time measures replace a group's dates, so they look past a date filter: to the same days a
     month earlier, to the year up to the group's last day, or to the seven days that end on it. A
@@ -90,17 +67,17 @@ def evaluate(
     unknown = sorted(set(wanted) - set(MEASURES))
     if unknown:
         raise ValueError(f"Unknown measures {unknown}; choose from {MEASURES}.")
-    context = _Context(star, tuple(dict.fromkeys(by)), dict(where or {}))
-    context.check_fields()
+    selection = Selection(star, tuple(dict.fromkeys(by)), dict(where or {}))
+    selection.check_fields()
 
     stacked = reduce(
         lambda parts, part: parts.unionByName(part, allowMissingColumns=True),
-        _aggregates(context, set(wanted)),
+        _aggregates(selection, set(wanted)),
     )
-    figures = {name: F.max(name) for name in stacked.drop(*context.columns()).columns}
-    cells = stacked.groupBy(*context.columns()).agg(*measures.named(figures))
+    figures = {name: F.max(name) for name in stacked.drop(*selection.columns()).columns}
+    cells = stacked.groupBy(*selection.columns()).agg(*measures.named(figures))
     if {"quality_rank", "is_top_5"} & set(wanted):
-        cells = _ranked(materialize(cells), context)
+        cells = _ranked(materialize(cells), selection)
 
     derived = {
         "mom_growth": measures.growth("total_encounters", "prior_encounters"),
@@ -109,97 +86,10 @@ def evaluate(
         **{name: F.zeroifnull(name) for name in _ZERO_WITHOUT_ROWS},
     }
     chosen = {name: derived.get(name, F.col(name)) for name in wanted}
-    return cells.select(*context.columns(), *measures.named(chosen))
-
-
-@dataclass(frozen=True)
-class _Context:
-    """The fields that a measure is grouped and filtered by, and the rows that they select."""
-
-    star: Star
-    by: tuple[str, ...]
-    where: Mapping[str, Any]
-
-    def check_fields(self) -> None:
-        for field in (*self.by, *self.where):
-            table, _, name = field.partition(".")
-            if table not in (*_KEYS, "encounters") or name not in self._table(table).columns:
-                raise ValueError(f"Unknown field {field!r}; write it like 'providers.specialty'.")
-
-    def columns(self) -> list[str]:
-        return [_column_name(field) for field in self.by]
-
-    def only(self, table: str) -> _Context:
-        return self.without(*({*_KEYS, "encounters"} - {table}))
-
-    def without(self, *tables: str) -> _Context:
-        def stays(field: str) -> bool:
-            return field.partition(".")[0] not in tables
-
-        where = {field: value for field, value in self.where.items() if stays(field)}
-        return replace(self, by=tuple(filter(stays, self.by)), where=where)
+    return cells.select(*selection.columns(), *measures.named(chosen))
 
-    def days(self) -> DataFrame:
-        """The selected calendar days, with the date fields of their group."""
-        own = self.only("dates")
-        days = self.star.dim_dates.select("full_date", *own._fields("dates"))
-        return own._filtered(days).select("full_date", *own.columns())
 
-    def encounters(self, *extra_fields: str) -> DataFrame:
-        """The selected encounters, once for each group that they belong to."""
-        visit_side, scribe_side = self.without("scribes"), self.only("scribes")
-        visits = replace(visit_side, by=(*visit_side.by, *extra_fields))._joined_encounters()
-        if not scribe_side.by and not scribe_side.where:
-            return visits
-        links = scribe_side.activity().select("encounter_id", *scribe_side.columns()).distinct()
-        activity = self.star.fact_scribe_activity
-        return lookup(links, visits, "encounter_id", "inner", skewed_like=activity)
-
-    def activity(self) -> DataFrame:
-        """The selected activity rows. Those without an encounter have null for its fields."""
-        fact = self.star.fact_scribe_activity
-        rows = self._with_dimension(fact, fact, "scribes")
-        visit_side = self.without("scribes")
-        fields = tuple(dict.fromkeys((*visit_side.by, *visit_side.where)))
-        if fields:
-            unfiltered = _Context(self.star, fields, {})
-            visits = unfiltered._joined_encounters().select("encounter_id", *unfiltered.columns())
-            rows = lookup(rows, visits, "encounter_id", skewed_like=fact)
-        return self._filtered(rows)
-
-    def _joined_encounters(self) -> DataFrame:
-        """The encounter fact with its fields, each filter applied as soon as its field is there."""
-        fact = self.star.fact_encounters
-        rows = self.only("encounters")._filtered(fact.select("*", *self._fields("encounters")))
-        for table in ("dates", "diagnoses", "providers", "patients"):
-            rows = self.only(table)._filtered(self._with_dimension(rows, fact, table))
-        return rows
-
-    def _with_dimension(self, rows: DataFrame, fact: DataFrame, table: str) -> DataFrame:
-        fields = self._fields(table)
-        if not fields:
-            return rows
-        dimension = self._table(table)
-        if table == "diagnoses":
-            unique_codes = keep_lowest(dimension, ["icd_code"], "description")
-            dimension = unique_codes.withColumn("diagnosis_code", F.col("icd_code"))
-        return lookup(rows, dimension.select(_KEYS[table], *fields), _KEYS[table], skewed_like=fact)
-
-    def _table(self, table: str) -> DataFrame:
-        return getattr(self.star, "fact_encounters" if table == "encounters" else f"dim_{table}")
-
-    def _fields(self, table: str) -> list[Column]:
-        own = self.only(table)
-        fields = dict.fromkeys((*own.by, *own.where))
-        return [F.col(field.partition(".")[2]).alias(_column_name(field)) for field in fields]
-
-    def _filtered(self, rows: DataFrame) -> DataFrame:
-        for field, accepted in self.where.items():
-            rows = rows.where(_accepts(F.col(_column_name(field)), accepted))
-        return rows
-
-
-def _aggregates(context: _Context, wanted: set[str]) -> Iterator[DataFrame]:
+def _aggregates(selection: Selection, wanted: set[str]) -> Iterator[DataFrame]:
     """The aggregates behind the wanted measures: several tables, each with one row per group."""
     figures = measures.additive()
     if "unique_patients" in wanted:
@@ -208,22 +98,22 @@ def _aggregates(context: _Context, wanted: set[str]) -> Iterator[DataFrame]:
     if "chronic_ratio" in wanted:
         extra_fields.append("diagnoses.category")
         figures["chronic_ratio"] = measures.share(notes.is_chronic("diagnoses_category"))
-    groups = context.columns()
-    yield context.encounters(*extra_fields).groupBy(*groups).agg(*measures.named(figures))
+    groups = selection.columns()
+    yield selection.encounters(*extra_fields).groupBy(*groups).agg(*measures.named(figures))
 
     if "notes_per_day" in wanted:
         pace = measures.notes_per_day().alias("notes_per_day")
-        yield context.activity().groupBy(*groups).agg(pace)
-    yield from _over_other_days(context, wanted)
+        yield selection.activity().groupBy(*groups).agg(pace)
+    yield from _over_other_days(selection, wanted)
 
 
-def _over_other_days(context: _Context, wanted: set[str]) -> Iterator[DataFrame]:
+def _over_other_days(selection: Selection, wanted: set[str]) -> Iterator[DataFrame]:
     """The time measures: daily totals, regrouped by a list of the days that count for each group.
 
     The lists are bounded by the calendar, and the encounters are read once for all of them.
     """
-    day, groups = F.col("full_date"), context.only("dates").columns()
-    last_days = context.days().groupBy(*groups).agg(F.max(day).alias("full_date"))
+    day, groups = F.col("full_date"), selection.only("dates").columns()
+    last_days = selection.days().groupBy(*groups).agg(F.max(day).alias("full_date"))
     month_ago = F.add_months(day, -1)
     month_ago_until = F.when(day == F.last_day(day), F.last_day(month_ago)).otherwise(month_ago)
 
@@ -231,7 +121,7 @@ def _over_other_days(context: _Context, wanted: set[str]) -> Iterator[DataFrame]
     if wanted & {"mom_growth", "quality_vs_prior"}:
         quality = exact.from_units(F.try_divide(F.sum("quality_units"), F.sum("scored")))
         prior = {"prior_encounters": F.sum("encounters"), "prior_quality": quality}
-        periods.append((context.days(), F.sequence(month_ago, month_ago_until), prior))
+        periods.append((selection.days(), F.sequence(month_ago, month_ago_until), prior))
     if "ytd_encounters" in wanted:
         so_far = {"ytd_encounters": F.sum("encounters")}
         periods.append((last_days, F.sequence(F.trunc(day, "year"), day), so_far))
@@ -241,7 +131,7 @@ def _over_other_days(context: _Context, wanted: set[str]) -> Iterator[DataFrame]
     if not periods:
         return
 
-    any_time = context.without("dates")
+    any_time = selection.without("dates")
     daily = any_time.encounters().groupBy(*any_time.columns(), "date_key").agg(
         F.count("*").alias("encounters"),
         F.count(notes.QUALITY).alias("scored"),
@@ -252,25 +142,14 @@ def _over_other_days(context: _Context, wanted: set[str]) -> Iterator[DataFrame]
         listed = own_days.select(*groups, F.explode(counted_days).alias("day"))
         listed = listed.select(*groups, dates.date_key("day").alias("date_key")).distinct()
         regrouped = lookup(daily, materialize_if_large(listed), "date_key", "inner")
-        yield regrouped.groupBy(*context.columns()).agg(*measures.named(figures))
+        yield regrouped.groupBy(*selection.columns()).agg(*measures.named(figures))
 
 
-def _ranked(cells: DataFrame, context: _Context) -> DataFrame:
-    any_provider = context.without("providers")
+def _ranked(cells: DataFrame, selection: Selection) -> DataFrame:
+    any_provider = selection.without("providers")
     within = any_provider.columns()
     per_provider = any_provider.encounters().groupBy(*within, "provider_id")
     means = materialize_if_large(per_provider.agg(exact.mean(notes.QUALITY).alias("avg_quality")))
-    known = lookup(means, context.star.dim_providers.select("provider_id"), "provider_id", "inner")
+    provider_ids = selection.star.dim_providers.select("provider_id")
+    known = lookup(means, provider_ids, "provider_id", "inner")
     return with_rank(cells, measures.rank_score(), "quality_rank", within, dense=True, among=known)
-
-
-def _column_name(field: str) -> str:
-    return field.replace(".", "_")
-
-
-def _accepts(value: Column, accepted: Any) -> Column:
-    if isinstance(accepted, Between):
-        return value.between(accepted.low, accepted.high)
-    if isinstance(accepted, (list, tuple, set)):
-        return value.isin(*accepted) | (value.isNull() & F.lit(None in accepted))
-    return value.eqNullSafe(accepted)

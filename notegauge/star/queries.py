@@ -45,7 +45,10 @@ def specialty_month_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar month's volume and quality against the calendar month before it."""
+    """Each calendar month's volume and quality against the calendar month before it.
+
+    Unlike ``monthly_trend_alerts``, it lists empty months and compares with them too.
+    """
     return views.against_prior_month(clean_quality(TableFolder(spark, data_dir)["encounters"]))
 
 
@@ -55,12 +58,18 @@ def year_to_date_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_week_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the mean of the daily quality means of the last seven calendar days."""
+    """For every day, the mean of the daily quality means of the last seven calendar days.
+
+    A day without visits uses up one of the seven places but adds no value.
+    """
     return views.rolling_week(clean_quality(TableFolder(spark, data_dir)["encounters"]))
 
 
 def provider_quality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All providers ranked by mean note quality, with the top five ranks marked."""
+    """All providers ranked by mean note quality, with the top five ranks marked.
+
+    Equal means share a rank and leave no gap, so more than five providers can be marked.
+    """
     tables = TableFolder(spark, data_dir)
     return views.provider_ranks(clean_quality(tables["encounters"]), tables["providers"])
 

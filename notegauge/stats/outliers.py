@@ -32,8 +32,8 @@ def flagged_notes(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     norms = values.select("provider_id", "mean", "deviation", "fence").distinct()
     named = norms.join(providers.select("provider_id", "name", "specialty"), "provider_id")
     timed = encounters.where(notes.is_timed()).withColumn("value", exact.units(notes.TURNAROUND))
-    judged = _with_flags(lookup(timed, materialize_if_large(named), "provider_id", "inner"))
-    return judged.where(F.col("is_zscore_anomaly") | F.col("is_iqr_anomaly")).select(
+    assessed = _with_flags(lookup(timed, materialize_if_large(named), "provider_id", "inner"))
+    return assessed.where(F.col("is_zscore_anomaly") | F.col("is_iqr_anomaly")).select(
         "encounter_id",
         "provider_id",
         "name",
@@ -55,14 +55,14 @@ def most_extreme(flagged: DataFrame, count: int) -> DataFrame:
 
 def rates(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Anomaly counts and rate overall, and for each specialty that has a z-score anomaly."""
-    judged = _with_flags(_with_norms(_turnarounds(encounters)))
+    assessed = _with_flags(_with_norms(_turnarounds(encounters)))
     counted = {
         "total_analyzed": F.lit(True),
         "zscore_anomalies": F.col("is_zscore_anomaly"),
         "iqr_anomalies": F.col("is_iqr_anomaly"),
     }
     counts = [F.sum(F.col("rows") * flag.cast("int")).alias(name) for name, flag in counted.items()]
-    specialties = judged.join(providers, "provider_id").groupBy("specialty").agg(*counts)
+    specialties = assessed.join(providers, "provider_id").groupBy("specialty").agg(*counts)
     everyone = specialties.agg(
         F.lit("overall").alias("scope"),
         F.lit(None).cast("string").alias("specialty"),

@@ -10,18 +10,28 @@ from notegauge.stats import experience, outliers, sketches, trends, ttests
 
 
 def telehealth_quality_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether note quality differs between telehealth and in-person visits, and by how much."""
+    """Whether note quality differs between telehealth and in-person visits, and by how much.
+
+    Welch's two-sided t-test at the 5% level, with Cohen's d as the size of the effect.
+    """
     return ttests.overall(TableFolder(spark, data_dir)["encounters"])
 
 
 def specialty_telehealth_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The telehealth test within each specialty, so that the specialty mix cannot explain it."""
+    """The telehealth test within each specialty, so that the specialty mix cannot explain it.
+
+    The p-values are not corrected for the number of tests.
+    """
     tables = TableFolder(spark, data_dir)
     return ttests.by_specialty(tables["encounters"], tables["providers"])
 
 
 def turnaround_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notes whose turnaround is unusual for their provider, by z-score or quartile fence."""
+    """Notes whose turnaround is unusual for their provider, by z-score or quartile fence.
+
+    The z-score flags more than two standard deviations on either side. The fence lies 1.5
+    interquartile ranges above the upper quartile; there is no lower one.
+    """
     tables = TableFolder(spark, data_dir)
     return outliers.flagged_notes(tables["encounters"], tables["providers"])
 
@@ -38,24 +48,37 @@ def turnaround_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_turnaround_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A turnaround baseline per provider that extreme notes cannot distort."""
+    """A turnaround baseline per provider that extreme notes cannot distort.
+
+    Notes more than three standard deviations from the mean are dropped, again and again, until none
+    is. ``rounds`` counts the times that any was.
+    """
     tables = TableFolder(spark, data_dir)
     return outliers.clipped_baselines(tables["encounters"], tables["providers"])
 
 
 def quality_trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line through monthly quality, and whether it trends up or down."""
+    """The line through monthly quality, and whether it trends up or down.
+
+    Months weigh the same and are numbered as they occur, so a missing month leaves no gap.
+    """
     return trends.quality_trend(monthly.means(TableFolder(spark, data_dir)["encounters"]))
 
 
 def provider_quality_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quality trend per provider, to find those whose notes are steadily getting worse."""
+    """One quality trend per provider, to find those whose notes are steadily getting worse.
+
+    A provider needs three recorded months. ``declining`` means a slope significantly below 0.
+    """
     tables = TableFolder(spark, data_dir)
     return trends.provider_slopes(tables["encounters"], tables["providers"])
 
 
 def scribe_experience_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether scribes with more experience write better notes."""
+    """Whether scribes with more experience write better notes.
+
+    Pearson's r between months of experience and mean score, with one point per scribe.
+    """
     tables = TableFolder(spark, data_dir)
     return experience.correlation(tables["scribe_activity"], tables["scribes"])
 
@@ -69,7 +92,10 @@ def experience_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct patients by specialty and month, from written ``patient_sketches``."""
+    """Estimated distinct patients by specialty and month, from written ``patient_sketches``.
+
+    The HyperLogLog sketches err by about 1%, and merge into any total without the visits.
+    """
     tables = TableFolder(spark, data_dir)
     cells = sketches.patient_sketches(tables["encounters"], tables["providers"])
     written = TableFolder.for_output(spark, output_dir).write("patient_sketches", cells)
@@ -77,6 +103,10 @@ def approx_unique_patients(
 
 
 def approx_turnaround_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated turnaround quartiles per provider, per specialty and overall, in one pass."""
+    """Estimated turnaround quartiles per provider, per specialty and overall, in one pass.
+
+    Groups of up to 1,000 notes are exact. Larger ones err by well under 1% in rank, and since the
+    KLL sketches draw at random, may differ by as much between runs.
+    """
     tables = TableFolder(spark, data_dir)
     return sketches.turnaround_quartiles(tables["encounters"], tables["providers"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, notes
-from notegauge.operators.dimensions import with_specialty
+from notegauge.operators.dimensions import with_named_specialty, with_specialty
 from notegauge.operators.rollups import at_grains
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
@@ -20,7 +20,7 @@ _QUARTILES = {"q1_tat": 0.25, "median_tat": 0.5, "q3_tat": 0.75}
 
 def patient_sketches(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Per named specialty and month, the number of ``encounters`` and a sketch of the patients."""
-    named = providers.where(F.col("specialty").isNotNull())
+    named = with_named_specialty(providers)
     visits = with_specialty(encounters.where(notes.is_dated()), named, "inner")
     cells = visits.groupBy("specialty", dates.month_of("encounter_date").alias("month")).agg(
         F.count("*").alias("encounters"),

@@ -1,2 +1,2 @@
 -- The notes that either test flags.
-SELECT * FROM {judged_turnarounds} WHERE is_zscore_anomaly OR is_iqr_anomaly
+SELECT * FROM {assessed_turnarounds} WHERE is_zscore_anomaly OR is_iqr_anomaly

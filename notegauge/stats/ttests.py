@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, labels, notes, significance
-from notegauge.operators.dimensions import with_specialty
+from notegauge.operators.dimensions import with_named_specialty, with_specialty
 
 # Cohen's bands: the absolute d below which an effect has that size.
 EFFECT_SIZES = {"negligible": 0.2, "small": 0.5, "medium": 0.8}
@@ -21,7 +21,7 @@ def overall(encounters: DataFrame) -> DataFrame:
 
 def by_specialty(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """The test within each specialty that has enough varying scores for one."""
-    named = providers.where(F.col("specialty").isNotNull())
+    named = with_named_specialty(providers)
     tests = _welch(with_specialty(_compared(encounters), named, "inner"), "specialty")
     descriptive = [f"{figure}_{arm}" for figure in ("mean", "std") for arm in _ARMS]
     return tests.where(F.col("t_statistic").isNotNull()).drop(*descriptive)

@@ -8,9 +8,8 @@ from pathlib import Path
 from notegauge import cli
 from notegauge.dashboard.slices import Slice
 from notegauge.sources.tables import TableFolder
-from notegauge.star.adhoc import Between
+from notegauge.star.selection import Between
 from tests.building import encounter, provider
-from tests.comparing import rows_of
 
 
 def parsed(*words):
@@ -33,9 +32,10 @@ def test_a_command_saves_and_prints_its_result_and_cleans_up(spark, folder_of, t
     working_storage = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(working_storage.glob("*/step-*"))
 
-    chosen = "Cardiology,In-Person,2024-01-01,2024-01-31"
-    cli.run(spark, parsed("dashboard_kpi_cards", data_dir, "--chosen", chosen, "--save", tmp_path))
+    chosen = ("--chosen", "Cardiology,In-Person,2024-01-01,2024-01-31", "Neurology")
+    output = ("--order-by", "slice_no:desc", "--save", tmp_path)
+    cli.run(spark, parsed("dashboard_kpi_cards", data_dir, *chosen, *output))
     saved = TableFolder(spark, tmp_path)["dashboard_kpi_cards"]
-    assert rows_of(saved) == [(1, 1, 0.9, 30.0, 100.0, 0.0, 1)]
+    assert saved.collect() == [(2, 0, None, None, 0.0, 0.0, 0), (1, 1, 0.9, 30.0, 100.0, 0.0, 1)]
     assert "unique_patients" in capsys.readouterr().out
     assert set(working_storage.glob("*/step-*")) == before

@@ -10,8 +10,9 @@ from notegauge import sql_statements
 from notegauge.plans.export_job import export_star_schema
 from notegauge.sources.tables import TableFolder
 from notegauge.star import queries
-from notegauge.star.adhoc import MEASURES, Between, evaluate
+from notegauge.star.adhoc import MEASURES, evaluate
 from notegauge.star.schema import Star
+from notegauge.star.selection import Between
 from tests.building import encounter, provider, write_tables
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
