@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from itertools import chain
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from notegauge.plans.conform_job import conform_source_export, stage_raw_export
 from notegauge.plans.export_job import export_star_schema
 from notegauge.plans.full_run import run_all_stages
 from notegauge.plans.kpi_job import publish_kpi_tables
-from notegauge.plans.load_job import load_warehouse_tables
+from notegauge.plans.load_job import load_warehouse_tables, run_sql
 from notegauge.plans.report_job import publish_report_sheets
 from notegauge.plans.statistics_job import statistical_findings
 from notegauge.quality import queries as quality
@@ -36,26 +37,20 @@ def _public_functions(module: ModuleType) -> list[Command]:
     ]
 
 
-SECTIONS: dict[str, list[Command]] = {
-    "Jobs": [
-        stage_raw_export,
-        conform_source_export,
-        clean_encounters,
-        publish_kpi_tables,
-        statistical_findings,
-        publish_report_sheets,
-        export_star_schema,
-        load_warehouse_tables,
-        run_all_stages,
-    ],
-    "Conforming": _public_functions(conform),
-    "Data quality": _public_functions(quality),
-    "KPIs": _public_functions(kpis),
-    "Dashboard": _public_functions(dashboard),
-    "Statistics": _public_functions(stats),
-    "Models": _public_functions(models),
-    "Star schema": _public_functions(star),
-    "Streaming": _public_functions(streaming),
+_JOBS = (
+    stage_raw_export,
+    conform_source_export,
+    clean_encounters,
+    publish_kpi_tables,
+    statistical_findings,
+    publish_report_sheets,
+    export_star_schema,
+    load_warehouse_tables,
+    run_all_stages,
+    run_sql,
+)
+_QUERY_MODULES = (conform, quality, kpis, dashboard, stats, models, star, streaming)
+
+COMMANDS: dict[str, Command] = {
+    command.__name__: command for command in chain(_JOBS, *map(_public_functions, _QUERY_MODULES))
 }
-
-COMMANDS = {command.__name__: command for section in SECTIONS.values() for command in section}

@@ -81,7 +81,7 @@ def top_diagnoses(distribution: DataFrame) -> DataFrame:
     return top.orderBy(F.desc("encounter_count"), "diagnosis_code")
 
 
-def diagnosis_categories(distribution: DataFrame) -> DataFrame:
+def category_totals(distribution: DataFrame) -> DataFrame:
     """Visits per diagnosis category."""
     totals = distribution.groupBy("category").agg(F.sum("encounter_count").alias("encounter_count"))
     return totals.orderBy("category")

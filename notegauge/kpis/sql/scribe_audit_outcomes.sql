@@ -13,6 +13,6 @@ WITH worked AS (
 )
 SELECT scribe_id, count(DISTINCT encounter_id) AS notes, count(audit_id) AS audits,
     count(*) FILTER (change < 0) AS downgrades, downgrades / nullif(audits, 0) AS downgrade_ratio,
-    avg(change) AS avg_score_change, top_finding
+    avg(round(1e4 * change)) / 1e4 AS avg_score_change, top_finding
 FROM scribes LEFT JOIN audited USING (scribe_id) LEFT JOIN top USING (scribe_id)
 GROUP BY scribe_id, top_finding

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.conform import coding, people, raw_export, visits
+from notegauge.quality.integrity import orphan_rows
 from notegauge.sources.tables import TableFolder
 
 # The export table from which each written table is made.
@@ -33,9 +35,10 @@ def conform_source_export(
 ) -> DataFrame:
     """Write patients, providers, encounters and prescriptions, and account for every row.
 
-    Every foreign key in the output resolves: visits of unknown people, and medication lines of
-    unknown visits or patients, are rejected. Visits are coded by the ``diagnoses`` table in the
-    input folder; without one, the standard code list is used, and written beside the others.
+    Every foreign key in these resolves. Visits of unknown people, and medication lines of unknown
+    visits or patients, go to ``rejected_encounters`` and ``rejected_prescriptions`` with their
+    faults. Visits are coded by the ``diagnoses`` table in the input folder; without one, the
+    standard code list is used, and written beside the others.
     """
     export = TableFolder(spark, data_dir)
     output = TableFolder.for_output(spark, output_dir)
@@ -46,32 +49,48 @@ def conform_source_export(
             "providers": lambda: people.providers(export["source_providers"]),
         }
     )
-    source_encounters = export["source_encounters"]
-    encounters = visits.encounters(source_encounters, **written)
+    written |= _write_visits(export, output, **written)
+    accounts = (_account(name, export[source], written) for name, source in _SOURCES.items())
+    return reduce(DataFrame.union, accounts)
+
+
+def _write_visits(
+    export: TableFolder, output: TableFolder, patients: DataFrame, providers: DataFrame
+) -> dict[str, DataFrame]:
+    exported, medications = export["source_encounters"], export["source_medications"]
+    encounters = visits.encounters(exported, patients, providers)
+    if "diagnoses" in export:
+        diagnoses = export["diagnoses"]
+    else:
+        diagnoses = output.write("diagnoses", coding.standard_diagnoses(export.spark))
 
     def coded_encounters() -> DataFrame:
-        if "diagnoses" in export:
-            diagnoses = export["diagnoses"]
-        else:
-            diagnoses = output.write("diagnoses", coding.standard_diagnoses(spark))
-        codes = coding.diagnosis_codes(source_encounters, export["source_conditions"], diagnoses)
+        codes = coding.diagnosis_codes(exported, export["source_conditions"], diagnoses)
         return encounters.join(codes, "encounter_uid").select(*encounters.columns, "diagnosis_code")
 
-    def prescriptions() -> DataFrame:
-        return visits.prescriptions(export["source_medications"], encounters, written["patients"])
+    visit_parents = {"patient_uid": patients, "provider_uid": providers}
+    line_parents = {"encounter_uid": encounters, "patient_uid": patients}
+    return output.write_all(
+        {
+            "encounters": coded_encounters,
+            "prescriptions": lambda: visits.prescriptions(medications, encounters, patients),
+            "rejected_encounters": lambda: orphan_rows(exported, visit_parents),
+            "rejected_prescriptions": lambda: orphan_rows(medications, line_parents),
+        }
+    )
+
 
-    written |= output.write_all({"encounters": coded_encounters, "prescriptions": prescriptions})
-    accounts = (_account(name, export[source], written[name]) for name, source in _SOURCES.items())
-    return reduce(DataFrame.union, accounts)
+def _account(table: str, source: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows read, and their three fates. Each is counted on its own, so that a loss shows."""
 
+    def rows_in(name: str) -> Column:
+        return written[name].agg(F.count("*")).scalar() if name in written else F.lit(0)
 
-def _account(table: str, source: DataFrame, written: DataFrame) -> DataFrame:
     distinct = F.count_distinct("encounter_uid") if table == "encounters" else F.count("*")
-    counts = source.agg(F.count("*").alias("rows_read"), distinct.alias("distinct"))
-    return counts.withColumn("rows_written", written.agg(F.count("*")).scalar()).select(
+    counts = source.agg(
         F.lit(table).alias("table_name"),
-        "rows_read",
-        (F.col("rows_read") - F.col("distinct")).alias("rows_repeated"),
-        (F.col("distinct") - F.col("rows_written")).alias("rows_rejected"),
-        "rows_written",
+        F.count("*").alias("rows_read"),
+        (F.count("*") - distinct).alias("rows_repeated"),
     )
+    rejected = rows_in(f"rejected_{table}").cast("bigint")
+    return counts.withColumns({"rows_rejected": rejected, "rows_written": rows_in(table)})

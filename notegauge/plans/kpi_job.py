@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,19 @@ class KpiResults:
         kpi_dir: str | None = None,
     ) -> None:
         self.tables = TableFolder(spark, data_dir)
-        self.cleaned = saved_or_cleaned(
-            self.tables, cleaned_dir, "diagnosis_code", *figures.RATE_COLUMNS
-        )
         self._saved = TableFolder(spark, kpi_dir) if kpi_dir else None
+        self._cleaned_dir = cleaned_dir
+        self._cleaned: DataFrame | None = None
+        self._cleaning = Lock()
+
+    @property
+    def cleaned(self) -> DataFrame:
+        """The cleaned encounters. Results that are built side by side share one cleaning."""
+        with self._cleaning:
+            if self._cleaned is None:
+                columns = ("diagnosis_code", *figures.RATE_COLUMNS)
+                self._cleaned = saved_or_cleaned(self.tables, self._cleaned_dir, *columns)
+            return self._cleaned
 
     def monthly(self) -> DataFrame:
         """The headline figures of each month, with growth."""

@@ -61,6 +61,14 @@ def load_warehouse_tables(
     return warehouse.write("load_report", reduce(DataFrame.union, lines))
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run your own Spark SQL on a folder's tables, which become temporary views of their names."""
+    tables = TableFolder(spark, data_dir)
+    for name in tables.names():
+        tables[name].createOrReplaceTempView(f"`{name}`")
+    return spark.sql(statement)
+
+
 def _run_query(query: Query, warehouse: TableFolder) -> DataFrame:
     """Store the query's result and describe the outcome. One failure must not stop the others."""
     name, row_count, error = query.__name__, None, None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notegauge.dashboard import sheets
 from notegauge.kpis import specialties
 from notegauge.plans.kpi_job import KpiResults
-from notegauge.sources.scratch import materialize, materialize_if_large
+from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder
 
 PIVOT_MONTHS = 6
@@ -33,8 +33,6 @@ def publish_report_sheets(
 
 
 def _write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]:
-    diagnoses = materialize_if_large(kpis.diagnosis_distribution())
-
     def specialty_volume() -> DataFrame:
         return specialties.wide_grid(materialize(kpis.specialty_pivot()), PIVOT_MONTHS)
 
@@ -45,8 +43,8 @@ def _write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]
             "provider_performance": lambda: sheets.provider_table(kpis.provider_scorecard()),
             "scribe_productivity": lambda: sheets.scribe_table(kpis.scribe_leaderboard()),
             "specialty_volume": specialty_volume,
-            "top_diagnoses": lambda: sheets.top_diagnoses(diagnoses),
-            "diagnosis_categories": lambda: sheets.diagnosis_categories(diagnoses),
+            "top_diagnoses": lambda: sheets.top_diagnoses(kpis.diagnosis_distribution()),
+            "diagnosis_categories": lambda: sheets.category_totals(kpis.diagnosis_distribution()),
             "recent_days": lambda: sheets.recent_days(kpis.daily_trends()),
         }
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from notegauge.functions import labels
 from notegauge.functions.notes import QUALITY, TURNAROUND
 from notegauge.operators import sampling
-from notegauge.operators.ordering import top_rows
 
 # How much of each defect is made: percentages of the rows, copies, and minutes out of range.
 DEFECT_PERCENTAGES = {"quality_nulled": 3, "tat_nulled": 2, "type_lowered": 1}
@@ -39,17 +38,20 @@ def damage(encounters: DataFrame, seed: int = 42) -> DataFrame:
             "encounter_type": lowered.otherwise(F.col("encounter_type")),
         }
     )
-    drawn = top_rows(damaged, [sampling.ticket("encounter_id", seed, "is_copy")], COPIES, "copy_no")
-    new_id = F.lit(largest_id).cast("bigint") + F.col("copy_no")
-    copies = drawn.withColumns({"encounter_id": new_id, "is_copy": F.lit(True)}).drop("copy_no")
-    return _with_impossible_turnarounds(damaged.union(copies), seed)
-
-
-def _with_impossible_turnarounds(encounters: DataFrame, seed: int) -> DataFrame:
-    by_lot = encounters.orderBy(sampling.ticket("encounter_id", seed, "tat_impossible"))
-    drawn = by_lot.select("encounter_id").take(len(IMPOSSIBLE_TURNAROUNDS))
-    minutes = {row.encounter_id: value for row, value in zip(drawn, IMPOSSIBLE_TURNAROUNDS)}
-    impossible = labels.by_value("encounter_id", minutes)
-    return encounters.withColumns(
+
+    copied = _drawn_ids(encounters, seed, "is_copy", COPIES)
+    new_ids = {old: largest_id + number for number, old in enumerate(copied, start=1)}
+    new_id = labels.by_value("encounter_id", new_ids).cast("bigint")
+    copies = damaged.where(F.col("encounter_id").isin(copied))
+    damaged = damaged.union(copies.withColumns({"encounter_id": new_id, "is_copy": F.lit(True)}))
+
+    spoilt = _drawn_ids(damaged, seed, "tat_impossible", len(IMPOSSIBLE_TURNAROUNDS))
+    impossible = labels.by_value("encounter_id", dict(zip(spoilt, IMPOSSIBLE_TURNAROUNDS)))
+    return damaged.withColumns(
         {TURNAROUND: F.coalesce(impossible, TURNAROUND), "tat_impossible": impossible.isNotNull()}
     )
+
+
+def _drawn_ids(encounters: DataFrame, seed: int, draw: str, count: int) -> list[int]:
+    by_lot = encounters.select("encounter_id").orderBy(sampling.ticket("encounter_id", seed, draw))
+    return [row.encounter_id for row in by_lot.take(count)]

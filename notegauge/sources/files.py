@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the pattern, sorted."""
+    file_system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that the folder's content is complete."""
     write_text(spark, child(folder, _FINISHED_MARKER), "")
@@ -40,9 +46,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def finished(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match the pattern and have been marked as finished, sorted."""
-    file_system, markers = locate(spark, child(pattern, _FINISHED_MARKER))
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().toString() for marker in found)
+    return [posixpath.dirname(marker) for marker in glob(spark, child(pattern, _FINISHED_MARKER))]
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import PurePosixPath
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,6 +69,11 @@ class TableFolder:
                 return path
         return None
 
+    def names(self) -> list[str]:
+        """The names of all tables in the folder."""
+        paths = files.glob(self.spark, files.child(self.path, f"*.{{{','.join(FORMATS)}}}"))
+        return sorted({PurePosixPath(path).stem for path in paths})
+
     def __contains__(self, name: str) -> bool:
         return self.find(name) is not None
 

@@ -1,7 +1,8 @@
 -- The core measures by specialty and month name, with totals.
 SELECT ['cell', 'specialty', 'month', 'total'][1 + grouping(specialty, month_name)] AS grain,
     specialty, month_name, count(*) AS total_encounters,
-    avg(note_quality_score) AS avg_quality, avg(note_turnaround_minutes) AS avg_tat,
+    avg(round(1e4 * note_quality_score)) / 1e4 AS avg_quality,
+    avg(round(1e4 * note_turnaround_minutes)) / 1e4 AS avg_tat,
     count(*) FILTER (note_turnaround_minutes <= coalesce(target_tat, 45)) / count(*) AS sla_ratio,
     count(*) FILTER (encounter_type = 'Telehealth') / count(*) AS telehealth_ratio,
     count(*) FILTER (notes_status = 'Completed') / count(*) AS completion_ratio,

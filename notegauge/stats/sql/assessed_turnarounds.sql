@@ -6,7 +6,8 @@ WITH timed AS (
 ), norms AS (
     SELECT provider_id, avg(minutes) AS mean,
         if(min(minutes) < max(minutes), stddev_samp(minutes), NULL) AS deviation,
-        2.5 * quantile_cont(minutes, 0.75) - 1.5 * quantile_cont(minutes, 0.25) AS iqr_upper
+        round(2.5 * quantile_cont(minutes, 0.75) - 1.5 * quantile_cont(minutes, 0.25), 5)
+            AS iqr_upper
     FROM timed
     GROUP BY provider_id
 )

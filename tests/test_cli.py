@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
-from notegauge import cli
+from notegauge import catalog, cli
 from notegauge.dashboard.slices import Slice
 from notegauge.sources.tables import TableFolder
 from notegauge.star.selection import Between
@@ -39,3 +39,8 @@ def test_a_command_saves_and_prints_its_result_and_cleans_up(spark, folder_of, t
     assert saved.collect() == [(2, 0, None, None, 0.0, 0.0, 0), (1, 1, 0.9, 30.0, 100.0, 0.0, 1)]
     assert "unique_patients" in capsys.readouterr().out
     assert set(working_storage.glob("*/step-*")) == before
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.COMMANDS if f"`{name}`" not in readme] == []

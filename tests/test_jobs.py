@@ -16,7 +16,7 @@ from notegauge.plans import full_run
 from notegauge.plans.conform_job import conform_source_export
 from notegauge.plans.export_job import export_star_schema
 from notegauge.plans.kpi_job import KpiResults
-from notegauge.plans.load_job import STANDING_QUERIES, load_warehouse_tables
+from notegauge.plans.load_job import STANDING_QUERIES, load_warehouse_tables, run_sql
 from notegauge.sources import files
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.tables import TableFolder
@@ -80,6 +80,23 @@ def test_a_full_run_writes(spark, published, awkward_dir, table):
     assert_matches_sql(spark.read.parquet(f"{published}/{table}.parquet"), awkward_dir, statement)
 
 
+def test_rejected_visits_are_kept_with_their_faults(spark, published, awkward_dir):
+    rejected = TableFolder(spark, published / "conformed")["rejected_encounters"]
+    faults = rejected.select("encounter_uid", F.explode("faults.column_name"))
+    statement = """SELECT encounter_uid, 'patient_uid'
+        FROM source_encounters ANTI JOIN source_patients USING (patient_uid)
+        UNION SELECT encounter_uid, 'provider_uid'
+        FROM source_encounters ANTI JOIN source_providers USING (provider_uid)"""
+    assert_same_rows(faults.collect(), sql_rows(awkward_dir, statement))
+
+
+def test_the_warehouse_answers_free_sql(spark, published, awkward_dir):
+    statement = """SELECT specialty, count(*) FROM encounters JOIN providers USING (provider_id)
+        GROUP BY specialty"""
+    answer = run_sql(spark.newSession(), published / "warehouse", statement)
+    assert_same_rows(answer.collect(), sql_rows(awkward_dir, statement))
+
+
 def test_the_specialty_sheet_shows_six_months_and_the_all_time_total(spark, published, awkward_dir):
     grid = sql_rows(awkward_dir, STATEMENTS["specialty_month_pivot"])
     months = sorted({month for _, month, _, _ in grid})[-6:]
