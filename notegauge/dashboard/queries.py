@@ -1,4 +1,7 @@
-"""Dashboard and report queries over a folder of tables. All work on cleaned visits."""
+"""Dashboard and report queries over a folder of tables.
+
+All work on cleaned visits: those saved in ``cleaned_dir``, or else freshly cleaned ones.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +16,8 @@ from notegauge.dashboard.slices import Slice
 from notegauge.kpis import daily, scorecards
 from notegauge.kpis.figures import RATE_COLUMNS
 from notegauge.operators.dimensions import fully_described
-from notegauge.quality.cleaning import clean_scores, kept_visits, tidy
-from notegauge.sources.tables import TableFolder
+from notegauge.quality.cleaned_tables import CleanedTables
+from notegauge.quality.cleaning import kept_visits, tidy
 
 # The views that the dashboard opens with.
 DEFAULT_CARD_SLICES = (
@@ -32,62 +35,75 @@ def dashboard_kpi_cards(
     chosen: Sequence[Slice] = DEFAULT_CARD_SLICES,
     cleaned_dir: str | None = None,
 ) -> DataFrame:
-    """The six headline figures of each chosen slice.
+    """The six headline figures of each chosen slice of specialty, visit type and days.
 
-    With ``cleaned_dir``, the cleaning job's output is read instead of cleaning again.
+    An empty slice still gets its row, with counts and rates of 0.
     """
-    tables = TableFolder(spark, data_dir)
-    if cleaned_dir:
-        cleaned = TableFolder(spark, cleaned_dir)["cleaned_encounters"]
-    else:
-        cleaned = clean_scores(tables["encounters"], tables["providers"], *RATE_COLUMNS)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
     return cards.for_slices(cleaned, tables["providers"], chosen)
 
 
-def dashboard_card_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_card_cube(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The six cards for every choice of specialty, visit type and month, each also as 'All'."""
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"], *RATE_COLUMNS)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
     return cards.cube(cleaned, tables["providers"])
 
 
-def dashboard_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_domains(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The choices for the dashboard's filters: specialties, visit types and the date range."""
-    tables = TableFolder(spark, data_dir)
-    visits = kept_visits(tidy(tables["encounters"]), "encounter_type")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    visits = tables.visits("encounter_type")
     return slices.filter_choices(visits, tables["providers"])
 
 
 def dashboard_slice_distributions(
-    spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_CHART_SLICE
+    spark: SparkSession,
+    data_dir: str,
+    chosen: Slice = DEFAULT_CHART_SLICE,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """A slice's visits by visit type and by diagnosis category."""
-    tables = TableFolder(spark, data_dir)
-    # Repeats share their day and provider, so only the type filter has to wait for the survivor.
-    any_type = replace(chosen, encounter_type=slices.ALL)
-    candidates = slices.within_any(tables["encounters"], tables["providers"], [any_type])
-    visits = kept_visits(tidy(candidates), "encounter_type", "diagnosis_code")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    any_type = [replace(chosen, encounter_type=slices.ALL)]
+    if cleaned_dir:
+        visits = slices.within_any(tables.visits(), tables["providers"], any_type)
+    else:
+        # Repeats share their day and provider, so these filters can come before the shuffle.
+        candidates = slices.within_any(tables["encounters"], tables["providers"], any_type)
+        visits = kept_visits(tidy(candidates), "encounter_type", "diagnosis_code")
     of_type = visits.where(Slice(encounter_type=chosen.encounter_type).condition(visits))
     return slices.distributions(of_type, tables["diagnoses"])
 
 
-def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def specialty_summary(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The provider scorecard by specialty, each provider weighing the same."""
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"])
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores()
     return scorecards.specialty_summary(cleaned, fully_described(tables["providers"]))
 
 
-def provider_sheet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_sheet_bands(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The report's provider table, with good and bad bands for quality, turnaround and rank."""
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"], "notes_status")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores("notes_status")
     scorecard = scorecards.scorecard(cleaned, fully_described(tables["providers"]))
     return sheets.provider_bands(scorecard)
 
 
-def recent_anomaly_days(spark: SparkSession, data_dir: str, recorded_days: int = 90) -> DataFrame:
+def recent_anomaly_days(
+    spark: SparkSession, data_dir: str, recorded_days: int = 90, cleaned_dir: str | None = None
+) -> DataFrame:
     """The anomalous days among the last recorded ones, and their number."""
-    tables = TableFolder(spark, data_dir)
-    trends = daily.trends(clean_scores(tables["encounters"], tables["providers"]))
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    trends = daily.trends(tables.visits_with_scores())
     return daily.recent_anomalies(trends, recorded_days)

@@ -1,7 +1,7 @@
 """KPI queries over a folder of tables.
 
 The first ten read the tables as they are, and are the ones that the warehouse load runs. Those
-that speak of cleaned visits clean the encounters on the way.
+that take a ``cleaned_dir`` work on cleaned visits: the saved ones there, or freshly cleaned ones.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from notegauge.kpis import (
     specialties,
 )
 from notegauge.operators.dimensions import fully_described, with_named_specialty
-from notegauge.quality.cleaning import clean_scores, kept_visits, tidy
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.tables import TableFolder
 
 
@@ -156,59 +156,68 @@ def active_scribe_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scribes.active_tiers(tables["scribe_activity"], tables["scribes"])
 
 
-def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_kpis(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """The headline figures over all cleaned visits.
 
     Filled-in scores count like recorded ones; notes with a turnaround of 0 are left out.
     """
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"], *figures.RATE_COLUMNS)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores(*figures.RATE_COLUMNS)
     return figures.overall(cleaned)
 
 
-def sla_compliance_default_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_compliance_default_target(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Turnaround compliance on cleaned visits, with a default target for unlisted specialties.
 
     Providers who lack a name, specialty or department are left out.
     """
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"])
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores()
     return sla.compliance(cleaned, fully_described(tables["providers"]), against_rounded_mean=True)
 
 
-def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trends(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """The daily series of cleaned visits, with rolling averages and anomaly flags.
 
     The limits are those of ``daily_anomaly_flags``, but here a turnaround anomaly comes first.
     """
-    tables = TableFolder(spark, data_dir)
-    return daily.trends(clean_scores(tables["encounters"], tables["providers"]))
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    return daily.trends(tables.visits_with_scores())
 
 
-def cleaned_telehealth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_telehealth_trend(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The telehealth trend of the named specialties, with misspelt types and repeats cleaned."""
-    tables = TableFolder(spark, data_dir)
-    visits = kept_visits(tidy(tables["encounters"]), "encounter_type")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    visits = tables.visits("encounter_type")
     return specialties.telehealth_trend(visits, with_named_specialty(tables["providers"]))
 
 
-def diagnosis_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_distribution(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each diagnosis's count and share of cleaned visits, with category totals and a top ten.
 
     Visits whose code is unlisted or has no category are left out, also from the total.
     """
-    tables = TableFolder(spark, data_dir)
-    visits = kept_visits(tables["encounters"], "diagnosis_code")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    visits = tables.visits("diagnosis_code")
     return diagnoses.distribution(visits, tables["diagnoses"])
 
 
 def specialty_month_pivot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Cleaned visits per specialty and month, written both long and with a column per month."""
-    tables = TableFolder(spark, data_dir)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
     output = TableFolder.for_output(spark, output_dir)
-    grid = specialties.month_grid(kept_visits(tables["encounters"]), tables["providers"])
+    grid = specialties.month_grid(tables.visits(), tables["providers"])
     grid = output.write("specialty_month_grid", grid)
     output.write("specialty_month_pivot", specialties.wide_grid(grid))
     return grid

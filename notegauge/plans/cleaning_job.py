@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning, integrity, profiling
+from notegauge.quality.cleaned_tables import CLEANED
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 
-CLEANED = "cleaned_encounters"
-
 
 def clean_encounters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -41,13 +40,3 @@ def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> D
         "integrity_report": lambda: integrity.orphan_counts(kept, *related),
     }
     return output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
-
-
-def saved_or_cleaned(tables: TableFolder, cleaned_dir: str | None, *columns: str) -> DataFrame:
-    """The cleaned encounters from this job's output in ``cleaned_dir``.
-
-    Without such a folder, their ids, date, scores and named ``columns`` are cleaned now.
-    """
-    if cleaned_dir:
-        return TableFolder(tables.spark, cleaned_dir)[CLEANED]
-    return cleaning.clean_scores(tables["encounters"], tables["providers"], *columns)

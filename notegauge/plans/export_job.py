@@ -7,8 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notegauge.kpis.figures import RATE_COLUMNS
-from notegauge.plans.cleaning_job import saved_or_cleaned
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.tables import TableFolder
 from notegauge.star import schema
 
@@ -26,8 +25,8 @@ def export_star_schema(
     Each file of a fact is sorted by date_key, so that readers can skip the days they do not need.
     ``cleaned_dir`` names the cleaning job's output to start from.
     """
-    tables = TableFolder(spark, data_dir)
-    cleaned = saved_or_cleaned(tables, cleaned_dir, "diagnosis_code", *RATE_COLUMNS)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS)
     star = schema.Star.build(cleaned, tables, as_of)
 
     def laid_out(name: str) -> DataFrame:

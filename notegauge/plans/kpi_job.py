@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis import daily, diagnoses, figures, monthly, scorecards, scribes, sla, specialties
 from notegauge.operators.dimensions import fully_described, with_named_specialty
-from notegauge.plans.cleaning_job import saved_or_cleaned
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.tables import TableFolder
 
 
@@ -26,9 +26,8 @@ class KpiResults:
         cleaned_dir: str | None = None,
         kpi_dir: str | None = None,
     ) -> None:
-        self.tables = TableFolder(spark, data_dir)
+        self.tables = CleanedTables(spark, data_dir, cleaned_dir)
         self._saved = TableFolder(spark, kpi_dir) if kpi_dir else None
-        self._cleaned_dir = cleaned_dir
         self._cleaned: DataFrame | None = None
         self._cleaning = Lock()
 
@@ -38,7 +37,7 @@ class KpiResults:
         with self._cleaning:
             if self._cleaned is None:
                 columns = ("diagnosis_code", *figures.RATE_COLUMNS)
-                self._cleaned = saved_or_cleaned(self.tables, self._cleaned_dir, *columns)
+                self._cleaned = self.tables.visits_with_scores(*columns)
             return self._cleaned
 
     def monthly(self) -> DataFrame:

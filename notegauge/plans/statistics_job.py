@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis import monthly
-from notegauge.plans.cleaning_job import saved_or_cleaned
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.tables import TableFolder
 from notegauge.stats import findings
 
@@ -21,8 +21,8 @@ def statistical_findings(
 
     ``cleaned_dir`` and ``kpi_dir`` name saved outputs of the cleaning and KPI jobs to start from.
     """
-    tables = TableFolder(spark, data_dir)
-    cleaned = saved_or_cleaned(tables, cleaned_dir, "encounter_type")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores("encounter_type")
     months = TableFolder(spark, kpi_dir)["kpi_monthly"] if kpi_dir else monthly.means(cleaned)
     summary = findings.summarize(
         cleaned, months, tables["providers"], tables["scribe_activity"], tables["scribes"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.functions.notes import SCORES
 from notegauge.quality import cleaning, defects, integrity, profiling
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.tables import TableFolder
@@ -31,21 +32,25 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.step_report(encounters, cleaning.kept_visits(encounters, *SCORES))
 
 
-def cleaning_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_impact_by_month(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """How far cleaning moves each month's volume, telehealth count, quality and turnaround."""
-    tables = TableFolder(spark, data_dir)
-    cleaned = cleaning.clean_scores(tables["encounters"], tables["providers"], "encounter_type")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores("encounter_type")
     return cleaning.impact_by_month(tables["encounters"], cleaned)
 
 
-def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def referential_integrity_report(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Counts of the encounters and scribe activities whose keys match nothing after cleaning.
 
     A null key matches nothing, and neither does work on a dropped repeat. Sound data gives no rows.
     """
-    tables = TableFolder(spark, data_dir)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
     return integrity.orphan_counts(
-        cleaning.kept_visits(tables["encounters"]),
+        tables.visits(),
         tables["patients"],
         tables["providers"],
         tables["scribe_activity"],

@@ -1,4 +1,7 @@
-"""Star-schema tables and BI views over a folder of tables."""
+"""Star-schema tables and BI views over a folder of tables.
+
+The views work on cleaned visits: those saved in ``cleaned_dir``, or else freshly cleaned ones.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis.figures import RATE_COLUMNS
-from notegauge.quality.cleaning import clean_quality, clean_scores, kept_visits
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 from notegauge.star import adhoc, schema, views
@@ -37,58 +40,75 @@ def fact_scribe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.activity_fact(TableFolder(spark, data_dir)["scribe_activity"])
 
 
-def specialty_month_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def specialty_month_measures(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The BI matrix: the core measures by specialty and month name, with all totals."""
-    tables = TableFolder(spark, data_dir)
-    cleaned = clean_scores(tables["encounters"], tables["providers"], *RATE_COLUMNS)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
     return views.specialty_month_matrix(cleaned, tables["providers"])
 
 
-def prior_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_month_comparison(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each calendar month's volume and quality against the calendar month before it.
 
     Unlike ``monthly_trend_alerts``, it lists empty months and compares with them too.
     """
-    return views.against_prior_month(clean_quality(TableFolder(spark, data_dir)["encounters"]))
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    return views.against_prior_month(tables.visits_with_quality())
 
 
-def year_to_date_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_to_date_encounters(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The running count of cleaned visits within each year, day by day."""
-    return views.year_to_date(kept_visits(TableFolder(spark, data_dir)["encounters"]))
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    return views.year_to_date(tables.visits())
 
 
-def rolling_week_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_quality(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """For every day, the mean of the daily quality means of the last seven calendar days.
 
     A day without visits uses up one of the seven places but adds no value.
     """
-    return views.rolling_week(clean_quality(TableFolder(spark, data_dir)["encounters"]))
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    return views.rolling_week(tables.visits_with_quality())
 
 
-def provider_quality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_quality_rank(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """All providers ranked by mean note quality, with the top five ranks marked.
 
     Equal means share a rank and leave no gap, so more than five providers can be marked.
     """
-    tables = TableFolder(spark, data_dir)
-    return views.provider_ranks(clean_quality(tables["encounters"]), tables["providers"])
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    return views.provider_ranks(tables.visits_with_quality(), tables["providers"])
 
 
-def scribe_output_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+def scribe_output_by_specialty(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each scribe's notes per active day within each specialty."""
-    tables = TableFolder(spark, data_dir)
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
     return views.scribe_output(
         tables["scribe_activity"],
-        kept_visits(tables["encounters"]),
+        tables.visits(),
         tables["providers"],
         tables["scribes"],
     )
 
 
-def chronic_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronic_share_by_segment(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The share of visits for chronic diagnoses, by patient age group and insurance."""
-    tables = TableFolder(spark, data_dir)
-    visits = kept_visits(tables["encounters"], "diagnosis_code")
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    visits = tables.visits("diagnosis_code")
     return views.chronic_share(visits, dim_patients(spark, data_dir), tables["diagnoses"])
 
 
@@ -103,18 +123,16 @@ def adhoc_measure_query(
 
     The folder may hold an exported star schema, or the tables to build one from.
     """
-    tables = TableFolder(spark, data_dir)
+    tables = CleanedTables(spark, data_dir)
     star = schema.Star.read(tables) if "fact_encounters" in tables else _build_star(tables)
     return adhoc.evaluate(star, measures, by, where)
 
 
-def _build_star(tables: TableFolder) -> schema.Star:
+def _build_star(tables: CleanedTables) -> schema.Star:
     """A star schema whose two costly tables are computed once, for measures read them often."""
-    encounters = tables["encounters"]
-    cleaned = clean_scores(encounters, tables["providers"], "diagnosis_code", *RATE_COLUMNS)
-    star = schema.Star.build(cleaned, tables)
+    star = schema.Star.build(tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS), tables)
     stored = {
         "fact_encounters": lambda: materialize(star.fact_encounters),
-        "dim_dates": lambda: materialize(schema.date_dimension(encounters)),
+        "dim_dates": lambda: materialize(star.dim_dates),
     }
     return star._replace(**side_by_side(tables.spark, stored))

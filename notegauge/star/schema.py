@@ -13,6 +13,9 @@ from notegauge.operators import series
 from notegauge.operators.dimensions import with_specialty
 from notegauge.sources.tables import TableFolder
 
+# What the encounter fact needs of the cleaned encounters, beyond ids, date and scores.
+FACT_TEXT_COLUMNS = ("diagnosis_code", "encounter_type", "notes_status")
+
 # Ages are stated as of this day.
 DEFAULT_AS_OF = date(2025, 6, 30)
 
@@ -110,9 +113,7 @@ def encounter_fact(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
         dates.date_key("encounter_date").alias("date_key"),
         "patient_id",
         "provider_id",
-        "diagnosis_code",
-        "encounter_type",
-        "notes_status",
+        *FACT_TEXT_COLUMNS,
         notes.TURNAROUND,
         notes.QUALITY,
         "sla_met",

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 from contextlib import suppress
+from inspect import signature
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from notegauge import sql_statements
-from notegauge.dashboard.queries import dashboard_kpi_cards
+from notegauge import catalog, sql_statements
 from notegauge.kpis import queries as kpis
 from notegauge.plans import full_run
 from notegauge.plans.conform_job import conform_source_export
 from notegauge.plans.export_job import export_star_schema
 from notegauge.plans.kpi_job import KpiResults
 from notegauge.plans.load_job import STANDING_QUERIES, load_warehouse_tables, run_sql
+from notegauge.quality import cleaning
 from notegauge.sources import files
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.tables import TableFolder
@@ -106,9 +107,21 @@ def test_the_specialty_sheet_shows_six_months_and_the_all_time_total(spark, publ
     assert_same_rows(cells, [cell for cell in grid if cell[1] in months])
 
 
-def test_saved_cleaned_encounters_serve_the_cards_and_unwritten_kpis(spark, published, awkward_dir):
-    cards = dashboard_kpi_cards(spark, awkward_dir, cleaned_dir=published / "cleaning")
-    assert_matches_sql(cards, awkward_dir, STATEMENTS["dashboard_kpi_cards"])
+ON_CLEANED_VISITS = [
+    name
+    for name, command in catalog.COMMANDS.items()
+    if "cleaned_dir" in signature(command).parameters and command.__module__.endswith(".queries")
+]
+
+
+@pytest.mark.parametrize("name", ON_CLEANED_VISITS)
+def test_saved_visits_spare_the_cleaning(spark, published, awkward_dir, monkeypatch, name):
+    monkeypatch.delattr(cleaning, "drop_repeats")
+    result = catalog.COMMANDS[name](spark, awkward_dir, cleaned_dir=published / "cleaning")
+    assert_matches_sql(result, awkward_dir, STATEMENTS[name])
+
+
+def test_the_kpi_job_offers_its_unwritten_results(spark, published, awkward_dir):
     results = KpiResults(spark, awkward_dir, published / "cleaning")
     compliance = results.sla_compliance()
     assert_matches_sql(compliance, awkward_dir, STATEMENTS["sla_compliance_default_target"])

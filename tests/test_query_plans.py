@@ -50,7 +50,9 @@ def test_only_small_providers_are_broadcast(spark, shuffling_spark, awkward_dir,
     query = catalog.COMMANDS["specialty_calendar_pivot"]
     by_provider = r"hashpartitioning\(provider_id#\d+L, _salt"
     assert not re.search(by_provider, plan_of(query(spark, awkward_dir)))
-    assert len(re.findall(by_provider, plan_of(query(shuffling_spark, awkward_dir)))) == 2
+    salted = plan_of(query(shuffling_spark, awkward_dir))
+    assert len(re.findall(by_provider, salted)) == 2
+    assert "ReadSchema: struct<provider_id:bigint,encounter_date:timestamp_ntz>" in salted
 
 
 def test_a_slice_reads_only_its_months(spark, awkward_dir, tmp_path, plan_of):
