@@ -22,17 +22,18 @@ def export_star_schema(
 ) -> DataFrame:
     """Write five dimensions and two facts, and return the encounter fact.
 
-    Each file of a fact is sorted by date_key, so that readers can skip the days they do not need.
+    As Parquet, the facts lie in one folder per ``month_key`` (yyyymm), which readers can skip.
     ``cleaned_dir`` names the cleaning job's output to start from.
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
     cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS)
     star = schema.Star.build(cleaned, tables, as_of)
+    partitioned = dict.fromkeys(schema.FACTS if file_format == "parquet" else (), schema.MONTH_KEY)
 
     def laid_out(name: str) -> DataFrame:
         rows = getattr(star, name)
-        return rows.sortWithinPartitions("date_key") if name.startswith("fact_") else rows
+        return schema.with_month_key(rows) if name in partitioned else rows
 
     output = TableFolder.for_output(spark, output_dir, file_format)
-    written = output.write_all({name: partial(laid_out, name) for name in star._fields})
-    return written["fact_encounters"]
+    builders = {name: partial(laid_out, name) for name in star._fields}
+    return output.write_all(builders, partitioned)["fact_encounters"].drop(schema.MONTH_KEY)

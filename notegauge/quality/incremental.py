@@ -12,6 +12,7 @@ from notegauge.operators import histograms
 from notegauge.quality import cleaning
 from notegauge.sources import files, schemas
 from notegauge.sources.keyed_table import KeyedTable
+from notegauge.sources.scratch import intermediates_discarded
 from notegauge.sources.tables import TableFolder
 
 
@@ -50,7 +51,8 @@ class CleanedEncounterStore:
 
         medians = self._medians(previous + 1)
         counts = medians.write_all({score: partial(updated_counts, score) for score in SCORES})
-        medians.write("fills", cleaning.provider_fills(counts, providers))
+        with intermediates_discarded(self.spark):
+            medians.write("fills", cleaning.provider_fills(counts, providers))
         files.mark_finished(self.spark, medians.path)
         return True
 

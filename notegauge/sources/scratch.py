@@ -10,12 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.sources import files
 
-_intermediates: list[str] = []
+# The tables written within the innermost ``intermediates_discarded`` block.
+_to_discard: ContextVar[list[str]] = ContextVar("to_discard")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table without their lineage."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    _intermediates.append(path)
+    _to_discard.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -64,14 +66,16 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def intermediates_discarded(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, delete the intermediate tables that this process wrote during it.
+    """On leaving the block, delete the intermediate tables that the code within it wrote.
 
     DataFrames built in the block may rest on those tables, so save or collect them inside it.
     """
-    written_before = len(_intermediates)
+    written: list[str] = []
+    outer = _to_discard.set(written)
     try:
         yield
     finally:
-        while len(_intermediates) > written_before:
-            file_system, location = files.locate(spark, _intermediates.pop())
+        _to_discard.reset(outer)
+        for path in written:
+            file_system, location = files.locate(spark, path)
             file_system.delete(location, True)

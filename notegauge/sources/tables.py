@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from pathlib import PurePosixPath
 from typing import TypeVar
@@ -29,7 +30,7 @@ def side_by_side(
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}
@@ -112,6 +113,9 @@ class TableFolder:
         else:
             balanced = rows.hint("rebalance", partition_by)
             balanced.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+            if not files.glob(self.spark, files.child(path, f"{partition_by}=*")):
+                # Without rows there is no partition, and so no file that would hold the schema.
+                rows.limit(0).write.parquet(path, mode="append")
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_all(

@@ -13,6 +13,11 @@ from notegauge.operators import series
 from notegauge.operators.dimensions import with_specialty
 from notegauge.sources.tables import TableFolder
 
+FACTS = ("fact_encounters", "fact_scribe_activity")
+
+# The column by which stored facts are partitioned.
+MONTH_KEY = "month_key"
+
 # What the encounter fact needs of the cleaned encounters, beyond ids, date and scores.
 FACT_TEXT_COLUMNS = ("diagnosis_code", "encounter_type", "notes_status")
 
@@ -132,3 +137,21 @@ def activity_fact(activity: DataFrame) -> DataFrame:
         "edits_count",
         "quality_score",
     )
+
+
+def with_month_key(fact: DataFrame) -> DataFrame:
+    """Add the month of the date_key, as the number yyyymm."""
+    return fact.withColumn(MONTH_KEY, _month_of_key(F.col("date_key")))
+
+
+def near_days(fact: DataFrame, first_key: int | None, last_key: int | None) -> DataFrame:
+    """The undated rows and those between two date keys, by filters that let a scan skip files."""
+    first, last = F.lit(first_key).cast("int"), F.lit(last_key).cast("int")
+    ranges = {"date_key": (first, last), MONTH_KEY: (_month_of_key(first), _month_of_key(last))}
+    for name in ranges.keys() & fact.columns:
+        fact = fact.where(F.col(name).between(*ranges[name]) | F.col(name).isNull())
+    return fact
+
+
+def _month_of_key(date_key: Column) -> Column:
+    return (date_key / 100).cast("int")

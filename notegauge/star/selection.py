@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
-from notegauge.star.schema import Star
+from notegauge.star.schema import Star, near_days
 
 # The key by which each dimension is related to its fact.
 _KEYS = {
@@ -103,9 +103,7 @@ class Selection:
         fact = self.star.fact_encounters
         rows = self.only("encounters")._filtered(fact.select("*", *self._fields("encounters")))
         if self.only("dates").where:
-            # A plain range on the fact's own key lets Parquet skip the days outside it.
-            first, last = self.days().agg(F.min("date_key"), F.max("date_key")).first()
-            rows = rows.where(F.col("date_key").between(first, last) | F.col("date_key").isNull())
+            rows = near_days(rows, *self.days().agg(F.min("date_key"), F.max("date_key")).first())
         for table in ("dates", "diagnoses", "providers", "patients"):
             rows = self.only(table)._filtered(self._with_dimension(rows, fact, table))
         return rows

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from notegauge.sources import files, schemas
 from notegauge.sources.keyed_table import KeyedTable
+from notegauge.sources.scratch import intermediates_discarded
 from notegauge.sources.tables import TableFolder
 
 # Micro-batches after which the stored ones are folded into a snapshot, to keep reads fast.
@@ -110,7 +111,8 @@ class LiveTable(ABC):
         return summary if earlier is None else summary.unionByName(earlier)
 
     def _store_and_compact(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(batch, batch_id)
+        with intermediates_discarded(self.spark):
+            self.store(batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.table.compact()
             self.history.compact()

@@ -69,8 +69,9 @@ WRITTEN = {
     "star/dim_scribes": "FROM {dim_scribes}",
     "star/dim_providers": "SELECT * EXCLUDE (hire_date) FROM providers",
     "star/dim_diagnoses": "SELECT * EXCLUDE (diagnosis_id) FROM diagnoses",
-    "star/fact_encounters": "FROM {export_star_schema}",
-    "star/fact_scribe_activity": "FROM {fact_scribe_activity}",
+    "star/fact_encounters": "SELECT *, date_key // 100 AS month_key FROM {export_star_schema}",
+    "star/fact_scribe_activity": """SELECT *, date_key // 100 AS month_key
+        FROM {fact_scribe_activity}""",
     **{f"warehouse/{query.__name__}": f"FROM {{{query.__name__}}}" for query in STANDING_QUERIES},
 }
 

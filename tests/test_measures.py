@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -102,6 +103,16 @@ def test_time_measures_look_past_a_date_filter_but_keep_the_others(star):
     assert_same_rows(cells.collect(), [(2, 1.0, 0.25, 3, 0.6)])
 
 
+def test_a_date_filter_reads_only_its_months(star, capsys):
+    evaluate(star, ["avg_tat"], where={"dates.month_name": "February"}).explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202402.*<= 202402", capsys.readouterr().out)
+
+
+def test_a_filter_that_matches_no_day_leaves_nothing(star):
+    cells = evaluate(star, ["total_encounters", "avg_tat"], where={"dates.year": 1999})
+    assert rows_of(cells) == [(0, None)]
+
+
 def test_an_empty_month_is_compared_with_the_month_before(star):
     cells = evaluate(star, ["total_encounters", "mom_growth"], ["dates.month_num"])
     assert rows_of(cells) == [(1, 1, 0.0), (2, 3, 2.0), (3, 0, -1.0), (4, 1, 0.0)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from notegauge.sources import scratch
 from notegauge.sources.keyed_table import KeyedTable
-from notegauge.sources.tables import TableFolder
+from notegauge.sources.tables import TableFolder, side_by_side
 from tests import awkward
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -63,15 +64,23 @@ def test_a_missing_table_is_named(spark, tmp_path):
         TableFolder(spark, tmp_path)["scribes"]
 
 
-def test_intermediates_lie_in_the_checkpoint_folder_and_only_new_ones_are_discarded(spark):
-    def file_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    folder.write("visits", frame(spark, "id int, month string", []), partition_by="month")
+    assert folder["visits"].dtypes == [("id", "int"), ("month", "string")]
 
-    earlier = scratch.materialize(spark.range(3))
-    with scratch.intermediates_discarded(spark):
-        later = file_of(scratch.materialize(spark.range(3)))
-        assert later.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert file_of(earlier).exists() and not later.exists()
+
+def test_a_block_discards_its_own_intermediates_and_no_others(spark):
+    def new_intermediate():
+        return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = new_intermediate()
+    with scratch.intermediates_discarded(spark), ThreadPoolExecutor() as other_work:
+        own = [new_intermediate(), *side_by_side(spark, {"a": new_intermediate}).values()]
+        unrelated = other_work.submit(new_intermediate).result()
+    assert earlier.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert earlier.exists() and unrelated.exists()
+    assert not any(path.exists() for path in own)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
