@@ -34,7 +34,8 @@ def impact(audits: DataFrame, encounters: DataFrame, providers: DataFrame) -> Da
 
 def _most_affected(audits: DataFrame, encounters: DataFrame, providers: DataFrame) -> DataFrame:
     named = audits.select("encounter_id", "finding_category").dropna()
-    audited = lookup(named, encounters.select("encounter_id", "provider_id"), "encounter_id")
+    visits = encounters.select("encounter_id", "provider_id")
+    audited = lookup(named, visits, "encounter_id", "inner")
     per_provider = materialize_if_large(audited.groupBy("finding_category", "provider_id").count())
     hits = (
         with_specialty(per_provider, providers, "inner")

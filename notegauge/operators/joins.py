@@ -53,14 +53,15 @@ class Lookups:
         """The rows joined to the table."""
         if how not in ("left", "inner"):
             raise ValueError(f"A lookup is a 'left' or 'inner' join, not {how!r}.")
+        rows, keys = self._rows, self._keys
         if is_small(table):
-            rows, table, keys = self._rows, F.broadcast(table), self._keys
-        else:
+            table = F.broadcast(table)
+        elif not is_small(rows):
             # A salt from the input partition separates even identical rows, and unlike a random
             # one it is the same when a lost task runs again.
-            rows = self._salted(self._rows, F.spark_partition_id() % F.col("_ways"))
+            rows = self._salted(rows, F.spark_partition_id() % F.col("_ways"))
             table = self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-            keys = [*self._keys, "_salt"]
+            keys = [*keys, "_salt"]
         if nulls_equal:
             return join_nulls_equal(rows, table, keys, how).drop("_salt")
         return rows.join(table, keys, how).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning, integrity, profiling
 from notegauge.quality.cleaned_tables import CLEANED
+from notegauge.sources import files
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
@@ -39,4 +40,6 @@ def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> D
         "cleaning_report": lambda: cleaning.step_report(tables["encounters"], kept),
         "integrity_report": lambda: integrity.orphan_counts(kept, *related),
     }
-    return output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
+    cleaned = output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
+    files.mark_finished(output.spark, output.find(CLEANED))
+    return cleaned

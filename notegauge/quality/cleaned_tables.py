@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.quality import cleaning
+from notegauge.sources import files
 from notegauge.sources.tables import TableFolder
 
 CLEANED = "cleaned_encounters"
@@ -20,22 +21,30 @@ class CleanedTables(TableFolder):
 
     def __init__(self, spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> None:
         super().__init__(spark, data_dir)
-        self._saved = TableFolder(spark, cleaned_dir) if cleaned_dir else None
+        self._saved = _saved_visits(TableFolder(spark, cleaned_dir)) if cleaned_dir else None
 
     def visits(self, *columns: str) -> DataFrame:
         """Each visit once, for counting: no median has to be found."""
-        if self._saved:
-            return self._saved[CLEANED]
+        if self._saved is not None:
+            return self._saved
         return cleaning.kept_visits(cleaning.tidy(self["encounters"]), *columns)
 
     def visits_with_quality(self) -> DataFrame:
         """Each visit once, with its quality filled in."""
-        if self._saved:
-            return self._saved[CLEANED]
+        if self._saved is not None:
+            return self._saved
         return cleaning.clean_quality(self["encounters"])
 
     def visits_with_scores(self, *columns: str) -> DataFrame:
         """Each visit once, with its quality and turnaround filled in."""
-        if self._saved:
-            return self._saved[CLEANED]
+        if self._saved is not None:
+            return self._saved
         return cleaning.clean_scores(self["encounters"], self["providers"], *columns)
+
+
+def _saved_visits(output: TableFolder) -> DataFrame:
+    """The cleaning job's table. A half-written one would pass for one with fewer visits."""
+    path = output.find(CLEANED)
+    if path is None or not files.finished(output.spark, path):
+        raise FileNotFoundError(f"No finished output of the cleaning job in {output.path}.")
+    return output[CLEANED]

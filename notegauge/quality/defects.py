@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.functions import labels
+from notegauge.functions import exact, labels, notes
 from notegauge.functions.notes import QUALITY, TURNAROUND
 from notegauge.operators import sampling
+from notegauge.quality.cleaning import clean_scores
 
 # How much of each defect is made: percentages of the rows, copies, and minutes out of range.
 DEFECT_PERCENTAGES = {"quality_nulled": 3, "tat_nulled": 2, "type_lowered": 1}
@@ -52,6 +53,44 @@ def damage(encounters: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
+def recovery(encounters: DataFrame, providers: DataFrame, seed: int = 42) -> DataFrame:
+    """Damage the encounters, clean them, and say per defect how well that undid the damage.
+
+    ``rows_left`` still have the defect afterwards. ``mean_abs_error`` is how far the filled-in
+    scores lie from the true ones, which travel with the rows so that no join is needed.
+    """
+    truths = {
+        "true_quality": F.col(QUALITY),
+        "true_tat": F.when(notes.has_possible_turnaround(), F.col(TURNAROUND)),
+        "true_type": notes.normal_type(),
+    }
+    quality_error = F.abs(F.col(QUALITY) - F.col("true_quality"))
+    tat_error = F.abs(F.col(TURNAROUND) - F.col("true_tat"))
+    no_error = F.lit(None).cast("double")
+    checks = {
+        "quality_nulled": (F.col(QUALITY).isNull(), quality_error),
+        "tat_nulled": (F.col(TURNAROUND).isNull(), tat_error),
+        "type_lowered": (F.col("encounter_type") != F.col("true_type"), no_error),
+        "is_copy": (F.lit(True), no_error),
+        "tat_impossible": (~notes.has_possible_turnaround(), tat_error),
+    }
+
+    damaged = damage(encounters.withColumns(truths), seed)
+    made = damaged.agg(F.struct(*[F.count_if(mark).alias(mark) for mark in checks]))
+    cleaned = clean_scores(damaged, providers, "encounter_type", *truths, *checks)
+    outcomes = [
+        F.struct(
+            F.count_if(F.col(mark) & remains).alias("rows_left"),
+            exact.mean(F.when(F.col(mark), error)).alias("mean_abs_error"),
+        ).alias(mark)
+        for mark, (remains, error) in checks.items()
+    ]
+    totals = cleaned.agg(*outcomes).withColumn("made", made.scalar())
+    rows_damaged = labels.by_value("defect", {mark: F.col("made")[mark] for mark in checks})
+    per_defect = totals.unpivot("made", list(checks), "defect", "outcome")
+    return per_defect.select("defect", rows_damaged.alias("rows_damaged"), "outcome.*")
+
+
 def _drawn_ids(encounters: DataFrame, seed: int, draw: str, count: int) -> list[int]:
     by_lot = encounters.select("encounter_id").orderBy(sampling.ticket("encounter_id", seed, draw))
     return [row.encounter_id for row in by_lot.take(count)]

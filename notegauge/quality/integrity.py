@@ -23,7 +23,9 @@ FOREIGN_KEYS = {
 
 def unmatched_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each value of ``key``, null included, that ``parent`` lacks, with its ``count`` of rows."""
-    return rows.groupBy(key).count().join(parent.select(key), key, "left_anti")
+    # Counting the rows' own ids makes all checks on a derived table share its one shuffle.
+    counts = rows.groupBy(key).agg(F.count(rows.columns[0]).alias("count"))
+    return counts.join(parent.select(key), key, "left_anti")
 
 
 def orphan_counts(

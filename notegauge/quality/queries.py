@@ -103,6 +103,15 @@ def inject_test_defects(
     return written["damaged_encounters"]
 
 
+def cleaning_round_trip(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """How well cleaning undoes each of the defects of ``inject_test_defects``.
+
+    No defect should be left. The error shows what filling a score with a median costs in accuracy.
+    """
+    tables = TableFolder(spark, data_dir)
+    return defects.recovery(tables["encounters"], tables["providers"], seed)
+
+
 def apply_delivery(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from notegauge.session import build_session
 from tests import awkward
-from tests.building import write_tables
+from tests.building import write_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory) -> str:
+    """Other awkward rows, with each table split over three files."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name, rows in awkward.tables(seed=8).items():
+        for part in range(3):
+            write_file(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without a row."""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from notegauge import sql_statements
 from notegauge.functions.notes import QUALITY, TURNAROUND
 from notegauge.quality import cleaning, defects, queries
 from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources import schemas
 from notegauge.sources.tables import TableFolder
 from tests.building import encounter, provider
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 ENCOUNTER_COLUMNS = list(schemas.COLUMNS["encounters"])
 
@@ -94,6 +96,42 @@ def test_defects_depend_on_the_seed_and_not_on_the_row_order(spark, sound_dir):
     assert rows_of(defects.damage(encounters, seed=43)) != damaged
 
 
+def test_the_round_trip_equals_cleaning_the_damaged_copy_in_sql(spark, awkward_dir, folder_of):
+    tables = TableFolder(spark, awkward_dir)
+    true = {row.encounter_id: row for row in tables["encounters"].collect()}
+    damaged = defects.damage(tables["encounters"]).collect()
+    damaged_dir = folder_of(encounters=damaged, providers=tables["providers"].collect())
+    statement = sql_statements.load()["clean_encounters"]
+    repaired = {r[0]: dict(zip(ENCOUNTER_COLUMNS, r)) for r in sql_rows(damaged_dir, statement)}
+
+    def line(mark, score=None):
+        ids = [row.encounter_id for row in damaged if row[mark]]
+        pairs = [(repaired[n][score], true[n][score]) for n in ids if score and n in repaired]
+        errors = [abs(got - was) for got, was in pairs if was is not None and 0 <= was <= 300]
+        return mark, len(ids), 0, fmean(errors) if errors else None
+
+    expected = [
+        line("quality_nulled", QUALITY),
+        line("tat_nulled", TURNAROUND),
+        line("type_lowered"),
+        line("is_copy"),
+        line("tat_impossible", TURNAROUND),
+    ]
+    assert_same_rows(queries.cleaning_round_trip(spark, awkward_dir).collect(), expected)
+
+
+def test_cleaning_twice_changes_nothing_more(spark, awkward_dir):
+    tables = TableFolder(spark, awkward_dir)
+    once = cleaning.clean(tables["encounters"], tables["providers"])
+    assert rows_of(cleaning.clean(once, tables["providers"])) == rows_of(once)
+
+
+def test_a_half_written_cleaning_output_is_refused(spark, awkward_dir, tmp_path):
+    (tmp_path / "cleaned_encounters.parquet").mkdir()
+    with pytest.raises(FileNotFoundError, match="finished"):
+        queries.cleaning_impact_by_month(spark, awkward_dir, cleaned_dir=tmp_path)
+
+
 def test_quarantine_holds_whole_rows_with_all_their_faults(spark, folder_of, tmp_path):
     data_dir = folder_of(encounters=[encounter(1, provider=None)], quality_audit_log=[(8, 1)])
     queries.quarantine_orphan_rows(spark, data_dir, tmp_path)

@@ -61,3 +61,13 @@ def test_a_slice_reads_only_its_months(spark, awkward_dir, tmp_path, plan_of):
     saved = TableFolder(spark, tmp_path).write("cleaned_encounters", cleaned, partition_by="month")
     plan = plan_of(for_slices(saved, tables["providers"], [DEFAULT_CHART_SLICE]))
     assert re.search(r"PartitionFilters: .*>= 2024-01.*<= 2024-12", plan)
+
+
+@pytest.mark.parametrize("name", ["referential_integrity_report", "turnaround_outlier_rates"])
+def test_branches_of_a_query_share_one_scan(shuffling_spark, awkward_dir, capsys, name):
+    result = catalog.COMMANDS[name](shuffling_spark, awkward_dir)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed)
+    assert sum(bool(re.search("encounter_date|note_turnaround", scan)) for scan in scans) == 1

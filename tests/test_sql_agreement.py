@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "approx_turnaround_quartiles",
     "approx_unique_patients",
     "audit_downgrade_model",
+    "cleaning_round_trip",
     "clipped_turnaround_baselines",
     "draw_audit_sample",
     "follow",
@@ -52,7 +53,7 @@ WITH_LARGE_DATA_PLANS = [
 FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 CASES = [
     *[(name, "spark", data) for data in FOLDERS for name in NAMES],
-    *[(name, "shuffling_spark", "awkward_dir") for name in WITH_LARGE_DATA_PLANS],
+    *[(name, "shuffling_spark", "scattered_dir") for name in WITH_LARGE_DATA_PLANS],
 ]
 
 
