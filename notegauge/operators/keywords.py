@@ -9,12 +9,16 @@ from notegauge.functions import labels
 from notegauge.operators.joins import lookup
 from notegauge.sources.scratch import materialize
 
+# An anchor has the largest of these widths that fits its keyword.
+_ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
+
 
 class KeywordMatcher:
     """Finds the keyword of lowest priority that occurs, literally but in any case, in a text.
 
     A list of up to ``most_inline`` keywords becomes one expression, so the texts are never
-    shuffled. A longer one is joined to the texts' substrings, which gives the same answers.
+    shuffled. Of a longer one, a text is searched only for the keywords whose first characters
+    (their anchor) it holds, which a join finds. The answers are the same.
     """
 
     def __init__(
@@ -33,20 +37,17 @@ class KeywordMatcher:
         """
         texts = texts.withColumn("text", F.lower("text"))
         if self._rules is None:
-            return lookup(texts.drop("text"), materialize(self._match_substrings(texts, key)), key)
+            return lookup(texts.drop("text"), materialize(self._match_by_anchor(texts, key)), key)
         priority = labels.by_keyword("text", self._rules).cast("bigint")
         return texts.withColumn("priority", priority).drop("text")
 
-    def _match_substrings(self, texts: DataFrame, key: str) -> DataFrame:
-        keywords = self._keywords.groupBy("keyword").agg(F.min("priority").alias("priority"))
-        widths = keywords.agg(F.collect_set(F.length("keyword"))).scalar()
-        last_start = F.length("text") - F.col("width") + 1
-        substrings = (
-            texts.select(key, "text", widths.alias("widths"))
-            .select(key, "text", F.explode("widths").alias("width"))
-            .where(last_start >= 1)
-            .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-            .select(key, F.substr("text", "start", "width").alias("keyword"))
-        )
-        found = lookup(substrings, keywords, "keyword", "inner")
+    def _match_by_anchor(self, texts: DataFrame, key: str) -> DataFrame:
+        width = labels.first_true((F.length("keyword") >= each, each) for each in _ANCHOR_WIDTHS)
+        anchored = self._keywords.withColumn("anchor", F.left("keyword", width))
+        widths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
+        # The look-ahead lets the pieces overlap, so that one starts at every character.
+        pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{each}}}))")) for each in widths]
+        anchors = F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor")
+        candidates = lookup(texts.select(key, "text", anchors), anchored, "anchor", "inner")
+        found = candidates.where(F.contains("text", "keyword"))
         return found.groupBy(key).agg(F.min("priority").alias("priority"))

@@ -14,6 +14,8 @@ from notegauge.functions import dates
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters in quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -21,13 +21,13 @@ TEXTS = [
     "two\nlines",
     "windows\r\nline",
     "lone\rreturn",
-    "\tpadded ",
-    " Zoë Ōta　",
+    "\tpadded\u00a0",
+    "\u2003Zoë Ōta\u3000",
     "経過 😀 " * 20,
 ]
 VISIT_TYPES = [
     *["In-Person", "Telehealth"] * 8,
-    *[" in-person ", "TELEHEALTH\t", "TÉLÉ-visit", "home  visit2go", "all", "", " "],
+    *[" in-person\u00a0", "TELEHEALTH\t", "TÉLÉ-visit", "home  visit2go", "all", "", " "],
 ]
 STATUSES = [*["Completed"] * 5, "Reviewed", "Reviewed", "Draft", "completed"]
 SPECIALTIES = ["General Practice", "General Practice", "Cardiology", "Other", "cardiology", "All"]
@@ -105,7 +105,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     patient_uids = [f"{letter}{n}" for letter in "aBé😀～" for n in range(5)]
     provider_uids, visit_uids = [f"p{n}" for n in range(30)], [f"v{n}" for n in range(150)]
     birth_texts = ["1990-02-28", "1990-02-30", "0000-01-01", "1990-2-3", " 1990-02-28", "1990", ""]
-    counts = ["7", "7.0", " +7 ", "-3.5", "-0", "1e3", "1,000", "7.", ".5", "٣", "many", "12"]
+    counts = ["7", "7.0", " +7\u00a0", "-3.5", "-0", "1e3", "1,000", "7.", ".5", "٣", "many", "12"]
     trades = ["Family heart care", "BONE & joint", "Neuro-derma", "gynec.", "Pediatrics", "", "x"]
     classes = ["wellness", "Wellness", "VIRTUAL", " virtual", "phone", "inpatient", "urgentcare"]
     return {

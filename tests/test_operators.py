@@ -133,8 +133,8 @@ def test_draws_refuse_what_they_cannot_do_exactly(spark):
 @pytest.mark.parametrize("most_inline", [256, 1])
 @pytest.mark.parametrize("catch_all", [[], [("", 9)]])
 def test_keywords_match_by_priority_anywhere_in_the_text(spark, most_inline, catch_all):
-    keywords = [("Ache", 3), ("HEADACHE", 1), ("é%", 2), ("ache", 5), *catch_all]
-    texts = ["an ache, a headache", "x" * 5000 + " ACHE", "É%", "e%", "", None]
+    keywords = [("Ache", 3), ("HEADACHE", 1), ("é%", 2), ("ache", 5), ("😀\n.", 4), *catch_all]
+    texts = ["an ache, a headache", "x" * 5000 + " ACHE", "É%", "e%", "😀😀\n.", "😀\n!", "", None]
 
     def priority(text):
         if text is None:

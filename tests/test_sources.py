@@ -23,7 +23,8 @@ from tests.comparing import assert_same_rows, rows_of
 def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
     # Made-up text from the characters that CSV readers stumble over.
     draw = random.Random(5)
-    noise = ["".join(draw.choices('a,"\\\r\n\t #é﻿', k=1 + n % 7)) for n in range(3000)]
+    characters = 'a,"\\\r\n\t #é\ufeff\0'
+    noise = ["".join(draw.choices(characters, k=1 + n % 7)) for n in range(3000)]
     texts = [*awkward.TEXTS, *noise, None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(text, 0.1 * n, moment, date(1500, 1, 1), text) for n, text in enumerate(texts)]
