@@ -51,7 +51,7 @@ def with_mean_and_deviation(
 
 
 def median_fills(counts: DataFrame, group: str) -> DataFrame:
-    """For every group of a histogram that has null values, the ``fill`` that replaces them.
+    """For every group of a histogram, the ``fill`` that replaces its null values.
 
     The fill is the group's median. A group without values, and the null group, get the median of
     all values as they stand once the other groups are filled.
@@ -60,4 +60,4 @@ def median_fills(counts: DataFrame, group: str) -> DataFrame:
     counts = counts.withColumn("median", own_median)
     filled = pool(counts.withColumn("value", F.coalesce("value", "median")))
     fill = exact.from_units(F.coalesce("median", filled.agg(quantile(0.5)).scalar()))
-    return counts.where(F.col("value").isNull()).select(group, fill.alias("fill"))
+    return counts.select(group, "median").distinct().select(group, fill.alias("fill"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -48,27 +47,24 @@ def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
     return drop_repeats(encounters.select(*_IDENTITY, *columns))
 
 
-def provider_fills(counts: Mapping[str, DataFrame], providers: DataFrame | None) -> DataFrame:
-    """For each provider_id (null too) that has a gap, a ``<score>_fill`` per score in ``counts``.
+def quality_fills(quality: DataFrame) -> DataFrame:
+    """What replaces a null quality, for each provider_id (null too) of a histogram or readings."""
+    fills = histograms.median_fills(histograms.pool(quality, "provider_id"), "provider_id")
+    return fills.withColumnRenamed("fill", f"{QUALITY}_fill")
 
-    ``counts`` holds each score's values by provider_id, as a histogram or as uncounted readings.
-    Quality is filled by provider, and turnaround by the specialty in ``providers``.
-    """
-    everything = reduce(DataFrame.unionByName, counts.values())
-    fills = materialize_if_large(everything.where("value is null").select("provider_id").distinct())
-    for score, values in counts.items():
-        group = "provider_id"
-        if score == TURNAROUND:
-            group = "specialty"
-            fills, values = with_specialty(fills, providers), with_specialty(values, providers)
-        medians = histograms.median_fills(histograms.pool(values, group), group)
-        fills = lookup(fills, materialize_if_large(medians), group, nulls_equal=True)
-        fills = fills.withColumnRenamed("fill", f"{score}_fill")
-    return fills.drop("specialty")
+
+def score_fills(quality: DataFrame, turnaround: DataFrame, providers: DataFrame) -> DataFrame:
+    """The ``quality_fills``, and beside them the turnaround fill of each provider's specialty."""
+    by_specialty = histograms.pool(with_specialty(turnaround, providers), "specialty")
+    turnaround_fills = materialize_if_large(histograms.median_fills(by_specialty, "specialty"))
+    specialties = providers.select("provider_id", "specialty")
+    fills = quality_fills(quality).join(specialties, "provider_id", "left")
+    fills = lookup(fills, turnaround_fills, "specialty", nulls_equal=True, skewed_like=providers)
+    return fills.drop("specialty").withColumnRenamed("fill", f"{TURNAROUND}_fill")
 
 
 def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
-    """Replace null scores by the ``provider_fills``.
+    """Replace null scores by their provider's ``quality_fills`` or ``score_fills``.
 
     If the fills are too many to broadcast, only the visits with a gap are shuffled to meet them.
     """
@@ -100,7 +96,7 @@ def clean(encounters: DataFrame, providers: DataFrame) -> DataFrame:
 
 def complete(kept: DataFrame, providers: DataFrame) -> DataFrame:
     """The rest of ``clean``, for stored encounters whose repeats have been dropped."""
-    return _filled(tidy(kept), SCORES, providers).withColumns(
+    return _with_scores_filled(tidy(kept), providers).withColumns(
         {
             "month": dates.month_label("encounter_date"),
             "day_of_week": dates.day_name("encounter_date"),
@@ -113,17 +109,19 @@ def complete(kept: DataFrame, providers: DataFrame) -> DataFrame:
 def clean_scores(encounters: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
     """A cheaper cut of ``clean``: the ids, date, both scores and the named ``columns``."""
     visits = materialize(kept_visits(tidy(encounters), *columns, *SCORES))
-    return _filled(visits, SCORES, providers)
+    return _with_scores_filled(visits, providers)
 
 
 def clean_quality(encounters: DataFrame) -> DataFrame:
     """The cheapest cut of ``clean``: the ids, date and quality."""
-    return _filled(materialize(kept_visits(encounters, QUALITY)), [QUALITY], None)
+    visits = materialize(kept_visits(encounters, QUALITY))
+    fills = quality_fills(histograms.readings(visits, QUALITY, "provider_id"))
+    return fill_gaps(visits, materialize(fills))
 
 
-def _filled(visits: DataFrame, scores: Sequence[str], providers: DataFrame | None) -> DataFrame:
-    readings = {score: histograms.readings(visits, score, "provider_id") for score in scores}
-    return fill_gaps(visits, materialize(provider_fills(readings, providers)))
+def _with_scores_filled(visits: DataFrame, providers: DataFrame) -> DataFrame:
+    quality, turnaround = (histograms.readings(visits, score, "provider_id") for score in SCORES)
+    return fill_gaps(visits, materialize(score_fills(quality, turnaround, providers)))
 
 
 def step_report(encounters: DataFrame, kept: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class CleanedEncounterStore:
         medians = self._medians(previous + 1)
         counts = medians.write_all({score: partial(updated_counts, score) for score in SCORES})
         with intermediates_discarded(self.spark):
-            medians.write("fills", cleaning.provider_fills(counts, providers))
+            fills = cleaning.score_fills(counts[QUALITY], counts[TURNAROUND], providers)
+            medians.write("fills", fills)
         files.mark_finished(self.spark, medians.path)
         return True
 

@@ -131,8 +131,9 @@ def _over_other_days(selection: Selection, wanted: set[str]) -> Iterator[DataFra
     if not periods:
         return
 
-    any_time = selection.without("dates")
-    daily = any_time.encounters().groupBy(*any_time.columns(), "date_key").agg(
+    earlier = selection.looking_back()
+    per_day = earlier.encounters().groupBy(*earlier.columns(), "date_key")
+    daily = per_day.agg(
         F.count("*").alias("encounters"),
         F.count(notes.QUALITY).alias("scored"),
         F.sum(exact.units(notes.QUALITY)).alias("quality_units"),

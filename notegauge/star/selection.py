@@ -70,6 +70,14 @@ class Selection:
         where = {field: value for field, value in self.where.items() if stays(field)}
         return replace(self, by=tuple(filter(stays, self.by)), where=where)
 
+    def looking_back(self) -> Selection:
+        """The selection without date groups, and with any date filter widened by a year."""
+        any_time = self.without("dates")
+        if not self.only("dates").where:
+            return any_time
+        reach = self.days().agg(F.min("full_date") - 366, F.max("full_date")).first()
+        return replace(any_time, where={**any_time.where, "dates.full_date": Between(*reach)})
+
     def days(self) -> DataFrame:
         """The selected calendar days, with the date fields of their group."""
         own = self.only("dates")

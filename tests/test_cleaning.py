@@ -168,7 +168,7 @@ def test_a_delivery_that_was_stopped_can_be_applied_again(spark, folder_of, tmp_
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(cleaning, "provider_fills", stop)
+        patched.setattr(cleaning, "score_fills", stop)
         queries.apply_delivery(spark, second, tmp_path)
     unchanged = CleanedEncounterStore(spark, tmp_path).read()
     assert rows_of(unchanged, *shown) == [(5, 0.5, False), (6, 0.5, True)]
