@@ -48,6 +48,7 @@ def cube(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
     totals = rollups.at_grains(visits, grains, *figures.additive_figures())
     known = visits.dropna(subset="patient_id")
     cards = rollups.with_distinct_count(totals, known, grains, "patient_id", "unique_patients")
+    # A null is left only where the grain does not group by the column, and there it means 'All'.
     for name in _FILTERS:
         cards = cards.where(F.col(name).isNotNull() | ~F.col("grain").contains(name))
     return cards.fillna(ALL, list(_FILTERS)).drop("grain")

@@ -50,10 +50,7 @@ def referential_integrity_report(
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
     return integrity.orphan_counts(
-        tables.visits(),
-        tables["patients"],
-        tables["providers"],
-        tables["scribe_activity"],
+        tables.visits(), tables["patients"], tables["providers"], tables["scribe_activity"]
     )
 
 

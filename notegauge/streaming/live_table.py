@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start at once must not take each other's temporary settings for the session's own.
+_STARTING = Lock()
+
 
 class LiveTable(ABC):
     """A stored table that follows the Parquet files landing in ``<data_dir>/<table>.parquet/``.
@@ -82,7 +86,7 @@ class LiveTable(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _temporarily(self.spark, settings):
+        with _STARTING, _temporarily(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
