@@ -81,7 +81,8 @@ class Lookups:
         """
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pieces = partitions * _PIECES_PER_PARTITION
-        keys = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys]
+        types = dict(self._rows.dtypes)
+        keys = [F.col(key).try_cast(types[key]) for key in self._keys]
         slot = F.pmod(F.xxhash64(*keys), F.lit(pieces * _SLOTS_PER_PIECE))
 
         sizes = self._counted.groupBy(slot.alias("_slot")).count()

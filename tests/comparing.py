@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from notegauge.sources import schemas
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -26,11 +24,9 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in schemas.COLUMNS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            pattern = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "**" / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
