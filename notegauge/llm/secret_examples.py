@@ -132,7 +132,12 @@ def _decoy(prose: Sequence[str], draw: random.Random) -> tuple[str, str]:
         f"20{draw.randint(10, 30)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}T10:15:00Z",
         "-".join(_string(_HEX, length, draw) for length in (8, 4, 4, 4, 12)),
         "#" + _string(_HEX, 6, draw),
+        _string(_HEX, draw.randint(7, 10), draw),
     )
-    if draw.random() < 0.15:
+    form = draw.random()
+    if form < 0.15:
         return "|", draw.choice(_HARMLESS_PHRASES)
+    if form < 0.3:
+        # User names and model numbers look like passwords. Only their neighbours tell them apart.
+        values = [" ".join(f"{word.strip('.,')}{draw.randint(1, 99999)}" for word in words[1:])]
     return draw.choice(("|", _assignment(_PLAIN_NAMES, draw))), draw.choice(values)
