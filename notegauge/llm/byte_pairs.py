@@ -2,6 +2,7 @@
 
 A batch's distinct pieces become the rows of padded matrices. In each round every row merges its
 leftmost pair of the lowest rank and closes the gap; rows without a pair to merge leave the matrix.
+Texts are split into pieces by the Unicode tables of the installed ``regex`` package.
 """
 
 from __future__ import annotations

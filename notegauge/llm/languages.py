@@ -88,7 +88,7 @@ def fit_language_model(
     others, the model knows no language and calls every text undetermined.
     """
     rows = labelled.select(
-        ticket(labelled[id_col], seed).alias("ticket"),
+        ticket(labelled[id_col], seed, "languages").alias("ticket"),
         labelled[lang_col].cast("string").alias("lang"),
         utf8(labelled[text_col]).alias("text"),
     )

@@ -29,40 +29,63 @@ _UNNAMED = 0
 
 
 class Mixture(NamedTuple):
-    """The documents with their ``probability`` and ``kept``, and how well the targets are met.
+    """The sampling rate of each cell, and how well these meet the targets.
 
     ``error`` is the largest gap between a target and its expected tokens, as a share of the budget.
     """
 
-    documents: DataFrame
+    targets: Targets
+    rates: DataFrame
     error: float
     sweeps: int
 
-
-def balanced_mixture(
+    def draw(self, docs: DataFrame, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
+        """All rows with their columns, and with ``probability`` and ``kept`` added or replaced.
+
+        A document is drawn whole, whatever its length. The draw depends on the id and the seed
+        alone, so repeated rows fare alike, and so do a cell's rows without an id. A cell that had
+        no tokens in the fit is not drawn from. No rows give no rows.
+        """
+        passed_on = (docs[f"`{name}`"] for name in docs.drop("probability", "kept").columns)
+        rows = docs.select(
+            _cell(docs, self.targets),
+            ticket(docs[id_col], seed, "mixing").alias("ticket"),
+            F.struct(*passed_on).alias("row"),
+        )
+        probability = F.least(F.coalesce("rate", F.lit(0.0)), F.lit(1.0))
+        return lookup(rows, self.rates.select("cell", "rate"), "cell").select(
+            "row.*", probability.alias("probability"), (F.col("ticket") < probability).alias("kept")
+        )
+
+
+def balanced_draw(
     docs: DataFrame,
     keep_fraction: float = 0.5,
     exponent: float = 0.5,
     *,
     topic_col: str | None = None,
     seed: int = 0,
-) -> Mixture:
-    """Mix a table of ``doc_id, text, lang, source`` to tempered shares of source, language and topic.
+) -> DataFrame:
+    """Draw from a table of ``doc_id, text, lang, source`` to tempered shares of the three margins.
 
-    Words count as tokens. Without a ``topic_col``, eight ``vocabulary_topic`` buckets stand in. The
-    documents come back without their text, and with ``topic`` and ``n_tokens``. A null text has no
-    tokens; for all other cases see ``mix``.
+    Words count as tokens, and a null text has none. Without a ``topic_col``, eight
+    ``vocabulary_topic`` buckets stand in. The texts are read twice rather than shuffled. Returns per
+    row ``doc_id, source, lang, topic, n_tokens``, the whole row as ``document``, and what
+    ``Mixture.draw`` adds.
     """
     words = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(WORD), 0)
-    label = docs[topic_col] if topic_col else F.lit(None)
-    split = docs.select("doc_id", "source", "lang", label.alias("topic"), words.alias("words"))
-    if not topic_col:
-        split = split.withColumn("topic", vocabulary_topic(F.col("words"), _STAND_IN_TOPICS))
-    profiles = stored(split.withColumn("n_tokens", F.size("words").cast("long")).drop("words"))
+    split = docs.select(F.struct("*").alias("document"), words.alias("words"))
+    stand_in = vocabulary_topic(F.col("words"), _STAND_IN_TOPICS)
+    described = split.select(
+        *(f"document.{name}" for name in ("doc_id", "source", "lang")),
+        (F.col("document")[topic_col] if topic_col else stand_in).alias("topic"),
+        F.size("words").cast("long").alias("n_tokens"),
+        "document",
+    )
     margins = "source", "lang", "topic"
-    sizes = stored(profiles.groupBy(*margins).agg(F.sum("n_tokens").alias("n_tokens")))
+    sizes = stored(described.groupBy(*margins).agg(F.sum("n_tokens").alias("n_tokens")))
     targets = {margin: tempered_shares(sizes, margin, exponent) for margin in margins}
-    return mix(profiles, targets, keep_fraction, seed=seed)
+    return fit_mixture(sizes, targets, keep_fraction).draw(described, seed)
 
 
 def vocabulary_topic(words: Column, topics: int) -> Column:
@@ -106,47 +129,30 @@ def tempered_shares(
     return shares
 
 
-def mix(
+def fit_mixture(
     docs: DataFrame,
     targets: Targets,
     keep_fraction: float,
     *,
-    seed: int = 0,
     tolerance: float = 1e-5,
     max_sweeps: int = 200,
-    id_col: str = "doc_id",
     tokens_col: str = "n_tokens",
 ) -> Mixture:
-    """Draw about ``keep_fraction`` of the tokens, so that each margin has its target shares.
-
-    ``targets`` maps a column to the shares of its values. Null and the values not named share what
-    is left of 1. No document is drawn twice, so targets can be out of reach. Fitting then stops
-    once it makes no more progress; the gap is logged and returned as ``error``.
+    """The rates that draw ``keep_fraction`` of the tokens, with each margin at its target shares.
 
-    All rows come back with their columns; ``probability`` and ``kept`` are added or replaced. The
-    draw depends on the id and seed alone, so repeated rows, and rows without an id, fare alike.
-    Null or negative tokens count as none, and a cell without tokens is not drawn from. A document
-    is drawn whole, whatever its length. No rows give no rows.
+    The rows may be documents or totals of them; null or negative tokens count as none. ``targets``
+    maps a column to the shares of its values. Null and the values not named share what is left of
+    1. No document is drawn twice, so targets can be out of reach. Fitting then stops once it makes
+    no more progress; the gap is logged and returned as ``error``.
     """
     _validate(targets, keep_fraction)
-    levels = [_level(docs[column], list(shares)) for column, shares in targets.items()]
     tokens = F.sum(F.greatest(docs[tokens_col], F.lit(0))).alias("tokens")
-    cells = stored(docs.groupBy(F.array(*levels).alias("cell")).agg(tokens).where("tokens > 0"))
+    cells = stored(docs.groupBy(_cell(docs, targets)).agg(tokens).where("tokens > 0"))
     shares = [[max(0.0, 1 - sum(named.values())), *named.values()] for named in targets.values()]
     rates, error, sweeps = _rake(cells, shares, keep_fraction, tolerance, max_sweeps)
     if error > tolerance:
         _log.warning("After %d sweeps a target is missed by %.3g of the budget.", sweeps, error)
-
-    rows = docs.select(
-        F.array(*levels).alias("cell"),
-        ticket(docs[id_col], seed).alias("ticket"),
-        F.struct(*(docs[name] for name in docs.drop("probability", "kept").columns)).alias("row"),
-    )
-    probability = F.least(F.coalesce("rate", F.lit(0.0)), F.lit(1.0))
-    drawn = lookup(rows, rates.select("cell", "rate"), "cell").select(
-        "row.*", probability.alias("probability"), (F.col("ticket") < probability).alias("kept")
-    )
-    return Mixture(drawn, error, sweeps)
+    return Mixture(targets, rates, error, sweeps)
 
 
 def _validate(targets: Targets, keep_fraction: float) -> None:
@@ -159,6 +165,10 @@ def _validate(targets: Targets, keep_fraction: float) -> None:
         raise ValueError(f"The targets name more than {_MAX_CELLS} combinations of values.")
 
 
+def _cell(docs: DataFrame, targets: Targets) -> Column:
+    return F.array([_level(docs[name], list(named)) for name, named in targets.items()]).alias("cell")
+
+
 def _level(value: Column, named: list) -> Column:
     """The value's place among the named ones, from 1."""
     if not named:

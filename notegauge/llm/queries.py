@@ -22,8 +22,6 @@ from notegauge.llm.vector_search import top_matches
 from notegauge.llm.words import single_spaced
 from notegauge.sources.tables import TableFolder
 
-NEAR_COPY_SIMILARITY = 0.85
-
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, and where the three base phrases stand in it."""
@@ -43,7 +41,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 on five-word shingles."""
-    return near_duplicate_groups(TableFolder(spark, data_dir)["documents"], NEAR_COPY_SIMILARITY)
+    return near_duplicate_groups(TableFolder(spark, data_dir)["documents"], threshold=0.85)
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +98,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and its lot, in a draw that evens out sources, languages and topics."""
-    return mixing.balanced_mixture(TableFolder(spark, data_dir)["documents"]).documents
+    return mixing.balanced_draw(TableFolder(spark, data_dir)["documents"]).drop("document")
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> byte_pairs.Vocabulary:

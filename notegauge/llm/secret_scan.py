@@ -47,7 +47,7 @@ def fit_secret_tagger(
     tagger learns what is ordinary in this corpus. Without any text, a stock sentence serves.
     """
     texts = texts_of(docs, id_col, text_col)
-    drawn = texts.select(ticket(F.col("doc_id"), seed).alias("ticket"), "text")
+    drawn = texts.select(ticket(F.col("doc_id"), seed, "secrets").alias("ticket"), "text")
     drawn = drawn.where(F.col("ticket") * texts.count() < max_documents)
     excerpts = map_rows(drawn, _excerpt, "ticket double, words array<string>")
     prose = [row.words for row in excerpts.orderBy("ticket").take(max_documents)] or [[]]

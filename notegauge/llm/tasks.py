@@ -36,9 +36,9 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return chosen.select(whole.alias("row"), copy.alias("copy")).where("copy = 1").select("row.*")
 
 
-def ticket(key: Column, seed: int) -> Column:
+def ticket(key: Column, seed: int, purpose: str) -> Column:
     """A number in [0, 1) that looks random, yet is the same whenever a task runs again."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(1 << 53)
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), F.lit(purpose)), 11) / float(1 << 53)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], ddl: str
     """Call the function with each row's values; it yields any number of result rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return _as_columns(result for row in _as_rows(batches) for result in function(*row))
+        for batch in batches:
+            yield from _as_columns(result for row in _as_rows([batch]) for result in function(*row))
 
     return map_batches(rows, run, ddl)
 
@@ -106,7 +107,7 @@ def map_groups(
     return map_batches(keys_first.repartition(*keys).sortWithinPartitions(*keys, *order), run, ddl)
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
