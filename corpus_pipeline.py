@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from notegauge.llm import byte_pairs, languages, mixing
 from notegauge.llm.exact_duplicates import exact_duplicate_groups
 from notegauge.llm.near_duplicates import near_duplicate_groups
-from notegauge.llm.queries import NEAR_COPY_SIMILARITY, standard_vocabulary
+from notegauge.llm.queries import standard_vocabulary
 from notegauge.llm.tasks import kept_rows, stored
 from notegauge.session import build_session
 from notegauge.sources.scratch import intermediates_discarded
@@ -40,12 +40,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the smallest id. Rows without an id go."""
-    return kept_rows(docs, near_duplicate_groups(docs, NEAR_COPY_SIMILARITY))
+    return kept_rows(docs, near_duplicate_groups(docs, threshold=0.8, shingle_words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, favouring small sources, languages and topics. Rows without an id go."""
-    return kept_rows(docs, mixing.balanced_mixture(docs).documents)
+    """Draw half of the words, favouring small sources, languages and topics."""
+    return mixing.balanced_draw(docs).where("kept").select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
