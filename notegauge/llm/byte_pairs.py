@@ -33,7 +33,7 @@ _PACKED_ID = np.dtype("<u4")
 
 
 class Vocabulary(NamedTuple):
-    """Tokens with their ranks, which are also their ids, and a hash table of the pairs that merge."""
+    """Tokens with their ranks, which are also their ids, and a hash table of pairs that merge."""
 
     ranks: dict[bytes, int]
     pair_keys: np.ndarray
@@ -202,7 +202,8 @@ def _merge_rows(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         goes_on = lowest != _NONE
         if not goes_on.all():
             result[origins[~goes_on], : ids.shape[1]] = ids[~goes_on]
-            ids, ranks, origins, at, lowest = (a[goes_on] for a in (ids, ranks, origins, at, lowest))
+            ids, ranks, origins = ids[goes_on], ranks[goes_on], origins[goes_on]
+            at, lowest = at[goes_on], lowest[goes_on]
 
         stays = np.arange(ids.shape[1] - 1) < at[:, None]
         ids = np.where(stays, ids[:, :-1], ids[:, 1:])

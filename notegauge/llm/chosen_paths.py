@@ -57,10 +57,10 @@ def descend(
 
 def trees_needed(threshold: float, depth: int, recall: float) -> int:
     """How many trees keep a pair at the threshold together down to ``depth`` with that chance."""
-    agreement = np.arange(TOKENS + 1) / TOKENS
-    likelihood = np.array(
-        [comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)]
-    )
+    equal_tokens = np.arange(TOKENS + 1)
+    agreement = equal_tokens / TOKENS
+    ways = np.array([comb(TOKENS, equal) for equal in equal_tokens], float)
+    likelihood = ways * threshold**equal_tokens * (1 - threshold) ** (TOKENS - equal_tokens)
     certain, extra = divmod(1 / threshold, 1)
     parted = np.zeros(TOKENS + 1)
     for _ in range(depth):
@@ -92,7 +92,8 @@ def _intersection_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.nda
     """Off the diagonal, the shingles in common: a product of matrices over the repeated ones."""
     shingles = np.concatenate(sets)
     order = shingles.argsort()
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    shingles = shingles[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     opens = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
     repeated = ~(opens[:-1] & opens[1:])
     owners, columns = owners[repeated], opens[:-1][repeated].cumsum() - 1

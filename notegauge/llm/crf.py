@@ -31,8 +31,8 @@ class ChainModel(NamedTuple):
         """The likeliest tags, by Viterbi's algorithm with exact pruning.
 
         A run of other tags is in the best path only if it gains over leaving the run outside. Each
-        token's part in that gain has an upper bound, so a token that lies in no stretch whose bounds
-        add up to a gain is outside. That splits the chain, and only the rest is searched.
+        token's part in that gain has an upper bound, so a token that lies in no stretch whose
+        bounds add up to a gain is outside. That splits the chain, and only the rest is searched.
         """
         emissions, staying_out = self.emissions(features), self.transitions[OUTSIDE, OUTSIDE]
         entered = emissions + self.transitions.max(axis=0)

@@ -1,4 +1,4 @@
-"""Exact duplicates, found by comparing recipes of content-defined chunks. All of it runs in the JVM.
+"""Exact duplicates, found by comparing recipes of content-defined chunks, entirely in the JVM.
 
 No document is shuffled whole. Each chunk's text moves once, to verify that its identifier stands
 for no other text; from then on a document is its recipe, the ordered list of its identifiers.

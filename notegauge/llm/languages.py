@@ -107,7 +107,7 @@ def fit_language_model(
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``rejected``, as ``identify_languages`` gives them."""
+    """A struct of ``lang_pred``, ``score`` and ``rejected``; see ``identify_languages``."""
     use_small_batches(spark)
     shared = spark.sparkContext.broadcast(tuple(model))
     fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -202,7 +202,8 @@ def _descend(
         counts = np.array([len(own) for own in features])
         features, shares = np.concatenate(features), (1 / counts[:, None]).astype(np.float32)
 
-        means = np.add.reduceat(embeddings.take(features, axis=0), counts.cumsum() - counts) * shares
+        sums = np.add.reduceat(embeddings.take(features, axis=0), counts.cumsum() - counts)
+        means = sums * shares
         errors = _softmax(means @ output)
         errors[np.arange(len(labels)), labels] -= 1
         steps = np.repeat(-rate * shares * (errors @ output.T), counts, axis=0)

@@ -23,7 +23,7 @@ class Rule(NamedTuple):
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v |v)?"
-_GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided) under(?: the terms of)?"
+_GRANTED = "(?:licen[cs]ed|released|distributed|published|available) under(?: the terms of)?"
 _GPL = f"(?:gnu )?general public {_LICENSE}"
 _LGPL = f"(?:gnu )?(?:lesser|library) general public {_LICENSE}"
 _AGPL = f"(?:gnu )?affero general public {_LICENSE}"
@@ -44,8 +44,16 @@ _BASE = (
 # Sentences that only the licence's own text, or its standard notice, contains.
 _WORDING = (
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided"),
-    ("afl", "academic", f"this academic free {_LICENSE} the {_LICENSE} applies to any original work"),
-    ("agpl-3.0", "network", "cooperation with the community in the case of network server software"),
+    (
+        "afl",
+        "academic",
+        f"this academic free {_LICENSE} the {_LICENSE} applies to any original work",
+    ),
+    (
+        "agpl-3.0",
+        "network",
+        "cooperation with the community in the case of network server software",
+    ),
     ("apache-1.1", "apache", "products derived from this software may not be called apache"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("artistic", "semblance", "maintains some semblance of artistic control"),
@@ -71,23 +79,47 @@ _WORDING = (
         "all advertising materials mentioning features",
     ),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights"),
-    ("bsl-1.0", "executable", "machine executable object code generated by a source language processor"),
-    ("busl-1.1", "change", f"effective on the change date .{{0,250}}?terms of the change {_LICENSE}"),
+    (
+        "bsl-1.0",
+        "executable",
+        "machine executable object code generated by a source language processor",
+    ),
+    (
+        "busl-1.1",
+        "change",
+        f"effective on the change date .{{0,250}}?terms of the change {_LICENSE}",
+    ),
     ("cc0-1.0", "affirmer", "affirmer hereby overtly fully permanently irrevocably"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("cddl", "cddl", "include this cddl header(?: notice)? in each file"),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
-    ("elastic-2.0", "hosted", "not provide the software to third parties as a hosted or managed service"),
+    (
+        "elastic-2.0",
+        "hosted",
+        "not provide the software to third parties as a hosted or managed service",
+    ),
     ("epl", "eclipse", "the eclipse foundation is the initial agreement steward"),
-    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    (
+        "fair",
+        "instrument",
+        "usage of the works is permitted provided that this instrument is retained",
+    ),
+    (
+        "fsfap",
+        "royalty",
+        "with or without modification are permitted in any medium without royalty",
+    ),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-2.0", "freedom", "licenses for most software are designed to take away your freedom"),
     ("gpl-3.0", "practical", "most software and other practical works are designed to take away"),
     ("hpnd", "hereby", "and its documentation for any purpose and without fee is hereby granted"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
-    ("isc", "hereby", "with or without fee is hereby granted provided that the above copyright notice"),
+    (
+        "isc",
+        "hereby",
+        "with or without fee is hereby granted provided that the above copyright notice",
+    ),
     ("json", "evil", "the software shall be used for good not evil"),
     ("lgpl-3.0", "incorporates", "incorporates the terms and conditions of version 3 of the gnu"),
     ("lppl", "lppl", "this work has the lppl maintenance status"),
@@ -103,8 +135,16 @@ _WORDING = (
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("php", "php", "this product includes php software freely available"),
     ("postgresql", "written", "without fee and without a written agreement is hereby granted"),
-    ("proprietary", "unauthorized", "unauthorized copying of this file via any medium is strictly prohibited"),
-    ("proprietary", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
+    (
+        "proprietary",
+        "unauthorized",
+        "unauthorized copying of this file via any medium is strictly prohibited",
+    ),
+    (
+        "proprietary",
+        "reproduced",
+        "no part of this (?:publication|book|work|document) may be reproduced",
+    ),
     ("psf-2.0", "psf", "psf hereby grants licensee a nonexclusive"),
     ("public-domain", "blessing", "in place of a legal notice here is a blessing"),
     ("sleepycat", "db", "how to obtain complete source code for the db software"),
@@ -231,7 +271,11 @@ _FULL_NAMES = (
     ("lgpl-3.0", "lgpl|lgplv3", f"lgpl {_V}3(?: 0)?|lgplv3"),
     ("lgpl-3.0-or-later", "general", f"{_LGPL}{_FSF} {_V}3(?: 0)?{_LATER}"),
     ("lgpl-3.0-or-later", "lgpl|lgplv3", f"(?:lgpl {_V}3(?: 0)?|lgplv3){_LATER}"),
-    ("lppl-1.3", "latex|lppl", f"(?:latex project public {_LICENSE}|lppl)(?: either)? {_V}1 3[abc]?"),
+    (
+        "lppl-1.3",
+        "latex|lppl",
+        f"(?:latex project public {_LICENSE}|lppl)(?: either)? {_V}1 3[abc]?",
+    ),
     ("mit-0", "mit", f"mit no attribution|(?:spdx license identifier|{_LICENSE}) mit 0"),
     ("mpl-1.0", "mozilla|mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}1 0"),
     ("mpl-1.1", "mozilla|mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}1 1"),
@@ -264,7 +308,11 @@ _FULL_NAMES = (
 _NAMES = (
     ("afl", "academic", f"academic free {_LICENSE}"),
     ("agpl", "affero|agpl", f"{_AGPL}|affero gpl|agpl"),
-    ("apache", "apache", "apache (?:software license|(?:software )?licence)|licen(?:ce|cia) apache"),
+    (
+        "apache",
+        "apache",
+        "apache (?:software license|(?:software )?licence)|licen(?:ce|cia) apache",
+    ),
     ("apache", "lizenz", "apache lizenz"),
     ("artistic", "artistic", f"(?:perl|{_GRANTED} the) artistic {_LICENSE}"),
     ("artistic", "perl", "under the same terms as perl itself"),
@@ -284,7 +332,11 @@ _NAMES = (
     ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}"),
     ("gcc-exception", "gcc", "gcc runtime library exception"),
     ("gfdl", "documentation|gfdl", f"{_GFDL}|gfdl"),
-    ("gpl", "general|gpl", f"general public licence|gnu gpl|gpl {_LICENSE}d?|{_GRANTED} (?:the )?gpl"),
+    (
+        "gpl",
+        "general|gpl",
+        f"general public licence|gnu gpl|gpl {_LICENSE}d?|{_GRANTED} (?:the )?gpl",
+    ),
     ("gpl", "gnu", f"gnu public {_LICENSE}|licence publique générale gnu"),
     ("gpl", "gnu", "licencia pública general (?:de )?gnu"),
     ("hippocratic", "hippocratic", f"hippocratic {_LICENSE}"),
@@ -338,10 +390,18 @@ _HINTS = (
     ("all-rights-reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
-    ("creative-commons", "commons", f"creative commons {_LICENSE}|licen(?:ce|cia) creative commons"),
+    (
+        "creative-commons",
+        "commons",
+        f"creative commons {_LICENSE}|licen(?:ce|cia) creative commons",
+    ),
     ("creative-commons", "reserved", "some rights reserved"),
     ("eula", "agreement", f"end user {_LICENSE} agreement"),
-    ("no-ai-training", "train|training", "not be used (?:to train|for training) (?:ai|machine learning)"),
+    (
+        "no-ai-training",
+        "train|training",
+        "not be used (?:to train|for training) (?:ai|machine learning)",
+    ),
     ("no-ai-training", "mining", "(?:including those|reserved) for text and data mining"),
     ("no-redistribution", "redistribute|redistributed", "do not redistribute|not be redistributed"),
     ("no-redistribution", "redistribution|resale", "not for (?:redistribution|resale)"),

@@ -66,7 +66,8 @@ class LicenseScanner:
         rule, start, counted = self._rules[number], 0, 0
         for match in self._patterns[number].finditer(line):
             start, counted = start + line.count(b" ", counted, match.start()), match.start()
-            yield Detection(rule.label, start, start + match[0].count(b" "), rule.priority, rule.base)
+            end = start + match[0].count(b" ")
+            yield Detection(rule.label, start, end, rule.priority, rule.base)
 
 
 def license_words(text: bytes) -> list[bytes]:

@@ -69,8 +69,8 @@ def balanced_draw(
     """Draw from a table of ``doc_id, text, lang, source`` to tempered shares of the three margins.
 
     Words count as tokens, and a null text has none. Without a ``topic_col``, eight
-    ``vocabulary_topic`` buckets stand in. The texts are read twice rather than shuffled. Returns per
-    row ``doc_id, source, lang, topic, n_tokens``, the whole row as ``document``, and what
+    ``vocabulary_topic`` buckets stand in. The texts are read twice rather than shuffled. Returns
+    per row ``doc_id, source, lang, topic, n_tokens``, the whole row as ``document``, and what
     ``Mixture.draw`` adds.
     """
     words = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(WORD), 0)
@@ -166,7 +166,8 @@ def _validate(targets: Targets, keep_fraction: float) -> None:
 
 
 def _cell(docs: DataFrame, targets: Targets) -> Column:
-    return F.array([_level(docs[name], list(named)) for name, named in targets.items()]).alias("cell")
+    levels = [_level(docs[margin], list(named)) for margin, named in targets.items()]
+    return F.array(levels).alias("cell")
 
 
 def _level(value: Column, named: list) -> Column:

@@ -1,8 +1,8 @@
 """Sanitising personal data, and the terms that would give it away.
 
 Patterns find the protected entities. Masking those is not enough if a word beside them occurs
-hardly anywhere else. So the whole corpus is counted, by documents, to estimate for an entity e and a
-term t in its context how much of the entity's information the term carries:
+hardly anywhere else. So the whole corpus is counted, by documents, to estimate for an entity e and
+a term t in its context how much of the entity's information the term carries:
 
     disclosure = PMI(e, t) / IC(e) = log(P(e | t) / P(e)) / -log P(e)
 
@@ -50,7 +50,7 @@ def sanitise(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Mask e-mail and IP addresses, card and phone numbers, ``protected_terms`` and their giveaways.
+    """Mask e-mail and IP addresses, card and phone numbers, ``protected_terms`` and giveaways.
 
     A term gives an entity away if it stands within ``context_words`` of it in ``min_support`` or
     more documents, and its disclosure reaches ``max_disclosure``, ties included. Throughout those

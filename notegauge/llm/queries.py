@@ -81,7 +81,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to earlier ones in runs of 50, and a digest of the rest."""
+    """The words each document loses to earlier ones in runs of 50, and a digest of the rest."""
     trimmed = remove_repeated_passages(TableFolder(spark, data_dir)["documents"], min_words=50)
     digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256)
     return trimmed.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
@@ -97,7 +97,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance, and its lot, in a draw that evens out sources, languages and topics."""
+    """Each document's chance and lot in a draw that evens out sources, languages and topics."""
     return mixing.balanced_draw(TableFolder(spark, data_dir)["documents"]).drop("document")
 
 

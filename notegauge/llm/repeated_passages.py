@@ -11,7 +11,7 @@ document that has it. Equal windows have equal anchors. Hence:
    steps again, now anchored by the hash of the whole window, until no anchor is shared.
 
 Hashes only route, so a collision costs time and cannot change the result. The automata of the
-busiest shards are broadcast, up to a fixed size. Beyond it, a shard meets its passages in a shuffle.
+busiest shards are broadcast, up to a fixed size. The other shards meet their passages in a shuffle.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def _anchors(pieces: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 
 
 def _routed_passages(pieces: DataFrame, min_words: int, anchor_words: int) -> DataFrame | None:
-    """The stretches of windows whose anchors are shared and have one ``owner``; None if none are."""
+    """The stretches of windows whose anchors are shared and have one ``owner``, if any."""
     anchors = _anchors(pieces, min_words, anchor_words)
     holders = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest")
@@ -127,7 +127,8 @@ def _routed_passages(pieces: DataFrame, min_words: int, anchor_words: int) -> Da
         for first, after, owner in stretches:
             passage = words[first : after + min_words - 1]
             if len(passage) >= min_words:
-                yield owner, owner == doc_id, len(passage), doc_id, start + first, b" ".join(passage)
+                spelled = b" ".join(passage)
+                yield owner, owner == doc_id, len(passage), doc_id, start + first, spelled
 
     columns = "owner long, is_reference boolean, n_words long, doc_id long, start int, text binary"
     return stored(map_rows(pieces.join(routes, ["doc_id", "start"]), cut, columns))

@@ -95,7 +95,8 @@ def _assignment(names: Sequence[str], draw: random.Random) -> str:
 
 def _secret(draw: random.Random) -> tuple[str, str]:
     """A secret, and a frame for it with a bar where it goes."""
-    named = _assignment(_SECRET_NAMES, draw) if draw.random() < 0.7 else draw.choice(_SECRET_PHRASES)
+    is_assigned = draw.random() < 0.7
+    named = _assignment(_SECRET_NAMES, draw) if is_assigned else draw.choice(_SECRET_PHRASES)
     form = draw.random()
     if form < 0.3:
         prefix, alphabet, length = draw.choice(_VENDOR_KEYS)

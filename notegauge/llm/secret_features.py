@@ -117,6 +117,6 @@ def _jumble(kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def _file_kind(lowered: bytes, gaps: np.ndarray) -> int:
-    """Whether the file holds a private key, and whether it is dense with assignments, as code is."""
+    """Whether the file holds a private key, and whether it is dense with assignments, like code."""
     assignments = np.count_nonzero(gaps & (_EQUALS | _COLON))
     return 2 * (b"private key-----" in lowered) + int(assignments >= max(3, len(gaps) / 10))

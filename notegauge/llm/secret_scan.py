@@ -77,7 +77,8 @@ def scan_secrets(
         edits = [(_value_start(text, span), span.end, "[SECRET]") for span in spans]
         yield doc_id, spans, rewritten(text, edits)
 
-    return map_rows(texts_of(docs, id_col, text_col), scan, f"doc_id long, spans {SPANS}, text string")
+    texts = texts_of(docs, id_col, text_col)
+    return map_rows(texts, scan, f"doc_id long, spans {SPANS}, text string")
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -25,7 +25,7 @@ def utf8(text: Column) -> Column:
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, the latter as bytes and never null."""
-    return docs.select(docs[id_col].cast("long").alias("doc_id"), utf8(docs[text_col]).alias("text"))
+    return docs.select(docs[id_col].cast("long"), utf8(docs[text_col])).toDF("doc_id", "text")
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:

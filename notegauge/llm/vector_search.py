@@ -2,7 +2,7 @@
 
 Cut two vectors into the same segments. On a segment of n components, their squared distance is at
 least n * ((mean1 - mean2)^2 + (deviation1 - deviation2)^2), and finer segments give tighter bounds.
-Since 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that lower bound is also an upper bound of the inner product.
+Since 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that lower bound also bounds the inner product from above.
 """
 
 from __future__ import annotations
@@ -173,7 +173,7 @@ def _exact_scores(
 
 
 def _best_of(best: tuple, scored: tuple, k: int, to_beat: np.ndarray) -> tuple:
-    """Each query's k best of both (query, candidate, score) lists; ``to_beat`` is raised to match."""
+    """Each query's k best of both (query, candidate, score) lists. Raises ``to_beat`` to match."""
     q, c, scores = map(np.concatenate, zip(best, scored))
     order = np.flatnonzero(scores >= to_beat[q])
     order = order[np.lexsort((c[order], -scores[order], q[order]))]

@@ -29,7 +29,8 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def odd_numbers(count: int, seed: int = 0) -> np.ndarray:
     """Odd 64-bit numbers that look random, for use as hash multipliers."""
-    return scrambled(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
+    counters = np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)
+    return scrambled(counters) | np.uint64(1)
 
 
 def sequence_hashes(words: Sequence[bytes], multipliers: np.ndarray) -> np.ndarray:

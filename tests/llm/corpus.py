@@ -26,8 +26,8 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "anchor cell chunk copy digest found hash ids kept n_tokens n_words parent probability rate row "
-    "score spans start ticket tokens topic words _salt _slot _ways"
+    "anchor cell chunk copy digest document found hash ids kept n_tokens n_words parent "
+    "probability rate row score spans start ticket tokens topic words _salt _slot _ways"
 ).split()
 
 

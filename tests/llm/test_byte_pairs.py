@@ -30,7 +30,7 @@ def test_ids_equal_those_of_the_library(name):
     draw = random.Random(1)
     bits = [*"aaeenst  \n\t'.-=0é中😀\x1c\x85 ́", "'ll", "the", "ing", "<|endoftext|>"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 60))) for _ in range(3000)]
-    texts += ["".join(draw.choices("aaeenst", k=length)) for length in (*range(1, 70), 512, 513, 3000)]
+    texts += ["".join(draw.choices("aaeenst", k=n)) for n in (*range(1, 70), 512, 513, 3000)]
     texts += [character * length for character in "a= é" for length in (7, 64, 511, 2001)]
     # Whether a character of the newest Unicode versions is a letter depends on each library's age.
     established = [c for c in map(chr, range(0x3100)) if unicodedata.category(c) != "Cn"]

@@ -62,5 +62,6 @@ def test_a_tie_goes_to_the_first_language():
 
 
 def test_the_fit_does_not_depend_on_the_partitioning(docs):
-    one, other = (fit_language_model(docs.repartition(n), max_documents=60, updates=30) for n in (1, 5))
+    brief = {"max_documents": 60, "updates": 30}
+    one, other = (fit_language_model(docs.repartition(count), **brief) for count in (1, 5))
     assert np.array_equal(one.bucket_logits, other.bucket_logits)

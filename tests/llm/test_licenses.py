@@ -30,7 +30,8 @@ def labels(text: str, scanner: LicenseScanner = SCANNER) -> list[str]:
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
         ("Creative Commons Attribution-NonCommercial-ShareAlike", ["cc-by-nc-sa"]),
         ("see https://creativecommons.org/licenses/by-nc-nd/4.0/", ["cc-by-nc-nd"]),
-        ("Mozilla Public License, v. 2.0. Tous droits réservés.", ["mpl-2.0", "all-rights-reserved"]),
+        ("Mozilla Public License, v. 2.0", ["mpl-2.0"]),
+        ("Tous droits réservés.", ["all-rights-reserved"]),
         ("Permission is hereby granted, free of charge,\nto any person obtaining a copy", ["mit"]),
         ("Submit license plates to the general public office. Kaffee mit Milch.", []),
     ],

@@ -26,7 +26,8 @@ def test_probabilities_are_the_raked_ones_and_the_draw_meets_the_targets(spark,
     for doc_id in range(20_000):
         source = draw.choices(range(3), (6, 2, 2))[0]
         places.append((source, int(draw.random() < 0.2 + 0.2 * source), int(draw.random() < 0.4)))
-        rows.append((doc_id, draw.randint(1, 99), *map(list.__getitem__, VALUES.values(), places[-1])))
+        values = [options[place] for options, place in zip(VALUES.values(), places[-1])]
+        rows.append((doc_id, draw.randint(1, 99), *values))
         tokens[places[-1]] += rows[-1][1]
     weights = tokens.copy()
     for axis, shares in list(enumerate([(0.4, 0.35, 0.25), (0.6, 0.4), (0.5, 0.5)])) * 50:
@@ -64,7 +65,8 @@ def test_a_balanced_draw_evens_out_given_topics_and_shuffles_no_text(spark, caps
     rows = [(n, "two words", "en", "web", "news" if n < 80 else "law") for n in range(100)]
     docs = frame(spark, "doc_id int, text string, lang string, source string, label string", rows)
     drawn = balanced_draw(docs, topic_col="label")
-    assert dict(rows_of(drawn, "topic", "probability")) == pytest.approx({"news": 35 / 80, "law": 0.75})
+    chances = dict(rows_of(drawn, "topic", "probability"))
+    assert chances == pytest.approx({"news": 35 / 80, "law": 15 / 20})
     drawn.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 

@@ -79,4 +79,5 @@ def test_disclosure_is_mutual_information_over_information(shuffling_spark, limi
 def test_listed_terms_and_the_ends_of_long_texts_are_protected(spark):
     texts = ["Has Rare Fever, not rare fevers", f"{LONG_TEXT} é😀 +1 (555) 010-0199"]
     rows = sanitise(documents(spark, texts), ["rare fever"]).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == ["Has [PROTECTED], not rare fevers", f"{LONG_TEXT} é😀 [PHONE]"]
+    assert rows[0].text == "Has [PROTECTED], not rare fevers"
+    assert rows[1].text == f"{LONG_TEXT} é😀 [PHONE]"

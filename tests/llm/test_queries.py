@@ -42,7 +42,8 @@ def write_documents(spark, folder, rows) -> str:
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory) -> str:
-    rows = [(n, text, ("en", None)[n % 2], ("web", None, "")[n % 3]) for n, text in enumerate(ODD_TEXTS)]
+    langs, sources = ("en", None), ("web", None, "")
+    rows = [(n, text, langs[n % 2], sources[n % 3]) for n, text in enumerate(ODD_TEXTS)]
     # The address is made up for the test.
     repeated = (REPEATED_ID, "mail to nobody@example.org " + "the same row " * 30, "en", "web")
     rows += [repeated, repeated, (None, "a row without an id", "en", "web")]
@@ -83,7 +84,8 @@ def test_no_documents_give_no_rows(spark, no_documents_dir, report):
     ],
 )
 def test_report_matches_sql(spark, sample_dir, report):
-    assert_matches_sql(report(spark, sample_dir), sample_dir, sql_statements.load()[report.__name__])
+    statement = sql_statements.load()[report.__name__]
+    assert_matches_sql(report(spark, sample_dir), sample_dir, statement)
 
 
 def test_embeddings_that_are_not_finite_take_no_part(spark, tmp_path):
@@ -145,7 +147,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, sample):
     planted = {"language_id": "12 34", "exact_dedup": longest.replace(" ", "  ")}
     planted["near_dedup"] = longest + " and more"
     planted_ids = {stage: 10**6 + n for n, stage in enumerate(planted)}
-    rows = [*(row[:4] for row in sample), *((planted_ids[s], planted[s], None, "src0") for s in planted)]
+    rows = [row[:4] for row in sample]
+    rows += [(planted_ids[stage], text, None, "src0") for stage, text in planted.items()]
     docs = TableFolder(spark, write_documents(spark, tmp_path, rows))["documents"]
 
     before = {row.doc_id: row for row in docs.collect()}

@@ -47,13 +47,14 @@ def test_matching_statistics_equal_searching_the_passages():
     [
         pytest.param("spark", {}, id="all broadcast"),
         pytest.param("spark", {"shard_words": 100, "broadcast_words": 0}, id="none broadcast"),
-        pytest.param("shuffling_spark", {"shard_words": 8000, "broadcast_words": 47_000}, id="both"),
+        pytest.param("shuffling_spark", {"shard_words": 8000, "broadcast_words": 47000}, id="both"),
     ],
 )
 def test_removal_equals_brute_force(request, session, sizes):
     draw = random.Random(2)
     shared = random_words(draw, 130)
-    texts = [*ODD_TEXTS, LONG_TEXT[-3000:], " ".join(shared[40:80]), "la " * 49, "la " * 50, "la " * 80]
+    texts = [*ODD_TEXTS, LONG_TEXT[-3000:], " ".join(shared[40:80])]
+    texts += ["la " * 49, "la " * 50, "la " * 80]
     for _ in range(60):
         passage = edited(draw, shared, draw.choice((0, 0, 1)))[draw.randint(0, 85) :]
         texts.append("\n".join([*random_words(draw, 30, 3), *passage, *random_words(draw, 30, 3)]))

@@ -25,7 +25,8 @@ def path_score(model: crf.ChainModel, features: np.ndarray, tags) -> float:
 def random_chain(seed: int, length: int) -> tuple[crf.ChainModel, np.ndarray]:
     numbers = np.random.default_rng(seed)
     weights = numbers.normal(size=(9, 3)) + [seed % 3, 0, 0]
-    return crf.ChainModel(weights, numbers.normal(size=(3, 3))), numbers.integers(9, size=(length, 2))
+    model = crf.ChainModel(weights, numbers.normal(size=(3, 3)))
+    return model, numbers.integers(9, size=(length, 2))
 
 
 def test_pruned_decoding_finds_the_best_of_all_paths():
@@ -56,8 +57,12 @@ def test_the_gradient_is_that_of_the_likelihood():
 
 
 def test_pattern_spans_are_those_of_the_plain_patterns():
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     bits = ["ToKen", "api_key", "ſecret", *"==: \"'é", "AKIA", "AB12CD", "0123456789abcdef", "abc"]
     draw, seen = random.Random(1), set()
     for _ in range(20_000):

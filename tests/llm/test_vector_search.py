@@ -17,7 +17,8 @@ def vectors_frame(spark, rows, number="long"):
 
 
 @pytest.mark.parametrize(
-    ("metric", "number"), [("inner_product", "long"), ("euclidean", "long"), ("euclidean", "double")]
+    ("metric", "number"),
+    [("inner_product", "long"), ("euclidean", "long"), ("euclidean", "double")],
 )
 def test_matches_equal_brute_force_with_ties_and_many_blocks(spark, metric, number):
     vectors = np.random.default_rng(1).normal(size=(700, 37)).cumsum(axis=1)
