@@ -6,6 +6,7 @@ the columns they need from it, and its true size is known to the joins that use
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from notegauge.sources import files
 # The tables written within the innermost ``intermediates_discarded`` block.
 _to_discard: ContextVar[list[str]] = ContextVar("to_discard")
 
+# The lines of a logical plan whose operators may give any number of rows for one.
+_ADDS_ROWS = re.compile(r"^[ :+-]*(Generate|MapIn|MapPartitions|FlatMap|\w*UDTF)", re.MULTILINE)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -47,16 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are known to stay within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    They do if Spark's estimate says so, or if no table they come from is larger than that. The
-    second test is for summaries and lookups, whose joins Spark estimates as full products; it is
-    not valid for rows that a join or an explode has multiplied. No job runs for either.
+    This goes by Spark's estimate, which takes a join for the product of its sides unless one side's
+    keys are unique. The estimate overlooks what an explode or a Python step adds, so rows behind
+    one of those are never small until they are materialized. No job runs.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    execution = rows._jdf.queryExecution()
-    inputs = execution.analyzed().collectLeaves()
-    if all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size())):
-        return True
-    return execution.optimizedPlan().stats().sizeInBytes() <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= limit and not _ADDS_ROWS.search(plan.treeString())
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

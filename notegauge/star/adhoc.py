@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
@@ -59,10 +59,12 @@ def evaluate(
     ``providers_specialty``. ``where`` maps fields to a value (None for null), a list of values or
     a ``Between``.
 
-    The time measures replace a group's dates, so they look past a date filter: to the same days a
-    month earlier, to the year up to the group's last day, or to the seven days that end on it. A
-    group appears if any wanted measure has rows behind it. ``quality_rank`` places a group's mean
-    quality among those of all providers under the same non-provider fields and filters.
+    The time measures replace a group's dates, so they look past a date filter: to the month before
+    (the same days of it, for part of a month), to the year up to the group's last day, or to the
+    seven days that end on it. A group appears if any wanted measure has rows behind it.
+    ``quality_rank`` places a group's mean quality among those of all providers under the same
+    non-provider fields and filters. By provider fields alone, it also lists the groups without
+    visits, in last place.
     """
     unknown = sorted(set(wanted) - set(MEASURES))
     if unknown:
@@ -104,33 +106,15 @@ def _aggregates(selection: Selection, wanted: set[str]) -> Iterator[DataFrame]:
     if "notes_per_day" in wanted:
         pace = measures.notes_per_day().alias("notes_per_day")
         yield selection.activity().groupBy(*groups).agg(pace)
+    if wanted & {"quality_rank", "is_top_5"} and selection.only("providers").by == selection.by:
+        yield selection.providers()
     yield from _over_other_days(selection, wanted)
 
 
 def _over_other_days(selection: Selection, wanted: set[str]) -> Iterator[DataFrame]:
-    """The time measures: daily totals, regrouped by a list of the days that count for each group.
-
-    The lists are bounded by the calendar, and the encounters are read once for all of them.
-    """
-    day, groups = F.col("full_date"), selection.only("dates").columns()
-    last_days = selection.days().groupBy(*groups).agg(F.max(day).alias("full_date"))
-    month_ago = F.add_months(day, -1)
-    month_ago_until = F.when(day == F.last_day(day), F.last_day(month_ago)).otherwise(month_ago)
-
-    periods = []
-    if wanted & {"mom_growth", "quality_vs_prior"}:
-        quality = exact.from_units(F.try_divide(F.sum("quality_units"), F.sum("scored")))
-        prior = {"prior_encounters": F.sum("encounters"), "prior_quality": quality}
-        periods.append((selection.days(), F.sequence(month_ago, month_ago_until), prior))
-    if "ytd_encounters" in wanted:
-        so_far = {"ytd_encounters": F.sum("encounters")}
-        periods.append((last_days, F.sequence(F.trunc(day, "year"), day), so_far))
-    if "rolling_7d_quality" in wanted:
-        rolling = exact.from_units(F.avg(F.try_divide("quality_units", "scored")))
-        periods.append((last_days, F.sequence(day - 6, day), {"rolling_7d_quality": rolling}))
-    if not periods:
+    """The time measures, all from one table of daily totals."""
+    if not wanted & {"mom_growth", "quality_vs_prior", "ytd_encounters", "rolling_7d_quality"}:
         return
-
     earlier = selection.looking_back()
     per_day = earlier.encounters().groupBy(*earlier.columns(), "date_key")
     daily = per_day.agg(
@@ -139,11 +123,73 @@ def _over_other_days(selection: Selection, wanted: set[str]) -> Iterator[DataFra
         F.sum(exact.units(notes.QUALITY)).alias("quality_units"),
     )
     daily = materialize_if_large(daily)
-    for own_days, counted_days, figures in periods:
-        listed = own_days.select(*groups, F.explode(counted_days).alias("day"))
+    day, groups = F.col("full_date"), selection.only("dates").columns()
+    last_days = selection.days().groupBy(*groups).agg(F.max(day).alias("full_date"))
+
+    def over(spans: DataFrame, **figures: Column) -> DataFrame:
+        """The figures over each group's spans of days, each of which is a month at most."""
+        listed = spans.select(*groups, F.explode(F.sequence("first", "last")).alias("day"))
         listed = listed.select(*groups, dates.date_key("day").alias("date_key")).distinct()
-        regrouped = lookup(daily, materialize_if_large(listed), "date_key", "inner")
-        yield regrouped.groupBy(*selection.columns()).agg(*measures.named(figures))
+        regrouped = lookup(daily, materialize(listed), "date_key", "inner")
+        return regrouped.groupBy(*selection.columns()).agg(*measures.named(figures))
+
+    if wanted & {"mom_growth", "quality_vs_prior"}:
+        quality = exact.from_units(F.try_divide(F.sum("quality_units"), F.sum("scored")))
+        spans = _month_before(selection)
+        yield over(spans, prior_encounters=F.sum("encounters"), prior_quality=quality)
+    if "ytd_encounters" in wanted:
+        yield _year_to_date(selection, daily, last_days)
+    if "rolling_7d_quality" in wanted:
+        rolling = exact.from_units(F.avg(F.try_divide("quality_units", "scored")))
+        weeks = last_days.withColumns({"first": day - 6, "last": day})
+        yield over(weeks, rolling_7d_quality=rolling)
+
+
+def _month_before(selection: Selection) -> DataFrame:
+    """For each selected day, the span that stands for it a month earlier.
+
+    The data may begin or end within a month. A group that has all the known days of such a month
+    has the whole month, so its outermost days reach to the month's ends.
+    """
+    day, month = F.col("full_date"), dates.month_of("full_date")
+    known = selection.star.dim_dates.groupBy(month.alias("month")).agg(
+        F.min(day).alias("opens"), F.max(day).alias("closes"), F.count("*").alias("known")
+    )
+    own = F.count("*").over(Window.partitionBy("month", *selection.only("dates").columns()))
+    is_whole, shifted = own == F.col("known"), F.add_months(day, -1)
+    from_start = is_whole & (day == F.col("opens"))
+    to_end = is_whole & (day == F.col("closes")) | (day == F.last_day(day))
+    span = {
+        "first": F.when(from_start, dates.month_of(shifted)).otherwise(shifted),
+        "last": F.when(to_end, F.last_day(shifted)).otherwise(shifted),
+    }
+    return selection.days().withColumn("month", month).join(known, "month").withColumns(span)
+
+
+def _year_to_date(selection: Selection, daily: DataFrame, last_days: DataFrame) -> DataFrame:
+    """A running sum of the daily totals, read off at each ``stop``: a day on which a group ends."""
+    day, others = F.col("full_date"), selection.without("dates").columns()
+    is_stop = last_days.select(day, F.lit(True).alias("is_stop")).distinct()
+    in_year = Window.partitionBy(F.year(day))
+    before = in_year.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    calendar = selection.star.dim_dates.join(is_stop, "full_date", "left").select(
+        "date_key",
+        day,
+        "year",
+        (F.count("is_stop").over(before) + 1).alias("stop"),
+        F.count("is_stop").over(in_year).alias("stops"),
+    )
+    calendar = materialize(calendar.where("stop <= stops"))
+
+    legs = lookup(daily, calendar, "date_key", "inner").groupBy(*others, "year", "stop", "stops")
+    in_order = Window.partitionBy(*others, "year").orderBy("stop")
+    holds_until = F.coalesce(F.lead("stop").over(in_order) - 1, "stops")
+    totals = legs.agg(F.sum("encounters").alias("encounters")).withColumns(
+        {"ytd_encounters": F.sum("encounters").over(in_order), "until": holds_until}
+    )
+    totals = totals.withColumn("stop", F.explode(F.sequence("stop", "until")))
+    readings = totals.join(last_days.join(calendar, "full_date"), ["year", "stop"])
+    return readings.select(*selection.columns(), "ytd_encounters")
 
 
 def _ranked(cells: DataFrame, selection: Selection) -> DataFrame:

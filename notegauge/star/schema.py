@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, labels, notes
@@ -55,7 +55,7 @@ class Star(NamedTuple):
 
     @classmethod
     def read(cls, exported: TableFolder) -> Star:
-        """Open a schema that the export job wrote as Parquet."""
+        """Open a schema that the export job wrote."""
         return cls(*(exported[name] for name in cls._fields))
 
 

@@ -84,6 +84,13 @@ class Selection:
         days = self.star.dim_dates.select("date_key", "full_date", *own._fields("dates"))
         return own._filtered(days)
 
+    def providers(self) -> DataFrame:
+        """The provider fields of each selected provider's group, with or without visits."""
+        own = self.only("providers")
+        return own._filtered(self.star.dim_providers.select(own._fields("providers"))).select(
+            own.columns()
+        )
+
     def encounters(self, *extra_fields: str) -> DataFrame:
         """The selected encounters, once for each group that they belong to."""
         visit_side, scribe_side = self.without("scribes"), self.only("scribes")
