@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,8 +14,15 @@ from notegauge.functions import notes
 from notegauge.operators.joins import lookup
 from notegauge.sources.scratch import materialize, materialize_if_large
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("original_score", notes.TURNAROUND, "telehealth")
 
+# Newton's method reaches a finite fit in some ten steps, and in a few dozen if it barely exists.
+_MAX_ITERATIONS = 200
+# At the maximum, the likelihood's slope per audit is 0 up to this.
+_FLAT = 1e-7
+
 
 def labelled_audits(audits: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each dated, fully scored audit of a timed note once, with ``FEATURES`` and its outcome."""
@@ -37,6 +45,10 @@ def fit(training: DataFrame) -> Column:
     Audits with equal features are merged into weighted rows first. That leaves the fit as it is,
     and makes the cost of an iteration depend on the features' range instead of on the audits.
     If there is nothing to tell audits apart by, all get the overall share.
+
+    The result is checked to be the maximum, and a fit that stopped short raises an error. Where the
+    features separate the outcomes, no finite fit exists: that is logged, and the probabilities come
+    out next to 0 and 1.
     """
     outcome = F.col("downgraded").cast("double")
     merged = training.groupBy(*FEATURES)
@@ -50,12 +62,27 @@ def fit(training: DataFrame) -> Column:
         return F.lit(overview.share or 0.0)
 
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="share", weightCol="audits", tol=1e-7, maxIter=25
+        family="binomial", labelCol="share", weightCol="audits", tol=1e-7, maxIter=_MAX_ITERATIONS
     )
     assembler = VectorAssembler(inputCols=varying, outputCol="features")
     model = regression.fit(assembler.transform(cells))
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, varying))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    _check_maximum(cells, probability, varying)
+    return probability
+
+
+def _check_maximum(cells: DataFrame, probability: Column, features: list[str]) -> None:
+    residual = F.col("share") - probability
+    slopes = [
+        F.abs(F.sum(F.col("audits") * residual * value)) / F.sum(F.col("audits") * F.abs(value))
+        for value in (F.lit(1), *map(F.col, features))
+    ]
+    steepest, worst = cells.agg(F.greatest(*slopes), F.max(F.abs(residual))).first()
+    if worst < _FLAT:
+        log.warning("The features separate the audits' outcomes, so there is no finite fit.")
+    elif not steepest < _FLAT:
+        raise RuntimeError(f"The downgrade model did not converge in {_MAX_ITERATIONS} iterations.")
 
 
 def backtest(audits: DataFrame, encounters: DataFrame, cutoff: date) -> DataFrame:

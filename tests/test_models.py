@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notegauge.functions.notes import QUALITY, TURNAROUND, TURNAROUND_TARGETS
-from notegauge.models import DEFAULT_CUTOFF, breaches, queries
+from notegauge.models import DEFAULT_CUTOFF, breaches, downgrades, queries
 from notegauge.sources.tables import TableFolder
 from tests.building import encounter, provider
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -164,3 +164,26 @@ def test_downgrade_model_gives_a_probability_without_a_unique_fit(spark, folder_
     )
     (row,) = queries.audit_downgrade_model(spark, data_dir).collect()
     assert 0 <= row.downgrade_probability <= 1
+
+
+def audits_split_at_half(spark, exceptions):
+    rows = [(n / 100, 30.0, 0.0, (n < 50) != (n in exceptions)) for n in range(100)]
+    return spark.createDataFrame(rows, [*downgrades.FEATURES, "downgraded"])
+
+
+def test_nearly_separable_audits_are_fitted_to_the_maximum(spark, caplog):
+    audits = audits_split_at_half(spark, {49, 50})
+    residual = audits.downgraded.cast("double") - downgrades.fit(audits)
+    slopes = audits.select(residual, residual * audits.original_score).toPandas().sum()
+    assert np.abs(slopes).max() < 1e-6 and not caplog.text
+
+
+def test_a_fit_that_stops_short_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(downgrades, "_MAX_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        downgrades.fit(audits_split_at_half(spark, {49, 50}))
+
+
+def test_separable_audits_are_logged(spark, caplog):
+    downgrades.fit(audits_split_at_half(spark, ()))
+    assert "no finite fit" in caplog.text
