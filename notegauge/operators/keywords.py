@@ -36,18 +36,22 @@ class KeywordMatcher:
         Rows with the same ``key`` must hold the same text.
         """
         texts = texts.withColumn("text", F.lower("text"))
-        if self._rules is None:
-            return lookup(texts.drop("text"), materialize(self._match_by_anchor(texts, key)), key)
-        priority = labels.by_keyword("text", self._rules).cast("bigint")
-        return texts.withColumn("priority", priority).drop("text")
-
-    def _match_by_anchor(self, texts: DataFrame, key: str) -> DataFrame:
+        if self._rules is not None:
+            priority = labels.by_keyword("text", self._rules).cast("bigint")
+            return texts.withColumn("priority", priority).drop("text")
+        found = F.filter("_candidates", lambda rule: F.contains("text", rule["keyword"]))
+        with_candidates = lookup(texts, materialize(self._candidates(texts, key)), key)
+        matched = with_candidates.withColumn("priority", F.array_min(found["priority"]))
+        return matched.drop("text", "_candidates")
+
+    def _candidates(self, texts: DataFrame, key: str) -> DataFrame:
+        """For each key, the keywords whose anchor its text holds. Only keys and anchors move."""
         width = labels.first_true((F.length("keyword") >= each, each) for each in _ANCHOR_WIDTHS)
         anchored = self._keywords.withColumn("anchor", F.left("keyword", width))
         widths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
         # The look-ahead lets the pieces overlap, so that one starts at every character.
         pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{each}}}))")) for each in widths]
         anchors = F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor")
-        candidates = lookup(texts.select(key, "text", anchors), anchored, "anchor", "inner")
-        found = candidates.where(F.contains("text", "keyword"))
-        return found.groupBy(key).agg(F.min("priority").alias("priority"))
+        pairs = lookup(texts.select(key, anchors), anchored, "anchor", "inner")
+        rules = F.collect_set(F.struct("priority", "keyword"))
+        return pairs.groupBy(key).agg(rules.alias("_candidates"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -147,6 +148,15 @@ def test_keywords_match_by_priority_anywhere_in_the_text(spark, most_inline, cat
     assert rows_of(matched) == [(number, priority(text)) for number, text in enumerate(texts)]
 
 
+def test_a_long_keyword_list_never_moves_a_text_with_its_anchors(shuffling_spark, capsys):
+    listed = frame(shuffling_spark, "word string, rank int", [("asthma", 1)])
+    texts = frame(shuffling_spark, "id int, text string", [(1, "mild asthma")])
+    matcher = KeywordMatcher(listed, "word", "rank", most_inline=0)
+    matcher._candidates(texts, "id").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_holes_in_a_series_become_null_rows(spark):
     months = frame(spark, "month date, visits int", [(date(2024, 2, 1), 7), (date(2023, 11, 1), 5)])
     assert rows_of(series.without_holes(months, "month", "month")) == [
