@@ -15,11 +15,14 @@ from notegauge.kpis import queries as kpis
 from notegauge.models import queries as models
 from notegauge.plans.cleaning_job import clean_encounters
 from notegauge.plans.conform_job import conform_source_export, stage_raw_export
+from notegauge.plans.dashboard_job import publish_dashboard_tabs
 from notegauge.plans.export_job import export_star_schema
 from notegauge.plans.full_run import run_all_stages
+from notegauge.plans.handover_job import publish_csv_handover
+from notegauge.plans.intake_job import load_source_export
 from notegauge.plans.kpi_job import publish_kpi_tables
 from notegauge.plans.load_job import load_warehouse_tables, run_sql
-from notegauge.plans.report_job import publish_report_sheets
+from notegauge.plans.report_job import publish_report_sheets, report_findings_sheet
 from notegauge.plans.statistics_job import statistical_findings
 from notegauge.quality import queries as quality
 from notegauge.star import queries as star
@@ -47,6 +50,10 @@ _JOBS = (
     export_star_schema,
     load_warehouse_tables,
     run_all_stages,
+    load_source_export,
+    publish_csv_handover,
+    publish_dashboard_tabs,
+    report_findings_sheet,
     run_sql,
 )
 _QUERY_MODULES = (conform, quality, kpis, dashboard, stats, models, star, streaming)

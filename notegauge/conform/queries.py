@@ -8,9 +8,15 @@ from notegauge.conform import coding, people, visits, workflow
 from notegauge.sources.tables import TableFolder, side_by_side
 
 
-def read_source_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported visits, from CSV or Parquet, with their text intact and their start in UTC."""
-    return visits.with_utc_start(TableFolder(spark, data_dir)["source_encounters"])
+def read_source_encounters(
+    spark: SparkSession, data_dir: str, single_line: bool = False
+) -> DataFrame:
+    """The exported visits, from CSV or Parquet, with their text intact and their start in UTC.
+
+    ``single_line`` declares that no text holds a line break, so that many tasks can share a file.
+    """
+    export = TableFolder(spark, data_dir, single_line=single_line)
+    return visits.with_utc_start(export["source_encounters"])
 
 
 def conform_patients(spark: SparkSession, data_dir: str) -> DataFrame:

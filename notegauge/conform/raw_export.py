@@ -37,10 +37,12 @@ def read(export: TableFolder, table: str) -> DataFrame:
     declared = list(schemas.COLUMNS[table])
     names = [name for name in declared if name != "line_no"]
     renamed = [F.col(header).alias(name) for header, name in zip(HEADERS[table], names)]
-    exported = read_csv(export.spark, files.child(export.path, file_name))
+    path = files.child(export.path, file_name)
+    exported = read_csv(export.spark, path, single_line=export.single_line)
     if "line_no" not in declared:
         return exported.select(*renamed)
-    # One task reads a whole file from top to bottom, so the ids rise with the lines within it.
-    place = [F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("place")]
-    numbered = number_rows(exported.select(*renamed, *place), ["file_path", "place"], "line_no")
+    # One task reads a block of a file from top to bottom, so the ids rise with the lines in it.
+    block = "_metadata.file_path", "_metadata.file_block_start"
+    placed = exported.select(*renamed, *block, F.monotonically_increasing_id().alias("place"))
+    numbered = number_rows(placed, ["file_path", "file_block_start", "place"], "line_no")
     return numbered.rows.select(*declared)

@@ -38,10 +38,10 @@ class Slice:
         if self.encounter_type != ALL:
             chosen &= F.col("encounter_type") == self.encounter_type
         if self.start and self.end:
-            chosen &= dates.day_of("encounter_date").between(self.start, self.end)
+            ends = self.start.isoformat(), self.end.isoformat()
+            chosen &= dates.day_of("encounter_date").between(*ends)
             if "month" in visits.columns:
-                first, last = self.start.isoformat()[:7], self.end.isoformat()[:7]
-                chosen &= F.col("month").between(first, last)
+                chosen &= F.col("month").between(*(end[:7] for end in ends))
         return chosen
 
 
@@ -67,10 +67,10 @@ def filter_choices(visits: DataFrame, providers: DataFrame) -> DataFrame:
         return F.array_prepend(F.sort_array(F.collect_set(name)), ALL)
 
     day = dates.day_of("encounter_date")
-    pairs = with_specialty(visits, providers).groupBy("specialty", "encounter_type")
-    seen = pairs.agg(
+    per_provider = visits.groupBy("provider_id", "encounter_type").agg(
         F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("rows")
     )
+    seen = per_provider.join(providers.select("provider_id", "specialty"), "provider_id", "left")
     return seen.agg(
         options("specialty").alias("specialties"),
         options("encounter_type").alias("encounter_types"),

@@ -36,7 +36,12 @@ def scorecard(encounters: DataFrame, providers: DataFrame) -> DataFrame:
 def specialty_summary(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Mean quality and turnaround per specialty, every provider weighing the same."""
     per_provider = encounters.where(notes.is_measured()).groupBy("provider_id")
-    provider_means = per_provider.agg(*figures.volume_and_means()).join(providers, "provider_id")
+    provider_means = per_provider.agg(*figures.volume_and_means())
+    return by_specialty(provider_means.join(providers, "provider_id"))
+
+
+def by_specialty(provider_means: DataFrame) -> DataFrame:
+    """The ``specialty_summary`` of a scorecard, or of any table of the providers' means."""
     return provider_means.groupBy("specialty").agg(
         exact.mean("avg_quality", 3).alias("avg_quality"),
         exact.mean("avg_tat", 3).alias("avg_tat"),

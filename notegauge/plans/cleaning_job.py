@@ -15,7 +15,7 @@ from notegauge.sources.tables import TableFolder, side_by_side
 
 
 def clean_encounters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write and return the cleaned encounters, partitioned by month, with three reports.
 
@@ -24,17 +24,21 @@ def clean_encounters(
     """
     folder = TableFolder(spark, data_dir)
     tables = {name: folder[name] for name in DOCUMENTATION_TABLES}
-    output = TableFolder.for_output(spark, output_dir)
+    return write_cleaned(tables, TableFolder.for_output(spark, output_dir, file_format))
+
+
+def write_cleaned(tables: Mapping[str, DataFrame], output: TableFolder) -> DataFrame:
+    """The cleaning job on the documentation tables and, if they are among them, prescriptions."""
     actions = {
         "audit": lambda: output.write("data_quality_audit", profiling.profile(tables)),
         CLEANED: lambda: _clean_and_report(tables, output),
     }
-    return side_by_side(spark, actions)[CLEANED]
+    return side_by_side(output.spark, actions)[CLEANED]
 
 
 def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> DataFrame:
     kept = materialize(cleaning.drop_repeats(tables["encounters"]))
-    related = [tables[name] for name in ("patients", "providers", "scribe_activity")]
+    related = map(tables.get, ("patients", "providers", "scribe_activity", "prescriptions"))
     builders = {
         CLEANED: lambda: cleaning.complete(kept, tables["providers"]),
         "cleaning_report": lambda: cleaning.step_report(tables["encounters"], kept),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,38 +22,52 @@ _SOURCES = {
 
 
 def stage_raw_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_line: bool = False
 ) -> DataFrame:
-    """Copy an export that has its own file and column names into the ``source_*`` tables."""
-    raw, output = TableFolder(spark, data_dir, "csv"), TableFolder.for_output(spark, output_dir)
+    """Copy an export that has its own file and column names into the ``source_*`` tables.
+
+    ``single_line`` declares that no text holds a line break, so that many tasks can share a file.
+    """
+    raw = TableFolder(spark, data_dir, "csv", single_line)
+    output = TableFolder.for_output(spark, output_dir)
     output.write_all({name: partial(raw_export.read, raw, name) for name in raw_export.HEADERS})
     return reduce(DataFrame.union, map(output.row_count, raw_export.HEADERS))
 
 
 def conform_source_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write patients, providers, encounters and prescriptions, and account for every row.
 
     Every foreign key in these resolves. Visits of unknown people, and medication lines of unknown
     visits or patients, go to ``rejected_encounters`` and ``rejected_prescriptions`` with their
     faults. Visits are coded by the ``diagnoses`` table in the input folder; without one, the
-    standard code list is used, and written beside the others.
+    standard code list is used, and written beside the others. As CSV, the four tables are named
+    ``raw_patients`` and so on, for their columns are not those of the warehouse's files.
     """
     export = TableFolder(spark, data_dir)
-    output = TableFolder.for_output(spark, output_dir)
-    output.require_apart_from(export)
-    written = output.write_all(
-        {
-            "patients": lambda: people.patients(export["source_patients"]),
-            "providers": lambda: people.providers(export["source_providers"]),
-        }
-    )
-    written |= _write_visits(export, output, **written)
+    written = write_conformed(export, TableFolder.for_output(spark, output_dir, file_format))
     accounts = (_account(name, export[source], written) for name, source in _SOURCES.items())
     return reduce(DataFrame.union, accounts)
 
 
+def write_conformed(export: TableFolder, output: TableFolder) -> dict[str, DataFrame]:
+    """Write the conform job's tables. They come back by name, with the ``diagnoses`` used."""
+    output.require_apart_from(export)
+    written = _write(
+        output,
+        patients=lambda: people.patients(export["source_patients"]),
+        providers=lambda: people.providers(export["source_providers"]),
+    )
+    return written | _write_visits(export, output, **written)
+
+
+def _write(output: TableFolder, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    renamed = _SOURCES if output.file_format == "csv" else ()
+    by_file = {f"raw_{name}" if name in renamed else name: each for name, each in builders.items()}
+    return dict(zip(builders, output.write_all(by_file).values()))
+
+
 def _write_visits(
     export: TableFolder, output: TableFolder, patients: DataFrame, providers: DataFrame
 ) -> dict[str, DataFrame]:
@@ -70,14 +84,14 @@ def _write_visits(
 
     visit_parents = {"patient_uid": patients, "provider_uid": providers}
     line_parents = {"encounter_uid": encounters, "patient_uid": patients}
-    return output.write_all(
-        {
-            "encounters": coded_encounters,
-            "prescriptions": lambda: visits.prescriptions(medications, encounters, patients),
-            "rejected_encounters": lambda: orphan_rows(exported, visit_parents),
-            "rejected_prescriptions": lambda: orphan_rows(medications, line_parents),
-        }
+    written = _write(
+        output,
+        encounters=coded_encounters,
+        prescriptions=lambda: visits.prescriptions(medications, encounters, patients),
+        rejected_encounters=lambda: orphan_rows(exported, visit_parents),
+        rejected_prescriptions=lambda: orphan_rows(medications, line_parents),
     )
+    return written | {"diagnoses": diagnoses}
 
 
 def _account(table: str, source: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:

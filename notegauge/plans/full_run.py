@@ -71,12 +71,14 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _jobs(output_dir: str) -> dict[str, Callable[[SparkSession, str, str], DataFrame]]:
     cleaned_dir, kpi_dir = (files.child(output_dir, name) for name in ("cleaning", "kpis"))
+    saved = {"cleaned_dir": cleaned_dir, "kpi_dir": kpi_dir}
+    statistics_dir = files.child(output_dir, "statistics")
     return {
         "conformed": conform_source_export,
         "cleaning": clean_encounters,
         "kpis": partial(publish_kpi_tables, cleaned_dir=cleaned_dir),
-        "statistics": partial(statistical_findings, cleaned_dir=cleaned_dir, kpi_dir=kpi_dir),
-        "report": partial(publish_report_sheets, cleaned_dir=cleaned_dir, kpi_dir=kpi_dir),
+        "statistics": partial(statistical_findings, **saved),
+        "report": partial(publish_report_sheets, **saved, statistics_dir=statistics_dir),
         "star": partial(export_star_schema, cleaned_dir=cleaned_dir),
         "warehouse": load_warehouse_tables,
     }

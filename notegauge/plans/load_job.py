@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.kpis import queries as kpis
+from notegauge.sources import schemas
 from notegauge.sources.schemas import WAREHOUSE_TABLES
 from notegauge.sources.tables import TableFolder, side_by_side
 
@@ -36,29 +37,47 @@ def load_warehouse_tables(
     data_dir: str,
     output_dir: str | None = None,
     queries: Sequence[Query] = STANDING_QUERIES,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load the eight declared tables, run the queries on them, and return a line per table.
 
-    A loaded table replaces its earlier content; keys are not enforced and no row is dropped. A
-    table without a file is skipped with a warning and keeps what it had. Each query's result is
-    stored under the query's name, and ``query_report`` lists its row count or its error.
+    Every table replaces its earlier content; keys are not enforced and no row is dropped. A table
+    without a file is skipped with a warning, and is then empty. Each query's result is stored under
+    the query's name, and ``query_report`` lists its row count or its error. ``single_line``
+    declares that no text holds a line break, so that many tasks can share a file.
     """
-    handover = TableFolder(spark, data_dir, "csv")
+    handover = TableFolder(spark, data_dir, "csv", single_line)
     warehouse = TableFolder.for_output(spark, output_dir)
     warehouse.require_apart_from(handover)
-    delivered = [name for name in WAREHOUSE_TABLES if name in handover]
+    delivered = {name: handover[name] for name in WAREHOUSE_TABLES if name in handover}
     for name in WAREHOUSE_TABLES:
         if name not in delivered:
             log.warning("No file for table %s in %s; skipping it.", name, handover.path)
+    loaded = replace_tables(warehouse, delivered)
 
-    loaded = warehouse.write_all({name: partial(handover.read, name) for name in delivered})
-    if queries:
+    def load_report() -> DataFrame:
+        lines = (_load_line(name, rows, name in delivered) for name, rows in loaded.items())
+        return reduce(DataFrame.union, lines)
+
+    def query_report() -> DataFrame:
         outcomes = {query.__name__: partial(_run_query, query, warehouse) for query in queries}
-        report = reduce(DataFrame.union, side_by_side(spark, outcomes).values())
-        warehouse.write("query_report", report.coalesce(1))
+        no_lines = _query_line(spark, "", None, None).limit(0)
+        return reduce(DataFrame.union, side_by_side(spark, outcomes).values(), no_lines).coalesce(1)
+
+    reports = warehouse.write_all({"load_report": load_report, "query_report": query_report})
+    return reports["load_report"]
+
+
+def replace_tables(warehouse: TableFolder, given: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write all eight tables as declared. Columns not given are null, tables not given empty."""
+
+    def declared(table: str) -> DataFrame:
+        rows = given[table] if table in given else warehouse.spark.range(0, numPartitions=1)
+        values = {name: rows[name] for name in rows.columns}
+        columns = schemas.COLUMNS[table].items()
+        return rows.select([values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in columns])
 
-    lines = (_load_line(spark, name, loaded.get(name)) for name in WAREHOUSE_TABLES)
-    return warehouse.write("load_report", reduce(DataFrame.union, lines))
+    return warehouse.write_all({table: partial(declared, table) for table in WAREHOUSE_TABLES})
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -78,24 +97,24 @@ def _run_query(query: Query, warehouse: TableFolder) -> DataFrame:
     except Exception as failure:
         log.exception("Query %s failed.", name)
         error = f"{type(failure).__name__}: {failure}"
-    return _one_row(warehouse.spark).select(
+        warehouse.retire(name)
+    return _query_line(warehouse.spark, name, row_count, error)
+
+
+def _query_line(spark: SparkSession, name: str, rows: int | None, error: str | None) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(
         F.lit(name).alias("query_name"),
         F.lit("failed" if error else "done").alias("status"),
-        F.lit(row_count).cast("bigint").alias("row_count"),
+        F.lit(rows).cast("bigint").alias("row_count"),
         F.lit(error).cast("string").alias("error"),
     )
 
 
-def _load_line(spark: SparkSession, table: str, rows: DataFrame | None) -> DataFrame:
-    if rows is None:
-        status, counts = "skipped", _one_row(spark).select(*[F.lit(0).cast("bigint")] * 3)
-    else:
-        null_cells = sum(F.count_if(F.col(name).isNull()) for name in rows.columns)
-        distinct_keys = F.count_distinct(rows.columns[0])
-        status, counts = "loaded", rows.agg(F.count("*"), distinct_keys, null_cells)
-    counts = counts.toDF("row_count", "distinct_keys", "null_cells")
-    return counts.select(F.lit(table).alias("table_name"), F.lit(status).alias("status"), "*")
-
-
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1)
+def _load_line(table: str, rows: DataFrame, delivered: bool) -> DataFrame:
+    return rows.agg(
+        F.lit(table).alias("table_name"),
+        F.lit("loaded" if delivered else "skipped").alias("status"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(rows.columns[0]).alias("distinct_keys"),
+        sum(F.count_if(F.col(name).isNull()) for name in rows.columns).alias("null_cells"),
+    )

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from notegauge.dashboard import sheets
 from notegauge.kpis import specialties
 from notegauge.plans.kpi_job import KpiResults
+from notegauge.plans.statistics_job import analysis_results
+from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.scratch import materialize
-from notegauge.sources.tables import TableFolder
+from notegauge.sources.tables import TableFolder, side_by_side
+from notegauge.stats import findings
 
 PIVOT_MONTHS = 6
 
@@ -21,18 +24,56 @@ def publish_report_sheets(
     kpi_dir: str | None = None,
     file_format: str = "parquet",
     kpis: KpiResults | None = None,
+    statistics_dir: str | None = None,
 ) -> DataFrame:
     """Write the report's tables, and return the executive summary of the last twelve months.
 
-    Unless ``kpis`` are given, they are computed, starting from the saved outputs of the cleaning
-    and KPI jobs where ``cleaned_dir`` and ``kpi_dir`` name them.
+    Unless ``kpis`` are given, they are computed. ``cleaned_dir``, ``kpi_dir`` and
+    ``statistics_dir`` name saved outputs of the earlier jobs to start from.
     """
     kpis = kpis or KpiResults(spark, data_dir, cleaned_dir, kpi_dir)
     output = TableFolder.for_output(spark, output_dir, file_format)
-    return _write_sheets(kpis, output)["executive_summary"]
+    groups = {
+        "diagnoses": lambda: _write_diagnosis_sheets(kpis, output),
+        "others": lambda: _write_other_sheets(kpis, statistics_dir, output),
+    }
+    return side_by_side(spark, groups)["others"]["executive_summary"]
 
 
-def _write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]:
+def report_findings_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Write and return just the report's ``findings``: method, effect and verdict per analysis."""
+    tables = CleanedTables(spark, data_dir, cleaned_dir)
+    results = analysis_results(tables, tables.visits_with_scores("encounter_type"))
+    output = TableFolder.for_output(spark, output_dir, file_format)
+    return output.write("findings", _findings_sheet(results))
+
+
+def _findings_sheet(results: DataFrame) -> DataFrame:
+    return findings.sheet(results).repartition(1).sortWithinPartitions("sheet_row")
+
+
+def _write_diagnosis_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]:
+    distribution = materialize(kpis.diagnosis_distribution())
+    return output.write_all(
+        {
+            "top_diagnoses": lambda: sheets.top_diagnoses(distribution),
+            "diagnosis_categories": lambda: sheets.category_totals(distribution),
+        }
+    )
+
+
+def _write_other_sheets(
+    kpis: KpiResults, statistics_dir: str | None, output: TableFolder
+) -> dict[str, DataFrame]:
+    def analyses() -> DataFrame:
+        return _findings_sheet(analysis_results(kpis.tables, kpis.cleaned, statistics_dir))
+
     def specialty_volume() -> DataFrame:
         return specialties.wide_grid(materialize(kpis.specialty_pivot()), PIVOT_MONTHS)
 
@@ -43,8 +84,7 @@ def _write_sheets(kpis: KpiResults, output: TableFolder) -> dict[str, DataFrame]
             "provider_performance": lambda: sheets.provider_table(kpis.provider_scorecard()),
             "scribe_productivity": lambda: sheets.scribe_table(kpis.scribe_leaderboard()),
             "specialty_volume": specialty_volume,
-            "top_diagnoses": lambda: sheets.top_diagnoses(kpis.diagnosis_distribution()),
-            "diagnosis_categories": lambda: sheets.category_totals(kpis.diagnosis_distribution()),
+            "findings": analyses,
             "recent_days": lambda: sheets.recent_days(kpis.daily_trends()),
         }
     )

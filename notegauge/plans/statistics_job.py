@@ -9,6 +9,8 @@ from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.tables import TableFolder
 from notegauge.stats import findings
 
+_RESULTS = "analysis_results"
+
 
 def statistical_findings(
     spark: SparkSession,
@@ -16,15 +18,29 @@ def statistical_findings(
     output_dir: str | None = None,
     cleaned_dir: str | None = None,
     kpi_dir: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Run the four standing analyses on the cleaned data; write and return their findings.
 
     ``cleaned_dir`` and ``kpi_dir`` name saved outputs of the cleaning and KPI jobs to start from.
+    The full ``analysis_results`` are written too, for the report and the dashboard.
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
     cleaned = tables.visits_with_scores("encounter_type")
-    months = TableFolder(spark, kpi_dir)["kpi_monthly"] if kpi_dir else monthly.means(cleaned)
-    summary = findings.summarize(
-        cleaned, months, tables["providers"], tables["scribe_activity"], tables["scribes"]
-    )
-    return TableFolder.for_output(spark, output_dir).write("statistical_findings", summary)
+    months = TableFolder(spark, kpi_dir)["kpi_monthly"] if kpi_dir else None
+    output = TableFolder.for_output(spark, output_dir, file_format)
+    results = output.write(_RESULTS, analysis_results(tables, cleaned, months=months))
+    return output.write("statistical_findings", findings.summary(results).coalesce(1))
+
+
+def analysis_results(
+    tables: TableFolder,
+    cleaned: DataFrame,
+    statistics_dir: str | None = None,
+    months: DataFrame | None = None,
+) -> DataFrame:
+    """The results that the statistics job saved in ``statistics_dir``, or else fresh ones."""
+    if statistics_dir:
+        return TableFolder(tables.spark, statistics_dir)[_RESULTS]
+    others = (tables[name] for name in ("providers", "scribe_activity", "scribes"))
+    return findings.analyse(cleaned, monthly.means(cleaned) if months is None else months, *others)

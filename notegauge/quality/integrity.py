@@ -29,7 +29,11 @@ def unmatched_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_counts(
-    encounters: DataFrame, patients: DataFrame, providers: DataFrame, activity: DataFrame
+    encounters: DataFrame,
+    patients: DataFrame,
+    providers: DataFrame,
+    activity: DataFrame,
+    prescriptions: DataFrame | None = None,
 ) -> DataFrame:
     """Rows without a patient, provider or encounter; a check that finds none gives no row."""
     checks = [
@@ -37,6 +41,11 @@ def orphan_counts(
         ("encounters", encounters, providers, "provider_id"),
         ("scribe_activity", activity, encounters, "encounter_id"),
     ]
+    if prescriptions is not None:
+        checks += [
+            ("prescriptions", prescriptions, encounters, "encounter_id"),
+            ("prescriptions", prescriptions, patients, "patient_id"),
+        ]
     counts = [
         unmatched_keys(rows, parent, key).agg(
             F.lit(table).alias("table_name"),

@@ -1,13 +1,14 @@
 """CSV files that carry any text, and times to the microsecond, unharmed.
 
 The dialect is RFC 4180 with a header. Empty text and null are the same in it, and read as null.
-Quoted line breaks make a file unsplittable, so a large table should come as many files.
+A file that may hold quoted line breaks has to be read by one task. Any other is split among many.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from notegauge.functions import dates
 
@@ -21,18 +22,22 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, single_line: bool = False
+) -> DataFrame:
     """Read a file or a folder of files; without a schema, every column is text.
 
-    Times that carry an offset are brought to UTC. A header that disagrees with the schema, or a
-    value that does not fit its type, fails the read: turning it into nulls would lose data unseen.
+    Files are split if the schema has no text column, or ``single_line`` declares that no text holds
+    a line break. Times that carry an offset are brought to UTC. A header that disagrees with the
+    schema, or a value that does not fit its type, fails the read: turning it into nulls would lose
+    data unseen.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", timeZone="UTC"
-    )
-    if schema is None:
+    fields = StructType.fromDDL(schema) if schema else None
+    has_text = fields is None or any(isinstance(field.dataType, StringType) for field in fields)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", timeZone="UTC")
+    reader = reader.option("multiLine", has_text and not single_line)
+    if fields is None:
         return reader.csv(path)
-    fields = StructType.fromDDL(schema)
     times = [field for field in fields if isinstance(field.dataType, TimestampNTZType)]
     for field in times:
         field.dataType = TimestampType()
@@ -40,6 +45,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return rows.withColumns({field.name: dates.utc_wall_time(field.name) for field in times})
 
 
+def flattened(rows: DataFrame) -> DataFrame:
+    """The rows with their lists and records, which CSV cannot hold, as JSON text."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    return rows.withColumns({name: F.to_json(name) for name in nested})
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows as a folder of files, one per partition, replacing an earlier one."""
     writer = rows.write.options(

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     file_system, location = locate(spark, pattern)

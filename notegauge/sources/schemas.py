@@ -123,6 +123,52 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# What the jobs publish. Parquet records these types by itself; CSV is read back with them.
+PUBLISHED = {
+    "raw_patients": """patient_id bigint, patient_uid string, name string, date_of_birth date,
+        gender string, zip_code string, city string, state string""",
+    "raw_providers": """provider_id bigint, provider_uid string, name string, specialty string,
+        department string, encounter_count double""",
+    "raw_encounters": """encounter_id bigint, encounter_uid string, patient_id bigint,
+        provider_id bigint, encounter_date timestamp_ntz, encounter_type string,
+        procedure_code string, diagnosis_code string""",
+    "raw_prescriptions": """prescription_id bigint, encounter_id bigint, patient_id bigint,
+        medication_name string, dosage string, prescribed_date date""",
+    "cleaning_report": "step_no int, step string, detail string, rows_affected bigint",
+    "kpi_monthly": """month string, total_encounters bigint, avg_tat double, avg_quality double,
+        completion_rate double, telehealth_pct double, unique_patients bigint,
+        unique_providers bigint, encounter_growth_pct double, quality_change_pct double""",
+    "kpi_provider_scorecard": """provider_id bigint, name string, specialty string,
+        department string, total_encounters bigint, avg_quality double, avg_tat double,
+        completion_rate double, unique_patients bigint, composite_score double,
+        rank_in_specialty int""",
+    "kpi_scribe_leaderboard": """scribe_id bigint, name string, experience_months int, shift string,
+        notes_completed bigint, active_days bigint, notes_per_day double, avg_quality double,
+        avg_edits double, avg_duration_min double, productivity_quintile int,
+        performance_tier string""",
+    "kpi_daily_trends": """day date, encounter_count bigint, avg_quality double, avg_tat double,
+        rolling_7d_quality double, rolling_7d_tat double, anomaly_flag string""",
+    "statistical_findings": """test string, key_metric double, p_value double, significant boolean,
+        interpretation string""",
+    "analysis_results": """number int, statistic double, effect double, p_value double,
+        significant boolean, outcome string, interpretation string, flagged_encounters bigint,
+        r_squared double""",
+    "dim_dates": """date_key int, full_date date, year int, quarter int, month_num int,
+        month_name string, week_of_year int, day_of_week int, day_name string, is_weekend boolean,
+        is_month_start boolean, is_month_end boolean""",
+    "dim_providers": "provider_id bigint, name string, specialty string, department string",
+    "dim_patients": """patient_id bigint, name string, gender string, insurance_type string,
+        age int, age_group string, city string, state string""",
+    "dim_diagnoses": "icd_code string, description string, category string",
+    "dim_scribes": """scribe_id bigint, name string, experience_months int, shift string,
+        experience_tier string""",
+    "fact_encounters": """encounter_id bigint, date_key int, patient_id bigint, provider_id bigint,
+        diagnosis_code string, encounter_type string, notes_status string,
+        note_turnaround_minutes double, note_quality_score double, sla_met boolean""",
+    "fact_scribe_activity": """activity_id bigint, encounter_id bigint, scribe_id bigint,
+        date_key int, duration_minutes double, edits_count int, quality_score double""",
+}
+
 DOCUMENTATION_TABLES = (
     "encounters",
     "patients",
@@ -135,6 +181,8 @@ DOCUMENTATION_TABLES = (
 WAREHOUSE_TABLES = (*DOCUMENTATION_TABLES, "prescriptions")
 
 
-def ddl(table: str) -> str:
-    """The table's schema in the form that Spark's readers take."""
+def ddl(table: str) -> str | None:
+    """The table's schema in the form that Spark's readers take; None if it is not declared."""
+    if table not in COLUMNS:
+        return PUBLISHED.get(table)
     return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS[table].items())

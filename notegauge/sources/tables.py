@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notegauge.sources import files, schemas, scratch
-from notegauge.sources.csv_files import read_csv, write_csv
+from notegauge.sources.csv_files import flattened, read_csv, write_csv
 
 FORMATS = ("parquet", "csv")
 
 _CONCURRENT_ACTIONS = 8
+_RETIRED_MARKER = "_RETIRED"
 
 Result = TypeVar("Result")
 
@@ -40,15 +41,23 @@ class TableFolder:
     """Reads and writes the tables of one folder. A table is one file or a folder of part files.
 
     Tables are written in ``file_format``, and read in it or, failing that, in the other format.
-    Those listed in ``schemas.COLUMNS`` are read with their declared schema.
+    Those that ``schemas`` declares are read with their declared types. ``single_line`` declares
+    that no text in the CSV files holds a line break, so that many tasks can share one file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        single_line: bool = False,
+    ) -> None:
         if file_format not in FORMATS:
             raise ValueError(f"Unknown file format {file_format!r}; choose from {FORMATS}.")
         self.spark = spark
         self.path = str(path)
         self.file_format = file_format
+        self.single_line = single_line
 
     @classmethod
     def for_output(
@@ -64,16 +73,32 @@ class TableFolder:
 
     def find(self, name: str) -> str | None:
         """The path of the table, or None if the folder does not hold it."""
-        for file_format in dict.fromkeys((self.file_format, *FORMATS)):
+        return next(self._copies(name, dict.fromkeys((self.file_format, *FORMATS))), None)
+
+    def retire(self, name: str, formats: Iterable[str] = FORMATS) -> None:
+        """Mark the table's copies as out of date: they are not found again until rewritten.
+
+        Their files stay, under a ``_RETIRED`` marker, for the folder's owner to delete.
+        """
+        for path in self._copies(name, formats):
+            if not files.is_folder(self.spark, path):
+                raise ValueError(f"{path} would go stale, but no job wrote it; move it away first.")
+            files.write_text(self.spark, files.child(path, _RETIRED_MARKER), "")
+
+    def _copies(self, name: str, formats: Iterable[str]) -> Iterator[str]:
+        for file_format in formats:
             path = files.child(self.path, f"{name}.{file_format}")
-            if files.exists(self.spark, path):
-                return path
-        return None
+            marker = files.child(path, _RETIRED_MARKER)
+            if files.is_folder(self.spark, path):
+                if not files.exists(self.spark, marker):
+                    yield path
+            elif files.exists(self.spark, path):
+                yield path
 
     def names(self) -> list[str]:
         """The names of all tables in the folder."""
         paths = files.glob(self.spark, files.child(self.path, f"*.{{{','.join(FORMATS)}}}"))
-        return sorted({PurePosixPath(path).stem for path in paths})
+        return sorted(filter(self.find, {PurePosixPath(path).stem for path in paths}))
 
     def __contains__(self, name: str) -> bool:
         return self.find(name) is not None
@@ -86,12 +111,12 @@ class TableFolder:
         path = self.find(name)
         if path is None:
             raise FileNotFoundError(f"No table {name!r} in {self.path}.")
-        schema = schemas.ddl(name) if name in schemas.COLUMNS else None
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, schema)
-        if schema is None:
+            return read_csv(self.spark, path, schemas.ddl(name), self.single_line)
+        if name not in schemas.COLUMNS:
             return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*schemas.COLUMNS[name])
+        typed = self.spark.read.schema(schemas.ddl(name)).parquet(path)
+        return typed.selectExpr(*schemas.COLUMNS[name])
 
     def row_count(self, name: str) -> DataFrame:
         """One row with the ``table_name`` and ``row_count`` of a Parquet table."""
@@ -99,13 +124,19 @@ class TableFolder:
         return no_columns.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table with the rows, and return it as written.
+        """Replace the table with the rows, retire its copy in another format, and return it.
 
         ``partition_by`` lays a Parquet table out in one folder per value of that column. The rows
         are rebalanced for it, which splits crowded values and avoids a flood of small files.
         """
         path = files.child(self.path, f"{name}.{self.file_format}")
+        written = self._write(path, rows, partition_by)
+        self.retire(name, set(FORMATS) - {self.file_format})
+        return written
+
+    def _write(self, path: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
         if self.file_format == "csv":
+            rows = flattened(rows)
             write_csv(rows, path)
             return read_csv(self.spark, path, rows.schema.toDDL())
         if partition_by is None:

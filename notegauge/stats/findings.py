@@ -1,53 +1,77 @@
-"""The outcomes of the four standing analyses, as one table that reads like a report."""
+"""The outcomes of the four standing analyses, and the two tables that report them."""
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notegauge.functions import labels
 from notegauge.stats import experience, outliers, trends, ttests
 
 
-def summarize(
+class _Titles(NamedTuple):
+    test: str
+    analysis: str
+    method: str
+
+
+_TELEHEALTH, _TURNAROUND, _TREND, _EXPERIENCE = range(1, 5)
+_TITLES = {
+    _TELEHEALTH: _Titles(
+        "Telehealth vs In-Person Quality", "Telehealth vs In-Person Quality", "Two-sample t-test"
+    ),
+    _TURNAROUND: _Titles(
+        "TAT Anomaly Detection", "TAT Anomaly Detection", "Z-score (threshold=2 SD)"
+    ),
+    _TREND: _Titles("Quality Trend Regression", "Quality Trend Over Time", "Linear regression"),
+    _EXPERIENCE: _Titles(
+        "Scribe Experience vs Quality", "Scribe Experience vs Quality", "Pearson correlation"
+    ),
+}
+
+
+def analyse(
     cleaned: DataFrame,
     months: DataFrame,
     providers: DataFrame,
     activity: DataFrame,
     scribes: DataFrame,
 ) -> DataFrame:
-    """Four rows: each test's key metric, p-value, verdict and a sentence that states the outcome.
+    """One numbered row per analysis: its statistic, effect, p-value, verdict and a sentence.
 
     ``months`` holds the ``avg_quality`` of each ``month`` of the cleaned encounters.
     """
     overall_rate = outliers.rates(cleaned, providers).where(F.col("scope") == "overall")
-    findings = [
-        _finding(
-            ttests.overall(cleaned),
-            "Telehealth vs In-Person Quality",
-            "t_statistic",
-            F.format_string(
+    results = [
+        ttests.overall(cleaned).select(
+            *_figures(_TELEHEALTH, "t_statistic", "cohens_d"),
+            *_verdict(
                 "The %s difference in quality between telehealth and in-person notes (d = %.4f)",
                 "effect_size",
                 "cohens_d",
             ),
         ),
         overall_rate.select(
-            F.lit("TAT Anomaly Detection").alias("test"),
-            F.col("anomaly_rate_pct").alias("key_metric"),
+            *_figures(_TURNAROUND, "anomaly_rate_pct", "anomaly_rate_pct"),
+            F.format_string(
+                "%d of %d notes (%.1f%%) lie over two deviations from their provider's turnaround.",
+                "zscore_anomalies",
+                "total_analyzed",
+                "anomaly_rate_pct",
+            ).alias("interpretation"),
+            F.col("zscore_anomalies").alias("flagged_encounters"),
         ),
-        _finding(
-            trends.quality_trend(months),
-            "Quality Trend Regression",
-            "slope",
-            F.format_string("The %s trend in quality of %.6f a month", "direction", "slope"),
+        trends.quality_trend(months).select(
+            *_figures(_TREND, "slope", "slope"),
+            *_verdict("The %s trend in quality of %.6f a month", "direction", "slope"),
+            "r_squared",
         ),
-        _finding(
-            experience.correlation(activity, scribes),
-            "Scribe Experience vs Quality",
-            "pearson_r",
-            F.format_string(
+        experience.correlation(activity, scribes).select(
+            *_figures(_EXPERIENCE, "pearson_r", "pearson_r"),
+            *_verdict(
                 "The %s %s link between scribe experience and quality (r = %.4f)",
                 "strength",
                 "direction",
@@ -55,17 +79,50 @@ def summarize(
             ),
         ),
     ]
-    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), findings)
+    stacked = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), results)
+    no_result = F.lit("The data is too sparse or uniform for this test.")
+    return stacked.withColumn("interpretation", F.nvl2("statistic", "interpretation", no_result))
 
 
-def _finding(result: DataFrame, test: str, metric: str, subject: Column) -> DataFrame:
-    verdict = F.when(F.col("significant"), "is").otherwise("is not")
-    sentence = F.format_string("%s %s significant (p = %.4f).", subject, verdict, "p_value")
-    no_result = F.when(F.col(metric).isNull(), "The data is too sparse or uniform for this test.")
-    return result.select(
-        F.lit(test).alias("test"),
-        F.col(metric).alias("key_metric"),
+def summary(results: DataFrame) -> DataFrame:
+    """Each test's key metric, p-value and verdict, and for the three with a p-value a sentence."""
+    return results.select(
+        _title("test"),
+        F.col("statistic").alias("key_metric"),
         "p_value",
         "significant",
-        no_result.otherwise(sentence).alias("interpretation"),
+        F.when(F.col("number") != _TURNAROUND, F.col("interpretation")).alias("interpretation"),
     )
+
+
+def sheet(results: DataFrame) -> DataFrame:
+    """The analyses as managers read them: by method and effect, significant ones marked good."""
+    return results.select(
+        F.col("number").alias("sheet_row"),
+        _title("analysis"),
+        _title("method"),
+        F.col("effect").alias("key_metric"),
+        "p_value",
+        "outcome",
+        "flagged_encounters",
+        "r_squared",
+        F.when(F.col("significant"), "good").alias("significance_band"),
+        "interpretation",
+    )
+
+
+def _title(kind: str) -> Column:
+    by_number = {number: getattr(titles, kind) for number, titles in _TITLES.items()}
+    return labels.by_value("number", by_number).alias(kind)
+
+
+def _figures(number: int, statistic: str, effect: str) -> list[Column]:
+    named = {"number": F.lit(number), "statistic": F.col(statistic), "effect": F.col(effect)}
+    return [figure.alias(name) for name, figure in named.items()]
+
+
+def _verdict(subject: str, outcome: str, *details: str) -> list[Column | str]:
+    verb = F.when(F.col("significant"), "is").otherwise("is not")
+    wording = f"{subject} %s significant (p = %.4f)."
+    sentence = F.format_string(wording, outcome, *details, verb, "p_value").alias("interpretation")
+    return ["p_value", "significant", F.col(outcome).alias("outcome"), sentence]

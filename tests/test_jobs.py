@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from contextlib import suppress
+from datetime import date, timedelta
 from inspect import signature
 from pathlib import Path
 
@@ -11,17 +12,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from notegauge import catalog, sql_statements
+from notegauge.dashboard.queries import DEFAULT_CHART_SLICE
 from notegauge.kpis import queries as kpis
 from notegauge.plans import full_run
 from notegauge.plans.conform_job import conform_source_export
+from notegauge.plans.dashboard_job import publish_dashboard_tabs
 from notegauge.plans.export_job import export_star_schema
+from notegauge.plans.handover_job import OUTPUTS, publish_csv_handover
+from notegauge.plans.intake_job import load_source_export
 from notegauge.plans.kpi_job import KpiResults
 from notegauge.plans.load_job import STANDING_QUERIES, load_warehouse_tables, run_sql
 from notegauge.quality import cleaning
-from notegauge.sources import files
+from notegauge.sources import files, schemas
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
-from notegauge.sources.tables import TableFolder
-from tests.building import encounter, write_file
+from notegauge.sources.tables import FORMATS, TableFolder
+from notegauge.star.schema import Star
+from tests.building import encounter, provider, write_file
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 STATEMENTS = sql_statements.load()
@@ -49,6 +55,7 @@ WRITTEN = {
     "kpis/kpi_scribe_leaderboard": "FROM {active_scribe_tiers}",
     "kpis/kpi_daily_trends": "FROM {daily_trends}",
     "statistics/statistical_findings": "FROM {statistical_findings}",
+    "report/findings": "FROM {report_findings_sheet}",
     "report/executive_summary": "FROM {publish_report_sheets}",
     "report/executive_cards": """SELECT total_encounters, avg_quality, avg_tat,
         completion_rate / 100 AS completion_rate, telehealth_pct / 100 AS telehealth_rate,
@@ -186,23 +193,124 @@ def test_loading_csv_twice_gives_the_original_tables(spark, awkward_dir, tmp_pat
     assert "No file for table prescriptions" in caplog.text
 
 
-def test_a_failing_query_is_reported_and_the_others_still_run(spark, tmp_path):
+def test_a_reload_without_a_file_leaves_that_table_empty(spark, tmp_path):
+    write_file(tmp_path / "first" / "providers.parquet", "providers", [provider(1)])
+    for delivery, scored_providers in [("first", 1), ("second", 0)]:
+        write_file(tmp_path / delivery / "encounters.parquet", "encounters", [encounter(1)])
+        scorecard = kpis.provider_scorecard
+        load_warehouse_tables(spark, tmp_path / delivery, tmp_path / "out", [scorecard])
+        assert TableFolder(spark, tmp_path / "out")[scorecard.__name__].count() == scored_providers
+    for table in ("providers", "prescriptions"):
+        stored = spark.read.parquet(f"{tmp_path}/out/{table}.parquet")
+        assert stored.isEmpty() and dict(stored.dtypes) == schemas.COLUMNS[table]
+    counted = run_sql(spark.newSession(), tmp_path / "out", "SELECT count(*) FROM prescriptions")
+    assert rows_of(counted) == [(0,)]
+
+
+def test_a_failing_query_is_reported_leaves_no_result_and_stops_no_other(spark, tmp_path):
+    def provider_scorecard(session, data_dir):
+        return TableFolder(session, data_dir)["former_providers"]
+
     write_file(tmp_path / "in" / "encounters.parquet", "encounters", [encounter(1)])
-    chosen = [kpis.provider_scorecard, kpis.monthly_executive_kpis]
-    load_warehouse_tables(spark, tmp_path / "in", tmp_path / "out", chosen)
-    report = TableFolder(spark, tmp_path / "out")["query_report"]
+    for scorecard in (kpis.provider_scorecard, provider_scorecard):
+        chosen = [scorecard, kpis.monthly_executive_kpis]
+        load_warehouse_tables(spark, tmp_path / "in", tmp_path / "out", chosen)
+    warehouse = TableFolder(spark, tmp_path / "out")
+    report = warehouse["query_report"]
     assert rows_of(report.withColumn("error", F.col("error").contains("providers"))) == [
         ("monthly_executive_kpis", "done", 1, None),
         ("provider_scorecard", "failed", None, True),
     ]
-
-
-def test_exporting_again_replaces_the_earlier_files(spark, folder_of, tmp_path):
-    for visit in (encounter(1, "2023-05-05"), encounter(2, "2024-01-15")):
-        export_star_schema(spark, folder_of(encounters=[visit]), tmp_path, file_format="csv")
-    exported = TableFolder(spark, tmp_path)
-    assert rows_of(exported["fact_encounters"], "encounter_id", "date_key") == [("2", "20240115")]
-    assert rows_of(exported["dim_dates"], "date_key") == [("20240115",)]
+    assert "provider_scorecard" not in warehouse.names()
+
+
+def test_exporting_again_replaces_the_earlier_tables_in_any_format(spark, folder_of, tmp_path):
+    for number, file_format in enumerate(["parquet", "csv", "csv", "parquet"], start=1):
+        data_dir = folder_of(encounters=[encounter(number, f"2024-01-0{number}")])
+        export_star_schema(spark, data_dir, tmp_path, file_format=file_format)
+        for exported in (TableFolder(spark, tmp_path, preferred) for preferred in FORMATS):
+            assert exported.names() == sorted(Star._fields)
+            assert all(exported.find(name).endswith(file_format) for name in Star._fields)
+            assert rows_of(exported["fact_encounters"], "encounter_id") == [(number,)]
+            assert rows_of(exported["dim_dates"], "date_key") == [(20240100 + number,)]
+
+
+def as_parquet(spark, published: Path, name: str):
+    pattern = f"conformed/{name.removeprefix('raw_')}" if name.startswith("raw_") else f"*/{name}"
+    (path,) = published.glob(f"{pattern}.parquet")
+    return spark.read.parquet(str(path))
+
+
+def test_published_tables_have_their_declared_columns(spark, published):
+    for name, declared in schemas.PUBLISHED.items():
+        stored = as_parquet(spark, published, name).drop("month_key")
+        assert stored.dtypes == [tuple(column.split()) for column in declared.split(",")]
+
+
+def size_of(value) -> float:
+    if isinstance(value, date):
+        return abs((value - type(value)(1970, 1, 1)) / timedelta(days=1))
+    return len(value) if isinstance(value, str) else abs(value)
+
+
+def test_the_csv_handover_holds_and_totals_the_same_rows(spark, published, awkward_dir, tmp_path):
+    TableFolder(spark, tmp_path).write("kpi_monthly", spark.range(3))
+    totals = publish_csv_handover(spark, awkward_dir, tmp_path)
+    expected = []
+    for name in OUTPUTS:
+        delivered = TableFolder(spark, tmp_path)[name]
+        original = as_parquet(spark, published, name).select(delivered.columns).replace("", None)
+        rows = original.collect()
+        assert_same_rows(delivered.collect(), rows)
+        for column in original.drop("detail", "interpretation").columns:
+            sizes = [size_of(row[column]) for row in rows if row[column] is not None]
+            expected.append((name, column, len(rows), len(rows) - len(sizes), float(sum(sizes))))
+    assert_same_rows(totals.collect(), expected)
+
+
+def test_a_slice_changes_only_the_dashboard_distributions(spark, published, awkward_dir, tmp_path):
+    saved = (published / job for job in ("cleaning", "kpis", "statistics"))
+    points = publish_dashboard_tabs(spark, awkward_dir, tmp_path, DEFAULT_CHART_SLICE, *saved)
+    statement = f"""FROM ({STATEMENTS["publish_dashboard_tabs"]})
+        WHERE series NOT IN ('encounter_type', 'diagnosis_category')
+        UNION ALL SELECT *, NULL FROM ({STATEMENTS["dashboard_slice_distributions"]})"""
+    assert_matches_sql(points, awkward_dir, statement)
+    tabs = TableFolder(spark, tmp_path)
+    same_as = {
+        "filter_choices": "dashboard_filter_domains",
+        "specialty_summary": "specialty_summary",
+        "experience_line": "experience_trend_line",
+        "findings": "statistical_findings",
+    }
+    for table, query in same_as.items():
+        assert_matches_sql(tabs[table], awkward_dir, STATEMENTS[query])
+    flagged_days = sql_rows(awkward_dir, STATEMENTS["recent_anomaly_days"])
+    assert rows_of(tabs["trend_anomalies"]) == [(len(flagged_days),)]
+    assert tabs["experience_points"].count() == tabs["experience_line"].first().scribe_count
+
+
+def test_an_export_is_loaded_with_its_orphaned_prescriptions(spark, folder_of, empty_dir, tmp_path):
+    export = folder_of(
+        source_patients=[("ann",)],
+        source_providers=[("doc", "Bo", "heart")],
+        source_encounters=[
+            ("early", "2024-03-01T08:00:00Z", "ann", "doc", "virtual"),
+            ("late", "2024-03-01T15:00:00Z", "ann", "doc", "wellness", "asthma check"),
+            ("undated", "soon", "ann", "doc", "phone"),
+        ],
+        source_medications=[(1, "early", "ann"), (2, "early", "ann"), (3, "late", "ann")],
+        diagnoses=[(1, "J45", "Asthma", "Chronic")],
+    )
+    assert rows_of(load_source_export(spark, export, tmp_path)) == [
+        ("2024-03", "Cardiology", 2, 1, 0, 1, 1, 3, 2),
+        (None, "Cardiology", 1, 1, 1, 0, 1, 0, 0),
+    ]
+    warehouse, reports = (TableFolder(spark, tmp_path / step) for step in ("warehouse", "cleaning"))
+    assert rows_of(reports["integrity_report"]) == [("prescriptions", "encounter_id", 2)]
+    audited = {name for (name,) in rows_of(reports["data_quality_audit"], "table_name")}
+    assert audited == set(warehouse.names()) == set(schemas.WAREHOUSE_TABLES)
+    assert load_source_export(spark, empty_dir, tmp_path).isEmpty()
+    assert all(warehouse[name].isEmpty() for name in schemas.WAREHOUSE_TABLES)
 
 
 @pytest.mark.parametrize("job", [conform_source_export, load_warehouse_tables])

@@ -8,9 +8,10 @@ from datetime import date, datetime
 import pytest
 
 from notegauge import sql_statements
+from notegauge.operators.joins import lookup
 from notegauge.plans.export_job import export_star_schema
 from notegauge.sources.tables import TableFolder
-from notegauge.star import queries
+from notegauge.star import adhoc, queries
 from notegauge.star.adhoc import MEASURES, evaluate
 from notegauge.star.schema import Star
 from notegauge.star.selection import Between
@@ -127,6 +128,44 @@ def test_ranks_ignore_provider_filters_but_follow_the_others(star):
     assert rows_of(evaluate(star, ranks, by, cardiology | february)) == [(1, 1, 1), (2, 3, 1)]
 
 
+def test_providers_without_visits_rank_last(star):
+    april = {"dates.month_name": "April"}
+    cells = evaluate(star, ["quality_rank"], ["providers.provider_id"], april)
+    assert rows_of(cells) == [(1, 2), (2, 2), (3, 1)]
+    assert rows_of(evaluate(star, ["quality_rank"], where=april)) == [(1,)]
+
+
+def test_a_month_in_which_the_data_ends_is_compared_as_a_whole(spark, folder_of, tmp_path):
+    days = ["2024-01-05", "2024-01-20", "2024-01-25", "2024-02-10"]
+    data_dir = folder_of(encounters=[encounter(n, day) for n, day in enumerate(days)])
+    star = exported(spark, data_dir, tmp_path)
+    assert rows_of(evaluate(star, ["mom_growth"], ["dates.month_num"])) == [(1, 0.0), (2, -2 / 3)]
+    some_days = {"dates.full_date": Between(date(2024, 2, 2), date(2024, 2, 10))}
+    assert rows_of(evaluate(star, ["mom_growth"], where=some_days)) == [(0.0,)]
+
+
+def test_year_to_date_builds_no_pairs_of_days(spark, folder_of, tmp_path, monkeypatch):
+    visits = [encounter(1, "1900-01-01"), encounter(2, "2024-01-15")]
+    star = exported(spark, folder_of(encounters=visits), tmp_path)
+    looked_up = []
+
+    def measured(rows, table, *others):
+        looked_up.append(table.count())
+        return lookup(rows, table, *others)
+
+    monkeypatch.setattr(adhoc, "lookup", measured)
+    cells = evaluate(star, ["ytd_encounters"], ["dates.full_date"])
+    assert rows_of(cells, "ytd_encounters") == [(1,)] * (365 + 1)
+    assert looked_up == [star.dim_dates.count()]
+
+
+def test_all_measures_are_the_same_from_a_csv_export(spark, small_dir, star, tmp_path):
+    export_star_schema(spark, small_dir, tmp_path, file_format="csv")
+    by = ["providers.specialty", "dates.year"]
+    from_csv = queries.adhoc_measure_query(spark, tmp_path, by=by)
+    assert_same_rows(from_csv.collect(), evaluate(star, by=by).collect())
+
+
 def test_an_encounter_counts_once_for_a_group_of_scribes(star):
     cells = evaluate(star, ["total_encounters", "avg_quality", "notes_per_day"], ["scribes.shift"])
     assert rows_of(cells) == [("Morning", 2, 0.75, 1.5), ("Night", 0, None, 1.0)]

@@ -27,6 +27,7 @@ WITHOUT_SQL = {
     "load_warehouse_tables",
     "note_quality_model",
     "provider_adjusted_scribe_quality",
+    "publish_csv_handover",
     "run_sql",
     "sla_breach_model",
     "stage_raw_export",
