@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notegauge.operators.joins import join_nulls_equal
 from notegauge.sources import files
 from notegauge.sources.scratch import is_small
 
+DEFAULT_BUCKETS = 16
+
 
 class KeyedTable:
     """Rows grouped by ``key``, stored as numbered versions that hold only the keys they change.
@@ -18,16 +21,24 @@ class KeyedTable:
     A key's rows are those of the latest version that names it. A version counts once its write
     has finished, and writing it again replaces it, so a repeated batch does no harm. ``compact``
     folds the versions into a snapshot, after which the older folders are no longer read.
+
+    Every version is divided into ``buckets`` folders by the hash of the first key column, and a
+    read of some keys opens only theirs. The first write fixes that number for the table's life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 1
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self.key = list(key)
+        self._buckets = buckets
+        self._layout_file = files.child(self.path, "layout.json")
+        self._written: set[str] = set()
 
     def latest_version(self) -> int:
         """The number of the last finished version, or -1 if there is none."""
-        return max([-1, *self._finished("changes"), *self._finished("snapshot")])
+        return max([-1, *self._finished("*")])
 
     def upsert(self, version: int, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows``, and return them as stored.
@@ -46,32 +57,41 @@ class KeyedTable:
         paths = self._paths(up_to)
         if not paths:
             return None
-        load = self.spark.read.parquet
         if keys is not None:
-            current = self._newest(self._matching(self._in_range(load(*paths), keys), keys))
+            current = self._newest(self._matching(self._near(self._load(*paths), keys), keys))
         elif len(paths) == 1:
-            current = load(*paths)
-        elif is_small(changes := load(*paths[1:])):
+            current = self._load(*paths)
+        elif is_small(changes := self._load(*paths[1:])):
             # The bulk of the table only has to lose the few changed keys, and is not shuffled.
-            unchanged = self._matching(load(paths[0]), changes, "left_anti")
+            unchanged = self._matching(self._load(paths[0]), changes, "left_anti")
             current = unchanged.union(self._newest(changes))
         else:
-            current = self._newest(load(*paths))
-        return current.where("_live").drop("_live", "_version")
+            current = self._newest(self._load(*paths))
+        return current.where("_live").drop("_live", "_version", "_bucket")
 
     def scan(self, keys: DataFrame, up_to: int) -> DataFrame:
         """Without a shuffle: all rows of ``keys``, replaced ones too, and perhaps some others."""
-        stored = self._in_range(self.spark.read.parquet(*self._paths(up_to)), keys)
+        stored = self._near(self._load(*self._paths(up_to)), keys)
         narrowed = self._matching(stored, keys) if is_small(keys) else stored
-        return narrowed.where("_live").drop("_live", "_version")
+        return narrowed.where("_live").drop("_live", "_version", "_bucket")
 
     def compact(self, up_to: int | None = None) -> None:
-        """Write the rows as one snapshot, which later reads take without a shuffle."""
+        """Write one snapshot, and delete the ``superseded`` folders that this object wrote."""
         version = self.latest_version() if up_to is None else up_to
         if version >= 0 and version not in self._finished("snapshot"):
             marks = {"_live": F.lit(True), "_version": F.lit(version).cast("bigint")}
-            rows = self.read(up_to=version).withColumns(marks)
-            self._write("snapshot", version, rows.sortWithinPartitions(*self.key))
+            self._write("snapshot", version, self.read(up_to=version).withColumns(marks))
+        for path in self._written.intersection(self.superseded()):
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
+    def superseded(self) -> list[str]:
+        """The folders that nothing reads any more, not even a repeat of the last batch."""
+        snapshots = self._finished("snapshot")
+        base = max(sorted(snapshots)[:-1], default=-1)
+        changes = [path for version, path in self._finished("changes").items() if version <= base]
+        return changes + [path for version, path in snapshots.items() if version < base]
 
     def _paths(self, up_to: int | None) -> list[str]:
         """The last snapshot up to that version (the latest by default), and the changes since."""
@@ -85,22 +105,43 @@ class KeyedTable:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return stored.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _in_range(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """Filter by the range of the first key column, which lets Parquet skip unrelated files."""
-        leading = F.col(self.key[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        return stored.where(leading.isNull() | leading.between(lowest, highest))
+    def _near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Only the keys' buckets and, so that Parquet can skip within those, only their range."""
+        leading = F.col(self.key[0]).cast(stored.schema[self.key[0]].dataType)
+        reach = keys.agg(F.min(leading), F.max(leading), F.collect_set(self._bucket(leading)))
+        lowest, highest, touched = reach.first()
+        in_range = leading.isNull() | leading.between(lowest, highest)
+        return stored.where(F.col("_bucket").isin(touched) & in_range)
 
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
         wanted = keys.select(*self.key)
         wanted = F.broadcast(wanted) if is_small(wanted) else wanted.distinct()
         return join_nulls_equal(stored, wanted, self.key, how)
 
+    def _layout(self) -> dict:
+        return json.loads(files.read_text(self.spark, self._layout_file))
+
+    def _bucket(self, leading: Column) -> Column:
+        return F.pmod(F.xxhash64(leading), F.lit(self._layout()["buckets"])).cast("int")
+
+    def _load(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._layout()['columns']}, _bucket int")
+        # The bucket folders of different versions are partitions of one table.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
-        path = files.child(self.path, f"{kind}-{version:010d}")
-        rows.write.parquet(path, mode="overwrite")
+        if self.latest_version() < 0:
+            layout = {"buckets": self._buckets, "columns": rows.schema.toDDL()}
+            files.write_text(self.spark, self._layout_file, json.dumps(layout))
+        path = files.qualified(self.spark, files.child(self.path, f"{kind}-{version:010d}"))
+        rows = rows.withColumn("_bucket", self._bucket(F.col(self.key[0])))
+        if self._layout()["buckets"] > 1:
+            rows = rows.hint("rebalance", "_bucket")
+        in_order = rows.sortWithinPartitions("_bucket", *self.key)
+        in_order.write.parquet(path, mode="overwrite", partitionBy="_bucket")
         files.mark_finished(self.spark, path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._written.add(path)
+        return self._load(path)
 
     def _finished(self, kind: str) -> dict[int, str]:
         folders = files.finished(self.spark, files.child(self.path, f"{kind}-*"))

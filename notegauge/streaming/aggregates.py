@@ -1,4 +1,4 @@
-"""Live tables that are running aggregates, whose fixed-size state per key Spark keeps itself."""
+"""Live tables that are running aggregates, with a state of fixed size per key."""
 
 from __future__ import annotations
 
@@ -29,20 +29,28 @@ class DailyQualityMonitor(LiveTable):
 
 
 class DeduplicatedEncounters(LiveTable):
-    """Each visit once, as its lowest encounter_id so far, tidied and with its number of copies."""
+    """Each visit once, as its lowest encounter_id so far, tidied and with its number of copies.
+
+    The table is its own history, so the stream needs no state beside it.
+    """
 
     key = cleaning.VISIT_KEY
+    output_mode = "append"
+
+    def __init__(self, *folders, **options) -> None:
+        super().__init__(*folders, **options)
+        self.table = self.history
 
     def changes(self) -> DataFrame:
-        encounters = cleaning.with_visit_day(self.landing("encounters"))
-        # Structs compare by their first field, which is the encounter_id.
-        survivor = F.min(F.struct(*encounters.drop(*self.key).columns)).alias("survivor")
-        visits = encounters.groupBy(*self.key).agg(survivor, F.count("*").alias("copies"))
-        rows = visits.select(*self.key, "survivor.*", "copies")
-        return cleaning.tidy(rows).select(*encounters.columns, "copies")
+        encounters = cleaning.with_visit_day(cleaning.tidy(self.landing("encounters")))
+        return encounters.withColumn("copies", F.lit(1).cast("bigint"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch)
+        # Structs compare by their first field, which is the encounter_id.
+        survivor = F.min(F.struct(*batch.drop(*self.key, "copies").columns)).alias("survivor")
+        visits = self.with_history(batch, batch_id).groupBy(*self.key)
+        merged = visits.agg(survivor, F.sum("copies").alias("copies")).select("*", "survivor.*")
+        self.table.upsert(batch_id, merged.select(*batch.columns))
 
     def read(self) -> DataFrame:
         return super().read().drop("visit_day")

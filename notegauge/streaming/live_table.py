@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notegauge.sources import files, schemas
-from notegauge.sources.keyed_table import KeyedTable
-from notegauge.sources.scratch import intermediates_discarded
+from notegauge.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from notegauge.sources.scratch import intermediates_discarded, materialize
 from notegauge.sources.tables import TableFolder
 
 # Micro-batches after which the stored ones are folded into a snapshot, to keep reads fast.
@@ -38,7 +38,8 @@ class LiveTable(ABC):
     number, so one that runs again after a stop replaces itself: no row is lost or counted twice.
 
     A micro-batch takes at most ``files_per_batch`` files of each table. ``partitions`` overrides
-    the session's shuffle partitions, which the first run fixes for the life of the checkpoint.
+    the session's shuffle partitions. The history has so many ``buckets``, of which a micro-batch
+    reads those with its keys. The first run fixes both numbers for the life of the store.
     """
 
     key: tuple[str, ...]
@@ -54,6 +55,7 @@ class LiveTable(ABC):
         files_per_batch: int | None = None,
         partitions: int | None = None,
         compact_every: int = DEFAULT_COMPACT_EVERY,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
@@ -63,7 +65,7 @@ class LiveTable(ABC):
         self.compact_every = compact_every
         self.static = TableFolder(spark, static_dir or data_dir)
         self.table = KeyedTable(spark, files.child(store_dir, "table"), self.key)
-        self.history = KeyedTable(spark, files.child(store_dir, "history"), self.key)
+        self.history = KeyedTable(spark, files.child(store_dir, "history"), self.key, buckets)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -111,6 +113,7 @@ class LiveTable(ABC):
 
     def with_history(self, summary: DataFrame, batch_id: int) -> DataFrame:
         """A batch's summary rows together with those that earlier batches left for their keys."""
+        summary = materialize(summary)
         earlier = self.history.read(keys=summary, up_to=batch_id - 1)
         return summary if earlier is None else summary.unionByName(earlier)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notegauge.sources.keyed_table import DEFAULT_BUCKETS
 from notegauge.streaming.aggregates import DailyQualityMonitor, DeduplicatedEncounters, ProviderSla
 from notegauge.streaming.coverage import UnscribedEncounters
 from notegauge.streaming.gap_alerts import VisitGapAlerts
@@ -28,6 +29,7 @@ def follow(
     partitions: int | None = None,
     compact_every: int = DEFAULT_COMPACT_EVERY,
     every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring a live table up to date with the files that have landed, and return it.
 
@@ -44,6 +46,7 @@ def follow(
         files_per_batch=files_per_batch,
         partitions=partitions,
         compact_every=compact_every,
+        buckets=buckets,
     )
     live.start(every).awaitTermination()
     return live.read()

@@ -12,7 +12,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from notegauge.sources import scratch
+from notegauge.conform import raw_export
+from notegauge.sources import schemas, scratch
 from notegauge.sources.keyed_table import KeyedTable
 from notegauge.sources.tables import TableFolder, side_by_side
 from tests import awkward
@@ -60,6 +61,33 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
         TableFolder(spark, tmp_path)["diagnoses"].collect()
 
 
+def test_one_csv_file_is_split_unless_it_may_hold_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for table, line in [("scribe_activity", "{},,,,,,"), ("diagnoses", '{},A,"one, two",B')]:
+        lines = [",".join(schemas.COLUMNS[table]), *map(line.format, range(900))]
+        (tmp_path / f"{table}.csv").write_text("\n".join(lines))
+
+    def tasks_for(table, **options):
+        rows = TableFolder(session, tmp_path, **options)[table]
+        assert sorted(row[0] for row in rows.collect()) == list(range(900))
+        return rows.rdd.getNumPartitions()
+
+    assert tasks_for("scribe_activity") > 3
+    assert tasks_for("diagnoses") == 1
+    assert tasks_for("diagnoses", single_line=True) > 3
+
+
+def test_lines_of_a_split_export_keep_their_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    lines = ["ENCOUNTER,PATIENT,CODE,DESCRIPTION", *(f"e,p,{n},text" for n in range(1, 900))]
+    (tmp_path / "conditions.csv").write_text("\n".join(lines))
+    export = TableFolder(session, tmp_path, "csv", single_line=True)
+    numbered = rows_of(raw_export.read(export, "source_conditions"), "line_no", "condition_code")
+    assert_same_rows(numbered, [(n, str(n)) for n in range(1, 900)])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="scribes"):
         TableFolder(spark, tmp_path)["scribes"]
@@ -97,9 +125,19 @@ def test_size_check_follows_the_inputs_and_known_bounds(spark):
     assert not scratch.is_small(huge.groupBy(F.col("id") % 10**9).count())
 
 
+def test_rows_multiplied_from_small_inputs_are_not_small(spark):
+    keys = spark.range(200_000).select((F.col("id") % 2).alias("key"))
+    assert scratch.is_small(keys)
+    assert not scratch.is_small(keys.join(keys, "key"))
+    assert not scratch.is_small(keys.select(F.explode(F.sequence("key", F.lit(10**5)))).distinct())
+    assert not scratch.is_small(keys.mapInArrow(lambda batches: batches, keys.schema))
+    few = spark.range(3).select(F.explode(F.sequence("id", F.lit(9))))
+    assert scratch.is_small(scratch.materialize_if_large(few))
+
+
 @pytest.fixture
 def prices(spark, tmp_path) -> KeyedTable:
-    table = KeyedTable(spark, tmp_path, ["key"])
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=3)
     table.upsert(0, frame(spark, "key int, price int", [(1, 10), (1, 11), (2, 20), (None, 0)]))
     cleared = frame(spark, "key int", [(1,), (2,)])
     table.upsert(1, frame(spark, "key int, price int", [(1, 12), (3, 30)]), clear=cleared)
@@ -128,3 +166,25 @@ def test_compaction_keeps_the_rows_and_retires_the_old_versions(spark, prices):
     assert all("snapshot" in name for name in prices.read().inputFiles())
     prices.upsert(2, frame(spark, "key int, price int", [(None, 1)]))
     assert rows_of(prices.read()) == [(1, 12), (3, 30), (None, 1)]
+
+
+def test_a_read_of_some_keys_opens_only_their_buckets(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"], buckets=16).upsert(0, spark.range(1600))
+    far_apart = frame(spark, "id int", [(0,), (1599,)])
+    stored = spark.read.parquet(f"{tmp_path}/changes-0000000000")
+    touched = {f"_bucket={row._bucket}" for row in stored.join(far_apart, "id").collect()}
+    for part in tmp_path.glob("changes-*/*/*.parquet"):
+        if part.parent.name not in touched:
+            part.write_text("Damaged on purpose: reading this file would fail.")
+    assert rows_of(KeyedTable(spark, tmp_path, ["id"]).read(keys=far_apart)) == [(0,), (1599,)]
+
+
+def test_compaction_deletes_only_superseded_folders_of_its_own_run(spark, prices, tmp_path):
+    restarted = KeyedTable(spark, tmp_path, ["key"])
+    for version in (2, 3, 4):
+        restarted.upsert(version, frame(spark, "key int, price int", [(1, version)]))
+        restarted.compact()
+    left = sorted(folder.name.replace("000000000", "") for folder in tmp_path.glob("*-0*"))
+    assert left == ["changes-0", "changes-1", "changes-4", "snapshot-3", "snapshot-4"]
+    assert [folder[-2:] for folder in restarted.superseded()] == ["00", "01"]
+    assert rows_of(restarted.read(up_to=3)) == [(1, 3), (3, 30), (None, 0)]

@@ -48,6 +48,7 @@ def test_a_lower_id_that_arrives_last_takes_over(spark, tmp_path, land):
     assert rows_of(visits.catch_up(), *shown) == [(8, "In-Person", 30.0, 2)]
     land("encounters", encounter(7, patient_id=None, tat=-1.0, encounter_type=" telehealth"))
     assert rows_of(visits.catch_up(), *shown) == [(7, "Telehealth", None, 3)]
+    assert not (tmp_path / "store" / "checkpoint" / "state").exists()
 
 
 def test_provider_months_add_up_over_batches(spark, tmp_path, land, folder_of):
