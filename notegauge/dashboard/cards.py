@@ -45,7 +45,8 @@ def cube(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
     )
     subsets = (combinations(_FILTERS, size) for size in range(len(_FILTERS) + 1))
     grains = {" ".join(chosen): chosen for chosen in chain.from_iterable(subsets)}
-    totals = rollups.at_grains(visits, grains, *figures.additive_figures())
+    cells = visits.groupBy(*_FILTERS).agg(*figures.subtotals())
+    totals = rollups.at_grains(cells, grains, *figures.from_subtotals())
     known = visits.dropna(subset="patient_id")
     cards = rollups.with_distinct_count(totals, known, grains, "patient_id", "unique_patients")
     # A null is left only where the grain does not group by the column, and there it means 'All'.

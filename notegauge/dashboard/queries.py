@@ -40,7 +40,7 @@ def dashboard_kpi_cards(
     An empty slice still gets its row, with counts and rates of 0.
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
-    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS, specialty=True)
     return cards.for_slices(cleaned, tables["providers"], chosen)
 
 
@@ -49,7 +49,7 @@ def dashboard_card_cube(
 ) -> DataFrame:
     """The six cards for every choice of specialty, visit type and month, each also as 'All'."""
     tables = CleanedTables(spark, data_dir, cleaned_dir)
-    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS, specialty=True)
     return cards.cube(cleaned, tables["providers"])
 
 

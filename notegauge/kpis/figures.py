@@ -36,6 +36,33 @@ def additive_figures() -> list[Column]:
     return [*volume_and_means(), completion_rate(), telehealth]
 
 
+def subtotals() -> list[Column]:
+    """The counts and sums behind the ``additive_figures``, for groups that will be merged."""
+    return [
+        F.count("*").alias("visits"),
+        F.count_if(notes.is_completed()).alias("completed"),
+        F.count_if(notes.is_telehealth()).alias("remote"),
+        *(F.count(score).alias(f"{score}_count") for score in notes.SCORES),
+        *(F.sum(exact.units(score)).alias(f"{score}_units") for score in notes.SCORES),
+    ]
+
+
+def from_subtotals() -> list[Column]:
+    """The ``additive_figures`` of a group of ``subtotals``."""
+
+    def mean(score: str, places: int) -> Column:
+        units, count = F.sum(f"{score}_units"), F.sum(f"{score}_count")
+        return exact.from_units(F.try_divide(units, count), places)
+
+    return [
+        F.sum("visits").alias("total_encounters"),
+        mean(notes.QUALITY, 3).alias("avg_quality"),
+        mean(notes.TURNAROUND, 1).alias("avg_tat"),
+        exact.percent(F.sum("completed"), F.sum("visits")).alias("completion_rate"),
+        exact.percent(F.sum("remote"), F.sum("visits")).alias("telehealth_pct"),
+    ]
+
+
 def card_figures() -> list[Column]:
     """The six figures of a dashboard's cards."""
     return [*additive_figures(), unique_patients()]

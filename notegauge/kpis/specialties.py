@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
 from notegauge.operators import series
-from notegauge.operators.dimensions import with_named_specialty, with_specialty
+from notegauge.operators.dimensions import totals_by_specialty, with_named_specialty
 
 # 'dec' is a reserved word in many SQL tools.
 MONTH_COLUMNS = "jan feb mar apr may jun jul aug sep oct nov dec_".split()
@@ -17,17 +17,16 @@ UPTREND = "Uptrend (3 consecutive months)"
 
 def calendar_pivot(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Visits per specialty and calendar month, years together; the total includes undated ones."""
-    visits = with_specialty(encounters, providers, "inner")
-    months = [
-        F.count_if(F.month("encounter_date") == number).alias(name)
+    months = {
+        name: F.count_if(F.month("encounter_date") == number)
         for number, name in enumerate(MONTH_COLUMNS, start=1)
-    ]
-    return visits.groupBy("specialty").agg(*months, F.count("*").alias("total"))
+    }
+    return totals_by_specialty(encounters, providers, **months, total=F.count("*"))
 
 
 def month_grid(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Visits for every pair of a named specialty and a month that occur, zeros included."""
-    cells = _by_month(encounters, with_named_specialty(providers)).count()
+    cells = _by_month(encounters, with_named_specialty(providers), count=F.count("*"))
     lines = cells.groupBy("specialty").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"),
         F.sum("count").alias("specialty_total"),
@@ -55,12 +54,10 @@ def wide_grid(grid: DataFrame, last_months: int | None = None) -> DataFrame:
 
 def telehealth_trend(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """Each specialty's monthly telehealth share, its moving average and an uptrend signal."""
-    counts = _by_month(encounters, providers).agg(
-        F.count("*").alias("total"),
-        F.count_if(notes.is_telehealth()).alias("telehealth_count"),
-        exact.percent_of_rows(notes.is_telehealth()).alias("telehealth_pct"),
-    )
-    shares = counts.withColumn("month", dates.month_label("month"))
+    remote = F.count_if(notes.is_telehealth())
+    shares = _by_month(encounters, providers, total=F.count("*"), telehealth_count=remote)
+    shares = shares.withColumn("month", dates.month_label("month"))
+    shares = shares.withColumn("telehealth_pct", exact.percent("telehealth_count", "total"))
 
     in_order = Window.partitionBy("specialty").orderBy("month")
     share = F.col("telehealth_pct")
@@ -74,6 +71,6 @@ def telehealth_trend(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(encounters: DataFrame, providers: DataFrame) -> GroupedData:
-    visits = with_specialty(encounters.where(notes.is_dated()), providers, "inner")
-    return visits.groupBy(dates.month_of("encounter_date").alias("month"), "specialty")
+def _by_month(encounters: DataFrame, providers: DataFrame, **totals: Column) -> DataFrame:
+    dated = encounters.where(notes.is_dated()).withColumn("month", dates.month_of("encounter_date"))
+    return totals_by_specialty(dated, providers, "month", **totals)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import notes
@@ -10,9 +10,27 @@ from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
 
 
-def with_specialty(rows: DataFrame, providers: DataFrame, how: str = "left") -> DataFrame:
-    """Add the provider's ``specialty``. An 'inner' lookup drops unknown providers."""
-    return lookup(rows, providers.select("provider_id", "specialty"), "provider_id", how)
+def with_specialty(
+    rows: DataFrame, providers: DataFrame, how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the provider's ``specialty`` unless the rows have it. 'inner' drops unknown providers."""
+    if "specialty" in rows.columns and how == "left":
+        return rows
+    specialties = providers.select("provider_id", "specialty")
+    return lookup(rows.drop("specialty"), specialties, "provider_id", how, skewed_like=skewed_like)
+
+
+def totals_by_specialty(
+    rows: DataFrame, providers: DataFrame, *group: str, **totals: Column
+) -> DataFrame:
+    """Counts or sums per specialty of the known providers, and per further ``group`` columns.
+
+    They are taken per provider first, so the join sees neither the rows nor a crowded key.
+    """
+    per_provider = rows.groupBy("provider_id", *group)
+    own = per_provider.agg(*(total.alias(name) for name, total in totals.items()))
+    joined = own.join(providers.select("provider_id", "specialty"), "provider_id")
+    return joined.groupBy(*group, "specialty").agg(*(F.sum(name).alias(name) for name in totals))
 
 
 def with_named_specialty(providers: DataFrame) -> DataFrame:

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from notegauge.functions import ColumnOrName, column, exact
 
 
-def readings(rows: DataFrame, value: ColumnOrName, *group: str, weight: int = 1) -> DataFrame:
-    """Each row as a histogram entry of its own, to be pooled. A weight of -1 takes it out again."""
-    count = F.lit(weight).cast("bigint")
+def readings(rows: DataFrame, value: ColumnOrName, *group: str) -> DataFrame:
+    """Each row as a histogram entry of its own, to be pooled."""
+    count = F.lit(1).cast("bigint")
     return rows.select(*group, exact.units(value).alias("value"), count.alias("rows"))
 
 
+def negated(counts: DataFrame) -> DataFrame:
+    """Entries that take these out again when they are pooled."""
+    return counts.withColumn("rows", -F.col("rows"))
+
+
 def histogram(rows: DataFrame, value: ColumnOrName, *group: str) -> DataFrame:
     """Count the rows per group and value. Null is counted as a value."""
     return pool(readings(rows, value, *group), *group)
@@ -56,8 +61,22 @@ def median_fills(counts: DataFrame, group: str) -> DataFrame:
     The fill is the group's median. A group without values, and the null group, get the median of
     all values as they stand once the other groups are filled.
     """
-    own_median = F.when(F.col(group).isNotNull(), quantile(0.5).over(Window.partitionBy(group)))
-    counts = counts.withColumn("median", own_median)
-    filled = pool(counts.withColumn("value", F.coalesce("value", "median")))
-    fill = exact.from_units(F.coalesce("median", filled.agg(quantile(0.5)).scalar()))
+    counts = with_median(counts, group)
+    fill = median_or_overall(pool(as_filled(counts)))
     return counts.select(group, "median").distinct().select(group, fill.alias("fill"))
+
+
+def with_median(counts: DataFrame, group: str) -> DataFrame:
+    """Put the group's ``median``, in units, beside each value. The null group has none."""
+    own_median = F.when(F.col(group).isNotNull(), quantile(0.5).over(Window.partitionBy(group)))
+    return counts.withColumn("median", own_median)
+
+
+def as_filled(counts: DataFrame) -> DataFrame:
+    """The entries of a histogram ``with_median``, once that has replaced the nulls."""
+    return counts.select(F.coalesce("value", "median").alias("value"), "rows")
+
+
+def median_or_overall(filled: DataFrame) -> Column:
+    """A row's ``median`` or, without one, that of the histogram ``filled``, as a plain number."""
+    return exact.from_units(F.coalesce("median", filled.agg(quantile(0.5)).scalar()))

@@ -26,7 +26,7 @@ def export_star_schema(
     ``cleaned_dir`` names the cleaning job's output to start from.
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
-    cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS)
+    cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS, specialty=True)
     star = schema.Star.build(cleaned, tables, as_of)
     partitioned = dict.fromkeys(schema.FACTS if file_format == "parquet" else (), schema.MONTH_KEY)
 

@@ -35,11 +35,16 @@ class CleanedTables(TableFolder):
             return self._saved
         return cleaning.clean_quality(self["encounters"])
 
-    def visits_with_scores(self, *columns: str) -> DataFrame:
-        """Each visit once, with its quality and turnaround filled in."""
+    def visits_with_scores(self, *columns: str, specialty: bool = False) -> DataFrame:
+        """Each visit once, with its quality and turnaround filled in.
+
+        Cleaning looks up the specialties anyway; with ``specialty`` it leaves them on the visits,
+        which spares a later ``with_specialty`` its join.
+        """
         if self._saved is not None:
             return self._saved
-        return cleaning.clean_scores(self["encounters"], self["providers"], *columns)
+        encounters, providers = self["encounters"], self["providers"]
+        return cleaning.clean_scores(encounters, providers, *columns, specialty=specialty)
 
 
 def _saved_visits(output: TableFolder) -> DataFrame:

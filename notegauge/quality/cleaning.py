@@ -47,20 +47,33 @@ def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
     return drop_repeats(encounters.select(*_IDENTITY, *columns))
 
 
-def quality_fills(quality: DataFrame) -> DataFrame:
-    """What replaces a null quality, for each provider_id (null too) of a histogram or readings."""
-    fills = histograms.median_fills(histograms.pool(quality, "provider_id"), "provider_id")
+def quality_fills(visits: DataFrame) -> DataFrame:
+    """What replaces a null quality, for each provider_id (null too) of the visits."""
+    counts = histograms.histogram(visits, QUALITY, "provider_id")
+    fills = histograms.median_fills(counts, "provider_id")
     return fills.withColumnRenamed("fill", f"{QUALITY}_fill")
 
 
-def score_fills(quality: DataFrame, turnaround: DataFrame, providers: DataFrame) -> DataFrame:
-    """The ``quality_fills``, and beside them the turnaround fill of each provider's specialty."""
-    by_specialty = histograms.pool(with_specialty(turnaround, providers), "specialty")
-    turnaround_fills = materialize_if_large(histograms.median_fills(by_specialty, "specialty"))
+def score_fills(visits: DataFrame, providers: DataFrame) -> DataFrame:
+    """The ``quality_fills``, and beside them the turnaround fill of each provider's specialty.
+
+    Visits that lack their specialty are not joined to the providers; their histogram is.
+    """
     specialties = providers.select("provider_id", "specialty")
-    fills = quality_fills(quality).join(specialties, "provider_id", "left")
-    fills = lookup(fills, turnaround_fills, "specialty", nulls_equal=True, skewed_like=providers)
-    return fills.drop("specialty").withColumnRenamed("fill", f"{TURNAROUND}_fill")
+    if "specialty" in visits.columns:
+        turnarounds = histograms.readings(visits, TURNAROUND, "specialty")
+    else:
+        per_provider = histograms.histogram(visits, TURNAROUND, "provider_id")
+        turnarounds = per_provider.join(specialties, "provider_id", "left")
+    fills = quality_fills(visits).join(specialties, "provider_id", "left")
+    return with_turnaround_fill(fills, histograms.pool(turnarounds, "specialty"), providers)
+
+
+def with_turnaround_fill(rows: DataFrame, counts: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Replace the rows' ``specialty`` by its fill, given each specialty's turnaround histogram."""
+    fills = materialize_if_large(histograms.median_fills(counts, "specialty"))
+    joined = lookup(rows, fills, "specialty", nulls_equal=True, skewed_like=skewed_like)
+    return joined.drop("specialty").withColumnRenamed("fill", f"{TURNAROUND}_fill")
 
 
 def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
@@ -78,7 +91,8 @@ def fill_gaps(visits: DataFrame, fills: DataFrame) -> DataFrame:
     if is_small(fills):
         return filled(visits)
     has_gap = reduce(or_, (F.col(score).isNull() for score in scores))
-    return visits.where(~has_gap).union(materialize(filled(visits.where(has_gap))))
+    gaps = materialize(visits.where(has_gap))
+    return visits.where(~has_gap).union(materialize(filled(gaps)))
 
 
 def clean(encounters: DataFrame, providers: DataFrame) -> DataFrame:
@@ -106,22 +120,24 @@ def complete(kept: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def clean_scores(encounters: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
-    """A cheaper cut of ``clean``: the ids, date, both scores and the named ``columns``."""
-    visits = materialize(kept_visits(tidy(encounters), *columns, *SCORES))
-    return _with_scores_filled(visits, providers)
+def clean_scores(
+    encounters: DataFrame, providers: DataFrame, *columns: str, specialty: bool = False
+) -> DataFrame:
+    """A cheaper cut of ``clean``: ids, date, scores, the ``columns`` and perhaps the specialty."""
+    visits = kept_visits(tidy(encounters), *columns, *SCORES)
+    if specialty:
+        visits = with_specialty(visits, providers, skewed_like=encounters)
+    return _with_scores_filled(materialize(visits), providers)
 
 
 def clean_quality(encounters: DataFrame) -> DataFrame:
     """The cheapest cut of ``clean``: the ids, date and quality."""
     visits = materialize(kept_visits(encounters, QUALITY))
-    fills = quality_fills(histograms.readings(visits, QUALITY, "provider_id"))
-    return fill_gaps(visits, materialize(fills))
+    return fill_gaps(visits, materialize(quality_fills(visits)))
 
 
 def _with_scores_filled(visits: DataFrame, providers: DataFrame) -> DataFrame:
-    quality, turnaround = (histograms.readings(visits, score, "provider_id") for score in SCORES)
-    return fill_gaps(visits, materialize(score_fills(quality, turnaround, providers)))
+    return fill_gaps(visits, materialize(score_fills(visits, providers)))
 
 
 def step_report(encounters: DataFrame, kept: DataFrame) -> DataFrame:

@@ -2,59 +2,56 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.functions.notes import QUALITY, SCORES, TURNAROUND
 from notegauge.operators import histograms
+from notegauge.operators.joins import join_nulls_equal, lookup
 from notegauge.quality import cleaning
 from notegauge.sources import files, schemas
-from notegauge.sources.keyed_table import KeyedTable
-from notegauge.sources.scratch import intermediates_discarded
-from notegauge.sources.tables import TableFolder
+from notegauge.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from notegauge.sources.scratch import intermediates_discarded, materialize
+from notegauge.sources.tables import TableFolder, side_by_side
 
 
 class CleanedEncounterStore:
     """Reads, after every delivery, as ``cleaning.clean`` of all distinct rows delivered so far.
 
-    Visits are stored with their gaps open. Beside them lie, for each version, the histograms of
-    the scores and the fills that follow from those; ``read`` puts the two together. So when medians
-    move, no visit is rewritten, and the medians are updated without reading the old visits.
+    Visits are stored with their gaps open, and ``read`` fills them, so a moved median rewrites no
+    visit. A delivery rewrites the quality histograms of its own providers, and adjusts two totals
+    whose size follows from the scores' range: all qualities, and the turnarounds per specialty.
+    Old visits are read only in the delivery's buckets, or if a provider has changed specialty.
 
-    A version counts once its fills are written. After a stop within a delivery, the store still
+    A version counts once its totals are written. After a stop within a delivery, the store still
     reads as before it, and applying the delivery again completes it. Deliveries must be applied
     one at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.path = str(path)
-        self.visits = KeyedTable(spark, files.child(path, "visits"), cleaning.VISIT_KEY)
+        self.visits = KeyedTable(spark, files.child(path, "visits"), cleaning.VISIT_KEY, buckets)
+        self.qualities = KeyedTable(spark, files.child(path, "qualities"), ["provider_id"], buckets)
+        self.profiles = KeyedTable(spark, files.child(path, "profiles"), ["provider_id"])
 
     def apply(self, delivery: DataFrame, providers: DataFrame) -> bool:
         """Take in a delivery of encounters; false if it held nothing new."""
         previous = self._version()
-        changes = self.visits.upsert(previous + 1, self._improvements(delivery, previous))
+        version = previous + 1
+        changes = self.visits.upsert(version, self._improvements(delivery, previous))
         if previous >= 0 and changes.isEmpty():
             return False
 
-        def updated_counts(score: str) -> DataFrame:
-            replaced = changes.dropna(subset="replaces").select("provider_id", "replaces.*")
-            entries = histograms.readings(changes, score, "provider_id").union(
-                histograms.readings(replaced, score, "provider_id", weight=-1)
-            )
-            if previous >= 0:
-                entries = entries.union(self._medians(previous)[score])
-            return histograms.pool(entries, "provider_id").where(F.col("rows") > 0)
-
-        medians = self._medians(previous + 1)
-        counts = medians.write_all({score: partial(updated_counts, score) for score in SCORES})
+        specialties = providers.select("provider_id", "specialty")
         with intermediates_discarded(self.spark):
-            fills = cleaning.score_fills(counts[QUALITY], counts[TURNAROUND], providers)
-            medians.write("fills", fills)
-        files.mark_finished(self.spark, medians.path)
+            moved = self._moved_providers(specialties, previous)
+            updates = {
+                QUALITY: lambda: self._update_qualities(version, changes, specialties, moved),
+                TURNAROUND: lambda: self._update_turnarounds(version, changes, specialties, moved),
+            }
+            side_by_side(self.spark, updates)
+        files.mark_finished(self.spark, self._totals(version).path)
         return True
 
     def read(self) -> DataFrame:
@@ -67,11 +64,62 @@ class CleanedEncounterStore:
             F.col(QUALITY).isNull().alias("quality_filled"),
             F.col(TURNAROUND).isNull().alias("tat_filled"),
         )
-        return cleaning.fill_gaps(visits, self._medians(version)["fills"])
+        totals, profiles = self._totals(version), self.profiles.read(up_to=version)
+        quality = histograms.median_or_overall(totals[QUALITY]).alias(f"{QUALITY}_fill")
+        fills = profiles.select("provider_id", "specialty", quality)
+        fills = cleaning.with_turnaround_fill(fills, totals[TURNAROUND], skewed_like=profiles)
+        return cleaning.fill_gaps(visits, materialize(fills))
 
     def compact(self) -> None:
-        """Fold the stored deliveries into a snapshot, to keep reads fast."""
-        self.visits.compact(self._version())
+        """Fold the stored deliveries into snapshots, to keep reads fast."""
+        for table in (self.visits, self.qualities, self.profiles):
+            table.compact(self._version())
+
+    def _moved_providers(self, specialties: DataFrame, version: int) -> DataFrame | None:
+        """The profiles whose specialty is no longer their ``former`` one; None without any."""
+        if version < 0:
+            return None
+        profiles = self.profiles.read(up_to=version).withColumnRenamed("specialty", "former")
+        compared = profiles.join(specialties, "provider_id", "left")
+        moved = compared.where("former IS DISTINCT FROM specialty")
+        return None if moved.isEmpty() else materialize(moved)
+
+    def _update_qualities(
+        self, version: int, changes: DataFrame, specialties: DataFrame, moved: DataFrame | None
+    ) -> None:
+        """Rewrite the delivery's providers' histograms and profiles, and swap them in the total."""
+        entries = _entries(changes, QUALITY)
+        old = self.qualities.read(keys=changes, up_to=version - 1)
+        if old is not None:
+            entries = entries.union(old.drop("median"))
+        counts = histograms.pool(entries, "provider_id").where(F.col("rows") > 0)
+        new = self.qualities.upsert(version, histograms.with_median(counts, "provider_id"))
+        swapped = new if old is None else new.union(histograms.negated(old))
+        self._add_to_total(version, QUALITY, histograms.as_filled(swapped))
+
+        medians = new.select("provider_id", "median").distinct()
+        if moved is not None:
+            idle = join_nulls_equal(moved.select(*medians.columns), new, ["provider_id"], "anti")
+            medians = medians.union(idle)
+        self.profiles.upsert(version, medians.join(specialties, "provider_id", "left"))
+
+    def _update_turnarounds(
+        self, version: int, changes: DataFrame, specialties: DataFrame, moved: DataFrame | None
+    ) -> None:
+        """Count the changes under their specialties, and carry moved providers' visits over."""
+        entries = _entries(changes, TURNAROUND).join(specialties, "provider_id", "left")
+        entries = entries.select("specialty", "value", "rows")
+        if moved is not None:
+            visits = lookup(self.visits.read(up_to=version - 1), moved, "provider_id", "inner")
+            carried = materialize(histograms.histogram(visits, TURNAROUND, "specialty", "former"))
+            leaving = histograms.negated(carried.drop("specialty"))
+            entries = entries.union(carried.drop("former")).union(leaving)
+        self._add_to_total(version, TURNAROUND, entries, "specialty")
+
+    def _add_to_total(self, version: int, score: str, entries: DataFrame, *group: str) -> None:
+        if version > 0:
+            entries = entries.unionByName(self._totals(version - 1)[score])
+        self._totals(version).write(score, histograms.pool(entries, *group).where("rows > 0"))
 
     def _improvements(self, delivery: DataFrame, version: int) -> DataFrame:
         """The delivered visits that are new, or have a lower id than the row each ``replaces``.
@@ -94,8 +142,16 @@ class CleanedEncounterStore:
         return best.where(is_new | is_lower).select(*key, "arrival.*", "replaces")
 
     def _version(self) -> int:
-        folders = files.finished(self.spark, files.child(self.path, "medians", "*"))
+        folders = files.finished(self.spark, files.child(self.path, "totals", "*"))
         return max((int(folder.rpartition("/")[2]) for folder in folders), default=-1)
 
-    def _medians(self, version: int) -> TableFolder:
-        return TableFolder(self.spark, files.child(self.path, "medians", f"{version:010d}"))
+    def _totals(self, version: int) -> TableFolder:
+        return TableFolder(self.spark, files.child(self.path, "totals", f"{version:010d}"))
+
+
+def _entries(changes: DataFrame, score: str) -> DataFrame:
+    """What the changed visits add to each provider's histogram, and the replaced ones take away."""
+    replaced = changes.dropna(subset="replaces").select("provider_id", "replaces.*")
+    added = histograms.readings(changes, score, "provider_id")
+    removed = histograms.negated(histograms.readings(replaced, score, "provider_id"))
+    return histograms.pool(added.union(removed), "provider_id")

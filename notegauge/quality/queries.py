@@ -10,6 +10,7 @@ from notegauge.functions.notes import SCORES
 from notegauge.quality import cleaning, defects, integrity, profiling
 from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.quality.incremental import CleanedEncounterStore
+from notegauge.sources.keyed_table import DEFAULT_BUCKETS
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
 from notegauge.sources.tables import TableFolder
 
@@ -115,12 +116,13 @@ def apply_delivery(
     store_dir: str,
     static_dir: str | None = None,
     compact: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Take one delivery of encounters into the stored cleaned table, and return that table.
 
     Providers are read from ``static_dir``, by default from beside the delivery.
     """
-    store = CleanedEncounterStore(spark, store_dir)
+    store = CleanedEncounterStore(spark, store_dir, buckets)
     providers = TableFolder(spark, static_dir or data_dir)["providers"]
     store.apply(TableFolder(spark, data_dir)["encounters"], providers)
     if compact:

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from notegauge.kpis.figures import RATE_COLUMNS
+from notegauge.operators.dimensions import with_specialty
 from notegauge.quality.cleaned_tables import CleanedTables
 from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
@@ -45,7 +46,7 @@ def specialty_month_measures(
 ) -> DataFrame:
     """The BI matrix: the core measures by specialty and month name, with all totals."""
     tables = CleanedTables(spark, data_dir, cleaned_dir)
-    cleaned = tables.visits_with_scores(*RATE_COLUMNS)
+    cleaned = tables.visits_with_scores(*RATE_COLUMNS, specialty=True)
     return views.specialty_month_matrix(cleaned, tables["providers"])
 
 
@@ -95,12 +96,8 @@ def scribe_output_by_specialty(
 ) -> DataFrame:
     """Each scribe's notes per active day within each specialty."""
     tables = CleanedTables(spark, data_dir, cleaned_dir)
-    return views.scribe_output(
-        tables["scribe_activity"],
-        tables.visits(),
-        tables["providers"],
-        tables["scribes"],
-    )
+    visits = with_specialty(tables.visits(), tables["providers"], skewed_like=tables["encounters"])
+    return views.scribe_output(tables["scribe_activity"], visits, tables["scribes"])
 
 
 def chronic_share_by_segment(
@@ -130,7 +127,8 @@ def adhoc_measure_query(
 
 def _build_star(tables: CleanedTables) -> schema.Star:
     """A star schema whose two costly tables are computed once, for measures read them often."""
-    star = schema.Star.build(tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS), tables)
+    cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS, specialty=True)
+    star = schema.Star.build(cleaned, tables)
     stored = {
         "fact_encounters": lambda: materialize(star.fact_encounters),
         "dim_dates": lambda: materialize(star.dim_dates),

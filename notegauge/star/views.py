@@ -74,15 +74,11 @@ def provider_ranks(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
     return ranked.withColumn("is_top_5", measures.is_top())
 
 
-def scribe_output(
-    activity: DataFrame, visits: DataFrame, providers: DataFrame, scribes: DataFrame
-) -> DataFrame:
-    """Each scribe's pace and quality per specialty, which is null where a link is broken."""
+def scribe_output(activity: DataFrame, visits: DataFrame, scribes: DataFrame) -> DataFrame:
+    """Each scribe's pace and quality per ``specialty`` of the visits; null for a broken link."""
     work = schema.activity_fact(activity)
-    served = lookup(work, visits.select("encounter_id", "provider_id"), "encounter_id")
-    served = served.select("scribe_id", "provider_id", "date_key", "quality_score")
-    specialties = providers.select("provider_id", "specialty")
-    by_specialty = lookup(served, specialties, "provider_id").groupBy("scribe_id", "specialty")
+    served = lookup(work, visits.select("encounter_id", "specialty"), "encounter_id")
+    by_specialty = served.groupBy("scribe_id", "specialty")
     output = by_specialty.agg(
         F.count("*").alias("notes"),
         measures.distinct_values("date_key").alias("active_days"),

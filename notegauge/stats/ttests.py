@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, labels, notes, significance
-from notegauge.operators.dimensions import with_named_specialty, with_specialty
+from notegauge.operators.dimensions import totals_by_specialty, with_named_specialty
 
 # Cohen's bands: the absolute d below which an effect has that size.
 EFFECT_SIZES = {"negligible": 0.2, "small": 0.5, "medium": 0.8}
 
 _ARMS = {"telehealth": notes.TELEHEALTH, "in_person": notes.IN_PERSON}
 
+# Past 2**53 the sums are rounded. A spread under this share of the squares is nothing but that.
+_NOISE = 1e-13
+
 
 def overall(encounters: DataFrame) -> DataFrame:
     """One row: both groups' size, mean and deviation, the test, and Cohen's d."""
-    return _welch(_compared(encounters))
+    sums = (total.alias(name) for name, total in _sums().items())
+    return _welch(_compared(encounters).agg(*sums))
 
 
 def by_specialty(encounters: DataFrame, providers: DataFrame) -> DataFrame:
     """The test within each specialty that has enough varying scores for one."""
     named = with_named_specialty(providers)
-    tests = _welch(with_specialty(_compared(encounters), named, "inner"), "specialty")
+    tests = _welch(totals_by_specialty(_compared(encounters), named, **_sums()), "specialty")
     descriptive = [f"{figure}_{arm}" for figure in ("mean", "std") for arm in _ARMS]
     return tests.where(F.col("t_statistic").isNotNull()).drop(*descriptive)
 
@@ -32,15 +36,26 @@ def _compared(encounters: DataFrame) -> DataFrame:
     return encounters.where(in_an_arm & F.col(notes.QUALITY).isNotNull())
 
 
-def _welch(scored: DataFrame, *group: str) -> DataFrame:
-    moments, described = [], []
+def _sums() -> dict[str, Column]:
+    """Each arm's count, sum and sum of squares, as whole numbers that add up exactly."""
+    sums = {}
     for arm, visit_type in _ARMS.items():
         score = F.when(F.col("encounter_type") == visit_type, exact.units(notes.QUALITY))
-        moments += [
-            F.count(score).alias(f"n_{arm}"),
-            F.avg(score).alias(f"mean_{arm}"),
-            exact.variance(score).alias(f"var_{arm}"),
-        ]
+        sums[f"n_{arm}"] = F.count(score)
+        sums[f"sum_{arm}"] = F.sum(score)
+        sums[f"squares_{arm}"] = F.sum(score * score)
+    return sums
+
+
+def _welch(sums: DataFrame, *group: str) -> DataFrame:
+    moments, described = {}, []
+    for arm in _ARMS:
+        n, total, squares = (F.col(f"{figure}_{arm}") for figure in ("n", "sum", "squares"))
+        mean = F.try_divide(total, n)
+        spread = squares - total * mean
+        moments[f"mean_{arm}"] = mean
+        varies = (spread > squares * _NOISE).cast("int")
+        moments[f"var_{arm}"] = F.try_divide(spread * varies, n - 1)
         described += [
             F.col(f"n_{arm}"),
             exact.from_units(f"mean_{arm}", 4).alias(f"mean_{arm}"),
@@ -54,7 +69,7 @@ def _welch(scored: DataFrame, *group: str) -> DataFrame:
         (error1 + error2) ** 2, F.try_divide(error1**2, n1 - 1) + F.try_divide(error2**2, n2 - 1)
     )
     d = F.when(var1 + var2 == 0, 0.0).otherwise((mean1 - mean2) / F.sqrt((var1 + var2) / 2))
-    tested = scored.groupBy(*group).agg(*moments).withColumns({"t": t, "freedom": freedom, "d": d})
+    tested = sums.withColumns(moments).withColumns({"t": t, "freedom": freedom, "d": d})
 
     sizes = [(F.abs("d") < limit, size) for size, limit in EFFECT_SIZES.items()]
     return tested.withColumn("p", significance.t_p_value("t", "freedom")).select(

@@ -168,9 +168,32 @@ def test_a_delivery_that_was_stopped_can_be_applied_again(spark, folder_of, tmp_
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(cleaning, "score_fills", stop)
+        patched.setattr(CleanedEncounterStore, "_update_turnarounds", stop)
         queries.apply_delivery(spark, second, tmp_path)
     unchanged = CleanedEncounterStore(spark, tmp_path).read()
     assert rows_of(unchanged, *shown) == [(5, 0.5, False), (6, 0.5, True)]
     completed = queries.apply_delivery(spark, second, tmp_path)
     assert rows_of(completed, *shown) == [(4, 0.7, False), (6, 0.7, True)]
+
+
+def test_a_delivery_rewrites_only_its_own_providers(spark, awkward_dir, folder_of, tmp_path):
+    queries.apply_delivery(spark, awkward_dir, tmp_path)
+    delivery = folder_of(encounters=[encounter(10**6, provider=3)])
+    queries.apply_delivery(spark, delivery, tmp_path, static_dir=awkward_dir)
+    for table in ("visits", "qualities", "profiles"):
+        written = spark.read.parquet(f"{tmp_path}/{table}/changes-0000000001")
+        assert set(rows_of(written, "provider_id")) == {(3,)}
+
+
+def test_a_provider_takes_old_turnarounds_into_a_new_specialty(spark, folder_of, tmp_path):
+    minutes = [(1, 10.0), (2, 50.0), (3, 90.0), (1, None), (2, None), (3, None)]
+    visits = [encounter(n, provider=who, tat=tat) for n, (who, tat) in enumerate(minutes)]
+
+    def fills_after(delivery, specialty):
+        providers = [provider(1), provider(2, specialty), provider(3, "Neurology")]
+        data_dir = folder_of(encounters=delivery, providers=providers)
+        filled = queries.apply_delivery(spark, data_dir, tmp_path).where("tat_filled")
+        return rows_of(filled, "provider_id", TURNAROUND)
+
+    assert fills_after(visits, "Cardiology") == [(1, 30.0), (2, 30.0), (3, 90.0)]
+    assert fills_after([encounter(9, tat=20.0)], "Neurology") == [(1, 15.0), (2, 70.0), (3, 70.0)]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from notegauge import catalog
 from notegauge.dashboard.cards import for_slices
 from notegauge.dashboard.queries import DEFAULT_CHART_SLICE
+from notegauge.operators.dimensions import with_specialty
 from notegauge.plans.load_job import STANDING_QUERIES
 from notegauge.quality import cleaning
 from notegauge.sources.tables import TableFolder
@@ -47,14 +49,67 @@ def test_repeats_are_reduced_before_one_shuffle(spark, awkward_dir, plan_of, col
 
 
 def test_only_small_providers_are_broadcast(spark, shuffling_spark, awkward_dir, plan_of):
-    query = catalog.COMMANDS["specialty_calendar_pivot"]
+    def query(session):
+        tables = TableFolder(session, awkward_dir)
+        visits = with_specialty(tables["encounters"], tables["providers"])
+        return visits.select("specialty", "encounter_date")
+
     by_provider = r"hashpartitioning\(provider_id#\d+L, _salt"
-    assert not re.search(by_provider, plan_of(query(spark, awkward_dir)))
-    salted = plan_of(query(shuffling_spark, awkward_dir))
+    assert not re.search(by_provider, plan_of(query(spark)))
+    salted = plan_of(query(shuffling_spark))
     assert len(re.findall(by_provider, salted)) == 2
     assert "ReadSchema: struct<provider_id:bigint,encounter_date:timestamp_ntz>" in salted
 
 
+@pytest.fixture
+def large_data_plans(shuffling_spark, awkward_dir, monkeypatch):
+    """The optimised plans of all that a command writes and returns when nothing is small."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().treeString())
+
+    def recording_write(writer, *arguments, **options):
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name: str) -> list[str]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+        record(catalog.COMMANDS[name](shuffling_spark, awkward_dir))
+        return plans
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cleaned_telehealth_trend",
+        "dashboard_filter_domains",
+        "scribe_output_by_specialty",
+        "specialty_month_pivot",
+    ],
+)
+def test_repeats_are_dropped_only_once(large_data_plans, name):
+    dropping = re.compile(r"Aggregate \[visit_day|Window \[row_number")
+    assert len(list(filter(dropping.search, large_data_plans(name)))) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["specialty_calendar_pivot", "specialty_telehealth_ttests", "telehealth_adoption_trend"]
+)
+def test_visits_are_aggregated_below_the_provider_join(large_data_plans, name):
+    (plan,) = large_data_plans(name)
+    assert re.search(r"Join Inner, \(provider_id.*\n.*Aggregate \[provider_id", plan)
+    assert "_salt" not in plan
+
+
+def test_the_export_looks_up_the_specialties_of_visits_once(large_data_plans):
+    plans = large_data_plans("export_star_schema")
+    of_visits = [plan for plan in plans if "encounter_id" in plan.partition("\n")[0]]
+    assert len(re.findall(r"Relation \[provider_id#\d+L,name", "".join(of_visits))) == 1
+
+
 def test_a_slice_reads_only_its_months(spark, awkward_dir, tmp_path, plan_of):
     tables = TableFolder(spark, awkward_dir)
     cleaned = cleaning.clean(tables["encounters"], tables["providers"])
