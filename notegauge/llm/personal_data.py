@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.llm.spans import SPANS, Span, rewritten
@@ -47,6 +47,7 @@ def sanitise(
     max_disclosure: float = 0.9,
     min_support: int = 2,
     context_words: int = 10,
+    everywhere: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -55,7 +56,8 @@ def sanitise(
     A term gives an entity away if it stands within ``context_words`` of it in ``min_support`` or
     more documents, and its disclosure reaches ``max_disclosure``, ties included. Throughout those
     documents it is then *generalised* to its first three characters, or *removed* if even these
-    disclose that much. A document without a protected entity is never changed, nor shuffled.
+    disclose that much. A document without a protected entity is neither changed nor shuffled,
+    unless ``everywhere`` asks to mask the giveaways also where they stand in for their entity.
 
     Returns per row ``doc_id``, ``spans`` and the sanitised ``text``. Spans are ordered by kind
     (email, ip, card, phone, protected, generalised, removed) and then by start. A null text is an
@@ -73,31 +75,46 @@ def sanitise(
     def if_exposed(doc_id: int, data: bytes) -> Iterator[tuple]:
         text = data.decode(errors="replace")
         if entities := entities_in(text):
-            yield doc_id, text, _contexts(text, entities, context_words)
+            yield doc_id, data, _contexts(text, entities, context_words)
 
     def if_clean(doc_id: int, data: bytes) -> Iterator[tuple]:
         text = data.decode(errors="replace")
         if not entities_in(text):
             yield doc_id, [], text
 
-    def masked(doc_id: int, text: str, giveaways: list[str] | None) -> Iterator[tuple]:
+    def masked(doc_id: int, data: bytes, giveaways: list[str] | None) -> Iterator[tuple]:
+        text = data.decode(errors="replace")
         yield doc_id, *_mask(text, entities_in(text), set(giveaways or ()))
 
     contexts = "contexts array<struct<entity: string, terms: array<string>>>"
-    exposed = map_rows(texts, if_exposed, f"doc_id long, text string, {contexts}")
-    exposed = stored(exposed.withColumn("row", F.xxhash64("doc_id", "text")))
+    exposed = map_rows(texts, if_exposed, f"doc_id long, text binary, {contexts}")
+    exposed = stored(exposed.select("*", _row_key()))
     mentions = exposed.select("row", F.inline("contexts"))
     mentions = mentions.withColumn("entity", F.xxhash64("entity"))
     pairs = mentions.select("row", "entity", F.explode("terms").alias("term"))
 
     scored = _disclosures(texts, mentions, pairs, min_support)
     risky = stored(scored.where(F.col("disclosure") >= max_disclosure).select("entity", "term"))
-    giveaways = lookup(pairs, risky, ["entity", "term"], "inner").groupBy("row")
-    giveaways = giveaways.agg(F.collect_set("term").alias("giveaways"))
-    to_mask = exposed.join(giveaways, "row", "left").select("doc_id", "text", "giveaways")
+    if everywhere:
+        rows = texts.select("doc_id", "text", _row_key())
+        terms = map_rows(rows.select("row", "text"), _own_terms, "row long, terms array<string>")
+        terms = terms.select("row", F.explode("terms").alias("term"))
+        found = lookup(terms, stored(risky.select("term").distinct()), "term", "inner")
+        return map_rows(_with_giveaways(rows, found), masked, _RESULT)
+    to_mask = _with_giveaways(exposed, lookup(pairs, risky, ["entity", "term"], "inner"))
     return map_rows(to_mask, masked, _RESULT).union(map_rows(texts, if_clean, _RESULT))
 
 
+def _row_key() -> Column:
+    """Tells rows apart even if they have no id."""
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
+def _with_giveaways(rows: DataFrame, found: DataFrame) -> DataFrame:
+    listed = found.groupBy("row").agg(F.collect_set("term").alias("giveaways"))
+    return rows.join(listed, "row", "left").select("doc_id", "text", "giveaways")
+
+
 def find_entities(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail the kind's test."""
     found = []
@@ -132,6 +149,14 @@ def _with_stems(words: Sequence[str]) -> set[str]:
     return terms
 
 
+def _terms_of(data: bytes) -> set[str]:
+    return _with_stems(_TERM.findall(data.decode(errors="replace")))
+
+
+def _own_terms(row: int, data: bytes) -> Iterator[tuple]:
+    yield row, list(_terms_of(data))
+
+
 def _contexts(text: str, entities: list[Span], reach: int) -> list[tuple[str, list[str]]]:
     """Each distinct entity with the terms around its mentions."""
     matches = list(_TERM.finditer(text))
@@ -151,7 +176,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     counts: Counter[str] = Counter()
     for batch in batches:
         for text in batch["text"].to_pylist():
-            counts.update(_with_stems(_TERM.findall(text.decode(errors="replace"))))
+            counts.update(_terms_of(text))
         if len(counts) >= _TERMS_COUNTED_AT_ONCE:
             yield [list(counts), list(counts.values())]
             counts.clear()

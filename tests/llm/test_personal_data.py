@@ -76,6 +76,13 @@ def test_disclosure_is_mutual_information_over_information(shuffling_spark, limi
     assert rows_of(sanitised, "doc_id", "text") == list(enumerate([expected] * 2 + texts[2:]))
 
 
+def test_giveaways_can_be_masked_where_their_entity_is_not_named(spark):
+    texts = ["takes Zo for marsh fever"] * 5 + ["takes Zo daily"] + ["takes tea for comfort"] * 30
+    sanitised = sanitise(documents(spark, texts), ["marsh fever"], everywhere=True)
+    expected = {"takes [REMOVED] for [PROTECTED]", "takes [REMOVED] daily", texts[-1]}
+    assert {row.text for row in sanitised.collect()} == expected
+
+
 def test_listed_terms_and_the_ends_of_long_texts_are_protected(spark):
     texts = ["Has Rare Fever, not rare fevers", f"{LONG_TEXT} é😀 +1 (555) 010-0199"]
     rows = sanitise(documents(spark, texts), ["rare fever"]).orderBy("doc_id").collect()
