@@ -21,6 +21,8 @@ _SEGMENT_LENGTHS = (32, 8, 2)
 _QUERIES_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 1024
 _COMPONENTS_AT_ONCE = 1 << 18
+# While more than this share of the pairs is left, one matrix product beats going pair by pair.
+_DENSE_SHARE = 0.03
 # Bounds are loosened by this share of the squared norms, which far exceeds any rounding error.
 _SLACK = 1e-9
 
@@ -148,14 +150,14 @@ def _survivors(
     farthest = -to_beat[q, None] if euclidean else norms - 2 * to_beat[q, None]
     # The statistics keep the norms, so the bound is ``norms`` less twice their inner product.
     needed = (norms * (1 - _SLACK) - farthest) / 2
-    if skip_own_id:
-        needed[queries.ids[q, None] == candidates.ids[c]] = np.inf
+    alive = (queries.ids[q, None] != candidates.ids[c]) | (not skip_own_id)
     for query_level, candidate_level in zip(queries.levels, candidates.levels):
-        alive = query_level[q] @ candidate_level[c].T >= needed
-        rows, columns = alive.any(axis=1), alive.any(axis=0)
-        if not (rows.all() and columns.all()):
-            q, c = q[rows], c[columns]
-            alive, needed = alive[rows][:, columns], needed[rows][:, columns]
+        if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+            alive &= query_level[q] @ candidate_level[c].T >= needed
+        else:
+            rows, columns = np.nonzero(alive)
+            bounds = np.einsum("ij,ij->i", query_level[q[rows]], candidate_level[c[columns]])
+            alive[rows, columns] = bounds >= needed[rows, columns]
     rows, columns = np.nonzero(alive)
     return q[rows], c[columns]
 
