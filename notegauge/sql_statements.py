@@ -2,6 +2,7 @@
 
 Each subject package keeps them in its ``sql`` folder, one file per result. A statement reads the
 input tables by name, and may use another statement as a subquery by writing its name in braces.
+They serve the tests, and are left out of the installed package.
 """
 
 from __future__ import annotations
