@@ -30,7 +30,7 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 # A name without a domain matches as well, and is dropped: that keeps the search linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"\w+")
@@ -135,7 +135,7 @@ def _is_ip(match: str) -> bool:
 def _is_card(match: str) -> bool:
     digits = [int(digit) for digit in reversed(_DIGIT.findall(match))]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+    return len(digits) <= 19 and luhn % 10 == 0
 
 
 def _is_phone(match: str) -> bool:
