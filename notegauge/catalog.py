@@ -32,7 +32,8 @@ from notegauge.streaming import queries as streaming
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(module: ModuleType) -> list[Command]:
+def public_functions(module: ModuleType) -> list[Command]:
+    """The public functions that the module itself defines."""
     return [
         member
         for name, member in vars(module).items()
@@ -59,5 +60,5 @@ _JOBS = (
 _QUERY_MODULES = (conform, quality, kpis, dashboard, stats, models, star, streaming)
 
 COMMANDS: dict[str, Command] = {
-    command.__name__: command for command in chain(_JOBS, *map(_public_functions, _QUERY_MODULES))
+    command.__name__: command for command in chain(_JOBS, *map(public_functions, _QUERY_MODULES))
 }

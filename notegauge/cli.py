@@ -19,6 +19,8 @@ from notegauge.sources.scratch import intermediates_discarded
 from notegauge.sources.tables import FORMATS, TableFolder
 from notegauge.star.selection import Between
 
+Commands = Mapping[str, catalog.Command]
+
 
 def parse_slice(text: str) -> Slice:
     """Read 'specialty,type,start,end', in which any part may be empty or left off."""
@@ -58,14 +60,15 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands = catalog.COMMANDS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="notegauge", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in catalog.COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         options = subcommands.add_parser(name, help=summary, description=description)
+        options.set_defaults(function=command)
         for parameter, settings in _parameters(command).items():
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name, **settings)
@@ -82,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, save and print its result, and clear its intermediate tables."""
-    command = catalog.COMMANDS[arguments.command]
+    command = arguments.function
     given = {each.name: getattr(arguments, each.name) for each in _parameters(command)}
     with intermediates_discarded(spark):
         result = command(spark, **given)
@@ -96,9 +99,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Commands = catalog.COMMANDS) -> None:
     """Entry point of ``python -m notegauge``."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("notegauge").setLevel(logging.INFO)
     with build_session(arguments.local) as spark:
