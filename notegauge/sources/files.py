@@ -17,7 +17,7 @@ def child(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system object for the path, and its own form of the path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

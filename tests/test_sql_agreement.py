@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from notegauge import catalog, sql_statements
 from tests.comparing import assert_matches_sql
+from tests.pooling import started_ahead
 
 STATEMENTS = sql_statements.load()
 
@@ -59,19 +57,14 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request) -> Iterator[dict[tuple, Future]]:
-    """Starts the selected cases a few at a time, since one alone leaves most cores idle."""
+def comparisons(request):
+    fixtures = {name: request.getfixturevalue(name) for case in CASES for name in case[1:]}
 
-    def compare(name, session, data_dir):
+    def compare(case):
+        name, session, data_dir = case[0], *map(fixtures.get, case[1:])
         assert_matches_sql(catalog.COMMANDS[name](session, data_dir), data_dir, STATEMENTS[name])
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        case: pool.submit(compare, case[0], *map(request.getfixturevalue, case[1:]))
-        for case in (item.callspec.params["case"] for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from started_ahead(request, "case", compare)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

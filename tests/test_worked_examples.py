@@ -10,6 +10,7 @@ import pytest
 from notegauge.catalog import COMMANDS
 from tests.building import encounter, provider, write_tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.pooling import started_ahead
 
 HEART, GENERAL = "Cardiology", "General Practice"
 at = datetime.fromisoformat
@@ -234,15 +235,19 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def clinic_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("clinic"), **CLINIC)
+def clinic_results(request, spark, tmp_path_factory):
+    clinic_dir = write_tables(tmp_path_factory.mktemp("clinic"), **CLINIC)
+
+    def shown(name):
+        columns, condition, _ = EXPECTED[name]
+        return COMMANDS[name](spark, clinic_dir).where(condition).select(columns.split()).collect()
+
+    yield from started_ahead(request, "name", shown)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_in_a_clinic_of_eight_visits(spark, clinic_dir, name):
-    columns, condition, expected = EXPECTED[name]
-    result = COMMANDS[name](spark, clinic_dir).where(condition)
-    assert_same_rows(result.select(columns.split()).collect(), expected)
+def test_in_a_clinic_of_eight_visits(clinic_results, name):
+    assert_same_rows(clinic_results[name].result(), EXPECTED[name][-1])
 
 
 def test_experience_tiers_include_both_their_ends(spark, folder_of):
