@@ -17,6 +17,7 @@ from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, sha256, with_clashes
 from tests.llm.test_byte_pairs import library_encoder
+from tests.pooling import started_ahead
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 REPEATED_ID = 100
@@ -60,9 +61,23 @@ def sample(spark, sample_dir) -> list:
     return TableFolder(spark, sample_dir)["documents"].collect()
 
 
+def results_on(request, spark, data_dir: str):
+    return started_ahead(request, "report", lambda run: run(spark.newSession(), data_dir).collect())
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    yield from results_on(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_no_documents(request, spark, no_documents_dir):
+    yield from results_on(request, spark, no_documents_dir)
+
+
 @pytest.mark.parametrize("report", ODD_ROW_RESULTS)
-def test_odd_rows_have_their_defined_results(spark, odd_dir, report):
-    rows = report(spark, odd_dir).collect()
+def test_odd_rows_have_their_defined_results(on_odd_rows, report):
+    rows = on_odd_rows[report].result()
     without_id, repeated = ODD_ROW_RESULTS[report]
     ids = [*range(len(ODD_TEXTS)), *[None] * without_id, *[REPEATED_ID] * repeated]
     assert_same_rows([row[:1] for row in rows], zip(ids))
@@ -70,8 +85,8 @@ def test_odd_rows_have_their_defined_results(spark, odd_dir, report):
 
 
 @pytest.mark.parametrize("report", [*ODD_ROW_RESULTS, corpus_pipeline.run])
-def test_no_documents_give_no_rows(spark, no_documents_dir, report):
-    assert report(spark, no_documents_dir).collect() == []
+def test_no_documents_give_no_rows(on_no_documents, report):
+    assert on_no_documents[report].result() == []
 
 
 @pytest.mark.parametrize(
