@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notegauge.llm.tasks import map_rows, ticket, use_small_batches, utf8
+from notegauge.llm.tasks import map_rows, texts_of, ticket, use_small_batches, utf8
 
 UNDETERMINED = "und"
 
@@ -106,19 +106,6 @@ def fit_language_model(
     return _calibrated(model, held_back, precision) if held_back else model
 
 
-def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``rejected``; see ``identify_languages``."""
-    use_small_batches(spark)
-    shared = spark.sparkContext.broadcast(tuple(model))
-    fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
-
-    @F.arrow_udf("lang_pred string, score double, rejected boolean")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(map(LanguageModel(*shared.value).predict, texts.to_pylist()), fields)
-
-    return predict(utf8(text))
-
-
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -128,8 +115,27 @@ def identify_languages(
     text that is null or has no letter gets ``und`` and the score 0, and is rejected. Every row
     gives one result, also a repeated one or one without an id. Nothing is shuffled.
     """
-    found = language_of(docs.sparkSession, docs[text_col], model).alias("found")
-    return docs.select(docs[id_col].alias("doc_id"), found).select("doc_id", "found.*")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def identify(doc_id: int, text: bytes) -> Iterator[tuple]:
+        yield doc_id, *LanguageModel(*shared.value).predict(text)
+
+    columns = "doc_id long, lang_pred string, score double, rejected boolean"
+    return map_rows(texts_of(docs, id_col, text_col), identify, columns)
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, unchanged and without a shuffle."""
+    use_small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[text_col].cast(pa.binary()).fill_null(b"").to_pylist()
+            outcomes = map(LanguageModel(*shared.value).predict, texts)
+            yield batch.filter([not rejected for _, _, rejected in outcomes])
+
+    return docs.mapInArrow(accepted, docs.schema)
 
 
 def _words(text: bytes) -> list[bytes]:
