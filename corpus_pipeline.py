@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from notegauge.llm import byte_pairs, languages, mixing
 from notegauge.llm.exact_duplicates import exact_duplicate_groups
@@ -29,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document need not have a ``lang`` to stay, but if none has, no language is known and all go.
     """
-    model = languages.fit_language_model(docs)
-    return docs.where(~languages.language_of(spark, F.col("text"), model)["rejected"])
+    return languages.drop_rejected(docs, languages.fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
