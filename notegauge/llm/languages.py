@@ -21,6 +21,9 @@ from notegauge.llm.tasks import map_rows, texts_of, ticket, use_small_batches, u
 
 UNDETERMINED = "und"
 
+# Subword buckets, and the number of their language.
+Example = tuple[np.ndarray, int]
+
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _LONGEST_SUBWORD = 5
@@ -83,7 +86,7 @@ def fit_language_model(
     """Fit a model on at most ``max_documents`` rows, drawn evenly from the languages.
 
     Each row sends about a thousand subword numbers at most, taken from all over its text. The model
-    rejects below the lowest score at which held-back predictions are right with that ``precision``,
+    rejects below the lowest score at which whole held-back texts get that ``precision``,
     and always below one half. Rows without a language or a letter teach nothing. Without any
     others, the model knows no language and calls every text undetermined.
     """
@@ -103,7 +106,10 @@ def fit_language_model(
             part.extend((features, label) for features in examples)
     logits = _descend(learning, len(languages), dimensions, updates, np.random.default_rng(seed))
     model = LanguageModel(languages, logits)
-    return _calibrated(model, held_back, precision) if held_back else model
+    if not held_back:
+        return model
+    whole_texts = held_back[:: 1 + len(_EXCERPT_WORDS)]
+    return _with_min_score(_scaled(model, held_back), whole_texts, precision)
 
 
 def identify_languages(
@@ -193,7 +199,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    examples: Sequence[tuple[np.ndarray, int]],
+    examples: Sequence[Example],
     classes: int,
     dimensions: int,
     updates: int,
@@ -219,21 +225,29 @@ def _descend(
     return embeddings @ output
 
 
-def _calibrated(
-    model: LanguageModel, examples: Sequence[tuple[np.ndarray, int]], precision: float
-) -> LanguageModel:
-    """The model with the scaling of least log loss, and the score that gives the precision."""
-    logits = np.array([model.mean_logits(features) for features, _ in examples])
-    counts = np.array([[len(features)] for features, _ in examples])
-    labels = np.array([label for _, label in examples])
+def _evaluated(model: LanguageModel, examples: Sequence[Example]) -> tuple[np.ndarray, ...]:
+    """The examples' mean logits, numbers of subwords, and labels."""
+    rows = [(model.mean_logits(features), [len(features)], label) for features, label in examples]
+    return tuple(map(np.array, zip(*rows)))
+
+
+def _scaled(model: LanguageModel, examples: Sequence[Example]) -> LanguageModel:
+    """The model with the sharpness and damping of least log loss."""
+    logits, counts, labels = _evaluated(model, examples)
 
     def log_loss(candidate: LanguageModel) -> float:
         chances = candidate.probabilities(logits, counts)[np.arange(len(labels)), labels]
         return -np.log(chances + 1e-12).mean()
 
     scalings = product(np.geomspace(0.25, 4, 17).tolist(), (0.0, 4.0, 16.0, 64.0))
-    model = min((model._replace(sharpness=s, damping=d) for s, d in scalings), key=log_loss)
+    return min((model._replace(sharpness=s, damping=d) for s, d in scalings), key=log_loss)
+
 
+def _with_min_score(
+    model: LanguageModel, examples: Sequence[Example], precision: float
+) -> LanguageModel:
+    """The model with the lowest score from which its predictions have that precision."""
+    logits, counts, labels = _evaluated(model, examples)
     chances = model.probabilities(logits, counts)
     surest_first = np.argsort(-chances.max(axis=1), kind="stable")
     right = (chances.argmax(axis=1) == labels)[surest_first]

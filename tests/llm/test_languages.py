@@ -7,6 +7,7 @@ import pytest
 
 from notegauge.llm.languages import LanguageModel, fit_language_model, identify_languages
 from notegauge.sources.tables import TableFolder
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents
 
@@ -31,14 +32,29 @@ def test_held_out_documents_are_identified_and_accepted(model, unseen):
     assert np.mean([lang == guess and not rejected for lang, guess, _, rejected in outcomes]) > 0.98
 
 
-def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(docs, unseen):
-    model = fit_language_model(docs.where("doc_id % 3 > 0"), precision=0.999)
-    words = [(row.lang, word) for row in unseen for word in row.text.split()[3:9] if word.isalpha()]
-    guesses, scores, rejected = map(np.array, zip(*(model.predict(w.encode()) for _, w in words)))
-    right = guesses == np.array([lang for lang, _ in words])
-    assert abs(scores.mean() - right.mean()) < 0.04
-    assert right[~rejected].mean() > 0.99 > right.mean() and rejected.mean() < 0.5
-    assert abs(scores[rejected].mean() - right[rejected].mean()) < 0.06
+def single_words(rows) -> list[tuple[str, str]]:
+    return [(word, row.lang) for row in rows for word in row.text.split()[3:15] if word.isalpha()]
+
+
+def outcomes_on(model: LanguageModel, labelled) -> tuple[np.ndarray, ...]:
+    predictions = [(lang, *model.predict(text.encode())) for text, lang in labelled]
+    truth, guesses, scores, rejected = map(np.array, zip(*predictions))
+    return truth == guesses, scores, rejected
+
+
+def test_scores_of_single_words_are_calibrated(model, unseen):
+    right, scores, _ = outcomes_on(model, single_words(unseen))
+    for band in (scores < 0.9, scores >= 0.9):
+        assert abs(scores[band].mean() - right[band].mean()) < 0.06
+
+
+def test_rejection_lifts_hard_texts_to_the_wanted_precision(spark, docs, unseen):
+    words = single_words(docs.where("doc_id % 3 > 0").orderBy("doc_id").collect())
+    numbered = [(*word, number) for number, word in enumerate(words)]
+    labelled = frame(spark, "text string, lang string, doc_id int", numbered)
+    right, _, rejected = outcomes_on(fit_language_model(labelled), single_words(unseen))
+    assert right[~rejected].mean() == pytest.approx(0.98, abs=0.012)
+    assert right.mean() < 0.965 and rejected.mean() < 0.2
 
 
 def test_the_whole_text_decides(model, unseen):
