@@ -33,9 +33,13 @@ _PACKED_ID = np.dtype("<u4")
 
 
 class Vocabulary(NamedTuple):
-    """Tokens with their ranks, which are also their ids, and a hash table of pairs that merge."""
+    """Tokens with their ranks, which are also their ids, and a hash table of pairs that merge.
+
+    ``tokens`` lists them by id, and ends with an empty one that stands for all unknown ids.
+    """
 
     ranks: dict[bytes, int]
+    tokens: pa.BinaryArray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     split_pattern: str
@@ -63,7 +67,10 @@ class Vocabulary(NamedTuple):
             while keys[slot] != _FREE_SLOT:
                 slot = (slot + 1) % size
             keys[slot], values[slot] = key, merges[key]
-        return cls(dict(ranks), keys, values, split_pattern)
+        tokens = [b""] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        return cls(dict(ranks), pa.array(tokens, pa.binary()), keys, values, split_pattern)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of what each pair of ids merges into, found by linear probing."""
@@ -102,8 +109,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             ids = encode_texts(batch["text"].to_pylist(), Vocabulary(*shared.value))
-            column = [row.astype(_PACKED_ID).tobytes() for row in ids] if packed else ids
-            yield [batch["doc_id"], [len(row) for row in ids], column]
+            yield [batch["doc_id"], list(map(len, ids)), _packed(ids) if packed else ids]
 
     ids_type = "binary" if packed else "array<int>"
     texts = texts_of(docs, id_col, text_col)
@@ -117,25 +123,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "ids")
     is null or unknown. The result is binary because a slice of ids may end within a character.
     """
     rows = encoded.drop("decoded")
-    tokens = [b""] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        unknown = len(shared.value) - 1
         for batch in batches:
-            ids, counts = _flat_ids(batch[ids_col])
-            spelled = shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            by_row = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), spelled)
-            yield [*batch.columns, pc.binary_join(by_row, b"")]
+            yield [*batch.columns, _spelled(batch[ids_col], shared.value)]
 
     return map_batches(rows, run, f"{rows.schema.toDDL()}, decoded binary")
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The packed encoding, with the SHA-256 of the ids and of the bytes that they decode to."""
-    return decode(encode(docs, vocabulary, packed=True), vocabulary).selectExpr(
+    """The packed encoding, with the SHA-256 of the ids and of the bytes that they decode to.
+
+    This is ``encode`` and then ``decode``, but in one Python worker per task instead of two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        own = Vocabulary(*shared.value)
+        for batch in batches:
+            ids = encode_texts(batch["text"].to_pylist(), own)
+            packed = _packed(ids)
+            yield [batch["doc_id"], list(map(len, ids)), packed, _spelled(packed, own.tokens)]
+
+    columns = "doc_id long, n_tokens long, ids binary, decoded binary"
+    return map_batches(texts_of(docs, "doc_id", "text"), run, columns).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -144,6 +156,17 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _packed(ids: Sequence[np.ndarray]) -> pa.BinaryArray:
+    return pa.array([row.astype(_PACKED_ID).tobytes() for row in ids], pa.binary())
+
+
+def _spelled(column: pa.Array, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids, counts = _flat_ids(column)
+    unknown = len(tokens) - 1
+    pieces = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), pieces), b"")
+
+
 def _flat_ids(column: pa.Array) -> tuple[np.ndarray, Sequence[int]]:
     if pa.types.is_list(column.type):
         counts = column.value_lengths().fill_null(0).to_numpy()
