@@ -6,7 +6,7 @@ for no other text; from then on a document is its recipe, the ordered list of it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.llm.tasks import stored, texts_of
@@ -15,6 +15,8 @@ from notegauge.operators.joins import lookup
 
 # A sentence, or 256 characters of one that runs on. The matches cover a text without gaps.
 _SENTENCE = r"[^.!?]{1,256}+[.!?]?|[.!?]{1,256}+"
+# Marks where to cut. No normalised text holds it.
+_CUT = "\n"
 
 
 def exact_duplicate_groups(
@@ -54,29 +56,19 @@ def exact_duplicate_groups(
 def content_defined_chunks(texts: DataFrame, sentences_per_chunk: int) -> DataFrame:
     """Cut each normalised ``text`` into rows of ``doc_id``, ``text_sha256``, ``place``, ``chunk``.
 
-    A chunk ends after each sentence whose hash is divisible by ``sentences_per_chunk``. So an edit
+    A chunk starts at each sentence whose hash is divisible by ``sentences_per_chunk``. So an edit
     changes the chunks around it and no others. An empty text is one empty chunk.
     """
+
+    def marked(sentence: Column, place: Column) -> Column:
+        starts_chunk = (place > 0) & (F.xxhash64(sentence) % sentences_per_chunk == 0)
+        return F.when(starts_chunk, F.concat(F.lit(_CUT), sentence)).otherwise(sentence)
+
+    sentences = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
+    chunks = F.split(F.array_join(F.transform(sentences, marked), ""), _CUT)
     normalised = texts.select("doc_id", single_spaced(F.col("text").cast("string")).alias("text"))
-    split = normalised.select(
-        "doc_id",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.regexp_extract_all("text", F.lit(_SENTENCE), 0).alias("sentences"),
-    )
-    count = F.size("sentences")
-    cuts = F.transform(
-        "sentences",
-        lambda sentence, at: F.when(
-            (F.xxhash64(sentence) % sentences_per_chunk == 0) & (at + 1 < count), at + 1
-        ),
-    )
-    bounded = split.withColumn("cuts", F.array_compact(cuts))
-    chunks = F.zip_with(
-        F.array_prepend("cuts", 0),
-        F.array_append("cuts", count),
-        lambda start, end: F.array_join(F.slice("sentences", start + 1, end - start), ""),
-    )
-    return bounded.select(
+    digested = normalised.withColumn("text_sha256", F.sha2("text", 256))
+    return digested.select(
         "doc_id", "text_sha256", F.posexplode_outer(chunks).alias("place", "chunk")
     )
 
