@@ -6,7 +6,9 @@
    in many trees travel and are compared once. Small pools are compared exhaustively, on full sets.
 4. A large pool is compared in slices, which connects a crowd of near copies at linear cost. Its
    nodes then branch on, except those whose members are all connected by now.
-5. Whatever is still open at the last level is compared exhaustively, in blocks.
+5. Before they do, members leave that have too many shingles of their own for any further link. That
+   settles a crowd that only shares a template, however near it comes to the threshold.
+6. Whatever is still open at the last level is compared exhaustively, in blocks.
 """
 
 from __future__ import annotations
@@ -68,7 +70,8 @@ def near_duplicate_groups(
         .withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).cast("int"))
     )
     trees = chosen_paths.trees_needed(threshold, _LEVELS_PER_STEP * _STEPS, recall)
-    parents = _connect(distinct_sets, texts, multipliers, threshold, trees, block_shingles)
+    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+    parents = _connect(distinct_sets, texts, multipliers, exact_threshold, trees, block_shingles)
 
     originals = stored(distinct_sets.where("copies > 1").selectExpr("digest", "doc_id AS original"))
     placed = lookup(sketches.drop("tokens"), originals, "digest")
@@ -94,7 +97,7 @@ def _connect(
     sets: DataFrame,
     texts: DataFrame,
     multipliers: np.ndarray,
-    threshold: float,
+    threshold: Fraction,
     trees: int,
     block_shingles: int,
 ) -> DataFrame:
@@ -102,9 +105,11 @@ def _connect(
     roots = odd_numbers(trees, seed=2).view(np.int64).tolist()
     growing = sets.withColumn("nodes", F.lit(roots))
     parents = sets.selectExpr("doc_id", "doc_id AS parent").limit(0)
+    leeways = sets.selectExpr("doc_id", "0L AS leeway").limit(0)
     for step in range(1, _STEPS + 1):
-        members = stored(_in_shared_nodes(stored(_branch(growing, threshold))))
-        pooled = stored(_labelled(members.drop("node").distinct(), parents))
+        members = stored(_in_shared_nodes(stored(_branch(growing, float(threshold)))))
+        pooled = _labelled(members.drop("node").distinct(), parents)
+        pooled = stored(pooled.join(leeways, "doc_id", "left"))
         pools = stored(_pool_layouts(pooled, block_shingles, is_last=step == _STEPS))
         leaves = _leaves(lookup(pooled, pools, "pool", "inner")).join(texts, "doc_id")
         links = _confirmed_links(leaves, multipliers, threshold)
@@ -113,9 +118,15 @@ def _connect(
         large = pools.where("NOT is_small").select("pool")
         if large.isEmpty():
             break
-        undecided = stored(_labelled(lookup(members, large, "pool", "inner"), parents))
-        mixed = undecided.groupBy("node").agg(F.expr("min(component) < max(component) AS mixed"))
-        undecided = lookup(undecided, stored(mixed.where("mixed")), "node", "inner")
+        undecided = _in_mixed_nodes(_labelled(lookup(members, large, "pool", "inner"), parents))
+        if undecided.isEmpty():
+            break
+        open_texts = _texts_of_members(texts, undecided)
+        texts = open_texts.drop("component")
+        leeways = stored(_leeways(open_texts, multipliers, threshold))
+        undecided = _in_mixed_nodes(_within_reach(undecided, leeways))
+        if undecided.isEmpty():
+            break
         growing = undecided.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         growing = growing.join(sets, "doc_id")
     return parents
@@ -152,15 +163,62 @@ def _labelled(members: DataFrame, parents: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
 
 
+def _in_mixed_nodes(members: DataFrame) -> DataFrame:
+    """The members of those nodes that hold more than one component."""
+    members = stored(members)
+    nodes = members.groupBy("node").agg(F.expr("min(component) < max(component) AS is_mixed"))
+    return stored(lookup(members, stored(nodes.where("is_mixed").select("node")), "node", "inner"))
+
+
+def _texts_of_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' texts and components, set aside so that later steps leave the corpus alone."""
+    wanted = stored(members.select("doc_id", "component").distinct())
+    return stored(lookup(texts, wanted, "doc_id", "inner").dropDuplicates(["doc_id"]))
+
+
+def _leeways(open_texts: DataFrame, multipliers: np.ndarray, threshold: Fraction) -> DataFrame:
+    """Each document's ``leeway``. Those at the ends of a new link add up to 0 or more.
+
+    Only a shingle that occurs in several components can be common to both ends. At the threshold t
+    they need (1 + t) * common >= t * (size1 + size2). Hence a document's leeway is (1 + t) times
+    the number of such shingles in it, less 2t times its size, here scaled to whole numbers.
+    """
+
+    def shingled(doc_id: int, text: bytes, component: int) -> Iterator[tuple]:
+        yield doc_id, component, chosen_paths.shingle_set(text, multipliers).view(np.int64)
+
+    rows = open_texts.select("doc_id", "text", "component")
+    sets = stored(map_rows(rows, shingled, "doc_id long, component long, shingles array<long>"))
+    held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = lookup(held, stored(spread.where("is_shared").select("shingle")), "shingle", "inner")
+    sizes = sets.select("doc_id", F.size("shingles").cast("long").alias("size"))
+    counted = sizes.join(shared.groupBy("doc_id").count(), "doc_id", "left").fillna(0, "count")
+    offered = (threshold.denominator + threshold.numerator) * F.col("count")
+    needed = 2 * threshold.numerator * F.col("size")
+    return counted.select("doc_id", (offered - needed).alias("leeway"))
+
+
+def _within_reach(members: DataFrame, leeways: DataFrame) -> DataFrame:
+    """The members whose leeway, with the greatest one in their node, allows for a link."""
+    members = stored(members.join(leeways, "doc_id"))
+    greatest = stored(members.groupBy("node").agg(F.max("leeway").alias("greatest")))
+    return lookup(members, greatest, "node", "inner").where("leeway + greatest >= 0")
+
+
 def _pool_layouts(pooled: DataFrame, block_shingles: int, is_last: bool) -> DataFrame:
     """How each pool that holds several components is cut into blocks.
 
     Outer blocks are compared with every other block, inner blocks not with each other. In a small
     pool the inner ones hold its largest component, whose members need no more links. In a large
-    pool they hold everything but the smallest member.
+    pool they hold everything but the ``hub``: the member of most leeway, or else the smallest.
     """
-    parts = pooled.groupBy("pool", "component").agg(F.sum("weight").alias("weight"))
+    standing = F.struct(-F.col("leeway"), "doc_id")
+    parts = pooled.groupBy("pool", "component").agg(
+        F.sum("weight").alias("weight"), F.min(standing).alias("first")
+    )
     pools = parts.groupBy("pool").agg(
+        F.min("first")["doc_id"].alias("hub"),
         F.max_by("component", "weight").alias("largest"),
         F.max("weight").alias("inside"),
         F.sum("weight").alias("total"),
@@ -170,6 +228,7 @@ def _pool_layouts(pooled: DataFrame, block_shingles: int, is_last: bool) -> Data
     inner = F.when(is_small, F.col("inside")).otherwise(F.col("total")) / block_shingles
     return pools.where("inside < total").select(
         "pool",
+        "hub",
         "largest",
         is_small.alias("is_small"),
         F.when(is_small, outer).otherwise(1).alias("outer_blocks"),
@@ -179,7 +238,7 @@ def _pool_layouts(pooled: DataFrame, block_shingles: int, is_last: bool) -> Data
 
 def _leaves(members: DataFrame) -> DataFrame:
     """One row for each pair of blocks, a ``leaf``, in which a pool's member is compared."""
-    is_outer = F.expr("if(is_small, component != largest, doc_id = pool)")
+    is_outer = F.expr("if(is_small, component != largest, doc_id = hub)")
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("pool", "doc_id")
     paired = members.select(
         "pool",
@@ -193,14 +252,13 @@ def _leaves(members: DataFrame) -> DataFrame:
     return paired.where("own != other").select(leaf.alias("leaf"), "doc_id")
 
 
-def _confirmed_links(leaves: DataFrame, multipliers: np.ndarray, threshold: float) -> DataFrame:
+def _confirmed_links(leaves: DataFrame, multipliers: np.ndarray, threshold: Fraction) -> DataFrame:
     """Links that connect what is connected within each leaf: fewer than it has members."""
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
 
     def compare(members: Iterator[tuple]) -> Iterator[tuple]:
         sets = {doc_id: chosen_paths.shingle_set(text, multipliers) for doc_id, text in members}
         ids = sorted(sets)
-        for later, first in chosen_paths.spanning_links([sets[i] for i in ids], exact_threshold):
+        for later, first in chosen_paths.spanning_links([sets[i] for i in ids], threshold):
             yield ids[later], ids[first]
 
     rows = leaves.select("leaf", "doc_id", "text")

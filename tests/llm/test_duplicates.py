@@ -89,21 +89,39 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_crowds_are_split_into_bounded_leaves_without_losing_a_link(shuffling_spark, monkeypatch):
-    draw = random.Random(6)
-    close, loose = random_words(draw, 150), random_words(draw, 150)
-    texts = [" ".join(edited(draw, close, draw.choice((1, 1, 1, 4)))) for _ in range(150)]
-    texts += [" ".join(edited(draw, loose, draw.choice((2, 3, 3)))) for _ in range(150)]
-    leaf_sizes, confirm = [], near_duplicates._confirmed_links
+@pytest.fixture
+def leaf_sizes(monkeypatch) -> list[list[int]]:
+    """Fills, step by step, with the number of documents in each leaf."""
+    sizes, confirm = [], near_duplicates._confirmed_links
 
     def measured(leaves, *arguments):
-        leaf_sizes.append(max(size for _, size in leaves.groupBy("leaf").count().collect()))
+        sizes.append([size for _, size in leaves.groupBy("leaf").count().collect()])
         return confirm(leaves, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", measured)
+    return sizes
+
+
+def test_crowds_are_split_into_bounded_leaves_without_losing_a_link(shuffling_spark, leaf_sizes):
+    draw = random.Random(6)
+    close, loose = random_words(draw, 150), random_words(draw, 150)
+    texts = [" ".join(edited(draw, close, draw.choice((1, 1, 1, 4)))) for _ in range(150)]
+    texts += [" ".join(edited(draw, loose, draw.choice((2, 3, 3)))) for _ in range(150)]
     groups = near_duplicate_groups(documents(shuffling_spark, texts), 0.85, block_shingles=5000)
     assert_same_rows(groups.collect(), near_groups_by_brute_force(texts, "0.85"))
-    assert len(leaf_sizes) == 3 and max(leaf_sizes) < 50
+    assert len(leaf_sizes) == 3 and max(map(max, leaf_sizes)) < 50
+
+
+def test_pages_of_one_template_are_settled_before_the_exhaustive_step(spark, leaf_sizes):
+    # Two pages are linked if their own words add up to 35 at most; the twins share theirs.
+    draw = random.Random(9)
+    template = random_words(draw, 204)
+    own_words = [draw.randint(18, 30) for _ in range(400)] + [13]
+    texts = [" ".join(template + random_words(draw, count, 10**9)) for count in own_words]
+    texts += [f"{text} twin" for text in texts[:40]]
+    groups = near_duplicate_groups(documents(spark, texts), 0.85, block_shingles=5000)
+    assert_same_rows(groups.collect(), near_groups_by_brute_force(texts, "0.85"))
+    assert len(leaf_sizes) < 3
 
 
 def test_the_trees_reach_their_target_recall():
