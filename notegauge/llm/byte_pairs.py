@@ -2,7 +2,7 @@
 
 A batch's distinct pieces become the rows of padded matrices. In each round every row merges its
 leftmost pair of the lowest rank and closes the gap; rows without a pair to merge leave the matrix.
-Texts are split into pieces by the Unicode tables of the installed ``regex`` package.
+Texts are split into pieces by the letters and numbers of Unicode 16, as tiktoken splits them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,23 @@ from notegauge.llm.tasks import map_batches, texts_of
 # Contractions, words, numbers, punctuation and white space: the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were added after Unicode 16. They split like unassigned characters.
+_NEWER_CHARACTER = regex.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
+_UNASSIGNED = "\uffff"
+_ASCII = bytes(range(128))
+
 _BUCKET_EDGES = (0, 6, 9, 12, 16, 24, 64, 512)
 # Stands for padding and for "no merge"; as a rank it loses against every real one.
 _NONE = np.iinfo(np.int32).max
@@ -177,8 +194,8 @@ def _flat_ids(column: pa.Array) -> tuple[np.ndarray, Sequence[int]]:
 
 def encode_texts(texts: Sequence[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
     """The ids of each UTF-8 text. A piece that occurs again in the batch is merged only once."""
-    split = regex.compile(vocabulary.split_pattern).findall
-    pieces = [split(text.decode(errors="replace"), concurrent=False) for text in texts]
+    pattern = regex.compile(vocabulary.split_pattern)
+    pieces = [_pieces(text, pattern) for text in texts]
     coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
     by_piece = _encode_pieces(coded.dictionary.cast(pa.binary()), vocabulary).take(coded.indices)
     ends = by_piece.offsets.to_numpy()[np.cumsum([0, *map(len, pieces)])]
@@ -186,6 +203,14 @@ def encode_texts(texts: Sequence[bytes], vocabulary: Vocabulary) -> list[np.ndar
     return [ids[start:end] for start, end in pairwise(ends)]
 
 
+def _pieces(data: bytes, pattern: regex.Pattern) -> list[str]:
+    text = data.decode(errors="replace")
+    if not _NEWER_CHARACTER.search(data.translate(None, _ASCII).decode(errors="ignore")):
+        return pattern.findall(text, concurrent=False)
+    matches = pattern.finditer(_NEWER_CHARACTER.sub(_UNASSIGNED, text))
+    return [text[match.start() : match.end()] for match in matches]
+
+
 def _encode_pieces(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
     """Each piece's ids. They replace its bytes in one flat array, whose gaps are closed last."""
     spelled = pieces.to_numpy(zero_copy_only=False).tolist()

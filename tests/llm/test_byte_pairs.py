@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
-import unicodedata
+import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from notegauge.llm import byte_pairs
@@ -32,13 +34,19 @@ def test_ids_equal_those_of_the_library(name):
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 60))) for _ in range(3000)]
     texts += ["".join(draw.choices("aaeenst", k=n)) for n in (*range(1, 70), 512, 513, 3000)]
     texts += [character * length for character in "a= é" for length in (7, 64, 511, 2001)]
-    # Whether a character of the newest Unicode versions is a letter depends on each library's age.
-    established = [c for c in map(chr, range(0x3100)) if unicodedata.category(c) != "Cn"]
-    texts += [f"a{c}'s {c}1  {c}" for c in established]
+    texts += [f"a{c}'s {c}1  {c}" for c in map(chr, range(0x3100))]
     encoded = byte_pairs.encode_texts([text.encode() for text in texts], vocabulary)
     assert [ids.tolist() for ids in encoded] == list(map(library_encoder(vocabulary), texts))
 
 
+def test_every_letter_and_number_splits_as_in_the_library():
+    vocabulary = standard_vocabulary()
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "".join(f"{character}'s " for character in characters)
+    (ids,) = byte_pairs.encode_texts([text.encode()], vocabulary)
+    assert np.array_equal(ids, library_encoder(vocabulary)(text))
+
+
 def test_the_leftmost_pair_of_lowest_rank_merges_first():
     vocabulary = Vocabulary.of(SINGLE_BYTES | {b"bc": 256, b"aa": 257, b"ab": 258})
     encoded = byte_pairs.encode_texts([b"aaa", b"abc", b""], vocabulary)
