@@ -46,7 +46,8 @@ def top_matches(
 
     A row takes no part if its id, its vector or a component is null, a component is not finite, or
     its scores could overflow (a squared norm of 2^61 for integers). Shorter vectors, empty ones
-    too, are padded with zeros. Repeated rows count once. An empty side gives no rows.
+    too, are padded with zeros. Rows that share an id count once, as the vector that sorts first.
+    An empty side gives no rows.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"Choose a positive k and a metric from {METRICS}.")
@@ -78,7 +79,9 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, number: str) -> DataF
     )
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     limit = 2.0**61 if number == "long" else 1e300
-    return vectors.where(F.col("id").isNotNull() & (squared_norm < limit))
+    usable = vectors.where(F.col("id").isNotNull() & (squared_norm < limit))
+    # Blocks are dealt by id, so a much repeated one would swell its block without bound.
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

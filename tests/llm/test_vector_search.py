@@ -75,6 +75,12 @@ def test_odd_vectors(spark):
     assert top_matches(table.limit(0), table, 5).collect() == []
 
 
+def test_a_repeated_id_is_the_same_vector_in_every_block(spark):
+    table = vectors_frame(spark, [(0, [1]), *((1, [n]) for n in range(60, 1, -1)), (2, [3])])
+    found = top_matches(table, table, 1, block_rows=20)
+    assert rows_of(found) == [(0, 1, 2, 3), (1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_integer_scores_are_exact_beyond_doubles(spark):
     table = vectors_frame(spark, [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2])])
     assert rows_of(top_matches(table.where("vec_id = 0"), table, 1)) == [(0, 1, 2, 2**60 + 2)]
