@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from notegauge.operators.joins import lookup
 from notegauge.sources.scratch import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -29,11 +30,22 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` that is ``kept`` in an operator's result."""
-    chosen = docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    whole = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
-    return chosen.select(whole.alias("row"), copy.alias("copy")).where("copy = 1").select("row.*")
+    """One row of ``docs`` for each ``doc_id``, unless an operator's result has it as not ``kept``.
+
+    Only the ids that go or that repeat are looked up. While these pass the size check for a
+    broadcast, the other documents stay where they are.
+    """
+    rows = docs.select(docs["doc_id"].cast("long"), F.struct("*")).toDF("doc_id", "row")
+    rows = rows.where("doc_id IS NOT NULL")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True))
+    exceptions = decisions.where("NOT kept").select("doc_id", "kept").union(repeated)
+    exceptions = stored(exceptions.groupBy("doc_id").agg(F.every("kept").alias("keeps_one")))
+
+    marked = lookup(rows, exceptions, "doc_id")
+    kept = marked.where("keeps_one IS NULL")
+    if not exceptions.where("keeps_one").isEmpty():
+        kept = kept.union(marked.where("keeps_one").dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
 
 
 def ticket(key: Column, seed: int, purpose: str) -> Column:

@@ -14,6 +14,7 @@ from notegauge.llm import chosen_paths, near_duplicates
 from notegauge.llm.components import smallest_reachable
 from notegauge.llm.exact_duplicates import content_defined_chunks, exact_duplicate_groups
 from notegauge.llm.near_duplicates import near_duplicate_groups
+from notegauge.llm.tasks import kept_rows
 from notegauge.llm.words import odd_numbers
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -137,6 +138,21 @@ def test_the_trees_reach_their_target_recall():
     assert sum(bool(nodes(u[:65]) & nodes(u[35:])) for u in unions) <= 0.03 * pairs
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_one_row_stays_of_each_kept_id(request, session):
+    spark = request.getfixturevalue(session)
+    rows = [(1, "once"), (2, "gone"), *[(3, "often")] * 50, *[(4, "gone")] * 2, (None, "no id")]
+    docs = frame(spark, "doc_id int, row string", rows)
+    decisions = frame(spark, "doc_id bigint, kept boolean", [(n, n % 2 == 1) for n in range(1, 5)])
+    assert rows_of(kept_rows(docs, decisions)) == [(1, "once"), (3, "often")]
+
+
+def test_dropping_a_few_documents_shuffles_none(spark, capsys):
+    decisions = frame(spark, "doc_id bigint, kept boolean", [(0, True), (1, False)])
+    kept_rows(documents(spark, ["same", "same"]), decisions).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_components_of_long_paths_stars_and_cycles(spark):
     draw = random.Random(8)
     ids = draw.sample(range(400), 400)
