@@ -9,21 +9,22 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.llm.tasks import stored, ticket
 from notegauge.llm.words import WORD
 from notegauge.operators.joins import lookup
+from notegauge.sources.scratch import is_small
 
-Targets = Mapping[str, Mapping[object, float]]
+Targets = Mapping[str, Mapping[object, float] | DataFrame]
 
 _log = logging.getLogger(__name__)
 
-_MAX_CELLS = 2_000_000
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_CHECK = 5
 _STAND_IN_TOPICS = 8
 _UNNAMED = 0
 
@@ -69,8 +70,9 @@ def balanced_draw(
     """Draw from a table of ``doc_id, text, lang, source`` to tempered shares of the three margins.
 
     Words count as tokens, and a null text has none. Without a ``topic_col``, eight
-    ``vocabulary_topic`` buckets stand in. The texts are read twice rather than shuffled. Returns
-    per row ``doc_id, source, lang, topic, n_tokens``, the whole row as ``document``, and what
+    ``vocabulary_topic`` buckets stand in. Every value of a margin has its own target. The texts
+    are read twice, and shuffled only if the rates are too many to broadcast. Returns per row
+    ``doc_id, source, lang, topic, n_tokens``, the whole row as ``document``, and what
     ``Mixture.draw`` adds.
     """
     words = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(WORD), 0)
@@ -84,7 +86,7 @@ def balanced_draw(
     )
     margins = "source", "lang", "topic"
     sizes = stored(described.groupBy(*margins).agg(F.sum("n_tokens").alias("n_tokens")))
-    targets = {margin: tempered_shares(sizes, margin, exponent) for margin in margins}
+    targets = {margin: tempered_targets(sizes, margin, exponent) for margin in margins}
     return fit_mixture(sizes, targets, keep_fraction).draw(described, seed)
 
 
@@ -98,35 +100,51 @@ def vocabulary_topic(words: Column, topics: int) -> Column:
     return F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
 
 
-def tempered_shares(
+def tempered_targets(
     docs: DataFrame,
     column: str,
     exponent: float,
     *,
     max_lift: float = 1.5,
-    named: int = 100,
     tokens_col: str = "n_tokens",
-) -> dict[object, float]:
-    """Target shares in proportion to each value's tokens raised to ``exponent``.
+) -> DataFrame:
+    """Each ``value`` with a target ``share`` in proportion to its tokens raised to ``exponent``.
 
-    Below 1 this favours small values, but none gets over ``max_lift`` times its natural share. The
-    ``named`` largest values get a target of their own; the others and null share what is left.
+    Below 1 this favours small values, but none gets over ``max_lift`` times its natural share. Null
+    is tempered like any other value, but has no row: its share is what is left of 1.
     """
     sizes = docs.where(docs[tokens_col] > 0).groupBy(docs[column].alias("value"))
-    sizes = sizes.agg(F.sum(tokens_col).alias("tokens"))
-    share = (F.col("tokens") / sizes.agg(F.sum("tokens")).scalar()).alias("share")
-    largest = sizes.where("value IS NOT NULL").select("value", share)
-    natural = dict(largest.orderBy(F.desc("share"), "value").take(named))
-    if (rest := 1 - sum(natural.values())) > 1e-12:
-        natural[None] = rest
-
-    shares, left = {}, 1.0
-    pull = sum(part**exponent for part in natural.values())
-    for value, part in sorted(natural.items(), key=lambda item: -(item[1] ** (exponent - 1))):
-        shares[value] = min(left * part**exponent / pull, max_lift * part)
-        left, pull = left - shares[value], pull - part**exponent
-    shares.pop(None, None)
-    return shares
+    sizes = stored(sizes.agg(F.sum(tokens_col).cast("double").alias("tokens")))
+    natural = F.col("tokens") / (sizes.agg(F.sum("tokens")).first()[0] or 1.0)
+    pull, limit = natural**exponent, natural * max_lift
+
+    # What the values at their limit cannot take goes to the others, until no more of them reach it.
+    scale, limited = 0.0, -1
+    while True:
+        at_limit = pull * scale >= limit
+        count, taken, free_pull = sizes.agg(
+            F.count_if(at_limit), F.sum(F.when(at_limit, limit)), F.sum(F.when(~at_limit, pull))
+        ).first()
+        if count <= limited or not free_pull:
+            break
+        scale, limited = (1 - (taken or 0.0)) / free_pull, count
+    share = F.least(pull * scale, limit).alias("share")
+    return sizes.where("value IS NOT NULL").select("value", share)
+
+
+def tempered_shares(
+    docs: DataFrame,
+    column: str,
+    exponent: float,
+    *,
+    max_lift: float = 1.5,
+    named: int | None = None,
+    tokens_col: str = "n_tokens",
+) -> dict[object, float]:
+    """The ``tempered_targets`` as a dictionary to read or edit: all, or the ``named`` largest."""
+    targets = tempered_targets(docs, column, exponent, max_lift=max_lift, tokens_col=tokens_col)
+    ordered = targets.orderBy(F.desc("share"), "value")
+    return dict(ordered.collect() if named is None else ordered.take(named))
 
 
 def fit_mixture(
@@ -141,33 +159,50 @@ def fit_mixture(
     """The rates that draw ``keep_fraction`` of the tokens, with each margin at its target shares.
 
     The rows may be documents or totals of them; null or negative tokens count as none. ``targets``
-    maps a column to the shares of its values. Null and the values not named share what is left of
-    1. No document is drawn twice, so targets can be out of reach. Fitting then stops once it makes
-    no more progress; the gap is logged and returned as ``error``.
+    maps a column to the shares of its values: a mapping, or a table of any size with one row of
+    ``value, share`` for each. Null and the values not named share what is left of 1. No document is
+    drawn twice, so targets can be out of reach. Fitting then stops once it makes no more progress;
+    the gap is logged and returned as ``error``.
     """
-    _validate(targets, keep_fraction)
+    if not targets or not 0 < keep_fraction <= 1:
+        raise ValueError("Name at least one margin, and keep a fraction in (0, 1].")
+    margins = [_margin(docs.sparkSession, column, shares) for column, shares in targets.items()]
     tokens = F.sum(F.greatest(docs[tokens_col], F.lit(0))).alias("tokens")
     cells = stored(docs.groupBy(_cell(docs, targets)).agg(tokens).where("tokens > 0"))
-    shares = [[max(0.0, 1 - sum(named.values())), *named.values()] for named in targets.values()]
-    rates, error, sweeps = _rake(cells, shares, keep_fraction, tolerance, max_sweeps)
+    rates, error, sweeps = _rake(cells, margins, keep_fraction, tolerance, max_sweeps)
     if error > tolerance:
         _log.warning("After %d sweeps a target is missed by %.3g of the budget.", sweeps, error)
     return Mixture(targets, rates, error, sweeps)
 
 
-def _validate(targets: Targets, keep_fraction: float) -> None:
-    if not targets or not 0 < keep_fraction <= 1:
-        raise ValueError("Name at least one margin, and keep a fraction in (0, 1].")
-    for column, shares in targets.items():
-        if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
-            raise ValueError(f"The shares of {column!r} must not be negative or add up to over 1.")
-    if math.prod(len(shares) + 1 for shares in targets.values()) > _MAX_CELLS:
-        raise ValueError(f"The targets name more than {_MAX_CELLS} combinations of values.")
+class _Margin(NamedTuple):
+    """The ``share`` of each ``value`` as the cells hold it, and what is left for all others."""
+
+    named: DataFrame
+    rest: float
+
+
+def _margin(
+    spark: SparkSession, column: str, shares: Mapping[object, float] | DataFrame
+) -> _Margin:
+    if isinstance(shares, DataFrame):
+        named = shares.select("value", F.col("share").cast("double")).where("value IS NOT NULL")
+    else:
+        listed = F.lit([float(share) for share in shares.values()]).cast("array<double>")
+        named = spark.range(1).select(F.posexplode(listed).alias("place", "share"))
+        named = stored(named.select((F.col("place") + 1).alias("value"), "share"))
+    least, total = (figure or 0.0 for figure in named.agg(F.min("share"), F.sum("share")).first())
+    if least < 0 or total > 1 + 1e-9:
+        raise ValueError(f"The shares of {column!r} must not be negative or add up to over 1.")
+    return _Margin(named, max(0.0, 1 - total))
 
 
 def _cell(docs: DataFrame, targets: Targets) -> Column:
-    levels = [_level(docs[margin], list(named)) for margin, named in targets.items()]
-    return F.array(levels).alias("cell")
+    values = [
+        docs[column] if isinstance(shares, DataFrame) else _level(docs[column], list(shares))
+        for column, shares in targets.items()
+    ]
+    return F.struct(*(value.alias(f"value_{n}") for n, value in enumerate(values))).alias("cell")
 
 
 def _level(value: Column, named: list) -> Column:
@@ -179,43 +214,60 @@ def _level(value: Column, named: list) -> Column:
 
 def _rake(
     cells: DataFrame,
-    shares: list[list[float]],
+    margins: list[_Margin],
     keep_fraction: float,
     tolerance: float,
     max_sweeps: int,
 ) -> tuple[DataFrame, float, int]:
     """Scale the cells' rates to each margin in turn. A rate above 1 counts as 1.
 
-    The targets bound the number of cells, whatever the size of the corpus. So the cells stay in one
-    partition, where the windows of several sweeps need no shuffle.
+    Cells and targets may both grow with the corpus, so each step is a sum by level and a lookup.
     """
     budget = keep_fraction * (cells.agg(F.sum("tokens")).first()[0] or 0)
     cells = cells.withColumn("rate", F.lit(float(keep_fraction)))
     if not budget:
         return cells, 0.0, 0
-    drawn = F.sum(F.col("tokens") * F.least("rate", F.lit(1.0)) / budget)
+    cells = _with_targets(cells, margins)
+    drawn = F.col("tokens") * F.least("rate", F.lit(1.0)) / budget
     error, sweeps = math.inf, 0
     while sweeps < max_sweeps:
-        cells = cells.coalesce(1)
-        for margin, wanted in list(enumerate(shares)) * _SWEEPS_PER_JOB:
-            level = F.col("cell")[margin]
-            scale = F.try_divide(F.lit(wanted)[level], drawn.over(Window.partitionBy(level)))
-            rate = F.col("rate") * F.coalesce(scale, F.lit(0.0))
-            # The rates of a value that has too few tokens would otherwise grow without end.
-            cells = cells.withColumn("rate", F.least(rate, F.lit(1e12)))
-        cells, sweeps = stored(cells), sweeps + _SWEEPS_PER_JOB
-        before, error = error, _largest_gap(cells, shares, drawn)
+        for _ in range(_SWEEPS_PER_CHECK):
+            cells, sweeps = _sweep(cells, len(margins), drawn), sweeps + 1
+        before, error = error, _largest_gap(cells, margins, drawn)
         if error <= tolerance or abs(before - error) < tolerance / 10:
             break
-    return cells, error, sweeps
-
-
-def _largest_gap(cells: DataFrame, shares: list[list[float]], drawn: Column) -> float:
-    by_margin = cells.coalesce(1).select("*", F.posexplode("cell").alias("margin", "level"))
-    totals = by_margin.groupBy("margin", "level").agg(drawn).collect()
-    reached = {(margin, level): share for margin, level, share in totals}
-    return max(
-        abs(reached.get((margin, level), 0.0) - share)
-        for margin, wanted in enumerate(shares)
-        for level, share in enumerate(wanted)
-    )
+    return cells.select("cell", "tokens", "rate"), error, sweeps
+
+
+def _with_targets(cells: DataFrame, margins: list[_Margin]) -> DataFrame:
+    """Add per margin the cell's level, null if its value is not named, and that level's share."""
+    marked = cells
+    for n, (named, rest) in enumerate(margins):
+        value = F.col(f"cell.value_{n}").alias("value")
+        marked = lookup(marked.select("*", value), named, "value", skewed_like=cells.select(value))
+        level = F.when(F.col("share").isNotNull(), F.col("value")).alias(f"level_{n}")
+        wanted = F.coalesce("share", F.lit(rest)).alias(f"wanted_{n}")
+        marked = marked.select("*", level, wanted).drop("value", "share")
+    return stored(marked)
+
+
+def _sweep(cells: DataFrame, margins: int, drawn: Column) -> DataFrame:
+    raked = cells
+    for n in range(margins):
+        scale = F.coalesce(F.try_divide(F.max(f"wanted_{n}"), F.sum(drawn)), F.lit(0.0))
+        scales = raked.groupBy(f"level_{n}").agg(scale.alias("scale"))
+        scales = scales if is_small(scales) else stored(scales)
+        # The rates of a value that has too few tokens would otherwise grow without end.
+        rate = F.least(F.col("rate") * F.col("scale"), F.lit(1e12))
+        raked = lookup(raked, scales, f"level_{n}", nulls_equal=True, skewed_like=cells)
+        raked = raked.withColumn("rate", rate).drop("scale")
+    return stored(raked)
+
+
+def _largest_gap(cells: DataFrame, margins: list[_Margin], drawn: Column) -> float:
+    gaps = []
+    for n, (named, rest) in enumerate(margins):
+        unnamed = cells.sparkSession.range(1).select(F.lit(None), F.lit(rest))
+        balance = named.union(unnamed).union(cells.select(f"level_{n}", -drawn))
+        gaps.append(balance.groupBy("value").agg(F.abs(F.sum("share")).alias("gap")).select("gap"))
+    return reduce(lambda some, more: some.union(more), gaps).agg(F.max("gap")).first()[0]

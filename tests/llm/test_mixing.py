@@ -84,3 +84,26 @@ def test_tempered_shares_lift_small_values_within_a_limit(spark):
 def test_impossible_shares_are_refused(spark, shares):
     with pytest.raises(ValueError, match="shares"):
         fit_mixture(frame(spark, SCHEMA, []), {"source": shares}, 0.5)
+
+
+def test_each_of_a_thousand_sources_is_drawn_to_its_own_target(spark, shuffling_spark):
+    rows = [(n, "two words", "en", f"small-{n}") for n in range(999)]
+    rows.append((999, "word " * 999, "en", "hot"))
+    budget, pull = 3 * 999 / 2, 999 * 2**0.5 + 999**0.5
+    expected = [budget / pull / 2**0.5] * 999 + [budget / pull / 999**0.5]
+    for session in spark, shuffling_spark:
+        docs = frame(session, "doc_id int, text string, lang string, source string", rows)
+        chances = [row.probability for row in balanced_draw(docs).orderBy("doc_id").collect()]
+        assert chances[-1] == pytest.approx(expected[-1])
+        assert chances == pytest.approx(expected)
+
+
+def test_the_lift_is_limited_value_by_value_in_a_long_tail(spark):
+    tokens = 100_000 // np.arange(1, 1001)
+    docs = frame(spark, SCHEMA, [(n, int(size), f"site-{n}") for n, size in enumerate(tokens)])
+    parts, expected, left = tokens / tokens.sum(), {}, 1.0
+    for n in reversed(range(1000)):
+        tempered = left * parts[n] ** 0.5 / np.sqrt(parts[: n + 1]).sum()
+        expected[f"site-{n}"] = min(tempered, 1.5 * parts[n])
+        left -= expected[f"site-{n}"]
+    assert tempered_shares(docs, "source", 0.5) == pytest.approx(expected)
