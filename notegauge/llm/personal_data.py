@@ -1,8 +1,8 @@
 """Sanitising personal data, and the terms that would give it away.
 
-Patterns find the protected entities. Masking those is not enough if a word beside them occurs
-hardly anywhere else. So the whole corpus is counted, by documents, to estimate for an entity e and
-a term t in its context how much of the entity's information the term carries:
+Patterns find the protected entities. Masking those is not enough if a word in their documents
+occurs hardly anywhere else. So the whole corpus is counted, by documents, to estimate for an entity
+e and a term t how much of the entity's information the term carries:
 
     disclosure = PMI(e, t) / IC(e) = log(P(e | t) / P(e)) / -log P(e)
 
@@ -13,7 +13,6 @@ Batet, "C-sanitized: a privacy model for document redaction and sanitization" (J
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -46,18 +45,17 @@ def sanitise(
     *,
     max_disclosure: float = 0.9,
     min_support: int = 2,
-    context_words: int = 10,
     everywhere: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Mask e-mail and IP addresses, card and phone numbers, ``protected_terms`` and giveaways.
 
-    A term gives an entity away if it stands within ``context_words`` of it in ``min_support`` or
-    more documents, and its disclosure reaches ``max_disclosure``, ties included. Throughout those
-    documents it is then *generalised* to its first three characters, or *removed* if even these
-    disclose that much. A document without a protected entity is neither changed nor shuffled,
-    unless ``everywhere`` asks to mask the giveaways also where they stand in for their entity.
+    A term gives an entity away if the two share ``min_support`` or more documents, at any distance,
+    and its disclosure reaches ``max_disclosure``, ties included. In every document with that entity
+    it is then *generalised* to its first three characters, or *removed* if even these disclose that
+    much. A document without a protected entity is neither changed nor shuffled, unless
+    ``everywhere`` asks to mask the giveaways also where they stand in for their entity.
 
     Returns per row ``doc_id``, ``spans`` and the sanitised ``text``. Spans are ordered by kind
     (email, ip, card, phone, protected, generalised, removed) and then by start. A null text is an
@@ -75,7 +73,7 @@ def sanitise(
     def if_exposed(doc_id: int, data: bytes) -> Iterator[tuple]:
         text = data.decode(errors="replace")
         if entities := entities_in(text):
-            yield doc_id, data, _contexts(text, entities, context_words)
+            yield doc_id, data, _identities(text, entities), list(_terms_of(data))
 
     def if_clean(doc_id: int, data: bytes) -> Iterator[tuple]:
         text = data.decode(errors="replace")
@@ -86,15 +84,19 @@ def sanitise(
         text = data.decode(errors="replace")
         yield doc_id, *_mask(text, entities_in(text), set(giveaways or ()))
 
-    contexts = "contexts array<struct<entity: string, terms: array<string>>>"
-    exposed = map_rows(texts, if_exposed, f"doc_id long, text binary, {contexts}")
+    contents = "entities array<string>, terms array<string>"
+    exposed = map_rows(texts, if_exposed, f"doc_id long, text binary, {contents}")
     exposed = stored(exposed.select("*", _row_key()))
-    mentions = exposed.select("row", F.inline("contexts"))
-    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
-    pairs = mentions.select("row", "entity", F.explode("terms").alias("term"))
+    documents = texts.count()
+
+    def gives_away(with_both: Column) -> Column:
+        return (with_both >= min_support) & (_disclosure(with_both, documents) >= max_disclosure)
 
-    scored = _disclosures(texts, mentions, pairs, min_support)
-    risky = stored(scored.where(F.col("disclosure") >= max_disclosure).select("entity", "term"))
+    # Disclosure grows with the shared documents, and two share at most those of the rarer one.
+    pairs = _pairs(texts, exposed, min_support)
+    pairs = stored(pairs.where(gives_away(F.least("with_entity", "with_term"))))
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
+    risky = stored(together.where(gives_away(F.col("count"))).select("entity", "term"))
     if everywhere:
         rows = texts.select("doc_id", "text", _row_key())
         terms = map_rows(rows.select("row", "text"), _own_terms, "row long, terms array<string>")
@@ -157,18 +159,14 @@ def _own_terms(row: int, data: bytes) -> Iterator[tuple]:
     yield row, list(_terms_of(data))
 
 
-def _contexts(text: str, entities: list[Span], reach: int) -> list[tuple[str, list[str]]]:
-    """Each distinct entity with the terms around its mentions."""
-    matches = list(_TERM.finditer(text))
-    around: dict[str, list[str]] = {}
+def _identities(text: str, entities: list[Span]) -> list[str]:
+    """The distinct entities, whatever their case or the grouping of their digits."""
+    found = set()
     for kind, start, end in entities:
         value = text[start:end].lower()
         value = "".join(_DIGIT.findall(value)) if kind in ("card", "phone") else value
-        before = bisect_right(matches, start, key=re.Match.end)
-        after = bisect_left(matches, end, key=re.Match.start)
-        near = matches[max(0, before - reach) : before] + matches[after : after + reach]
-        around.setdefault(f"{kind}:{value}", []).extend(match[0] for match in near)
-    return [(entity, sorted(_with_stems(words))) for entity, words in around.items()]
+        found.add(f"{kind}:{value}")
+    return sorted(found)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -183,21 +181,39 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     yield [list(counts), list(counts.values())]
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, pairs: DataFrame, min_support: int
-) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that is seen with it often enough."""
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    together = stored(together.where(F.col("with_both") >= min_support))
-    by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    by_entity = stored(by_entity.where(F.col("with_entity") >= min_support))
+def _supported_entities(exposed: DataFrame, min_support: int) -> DataFrame:
+    """Per distinct ``row``, its ``entities`` that enough documents hold, with their counts.
+
+    Entities in the very same rows have the same giveaways, so one stands for them all. A repeated
+    list of addresses would otherwise cost its length squared.
+    """
+    mentions = exposed.select("row", F.explode("entities").alias("entity"))
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
+    digest = F.sum(F.col("row").cast("decimal(38, 0)")).alias("digest")
+    by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), digest)
+    alike = by_entity.where(F.col("with_entity") >= min_support).groupBy("with_entity", "digest")
+    by_entity = stored(alike.agg(F.min("entity").alias("entity")).drop("digest"))
+    entities = F.collect_set(F.struct("entity", "with_entity")).alias("entities")
+    return stored(lookup(mentions, by_entity, "entity", "inner").groupBy("row").agg(entities))
+
+
+def _pairs(texts: DataFrame, exposed: DataFrame, min_support: int) -> DataFrame:
+    """Each ``entity`` and ``term`` of a ``row``, with the number of documents each is in."""
     by_term = map_batches(texts.select("text"), _count_terms, "term string, documents long")
-    by_term = stored(by_term.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    by_term = by_term.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    by_term = stored(by_term.where(F.col("with_term") >= min_support))
+    supported = _supported_entities(exposed, min_support)
+
+    terms = lookup(exposed.select("row", "terms"), supported.select("row"), "row", "inner")
+    terms = terms.select("row", F.explode("terms").alias("term"))
+    counted = lookup(terms, by_term, "term", "inner")
+    pairs = lookup(counted, supported, "row", "inner", skewed_like=terms)
+    return pairs.select("row", "term", "with_term", F.inline("entities"))
+
 
-    counted = lookup(lookup(together, by_term, "term"), by_entity, "entity", skewed_like=together)
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counted.withColumn("disclosure", F.try_divide(mutual, information))
+def _disclosure(with_both: Column, documents: int) -> Column:
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+    return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
 
 
 def _mask(text: str, entities: list[Span], giveaways: set[str]) -> tuple[list[Span], str]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from notegauge.llm.personal_data import find_entities, sanitise
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents
 
@@ -88,3 +91,43 @@ def test_listed_terms_and_the_ends_of_long_texts_are_protected(spark):
     rows = sanitise(documents(spark, texts), ["rare fever"]).orderBy("doc_id").collect()
     assert rows[0].text == "Has [PROTECTED], not rare fevers"
     assert rows[1].text == f"{LONG_TEXT} é😀 [PHONE]"
+
+
+@pytest.mark.parametrize("near", [0, 3, 9])
+def test_a_giveaway_is_masked_however_far_it_stands_from_its_entity(spark, near):
+    filler = "and so on " * 20
+    texts = [f"{filler}Zyxler zx@example.org"] * near
+    texts += [f"Zyxler {filler}zx@example.org"] * (10 - near) + [filler] * 90
+    masked = [t.replace("Zyxler", "[REMOVED]").replace("zx@example.org", "[EMAIL]") for t in texts]
+    rows = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == masked
+
+
+def test_giveaways_are_those_of_counting_every_pair(shuffling_spark):
+    draw, rows = random.Random(2), []
+    for doc_id in range(150):
+        hosts = draw.sample(range(30), draw.choice((0, 1, 1, 2)))
+        words = [f"w{draw.randrange(60)}" for _ in range(draw.randint(0, 25))]
+        names = [f"n{host}" for host in [*hosts, draw.randrange(90)] if draw.random() < 0.8]
+        addresses = [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
+        rows.append((doc_id if doc_id % 9 else None, " ".join(names + words + addresses)))
+    rows += rows[:10]
+    holding = defaultdict(set)
+    for place, (_, text) in enumerate(rows):
+        for word in text.split():
+            holding[word].add(place)
+
+    def discloses(term, entity):
+        both = len(holding[term] & holding[entity])
+        information = math.log(len(rows) / len(holding[entity]))
+        return both >= 2 and 1 + math.log(both / len(holding[term])) / information >= 0.9
+
+    def masked(word, words):
+        if "." in word:
+            return "[IP]"
+        return "[REMOVED]" if any(discloses(word, e) for e in words if "." in e) else word
+
+    expected = [(n, " ".join(masked(w, text.split()) for w in text.split())) for n, text in rows]
+    sanitised = sanitise(frame(shuffling_spark, "doc_id bigint, text string", rows))
+    assert Counter((row.doc_id, row.text) for row in sanitised.collect()) == Counter(expected)
+    assert sum("[REMOVED]" in text for _, text in expected) > 20
