@@ -35,7 +35,7 @@ def encounters(
         *_identified_visit(),
         F.when(is_remote, notes.TELEHEALTH).otherwise(notes.IN_PERSON).alias("encounter_type"),
         procedure.alias("procedure_code"),
-    ).distinct()
+    )
     for role, table in (("patient", patients), ("provider", providers)):
         ids = table.select(f"{role}_uid", f"{role}_id")
         visits = lookup(visits, ids, f"{role}_uid", "inner", skewed_like=source_encounters)
@@ -47,7 +47,7 @@ def encounters(
         "encounter_date",
         "encounter_type",
         "procedure_code",
-    )
+    ).distinct()
     numbered = number_rows(keyed, _latest_first(), "encounter_id", FIRST_ENCOUNTER_ID)
     return numbered.rows.select("encounter_id", *keyed.columns)
 

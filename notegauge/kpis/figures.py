@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, notes
+from notegauge.operators import bitmaps
 
 # The text columns that the rates need, beyond ids, date and scores.
 RATE_COLUMNS = ("encounter_type", "notes_status")
@@ -68,11 +69,12 @@ def card_figures() -> list[Column]:
     return [*additive_figures(), unique_patients()]
 
 
-def headline_figures() -> list[Column]:
-    """The card figures and the number of providers."""
-    return [*card_figures(), F.count_distinct("provider_id").alias("unique_providers")]
+def headline_figures(encounters: DataFrame, *group: str) -> DataFrame:
+    """The card figures and the number of providers, for each group."""
+    people = {"unique_patients": "patient_id", "unique_providers": "provider_id"}
+    return bitmaps.with_distinct_counts(encounters, group, additive_figures(), **people)
 
 
 def overall(encounters: DataFrame) -> DataFrame:
     """One row of headline figures over the notes that have both scores."""
-    return encounters.where(notes.is_measured()).agg(*headline_figures())
+    return headline_figures(encounters.where(notes.is_measured()))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, labels, notes
 from notegauge.operators.dimensions import with_chronic_flag, with_diagnosis
+from notegauge.operators.joins import lookup
+from notegauge.sources.scratch import is_small, materialize
 
 LONGEST_NORMAL_GAP_DAYS = 60
 LONGEST_LOW_RISK_GAP_DAYS = 90
@@ -25,12 +27,9 @@ RISK_LEVELS = {
 
 def spans(encounters: DataFrame, stretch_days: float = LONGEST_NORMAL_GAP_DAYS) -> DataFrame:
     """Per patient and stretch: the finished ``visits``, the ``first`` time and ``last`` visit."""
-    finished = encounters.where(
-        notes.is_finished() & notes.is_dated() & F.col("patient_id").isNotNull()
-    )
     elapsed = dates.micros_between(dates.epoch(), "encounter_date")
     stretch = F.floor(elapsed / (stretch_days * dates.MICROS_PER_DAY)).alias("stretch")
-    single_visits = finished.select(
+    single_visits = _finished(encounters).select(
         "patient_id",
         stretch,
         F.lit(1).alias("visits"),
@@ -68,7 +67,8 @@ def longest(
 ) -> DataFrame:
     """The ``count`` longest gaps, each with the diagnosis of the visit before it."""
     longest_first = (F.desc("days_to_next"), "patient_id", "encounter_date", "encounter_id")
-    top = long_gaps(spans(encounters), patients, diagnoses).orderBy(*longest_first).limit(count)
+    contenders = _contenders(encounters, patients, count)
+    top = long_gaps(spans(contenders), patients, diagnoses).orderBy(*longest_first).limit(count)
     described = with_diagnosis(top, diagnoses).orderBy(*longest_first)
     return described.select(
         "encounter_id",
@@ -101,6 +101,34 @@ def patient_risk(encounters: DataFrame, patients: DataFrame, diagnoses: DataFram
     return graded.join(patients.select("patient_id"), "patient_id")
 
 
+def _finished(encounters: DataFrame) -> DataFrame:
+    has_patient = F.col("patient_id").isNotNull()
+    return encounters.where(notes.is_finished() & notes.is_dated() & has_patient)
+
+
+def _contenders(encounters: DataFrame, patients: DataFrame, count: int) -> DataFrame:
+    """The visits of every patient who can have one of the ``count`` longest gaps.
+
+    A patient's longest gap is at least their mean gap, and at most their time from first to last
+    visit. Whoever's time falls short of ``count`` known patients' mean gaps is therefore out; a
+    day's allowance keeps those who could tie by rounding.
+    """
+    if is_small(encounters):
+        return encounters
+    finished = _finished(encounters)
+    elapsed = dates.micros_between(F.min("encounter_date"), F.max("encounter_date"))
+    per_patient = finished.groupBy("patient_id").agg(
+        (elapsed / dates.MICROS_PER_DAY).alias("days"), (F.count("*") - 1).alias("gaps")
+    )
+    returning = per_patient.where(F.col("days") > LONGEST_NORMAL_GAP_DAYS)
+    known = materialize(returning.join(patients, "patient_id", "left_semi"))
+    mean_gaps = known.select((F.col("days") / F.col("gaps")).alias("mean_gap"))
+    leading = mean_gaps.orderBy(F.desc("mean_gap")).limit(count)
+    needed = F.when(F.count("*") == count, F.floor(F.min("mean_gap")) - 1).otherwise(0)
+    in_reach = known.where(F.col("days") >= leading.agg(needed).scalar()).select("patient_id")
+    return lookup(finished, materialize(in_reach), "patient_id", "inner")
+
+
 def _between(visit_spans: DataFrame) -> DataFrame:
     """Each span's last visit with the time and the rounded days to the patient's next visit."""
     following = F.lead("first").over(Window.partitionBy("patient_id").orderBy("stretch"))

@@ -17,8 +17,12 @@ FEWEST_NOTES_FOR_ALERT = 5
 
 def by_month(encounters: DataFrame, *within: str) -> GroupedData:
     """The dated notes with both scores, grouped by ``within`` and the month's first day."""
+    return _measured_with_month(encounters).groupBy(*within, "month")
+
+
+def _measured_with_month(encounters: DataFrame) -> DataFrame:
     measured = encounters.where(notes.is_dated() & notes.is_measured())
-    return measured.groupBy(*within, dates.month_of("encounter_date").alias("month"))
+    return measured.withColumn("month", dates.month_of("encounter_date"))
 
 
 def labelled(months: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def means(encounters: DataFrame, *within: str) -> DataFrame:
 
 def summary(encounters: DataFrame) -> DataFrame:
     """The headline figures of each month."""
-    return labelled(by_month(encounters).agg(*figures.headline_figures())).select(
+    return labelled(figures.headline_figures(_measured_with_month(encounters), "month")).select(
         "month",
         "total_encounters",
         "avg_tat",

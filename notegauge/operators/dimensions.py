@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from notegauge.functions import notes
 from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
+from notegauge.sources.scratch import is_small
 
 
 def with_specialty(
@@ -25,11 +26,14 @@ def totals_by_specialty(
 ) -> DataFrame:
     """Counts or sums per specialty of the known providers, and per further ``group`` columns.
 
-    They are taken per provider first, so the join sees neither the rows nor a crowded key.
+    They are taken per provider first, so the join sees neither the rows nor a crowded key. With
+    further groups that saves few rows, so providers that can be broadcast are looked up instead.
     """
-    per_provider = rows.groupBy("provider_id", *group)
-    own = per_provider.agg(*(total.alias(name) for name, total in totals.items()))
-    joined = own.join(providers.select("provider_id", "specialty"), "provider_id")
+    specialties = providers.select("provider_id", "specialty")
+    named = [total.alias(name) for name, total in totals.items()]
+    if group and is_small(specialties):
+        return with_specialty(rows, providers, "inner").groupBy(*group, "specialty").agg(*named)
+    joined = rows.groupBy("provider_id", *group).agg(*named).join(specialties, "provider_id")
     return joined.groupBy(*group, "specialty").agg(*(F.sum(name).alias(name) for name in totals))
 
 

@@ -10,7 +10,6 @@ from notegauge.quality import cleaning, integrity, profiling
 from notegauge.quality.cleaned_tables import CLEANED
 from notegauge.sources import files
 from notegauge.sources.schemas import DOCUMENTATION_TABLES
-from notegauge.sources.scratch import materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 
 
@@ -37,13 +36,13 @@ def write_cleaned(tables: Mapping[str, DataFrame], output: TableFolder) -> DataF
 
 
 def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> DataFrame:
-    kept = materialize(cleaning.drop_repeats(tables["encounters"]))
+    kept = cleaning.settle_repeats(tables["encounters"])
     related = map(tables.get, ("patients", "providers", "scribe_activity", "prescriptions"))
     builders = {
         CLEANED: lambda: cleaning.complete(kept, tables["providers"]),
         "cleaning_report": lambda: cleaning.step_report(tables["encounters"], kept),
-        "integrity_report": lambda: integrity.orphan_counts(kept, *related),
     }
     cleaned = output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
+    output.write("integrity_report", integrity.orphan_counts(cleaned, *related))
     files.mark_finished(output.spark, output.find(CLEANED))
     return cleaned

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notegauge.kpis import queries as kpis
+from notegauge.operators import bitmaps
 from notegauge.sources import schemas
 from notegauge.sources.schemas import WAREHOUSE_TABLES
 from notegauge.sources.tables import TableFolder, side_by_side
@@ -111,10 +112,13 @@ def _query_line(spark: SparkSession, name: str, rows: int | None, error: str | N
 
 
 def _load_line(table: str, rows: DataFrame, delivered: bool) -> DataFrame:
-    return rows.agg(
+    blocks = bitmaps.by_block(rows, rows.columns[0]).agg(
+        F.count("*").alias("row_count"),
+        bitmaps.distinct_in_block().alias("distinct_keys"),
+        sum(F.count("*") - F.count(name) for name in rows.columns).alias("null_cells"),
+    )
+    return blocks.agg(
         F.lit(table).alias("table_name"),
         F.lit("loaded" if delivered else "skipped").alias("status"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(rows.columns[0]).alias("distinct_keys"),
-        sum(F.count_if(F.col(name).isNull()) for name in rows.columns).alias("null_cells"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in blocks.columns[1:]),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notegauge.functions import dates, exact, notes
 from notegauge.functions.notes import QUALITY, SCORES, TURNAROUND
-from notegauge.operators import histograms
+from notegauge.operators import bitmaps, histograms
 from notegauge.operators.dimensions import with_specialty
 from notegauge.operators.grouping import keep_lowest
 from notegauge.operators.joins import lookup
@@ -42,6 +42,17 @@ def drop_repeats(encounters: DataFrame) -> DataFrame:
     return keep_lowest(with_visit_day(encounters), VISIT_KEY, "encounter_id").drop("visit_day")
 
 
+def settle_repeats(encounters: DataFrame) -> DataFrame:
+    """The rows of ``drop_repeats`` for a stored table, chosen now so that reading them is cheap.
+
+    Of a large table, only the encounters that may share their visit are shuffled and stored.
+    """
+    if is_small(encounters):
+        return materialize(drop_repeats(encounters))
+    singles, others = bitmaps.split_off_singles(with_visit_day(encounters), VISIT_KEY)
+    return singles.drop("visit_day").union(materialize(drop_repeats(others)))
+
+
 def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
     """The ids, date and named ``columns`` of the encounters that cleaning keeps, as given."""
     return drop_repeats(encounters.select(*_IDENTITY, *columns))
@@ -57,11 +68,12 @@ def quality_fills(visits: DataFrame) -> DataFrame:
 def score_fills(visits: DataFrame, providers: DataFrame) -> DataFrame:
     """The ``quality_fills``, and beside them the turnaround fill of each provider's specialty.
 
-    Visits that lack their specialty are not joined to the providers; their histogram is.
+    Visits that lack their specialty are not shuffled to meet the providers; their histogram is.
     """
     specialties = providers.select("provider_id", "specialty")
-    if "specialty" in visits.columns:
-        turnarounds = histograms.readings(visits, TURNAROUND, "specialty")
+    if "specialty" in visits.columns or is_small(specialties):
+        placed = with_specialty(visits, specialties)
+        turnarounds = histograms.readings(placed, TURNAROUND, "specialty")
     else:
         per_provider = histograms.histogram(visits, TURNAROUND, "provider_id")
         turnarounds = per_provider.join(specialties, "provider_id", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, notes
+from notegauge.operators import bitmaps
 from notegauge.operators.joins import lookup
 from notegauge.sources.scratch import is_small, materialize
 
@@ -57,10 +58,10 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _duplicate_rows(rows: DataFrame) -> Column:
-    """How many rows repeat another. Of a large table, only rows that share a key are compared."""
+    """How many rows repeat another. Of a large table, only keys that may repeat are compared."""
     if not is_small(rows):
         key = rows.columns[0]
-        shared_keys = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+        shared_keys = materialize(bitmaps.possible_repeats(rows, key))
         rows = lookup(rows, shared_keys, key, "inner", nulls_equal=True)
     copies = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_copies"))
     return copies.agg(F.zeroifnull(F.sum("_copies"))).scalar()
