publish_csv_handover: stop rereading the visits

Symptom: The hand-over parsed the cleaned CSV eleven times, and the cleaning report, audit and key checks each took several passes over their tables.
Evidence: With 2.0M encounters it read 57.2M rows (2,752 MB) in 118 scans and 219 stages, using 249 executor CPU seconds, 451 MB of shuffle and 84 MB in the largest task.
Fix: Parse the delivered CSV once into a scratch Parquet table for the KPIs, statistics and control totals. Count the cleaning report, each table's audit and each table's foreign keys in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1339 -> 1360 s, shuffle 3.98 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 33.30 -> 9.79 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 348 MB; at 6 GB of input CPU 6216 -> 5200 s, shuffle 29.95 -> 30.13 GB, spill 0.71 -> 0.79 GB, read 203.87 -> 60.00 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1306 -> 1167 s, shuffle 3.82 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 32.77 -> 9.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 345 MB.

@@ -71,8 +71,8 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     return listed.select(value.cast(rows.schema[key].dataType).alias(key))
 
 
-def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that are sure to be alone with their ``keys`` (nulls equal), and all the other rows.
+def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_single``: whether the row is sure to be alone with its ``keys`` (nulls equal).
 
     Only a hash of the keys is shuffled. Repeated hashes mark a bitmap of bounded size, which is
     broadcast. The fuller it gets, the more single rows go with the others; none is ever lost.
@@ -87,8 +87,7 @@ def split_off_singles(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     sieved = placed.join(F.broadcast(marks), "_block", "left")
     place = F.col("_slot").bitwiseAND(_LAST_PLACE).cast("int")
     is_marked = F.bit_get("_marks", place).eqNullSafe(1)
-    singles, others = sieved.where(~is_marked), sieved.where(is_marked)
-    return singles.select(*rows.columns), others.select(*rows.columns)
+    return sieved.select(*rows.columns, (~is_marked).alias("is_single"))
 
 
 def _is_integer(rows: DataFrame, key: str) -> bool:

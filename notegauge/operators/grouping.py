@@ -1,4 +1,4 @@
-"""Choosing one row, or one value, per group without gathering the group."""
+"""Grouping by several keys in one pass, and choosing from a group without gathering it."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
+def stack_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once per key: its value as ``_id``, and its place in ``keys`` as ``_key_no``.
+
+    Grouping by these two serves all the keys, which must have one type, with one pass.
+    """
+    return rows.select("*", F.posexplode(F.array(*keys)).alias("_key_no", "_id"))
+
+
 def keep_lowest(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Of the rows with equal ``keys`` (nulls equal), the one lowest in the non-null column ``by``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notegauge.quality import cleaning, integrity, profiling
 from notegauge.quality.cleaned_tables import CLEANED
@@ -36,13 +37,16 @@ def write_cleaned(tables: Mapping[str, DataFrame], output: TableFolder) -> DataF
 
 
 def _clean_and_report(tables: Mapping[str, DataFrame], output: TableFolder) -> DataFrame:
-    kept = cleaning.settle_repeats(tables["encounters"])
+    settled = cleaning.settle_repeats(tables["encounters"])
+    kept = settled.kept()
     related = map(tables.get, ("patients", "providers", "scribe_activity", "prescriptions"))
     builders = {
         CLEANED: lambda: cleaning.complete(kept, tables["providers"]),
-        "cleaning_report": lambda: cleaning.step_report(tables["encounters"], kept),
+        "cleaning_report": lambda: cleaning.step_report(*settled, also_kept=F.col("is_single")),
     }
     cleaned = output.write_all(builders, partition_by={CLEANED: "month"})[CLEANED]
-    output.write("integrity_report", integrity.orphan_counts(cleaned, *related))
+    # Both hold the same keys, and CSV would have to be parsed whole to get at them.
+    keyed = kept if output.file_format == "csv" else cleaned
+    output.write("integrity_report", integrity.orphan_counts(keyed, *related))
     files.mark_finished(output.spark, output.find(CLEANED))
     return cleaned

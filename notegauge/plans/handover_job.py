@@ -12,7 +12,9 @@ from notegauge.plans.cleaning_job import clean_encounters
 from notegauge.plans.conform_job import conform_source_export
 from notegauge.plans.kpi_job import publish_kpi_tables
 from notegauge.plans.statistics_job import statistical_findings
-from notegauge.sources.scratch import intermediates_discarded
+from notegauge.quality.cleaned_tables import CLEANED
+from notegauge.sources import files
+from notegauge.sources.scratch import intermediate_folder, intermediates_discarded
 from notegauge.sources.tables import TableFolder, side_by_side
 
 OUTPUTS = (
@@ -44,18 +46,30 @@ def publish_csv_handover(
     """
     output = TableFolder.for_output(spark, output_dir, "csv")
     output.require_apart_from(TableFolder(spark, data_dir))
-    folders, saved = (spark, data_dir, output.path), output.path
+    folders = (spark, data_dir, output.path)
 
-    def analyse() -> None:
+    def analyse() -> DataFrame:
         clean_encounters(*folders, file_format="csv")
-        publish_kpi_tables(*folders, cleaned_dir=saved, file_format="csv")
-        statistical_findings(*folders, cleaned_dir=saved, kpi_dir=saved, file_format="csv")
+        parsed = _read_back_cleaned(output)
+        from_parsed = {"cleaned_dir": parsed.path, "file_format": "csv"}
+        publish_kpi_tables(*folders, **from_parsed)
+        statistical_findings(*folders, **from_parsed, kpi_dir=output.path)
+        return parsed[CLEANED]
 
     conform = partial(conform_source_export, *folders, file_format="csv")
     with intermediates_discarded(spark):
-        side_by_side(spark, {"conform": conform, "analyse": analyse})
-    totals = (control_totals(name, output[name].drop(*_FREE_TEXT)) for name in OUTPUTS)
-    return output.write("control_totals", reduce(DataFrame.union, totals).repartition(1))
+        cleaned = side_by_side(spark, {"conform": conform, "analyse": analyse})["analyse"]
+        read_back = {name: cleaned if name == CLEANED else output[name] for name in OUTPUTS}
+        totals = (control_totals(name, rows.drop(*_FREE_TEXT)) for name, rows in read_back.items())
+        return output.write("control_totals", reduce(DataFrame.union, totals).repartition(1))
+
+
+def _read_back_cleaned(output: TableFolder) -> TableFolder:
+    """The delivered visits, parsed once into Parquet, where each reader takes only its columns."""
+    parsed = TableFolder(output.spark, intermediate_folder(output.spark))
+    parsed.write(CLEANED, output[CLEANED])
+    files.mark_finished(output.spark, parsed.find(CLEANED))
+    return parsed
 
 
 def control_totals(output_name: str, rows: DataFrame) -> DataFrame:

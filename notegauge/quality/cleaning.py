@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,29 @@ def drop_repeats(encounters: DataFrame) -> DataFrame:
     return keep_lowest(with_visit_day(encounters), VISIT_KEY, "encounter_id").drop("visit_day")
 
 
-def settle_repeats(encounters: DataFrame) -> DataFrame:
+class Settled(NamedTuple):
+    """All ``given`` encounters, marked ``is_single`` or not, and the others' ``survivors``."""
+
+    given: DataFrame
+    survivors: DataFrame
+
+    def kept(self) -> DataFrame:
+        """The rows of ``drop_repeats``."""
+        singles = self.given.where("is_single").select(*self.survivors.columns)
+        return singles.union(self.survivors)
+
+
+def settle_repeats(encounters: DataFrame) -> Settled:
     """The rows of ``drop_repeats`` for a stored table, chosen now so that reading them is cheap.
 
     Of a large table, only the encounters that may share their visit are shuffled and stored.
     """
     if is_small(encounters):
-        return materialize(drop_repeats(encounters))
-    singles, others = bitmaps.split_off_singles(with_visit_day(encounters), VISIT_KEY)
-    return singles.drop("visit_day").union(materialize(drop_repeats(others)))
+        given = encounters.withColumn("is_single", F.lit(False))
+    else:
+        given = bitmaps.split_off_singles(with_visit_day(encounters), VISIT_KEY)
+    others = given.where(~F.col("is_single")).select(*encounters.columns)
+    return Settled(given, materialize(drop_repeats(others)))
 
 
 def kept_visits(encounters: DataFrame, *columns: str) -> DataFrame:
@@ -152,26 +167,31 @@ def _with_scores_filled(visits: DataFrame, providers: DataFrame) -> DataFrame:
     return fill_gaps(visits, materialize(score_fills(visits, providers)))
 
 
-def step_report(encounters: DataFrame, kept: DataFrame) -> DataFrame:
+def step_report(
+    encounters: DataFrame, kept: DataFrame, also_kept: Column | bool = False
+) -> DataFrame:
     """Six rows that count what each cleaning step changes or removes.
 
-    ``kept`` holds the scores, as given, of the encounters that ``drop_repeats`` keeps.
+    ``kept`` holds the scores, as given, of the encounters that ``drop_repeats`` keeps. It leaves
+    out those that meet ``also_kept``, which are counted in the one pass over ``encounters``.
     """
-    spelt_right = F.count_if(F.col("encounter_type") == notes.normal_type())
-    given = encounters.agg(F.struct(F.count("*").alias("rows"), spelt_right.alias("spelt_right")))
-    possible = notes.has_possible_turnaround()
-    totals = kept.agg(
-        F.count("*").alias("rows"),
-        F.count(QUALITY).alias("scored"),
-        F.count_if(possible).alias("timed"),
-        F.count_if(~possible).alias("impossible"),
-    ).withColumn("given", given.scalar())
+    before = encounters.withColumns({"_given": F.lit(True), "_kept": F.lit(also_kept)})
+    after = kept.select(*SCORES, F.lit(True).alias("_kept"))
+    is_kept, possible = F.col("_kept"), notes.has_possible_turnaround()
+    totals = before.unionByName(after, allowMissingColumns=True).agg(
+        F.count_if("_given").alias("given_rows"),
+        F.count_if(F.col("encounter_type") == notes.normal_type()).alias("spelt_right"),
+        F.count_if(is_kept).alias("rows"),
+        F.count_if(is_kept & F.col(QUALITY).isNotNull()).alias("scored"),
+        F.count_if(is_kept & possible).alias("timed"),
+        F.count_if(is_kept & ~possible).alias("impossible"),
+    )
 
     def filled(present: str) -> Column:
         return F.when(F.col(present) > 0, F.col("rows") - F.col(present)).otherwise(0)
 
-    respelt = F.col("given.rows") - F.col("given.spelt_right")
-    dropped = F.col("given.rows") - F.col("rows")
+    respelt = F.col("given_rows") - F.col("spelt_right")
+    dropped = F.col("given_rows") - F.col("rows")
     steps = [
         ("Fix casing", "Visit types that were null or had to be respelt", respelt),
         ("Remove duplicates", "Repeats of a patient, provider and day", dropped),

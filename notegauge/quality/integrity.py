@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notegauge.functions.notes import QUALITY, TURNAROUND
+from notegauge.operators.grouping import stack_keys
 from notegauge.operators.joins import lookup
 from notegauge.quality.cleaning import VISIT_KEY, with_visit_day
 from notegauge.sources.scratch import materialize_if_large
@@ -21,11 +22,25 @@ FOREIGN_KEYS = {
 }
 
 
-def unmatched_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def unmatched_keys(rows: DataFrame, parent: DataFrame, *key: str) -> DataFrame:
     """Each value of ``key``, null included, that ``parent`` lacks, with its ``count`` of rows."""
     # Counting the rows' own ids makes all checks on a derived table share its one shuffle.
-    counts = rows.groupBy(key).agg(F.count(rows.columns[0]).alias("count"))
-    return counts.join(parent.select(key), key, "left_anti")
+    counts = rows.groupBy(*key).agg(F.count(rows.columns[0]).alias("count"))
+    return counts.join(parent.select(*key), list(key), "left_anti")
+
+
+def _unmatched_ids(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``unmatched_keys`` of all ``parents`` from one pass, by ``_id`` and ``_key_no``."""
+    if len(parents) == 1:
+        ((key, parent),) = parents.items()
+        unmatched = unmatched_keys(rows, parent, key)
+        return unmatched.withColumnRenamed(key, "_id").withColumn("_key_no", F.lit(0))
+    known = [
+        parent.select(F.col(key).alias("_id"), F.lit(key_no).alias("_key_no"))
+        for key_no, (key, parent) in enumerate(parents.items())
+    ]
+    ids = stack_keys(rows, list(parents))
+    return unmatched_keys(ids, reduce(DataFrame.union, known), "_id", "_key_no")
 
 
 def orphan_counts(
@@ -37,36 +52,41 @@ def orphan_counts(
 ) -> DataFrame:
     """Rows without a patient, provider or encounter; a check that finds none gives no row."""
     checks = [
-        ("encounters", encounters, patients, "patient_id"),
-        ("encounters", encounters, providers, "provider_id"),
-        ("scribe_activity", activity, encounters, "encounter_id"),
+        ("encounters", encounters, {"patient_id": patients, "provider_id": providers}),
+        ("scribe_activity", activity, {"encounter_id": encounters}),
     ]
     if prescriptions is not None:
-        checks += [
-            ("prescriptions", prescriptions, encounters, "encounter_id"),
-            ("prescriptions", prescriptions, patients, "patient_id"),
-        ]
-    counts = [
-        unmatched_keys(rows, parent, key).agg(
+        line_parents = {"encounter_id": encounters, "patient_id": patients}
+        checks.append(("prescriptions", prescriptions, line_parents))
+    counts = [_orphan_totals(*check) for check in checks]
+    return reduce(DataFrame.union, counts).where(F.col("orphan_count") > 0)
+
+
+def _orphan_totals(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    lines = [
+        F.struct(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("column_name"),
-            F.sum("count").alias("orphan_count"),
+            F.sum(F.when(F.col("_key_no") == key_no, F.col("count"))).alias("orphan_count"),
         )
-        for table, rows, parent, key in checks
+        for key_no, key in enumerate(parents)
     ]
-    return reduce(DataFrame.union, counts).where(F.col("orphan_count") > 0)
+    totals = _unmatched_ids(rows, parents).agg(F.array(*lines).alias("lines"))
+    return totals.select(F.inline("lines"))
 
 
 def orphan_rows(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct rows that break a foreign key, in full, each with its list of ``faults``.
 
-    ``parents`` maps each key to the table it must match. The bad keys are found first: being few
-    as a rule, they can then be broadcast and the wide rows need no shuffle.
+    ``parents`` maps each key, all of one type, to the table it must match. The bad keys are found
+    first: being few as a rule, they can then be broadcast and the wide rows need no shuffle.
     """
     marked, faults = rows, []
-    for key, parent in parents.items():
+    unmatched = materialize_if_large(_unmatched_ids(rows, parents).drop("count"))
+    for key_no, key in enumerate(parents):
         flag = f"_unknown_{key}"
-        unknown = unmatched_keys(rows, parent, key).select(key, F.lit(True).alias(flag))
+        of_key = unmatched.where(F.col("_key_no") == key_no)
+        unknown = of_key.select(F.col("_id").alias(key), F.lit(True).alias(flag))
         marked = lookup(marked, materialize_if_large(unknown), key, skewed_like=rows)
         reason = F.when(F.col(key).isNull(), "null").when(F.col(flag), "unknown")
         fault = F.struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from notegauge.functions import exact, notes
@@ -36,14 +36,20 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    nulls = {name: F.count_if(F.col(name).isNull()) for name in rows.columns}
+    groups = _duplicate_rows(rows).agg(
+        F.count("*").alias("_rows"),
+        *(F.count_if(F.col(name).isNull()).alias(name) for name in rows.columns),
+    )
+    nulls = {name: F.zeroifnull(F.sum(name)) for name in rows.columns}
     columns = [
         F.struct(F.lit(name).alias("column_name"), count.alias("null_count"))
         for name, count in nulls.items()
     ]
-    totals = rows.agg(
-        F.count("*").alias("total_rows"),
+    copies = F.when(F.col("_content").isNotNull(), F.col("_rows") - 1)
+    totals = groups.agg(
+        F.zeroifnull(F.sum("_rows")).alias("total_rows"),
         sum(nulls.values()).alias("total_nulls"),
+        F.zeroifnull(F.sum(copies)).alias("duplicate_rows"),
         F.array(*columns).alias("columns"),
     )
     return totals.select("*", F.inline("columns")).select(
@@ -53,18 +59,23 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         "null_count",
         exact.percent("null_count", "total_rows").alias("null_pct"),
         "total_nulls",
-        _duplicate_rows(rows).alias("duplicate_rows"),
+        "duplicate_rows",
     )
 
 
-def _duplicate_rows(rows: DataFrame) -> Column:
-    """How many rows repeat another. Of a large table, only keys that may repeat are compared."""
+def _duplicate_rows(rows: DataFrame) -> GroupedData:
+    """The rows grouped with their copies, by ``_content``.
+
+    Of a large table, only keys that may repeat are compared. All other rows form one group, whose
+    content is null, so that the same pass can count them too.
+    """
+    content = F.struct(*rows.columns)
     if not is_small(rows):
         key = rows.columns[0]
         shared_keys = materialize(bitmaps.possible_repeats(rows, key))
-        rows = lookup(rows, shared_keys, key, "inner", nulls_equal=True)
-    copies = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_copies"))
-    return copies.agg(F.zeroifnull(F.sum("_copies"))).scalar()
+        rows = lookup(rows, shared_keys.withColumn("_shared", F.lit(True)), key, nulls_equal=True)
+        content = F.when(F.col("_shared"), content)
+    return rows.groupBy(content.alias("_content"))
 
 
 def rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

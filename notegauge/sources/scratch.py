@@ -39,6 +39,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(_shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new path for named tables that ``intermediates_discarded`` deletes like any other."""
+    path = new_folder(spark, "tables")
+    _to_discard.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table without their lineage."""
     spark = rows.sparkSession
