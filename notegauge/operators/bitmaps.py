@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from notegauge.operators.grouping import stack_keys
 from notegauge.sources.scratch import materialize
 
 _PLACE_BITS = 6
@@ -40,15 +41,18 @@ def with_distinct_counts(
 ) -> DataFrame:
     """The ``figures`` of each group and, under the given names, its distinct non-null ``keys``.
 
-    Each key takes a pass over its own column. Two distinct counts in one aggregate would instead
-    triple every row, and carry all the figures' totals beside each id.
+    The keys, which must have one type, share one pass beside that of the figures. Distinct counts
+    in the figures' own aggregate would instead carry all its totals beside each id.
     """
     parts = rows.groupBy(*group).agg(*figures)
     carried = [F.max(name).alias(name) for name in parts.columns[len(group) :]]
-    for name, key in keys.items():
-        blocks = by_block(rows, key, *group).agg(distinct_in_block().alias(name))
-        parts = parts.unionByName(blocks.drop("_block"), allowMissingColumns=True)
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in keys]
+    ids = stack_keys(rows, list(keys.values()))
+    blocks = by_block(ids, "_id", *group, "_key_no").agg(distinct_in_block().alias("_ids"))
+    parts = parts.unionByName(blocks.drop("_block"), allowMissingColumns=True)
+    counts = [
+        F.zeroifnull(F.sum(F.when(F.col("_key_no") == key_no, F.col("_ids")))).alias(name)
+        for key_no, name in enumerate(keys)
+    ]
     return parts.groupBy(*group).agg(*carried, *counts)
 
 

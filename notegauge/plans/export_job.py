@@ -19,15 +19,21 @@ def export_star_schema(
     cleaned_dir: str | None = None,
     file_format: str = "parquet",
     as_of: date = schema.DEFAULT_AS_OF,
+    kpi_dir: str | None = None,
 ) -> DataFrame:
     """Write five dimensions and two facts, and return the encounter fact.
 
     As Parquet, the facts lie in one folder per ``month_key`` (yyyymm), which readers can skip.
-    ``cleaned_dir`` names the cleaning job's output to start from.
+    ``cleaned_dir`` names the cleaning job's output to start from. ``kpi_dir`` names the KPI job's
+    output on the same visits, whose daily series gives the range of dates without reading them.
     """
     tables = CleanedTables(spark, data_dir, cleaned_dir)
     cleaned = tables.visits_with_scores(*schema.FACT_TEXT_COLUMNS, specialty=True)
     star = schema.Star.build(cleaned, tables, as_of)
+    if kpi_dir:
+        days = TableFolder(spark, kpi_dir)["kpi_daily_trends"]
+        visit_days = days.withColumnRenamed("day", "encounter_date")
+        star = star._replace(dim_dates=schema.date_dimension(visit_days))
     partitioned = dict.fromkeys(schema.FACTS if file_format == "parquet" else (), schema.MONTH_KEY)
 
     def laid_out(name: str) -> DataFrame:

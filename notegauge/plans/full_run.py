@@ -79,7 +79,7 @@ def _jobs(output_dir: str) -> dict[str, Callable[[SparkSession, str, str], DataF
         "kpis": partial(publish_kpi_tables, cleaned_dir=cleaned_dir),
         "statistics": partial(statistical_findings, **saved),
         "report": partial(publish_report_sheets, **saved, statistics_dir=statistics_dir),
-        "star": partial(export_star_schema, cleaned_dir=cleaned_dir),
+        "star": partial(export_star_schema, **saved),
         "warehouse": load_warehouse_tables,
     }
 

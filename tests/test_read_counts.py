@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from notegauge import sql_statements
+from notegauge.kpis import monthly
+from notegauge.plans import full_run
 from notegauge.plans.cleaning_job import clean_encounters
 from notegauge.plans.handover_job import publish_csv_handover
 from notegauge.quality import integrity, profiling
@@ -99,3 +101,32 @@ def test_an_id_of_one_parent_does_not_match_for_another(shuffling_spark):
         (3, [("patient_id", None, "null")]),
     ]
     assert_same_rows(rows_of(integrity.orphan_rows(rows, parents), "id", "faults"), expected)
+
+
+def test_patients_and_providers_are_counted_in_one_pass(spark, folder_of):
+    people = [(1, 1), (1, 1), (2, 1), (65, None), (None, 2)]
+    visits = [encounter(1, patient_id=patient, provider=provider) for patient, provider in people]
+    visits.append(encounter(2, "2024-02-01 09:00", patient_id=None, provider=None))
+    months = monthly.summary(TableFolder(spark, folder_of(encounters=visits))["encounters"])
+    counted = rows_of(months, "month", "total_encounters", "unique_patients", "unique_providers")
+    assert counted == [("2024-01", 5, 3, 2), ("2024-02", 1, 0, 0)]
+    assert scans(months) == {"encounters.parquet": 2}
+
+
+@pytest.mark.parametrize(
+    ("times", "date_keys"),
+    [
+        (["2024-02-28 23:59", None, "2024-03-01 00:00"], [20240228, 20240229, 20240301]),
+        ([None], []),
+    ],
+)
+def test_a_full_run_takes_its_dates_from_the_daily_series(
+    spark, folder_of, tmp_path, written, times, date_keys
+):
+    visits = [encounter(number, when, tat=None, quality=None) for number, when in enumerate(times)]
+    data_dir, jobs = folder_of(encounters=visits), full_run._jobs(str(tmp_path))
+    for name in ("cleaning", "kpis", "star"):
+        jobs[name](spark, data_dir, f"{tmp_path}/{name}")
+    path = f"{tmp_path}/star/dim_dates.parquet"
+    assert rows_of(spark.read.parquet(path), "date_key") == [(key,) for key in date_keys]
+    assert written[path] == {"kpi_daily_trends.parquet": 1}
