@@ -11,7 +11,7 @@ from notegauge.operators.joins import join_nulls_equal, lookup
 from notegauge.quality import cleaning
 from notegauge.sources import files, schemas
 from notegauge.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
-from notegauge.sources.scratch import intermediates_discarded, materialize
+from notegauge.sources.scratch import intermediates_discarded, is_small, materialize
 from notegauge.sources.tables import TableFolder, side_by_side
 
 
@@ -89,7 +89,7 @@ class CleanedEncounterStore:
     ) -> None:
         """Rewrite the delivery's providers' histograms and profiles, and swap them in the total."""
         entries = _entries(changes, QUALITY)
-        old = self.qualities.read(keys=changes, up_to=version - 1)
+        old = self._stored_qualities(changes, version - 1)
         if old is not None:
             entries = entries.union(old.drop("median"))
         counts = histograms.pool(entries, "provider_id").where(F.col("rows") > 0)
@@ -103,11 +103,22 @@ class CleanedEncounterStore:
             medians = medians.union(idle)
         self.profiles.upsert(version, medians.join(specialties, "provider_id", "left"))
 
+    def _stored_qualities(self, changes: DataFrame, version: int) -> DataFrame | None:
+        """The changed providers' histograms, merged from their versions once; None before any."""
+        if version < 0:
+            return None
+        providers = materialize(changes.select("provider_id").distinct())
+        return materialize(self.qualities.read(keys=providers, up_to=version))
+
     def _update_turnarounds(
         self, version: int, changes: DataFrame, specialties: DataFrame, moved: DataFrame | None
     ) -> None:
         """Count the changes under their specialties, and carry moved providers' visits over."""
-        entries = _entries(changes, TURNAROUND).join(specialties, "provider_id", "left")
+        entries = _entries(changes, TURNAROUND)
+        if not is_small(specialties):
+            # The join will shuffle, so a busy provider's entries are reduced to a histogram first.
+            entries = histograms.pool(entries, "provider_id")
+        entries = entries.join(specialties, "provider_id", "left")
         entries = entries.select("specialty", "value", "rows")
         if moved is not None:
             visits = lookup(self.visits.read(up_to=version - 1), moved, "provider_id", "inner")
@@ -151,7 +162,8 @@ class CleanedEncounterStore:
 
 def _entries(changes: DataFrame, score: str) -> DataFrame:
     """What the changed visits add to each provider's histogram, and the replaced ones take away."""
-    replaced = changes.dropna(subset="replaces").select("provider_id", "replaces.*")
-    added = histograms.readings(changes, score, "provider_id")
-    removed = histograms.negated(histograms.readings(replaced, score, "provider_id"))
-    return histograms.pool(added.union(removed), "provider_id")
+    added = (F.col(score), F.lit(1))
+    removed = (F.col("replaces")[score], F.when(F.col("replaces").isNotNull(), -1))
+    both = changes.select("provider_id", F.stack(F.lit(2), *added, *removed).alias(score, "sign"))
+    entries = histograms.readings(both.dropna(subset="sign"), score, "provider_id", "sign")
+    return entries.withColumn("rows", F.col("rows") * F.col("sign")).drop("sign")

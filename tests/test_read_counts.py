@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from notegauge import sql_statements
+from notegauge.functions.notes import TURNAROUND
 from notegauge.kpis import monthly
 from notegauge.plans import full_run
 from notegauge.plans.cleaning_job import clean_encounters
 from notegauge.plans.handover_job import publish_csv_handover
-from notegauge.quality import integrity, profiling
+from notegauge.quality import cleaning, integrity, profiling
+from notegauge.quality.incremental import CleanedEncounterStore
 from notegauge.sources.tables import TableFolder
-from tests.building import encounter, frame
+from tests.building import encounter, frame, provider
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STATEMENTS = sql_statements.load()
@@ -105,7 +107,7 @@ def test_an_id_of_one_parent_does_not_match_for_another(shuffling_spark):
 
 def test_patients_and_providers_are_counted_in_one_pass(spark, folder_of):
     people = [(1, 1), (1, 1), (2, 1), (65, None), (None, 2)]
-    visits = [encounter(1, patient_id=patient, provider=provider) for patient, provider in people]
+    visits = [encounter(1, patient_id=patient, provider=seen_by) for patient, seen_by in people]
     visits.append(encounter(2, "2024-02-01 09:00", patient_id=None, provider=None))
     months = monthly.summary(TableFolder(spark, folder_of(encounters=visits))["encounters"])
     counted = rows_of(months, "month", "total_encounters", "unique_patients", "unique_providers")
@@ -130,3 +132,36 @@ def test_a_full_run_takes_its_dates_from_the_daily_series(
     path = f"{tmp_path}/star/dim_dates.parquet"
     assert rows_of(spark.read.parquet(path), "date_key") == [(key,) for key in date_keys]
     assert written[path] == {"kpi_daily_trends.parquet": 1}
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_delivery_reads_the_stored_histograms_once(
+    request, session, folder_of, tmp_path, written
+):
+    spark = request.getfixturevalue(session)
+    first = [
+        encounter(11, quality=0.2, tat=10.0),
+        encounter(12, quality=None, tat=None),
+        encounter(13, None, patient_id=None, provider=None, quality=0.1, tat=90.0),
+        encounter(14, provider=9, quality=None, tat=301.0),
+        encounter(15, quality=None, tat=None),
+    ]
+    second = [
+        encounter(1, patient_id=11, quality=None, tat=None),
+        encounter(2, patient_id=12, quality=0.8, tat=50.0),
+        encounter(3, None, patient_id=None, provider=None, quality=None, tat=-1.0),
+    ]
+    store = CleanedEncounterStore(spark, tmp_path, buckets=2)
+    for delivery in (first, second * 2):
+        written.clear()
+        tables = TableFolder(spark, folder_of(encounters=delivery, providers=[provider(1)]))
+        assert store.apply(tables["encounters"], tables["providers"])
+
+    read = sum(written.values(), Counter())
+    # Of the first version, the visits and the quality histograms are each read once.
+    assert read["changes-0000000000"] == 2
+    assert written[f"{tmp_path}/totals/0000000001/{TURNAROUND}.parquet"]["changes-0000000001"] == 1
+    assert not store.apply(tables["encounters"].limit(0), tables["providers"])
+    delivered = TableFolder(spark, folder_of(encounters=first + second))["encounters"]
+    expected = rows_of(cleaning.clean(delivered, tables["providers"]), *delivered.columns)
+    assert_same_rows(rows_of(store.read(), *delivered.columns), expected)
